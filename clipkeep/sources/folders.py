@@ -1,0 +1,87 @@
+"""List real folders from the executors, without opening a file.
+
+Spark's own file sources do not serve here: they gather the whole listing in one process and leave
+out empty files and names that start with '_', as video ids may.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from clipkeep.session import checkpoint, ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_NAMES_PER_BATCH = 10_000
+_DETAILS = "is_file boolean, size_bytes bigint, modified_at timestamp_ntz"
+
+
+def list_folders(folders: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """One row per entry directly in each ``folder``, which is a mounted path or a URI.
+
+    Adds ``file_name``, ``is_file``, ``size_bytes`` and ``modified_at``. A missing folder counts as
+    empty. Names are streamed first, filtered by ``wanted`` and spread over all tasks, so the
+    look-up of sizes and times is shared out even if one folder holds most files.
+    """
+    tasks = folders.sparkSession.sparkContext.defaultParallelism
+    named = _extended(folders, "file_name string")
+    names = folders.repartition(tasks, "folder").mapInArrow(_add_names, named)
+    spread = names.where(F.lit(True) if wanted is None else wanted).repartition(
+        tasks, "folder", "file_name"
+    )
+    # Folders change, so the listing is taken once and not again when an executor is lost.
+    return checkpoint(spread.mapInArrow(_add_details, _extended(names, _DETAILS)))
+
+
+def _extended(rows: DataFrame, columns: str) -> StructType:
+    return StructType([*rows.schema, *StructType.fromDDL(columns)])
+
+
+def _open(folder: str) -> tuple[fs.FileSystem, str]:
+    if "://" in folder or folder.startswith("file:"):
+        return fs.FileSystem.from_uri(folder)
+    return fs.LocalFileSystem(), os.path.abspath(folder)
+
+
+def _names(folder: str) -> Iterator[str]:
+    system, path = _open(folder)
+    if system.get_file_info(path).type != fs.FileType.Directory:
+        return
+    if isinstance(system, fs.LocalFileSystem):
+        with os.scandir(path) as entries:
+            yield from (os.fsencode(entry.name).decode(errors="replace") for entry in entries)
+    else:
+        yield from (entry.base_name for entry in system.get_file_info(fs.FileSelector(path)))
+
+
+def _add_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        folders = enumerate(batch["folder"].to_pylist())
+        entries = ((row, name) for row, folder in folders for name in _names(folder))
+        while found := list(islice(entries, _NAMES_PER_BATCH)):
+            rows, names = zip(*found)
+            yield batch.take(list(rows)).append_column("file_name", pa.array(names))
+
+
+def _add_details(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        opened = {folder: _open(folder) for folder in batch["folder"].unique().to_pylist()}
+        infos = []
+        for folder, name in zip(batch["folder"].to_pylist(), batch["file_name"].to_pylist()):
+            system, path = opened[folder]
+            infos.append(system.get_file_info(f"{path}/{name}"))
+        is_file = [info.type != fs.FileType.Directory for info in infos]
+        times = [info.mtime_ns and info.mtime_ns // 1000 for info in infos]
+        yield (
+            batch.append_column("is_file", pa.array(is_file, pa.bool_()))
+            .append_column("size_bytes", pa.array([info.size for info in infos], pa.int64()))
+            .append_column("modified_at", pa.array(times, pa.timestamp("us")))
+        )
