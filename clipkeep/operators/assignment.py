@@ -22,7 +22,6 @@ from clipkeep.functions.names import METHODS
 from clipkeep.functions.text import rank_in
 from clipkeep.keys import RUN
 from clipkeep.operators.joins import lookup
-from clipkeep.operators.matching import title_length
 from clipkeep.operators.ranking import least_row, number_rows
 from clipkeep.session import checkpoint, ship_with_tasks
 
@@ -63,10 +62,8 @@ def assign(claims: DataFrame, offers: DataFrame, bids_per_task: int = BIDS_PER_T
 
 def _bids(claims: DataFrame, offers: DataFrame) -> DataFrame:
     methods = F.when(F.col("rule") == "title", F.lit(["exact", "prefix"])).otherwise(F.array("rule"))
-    videos = (
-        claims.where(F.isnotnull("key"))
-        .withColumn("method", F.explode(methods))
-        .withColumns({"is_video": F.lit(True), "name": F.col("url"), "size": title_length()})
+    videos = claims.withColumn("method", F.explode(methods)).withColumns(
+        {"is_video": F.lit(True), "name": F.col("url"), "size": F.col("title_length")}
     )
     files = offers.withColumns(
         {"is_video": F.lit(False), "name": F.col("file_name"), "size": F.col("min_title_length")}

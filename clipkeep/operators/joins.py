@@ -1,12 +1,21 @@
-"""A join whose hot keys Spark can split."""
+"""Joins that hold up when one key has a large share of all rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipkeep.session import checkpoint
+
+# Up to this many rows, testing a group's rows against each other inside one join is cheaper than
+# the further shuffles that index them.
+SMALL_GROUP_ROWS = 8_192
+MAX_BROADCAST_GROUPS = 500_000
+
+Pairing = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join ``rows``, where one key may be huge, with a ``table`` of few rows per key.
@@ -14,13 +23,36 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     Adaptive execution broadcasts a side that it has measured to be small, and otherwise cuts
     oversized partitions into many tasks. It only cuts them, though, if both sides come straight
     from a shuffle and no later step counts on the join's partitioning. A table that was just
-    aggregated by the join key fails that test, and the hot key stays in one task. Joining on an
-    extra column derived from the key gives the join shuffles of its own.
-
-    The result has the columns of ``rows``, then the other columns of ``table``.
+    aggregated by the join key fails that test, and the hot key stays in one task. Joining on a hash
+    of the key as well gives the join shuffles of its own. The hash also leads the sort order, where
+    it settles nearly every comparison that an account id would leave open.
     """
-    route = F.hash(F.col(on[0]).cast("string"))
+    own, other = dict(rows.dtypes), dict(table.dtypes)
+    if unlike := [name for name in on if own[name] != other[name]]:
+        raise TypeError(f"the join columns {unlike} differ in type, so their hashes would too")
+    route = F.xxhash64(*on)
     left, right = rows.withColumn("_route", route), table.withColumn("_route", route)
-    joined = left.join(right, [*on, "_route"], how)
-    own = rows.columns
-    return joined.select(*own, *(name for name in joined.columns if name not in (*own, "_route")))
+    return left.join(right, ["_route", *on], how).drop("_route")
+
+
+def by_group_size(
+    left: DataFrame, right: DataFrame, group: Sequence[str], small: Pairing, large: Pairing
+) -> DataFrame:
+    """``small(left, right)`` for groups of at most ``SMALL_GROUP_ROWS``, ``large`` for the others.
+
+    Both must give the same result. ``small`` may keep a group in one task and ``large`` must not.
+    Nearly all libraries are small, so the costlier way is paid only for the few that need it.
+    """
+    sizes = left.select(*group).union(right.select(*group)).groupBy(*group).count()
+    large_groups = sizes.where(F.col("count") > SMALL_GROUP_ROWS).drop("count")
+    if large_groups.isEmpty():
+        return small(left, right)
+    large_groups = checkpoint(large_groups)
+    are_few = large_groups.count() <= MAX_BROADCAST_GROUPS
+
+    def sides(how: str) -> list[DataFrame]:
+        if are_few:
+            return [rows.join(F.broadcast(large_groups), list(group), how) for rows in (left, right)]
+        return [lookup(rows, large_groups, group, how) for rows in (left, right)]
+
+    return small(*sides("left_anti")).unionByName(large(*sides("left_semi")))

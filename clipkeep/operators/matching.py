@@ -9,211 +9,241 @@
 
 A video without an id matches nothing, and one with a missing or generic title stops after step 2.
 
-Videos and files never meet pair by pair. A video *claims* one key per rule and a file *offers* the
-keys that it would satisfy. Offers are reduced per key before claims look them up, so a million
-videos and a million files with one title cost two million rows, not their product.
+A video *claims* one key per rule, and a file *offers* the keys that it satisfies. A small folder is
+searched for the claimed keys directly, in one join. In a large one, videos and files never meet
+pair by pair: the offers are indexed and reduced per key before the claims look them up, so a
+million videos and a million files with one title cost two million rows, not their product.
+
+``scope`` names the columns that a video and a file must share: a run, or an account.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipkeep.functions import names
-from clipkeep.functions.text import rank_in
+from clipkeep.functions.text import head, rank_in
 from clipkeep.functions.units import total
 from clipkeep.functions.urls import video_id
 from clipkeep.keys import FILE
-from clipkeep.operators.joins import lookup
+from clipkeep.operators.joins import by_group_size, lookup
 from clipkeep.operators.substrings import possible_keys
 from clipkeep.rules import NameRules
 
 # The steps of the chain. 'title' covers the methods 'exact' and 'prefix', which share a key.
 CHAIN = ("id", "ledger", "title", "trunc20", "trunc15")
 
+# Among the files of one rule, the lower preference wins. Only 'trunc15' asks for a title length.
+_OFFER = ("rule", "key", "file_name", "method", "preference", "min_title_length")
 
-def video_claims(videos: DataFrame, rules: NameRules) -> DataFrame:
-    """``videos`` (with ``url`` and a stripped ``title``) once per ``rule`` and ``key``.
-
-    A video that can claim nothing keeps one row with a null key.
-    """
-    has_id = video_id("url") != ""
-    title = F.when(has_id & ~names.is_generic("title", rules), F.col("title"))
-    keys = {"id": F.when(has_id, video_id("url")), "ledger": F.when(has_id, F.col("url"))}
-    claims = _stack(videos.withColumn("_title", title), keys | _title_keys("_title"))
-    return claims.where(F.isnotnull("key") | (F.col("rule") == "ledger")).drop("_title")
-
-
-def title_claims(titles: DataFrame, rules: NameRules) -> DataFrame:
-    """The claims of the title rules alone. Null and generic titles are left out."""
-    usable = titles.where(~names.is_generic("title", rules))
-    return _stack(usable, _title_keys("title")).where(F.isnotnull("key"))
 
+@dataclass(frozen=True)
+class Matcher:
+    """Applies the rules to videos (``url``, stripped ``title``) and files (``file_name``).
 
-def id_claims(videos: DataFrame) -> DataFrame:
-    """The claims of the id rule alone. Videos without an id are left out."""
-    claims = videos.withColumns({"rule": F.lit("id"), "key": video_id("url")})
-    return claims.where(F.col("key") != "")
-
-
-def file_offers(
-    files: DataFrame,
-    claims: DataFrame,
-    scope: Sequence[str],
-    rules: NameRules,
-    ledger: DataFrame | None = None,
-) -> DataFrame:
-    """The keys that ``files`` satisfy, covering at least every key among ``claims``.
-
-    Columns: the ``scope``, ``rule``, ``key``, ``file_name``, ``method``, the ``preference`` among
-    a rule's files (lower wins) and the ``min_title_length`` that a claiming video must have.
-    Rows may repeat. ``ledger`` holds distinct pairs with their first ``line_no``.
-    """
-    name, rule, file_stem = F.col("file_name"), F.col("rule"), F.col("stem")
-    media_rank = rank_in(names.extension(name), rules.media_extensions)
-    stems = files.select(
-        *scope,
-        name,
-        names.stem(name).alias("stem"),
-        F.when(~names.is_hidden(name), media_rank).alias("id_rank"),
-        rank_in(names.extension(name), rules.title_extensions).alias("title_rank"),
-    )
-    sought = claims.where(rule != "ledger").withColumn("anywhere", rule == "id")
-
-    suffix_rank = rank_in(F.substr(file_stem, F.length("key") + 1), rules.exact_suffixes)
-    any_suffix = len(rules.exact_suffixes) + 1
-    offers = possible_keys(stems, "stem", sought, scope).select(
-        *scope,
-        rule,
-        "key",
-        name,
-        F.when(rule != "title", rule)
-        .when(suffix_rank.isNotNull(), "exact")
-        .otherwise("prefix")
-        .alias("method"),
-        F.when(rule == "id", F.col("id_rank"))
-        .when(rule != "title", F.col("title_rank"))
-        .otherwise(F.col("title_rank") * any_suffix + F.nvl(suffix_rank, F.lit(any_suffix)))
-        .alias("preference"),
-        F.when(rule == "trunc15", names.short_cut_length(file_stem, rules))
-        .otherwise(0)
-        .alias("min_title_length"),
-    )
-    offers = offers.dropna(subset=["preference", "min_title_length"])
-    return offers if ledger is None else offers.unionByName(_ledger_offers(files, ledger, scope))
-
-
-def title_length() -> Column:
-    """What an offer's ``min_title_length`` is compared with."""
-    return F.coalesce(F.length("title"), F.lit(0))
-
-
-def match_videos(
-    videos: DataFrame,
-    files: DataFrame,
-    ledger: DataFrame | None,
-    scope: Sequence[str],
-    rules: NameRules,
-) -> DataFrame:
-    """Distinct ``videos`` with the winning ``method`` and ``file_name``, both null if unmatched.
-
-    A video is compared with the ``files`` that share its ``scope`` columns. Without a ``ledger``
-    that step is left out.
+    A ``ledger`` holds the accounts' distinct pairs with their first ``line_no``. Videos are read
+    more than once, so checkpoint those that are costly to compute.
     """
-    claims = video_claims(videos, rules)
-    key = [*scope, "rule", "key"]
-    best = (
-        file_offers(files, claims, scope, rules, ledger)
-        .groupBy(*key, "min_title_length")
-        .agg(_best_offer())
-    )
-    return (
-        lookup(claims, best, key, "left")
-        .groupBy(*videos.columns)
-        .agg(_winner())
-        .select(*videos.columns, "winner.method", "winner.file_name")
-    )
-
-
-def count_title_matches(
-    titles: DataFrame, files: DataFrame, scope: Sequence[str], rules: NameRules
-) -> DataFrame:
-    """Distinct ``titles`` with the number of files that each title rule accepts, and the winner."""
-    claims = title_claims(titles, rules)
-    key = [*scope, "rule", "key"]
-    offered = (
-        file_offers(files.select(*scope, "file_name").distinct(), claims, scope, rules)
-        .groupBy(*key, "method", "min_title_length")
-        .agg(_best_offer(), F.count("*").alias("files"))
-    )
-
-    def accepted(*methods: str) -> Column:
-        return total(F.when(F.col("method").isin(*methods) & _title_fits(), F.col("files")))
-
-    counts = {
-        "exact_count": accepted("exact"),
-        "prefix_count": accepted("exact", "prefix"),
-        "trunc20_count": accepted("trunc20"),
-        "trunc15_count": accepted("trunc15"),
-    }
-    return (
-        lookup(claims, offered, key, "left")
-        .groupBy(*titles.columns)
-        .agg(_winner(), *(count.alias(name) for name, count in counts.items()))
-        .select(*titles.columns, *counts, "winner.method", "winner.file_name")
-    )
-
-
-def claimed_files(
-    videos: DataFrame, files: DataFrame, ledger: DataFrame, scope: Sequence[str], rules: NameRules
-) -> DataFrame:
-    """The distinct ``scope`` and ``file_name`` of files that any rule accepts for any video."""
-    claims = video_claims(videos, rules)
-    key = [*scope, "rule", "key"]
-    longest = claims.groupBy(*key).agg(F.max(title_length()).alias("title_length"))
-    return (
-        lookup(file_offers(files, claims, scope, rules, ledger), longest, key)
-        .where(F.col("min_title_length") <= F.col("title_length"))
-        .select(*scope, "file_name")
-        .distinct()
-    )
-
-
-def _title_keys(title: str) -> dict[str, Column]:
-    return {
-        "title": F.col(title),
-        "trunc20": names.cut_title(title, names.LONG_CUT),
-        "trunc15": names.cut_title(title, names.SHORT_CUT),
-    }
 
-
-def _stack(rows: DataFrame, keys: dict[str, Column]) -> DataFrame:
+    scope: Sequence[str]
+    rules: NameRules
+
+    def best_files(self, videos: DataFrame, files: DataFrame, ledger: DataFrame | None) -> DataFrame:
+        """Distinct ``videos`` with the winning ``method`` and ``file_name``, null if unmatched."""
+        columns = videos.columns
+        by_name = self._accepted(self._with_keys(videos), files).select(*columns, "offer")
+        if ledger is not None:
+            noted = self._ledger_offers(files, ledger).groupBy(*self.scope, F.col("key").alias("url"))
+            videos = lookup(videos, noted.agg(F.min(_offer()).alias("offer")), [*self.scope, "url"], "left")
+        return (
+            by_name.unionByName(videos, allowMissingColumns=True)
+            .groupBy(*columns)
+            .agg(F.min("offer").alias("offer"))
+            .select(*columns, "offer.method", "offer.file_name")
+        )
+
+    def count_by_title(self, titles: DataFrame, files: DataFrame) -> DataFrame:
+        """Per distinct usable ``title``, the files that each title rule accepts, and the winner."""
+
+        def accepted_by(*methods: str) -> Column:
+            return total(F.when(F.col("method").isin(*methods), F.col("files")))
+
+        counts = {
+            "exact_count": accepted_by("exact"),
+            "prefix_count": accepted_by("exact", "prefix"),
+            "trunc20_count": accepted_by("trunc20"),
+            "trunc15_count": accepted_by("trunc15"),
+        }
+        usable = titles.where(~names.is_generic("title", self.rules))
+        keyed = usable.withColumns({"id_key": _no_key(), "title_key": F.col("title")})
+        return (
+            self._accepted(keyed, files.select(*self.scope, "file_name").distinct())
+            .unionByName(usable, allowMissingColumns=True)
+            .groupBy(*titles.columns)
+            .agg(F.min("offer").alias("offer"), *(n.alias(name) for name, n in counts.items()))
+            .select(*titles.columns, *counts, "offer.method", "offer.file_name")
+        )
+
+    def all_by_id(self, videos: DataFrame, files: DataFrame) -> DataFrame:
+        """Distinct ``videos`` with every ``file_name`` that has their id, and its ``preference``."""
+        columns = (*videos.columns, "file_name", "preference")
+
+        def indexed(keyed: DataFrame, stems: DataFrame) -> DataFrame:
+            offers = self._indexed_offers(keyed, stems).distinct()
+            return lookup(_name_claims(keyed), offers, self._key).select(*columns)
+
+        def direct(keyed: DataFrame, stems: DataFrame) -> DataFrame:
+            return self._fitting_pairs(keyed, stems).select(*columns).distinct()
+
+        keyed = videos.withColumns({"id_key": _id_key(), "title_key": _no_key()})
+        return by_group_size(keyed, self._stems(files), self.scope, direct, indexed)
+
+    def claimed_files(self, videos: DataFrame, files: DataFrame, ledger: DataFrame) -> DataFrame:
+        """The distinct scope and ``file_name`` of the files that any rule accepts for any video."""
+        file = (*self.scope, "file_name")
+
+        def indexed(keyed: DataFrame, stems: DataFrame) -> DataFrame:
+            claims = _name_claims(keyed).groupBy(*self._key).agg(F.max("title_length").alias("most"))
+            offers = lookup(self._indexed_offers(keyed, stems), claims, self._key)
+            return offers.where(F.col("min_title_length") <= F.col("most")).select(*file)
+
+        def direct(keyed: DataFrame, stems: DataFrame) -> DataFrame:
+            return self._fitting_pairs(keyed, stems).select(*file)
+
+        urls = videos.select(*self.scope, F.col("url").alias("key")).distinct()
+        noted = lookup(self._ledger_offers(files, ledger), urls, urls.columns, "left_semi")
+        named = by_group_size(self._with_keys(videos), self._stems(files), self.scope, direct, indexed)
+        return named.unionByName(noted.select(*file)).distinct()
+
+    def claims(self, videos: DataFrame) -> DataFrame:
+        """The scope, ``url``, ``rule``, ``key`` and ``title_length`` of all claims of the videos."""
+        named = _name_claims(self._with_keys(videos))
+        noted = {"rule": F.lit("ledger"), "key": F.col("url"), "title_length": F.lit(0)}
+        columns = (*self.scope, "url", *noted)
+        return named.select(*columns).unionByName(videos.withColumns(noted).select(*columns))
+
+    def offers(self, videos: DataFrame, files: DataFrame, ledger: DataFrame) -> DataFrame:
+        """Offers of the files that cover at least all :meth:`claims`. Rows may repeat."""
+
+        def direct(keyed: DataFrame, stems: DataFrame) -> DataFrame:
+            return self._fitting_pairs(keyed, stems).select(*self.scope, *_OFFER).distinct()
+
+        keyed, stems = self._with_keys(videos), self._stems(files)
+        named = by_group_size(keyed, stems, self.scope, direct, self._indexed_offers)
+        return named.unionByName(self._ledger_offers(files, ledger))
+
+    @property
+    def _key(self) -> list[str]:
+        return ["key", *self.scope, "rule"]
+
+    def _with_keys(self, videos: DataFrame) -> DataFrame:
+        by_title = _id_key().isNotNull() & ~names.is_generic("title", self.rules)
+        return videos.withColumns({"id_key": _id_key(), "title_key": F.when(by_title, F.col("title"))})
+
+    def _stems(self, files: DataFrame) -> DataFrame:
+        return files.select(*self.scope, "file_name", names.stem("file_name").alias("stem"))
+
+    def _accepted(self, keyed: DataFrame, files: DataFrame) -> DataFrame:
+        """Videos with a ``method`` that accepts some ``files``, and the best ``offer`` of those."""
+        columns = (*keyed.columns, "method", "offer", "files")
+
+        def indexed(keyed: DataFrame, stems: DataFrame) -> DataFrame:
+            reduced = (
+                self._indexed_offers(keyed, stems)
+                .groupBy(*self._key, "method", "min_title_length")
+                .agg(F.min(_offer()).alias("offer"), F.count("*").alias("files"))
+            )
+            return lookup(_name_claims(keyed), reduced, self._key).where(_fits()).select(*columns)
+
+        def direct(keyed: DataFrame, stems: DataFrame) -> DataFrame:
+            pairs = self._fitting_pairs(keyed, stems)
+            return pairs.withColumns({"offer": _offer(), "files": F.lit(1)}).select(*columns)
+
+        return by_group_size(keyed, self._stems(files), self.scope, direct, indexed)
+
+    def _fitting_pairs(self, keyed: DataFrame, stems: DataFrame) -> DataFrame:
+        """For small folders: one row per video, file and name rule that accepts the two."""
+        stem, key = F.col("stem"), F.col("key")
+        near = (
+            keyed.withColumn("shortest_key", head("title_key", names.SHORT_CUT))
+            .join(stems.hint("merge"), list(self.scope))
+            .where(F.startswith(stem, "shortest_key") | F.contains(stem, "id_key"))
+        )
+        has_key = F.when(F.col("rule") == "id", stem.contains(key)).otherwise(stem.startswith(key))
+        return self._as_offers(_name_claims(near).where(has_key)).where(_fits())
+
+    def _indexed_offers(self, keyed: DataFrame, stems: DataFrame) -> DataFrame:
+        """For large folders: the offers for all claimed keys, and a few more."""
+        sought = _name_claims(keyed).withColumn("anywhere", F.col("rule") == "id")
+        found = possible_keys(stems, "stem", sought, self.scope)
+        return self._as_offers(found).select(*self.scope, *_OFFER)
+
+    def _as_offers(self, found: DataFrame) -> DataFrame:
+        """Apply the rest of each ``rule`` to rows whose ``stem`` has the ``key`` in its place."""
+        rule, stem, extension = F.col("rule"), F.col("stem"), names.extension("file_name")
+        suffixes = self.rules.exact_suffixes
+        id_rank = rank_in(extension, self.rules.media_extensions)
+        title_rank = rank_in(extension, self.rules.title_extensions)
+        suffix_rank = rank_in(F.substr(stem, F.length("key") + 1), suffixes)
+        any_suffix = F.lit(len(suffixes) + 1)
+        offers = found.withColumns(
+            {
+                "method": F.when(rule != "title", rule)
+                .when(suffix_rank.isNotNull(), "exact")
+                .otherwise("prefix"),
+                "preference": F.when(rule == "id", F.when(~names.is_hidden("file_name"), id_rank))
+                .when(rule == "title", title_rank * any_suffix + F.nvl(suffix_rank, any_suffix))
+                .otherwise(title_rank),
+                "min_title_length": F.when(
+                    rule == "trunc15", names.short_cut_length(stem, self.rules)
+                ).otherwise(0),
+            }
+        )
+        return offers.dropna(subset=["preference", "min_title_length"])
+
+    def _ledger_offers(self, files: DataFrame, ledger: DataFrame) -> DataFrame:
+        present = files.select(*self.scope, "file_name").distinct()
+        return lookup(present, ledger.where(_id_key().isNotNull()), FILE).select(
+            *self.scope,
+            F.lit("ledger").alias("rule"),
+            F.col("url").alias("key"),
+            "file_name",
+            F.lit("ledger").alias("method"),
+            F.col("line_no").alias("preference"),
+            F.lit(0).alias("min_title_length"),
+        )
+
+
+def _id_key() -> Column:
+    return F.nullif(video_id("url"), F.lit(""))
+
+
+def _no_key() -> Column:
+    return F.lit(None).cast("string")
+
+
+def _name_claims(keyed: DataFrame) -> DataFrame:
+    """Rows with an ``id_key`` and a ``title_key``, once per name ``rule`` that has a ``key``."""
+    keys = {
+        "id": F.col("id_key"),
+        "title": F.col("title_key"),
+        "trunc20": names.cut_title("title_key", names.LONG_CUT),
+        "trunc15": names.cut_title("title_key", names.SHORT_CUT),
+    }
     claims = (F.struct(F.lit(rule).alias("rule"), key.alias("key")) for rule, key in keys.items())
-    return rows.select("*", F.inline(F.array(*claims)))
-
-
-def _ledger_offers(files: DataFrame, ledger: DataFrame, scope: Sequence[str]) -> DataFrame:
-    return lookup(files.select(*scope, "file_name").distinct(), ledger, FILE).select(
-        *scope,
-        F.lit("ledger").alias("rule"),
-        F.col("url").alias("key"),
-        "file_name",
-        F.lit("ledger").alias("method"),
-        F.col("line_no").alias("preference"),
-        F.lit(0).alias("min_title_length"),
-    )
-
-
-def _best_offer() -> Column:
-    step = rank_in("rule", CHAIN).alias("step")
-    return F.min(F.struct(step, "preference", "file_name", "method")).alias("offer")
+    measured = keyed.withColumn("title_length", F.coalesce(F.length("title_key"), F.lit(0)))
+    return measured.select("*", F.inline(F.array(*claims))).where(F.isnotnull("key"))
 
 
-def _title_fits() -> Column:
-    return F.col("min_title_length") <= title_length()
+def _fits() -> Column:
+    return F.col("min_title_length") <= F.col("title_length")
 
 
-def _winner() -> Column:
-    return F.min(F.when(_title_fits(), F.col("offer"))).alias("winner")
+def _offer() -> Column:
+    """An offer as a struct that sorts in the order of the chain."""
+    step, preference = rank_in("rule", CHAIN), F.col("preference").cast("long")
+    return F.struct(step.alias("step"), preference.alias("preference"), "file_name", "method")

@@ -1,25 +1,28 @@
 """The most similar name for a text, by the Jaccard index of trigrams. The search is exact.
 
-It uses prefix and position filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
-Detection", 2008): with trigrams ordered rarest first, two similar texts must share an early one.
-Three things keep crowds of look-alikes apart. Trigrams that the other side lacks are dropped, and
-texts that are equal after that are searched once. A first search on the rarest trigram alone raises
-each text's bar, which spares most of them the common trigrams. And the names that hold a common
-trigram are split over several join keys.
+A 64-bit sketch of each trigram set rules out most pairs in a few instructions (Sandes et al.,
+"Bitmap Filter", 2017), which is all that a small folder needs. Large ones are indexed by prefix
+filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008): with
+trigrams ordered rarest first, two similar texts must share an early one. Three things keep crowds
+of look-alikes apart there. Trigrams that the other side lacks are dropped, and texts that are equal
+after that are searched once. A first search on the rarest trigram alone raises each text's bar,
+which spares most of them the common trigrams. And the names that hold a common trigram are split
+over several join keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipkeep.functions.text import trigrams
-from clipkeep.operators.joins import lookup
+from clipkeep.operators.joins import by_group_size, lookup
 from clipkeep.session import checkpoint
 
-NAMES_PER_KEY = 256
+NAMES_PER_KEY = 1_024
 
 
 def most_similar(
@@ -27,101 +30,116 @@ def most_similar(
 ) -> DataFrame:
     """Each distinct query ``text`` with the ``label`` and ``similarity`` of its best name.
 
-    Both inputs have the ``scope`` columns and ``text``; ``names`` also has a ``label``. Queries
-    without a name of at least ``threshold`` in their scope give no row.
+    Both inputs have the ``scope`` columns and ``text``; ``names`` also has a ``label``, and the
+    greatest label wins a tie. Queries without a name of at least ``threshold`` give no row.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
+    searches = (partial(search, scope=scope, threshold=threshold) for search in (_direct, _indexed))
+    best = by_group_size(queries.select(*scope, "text").distinct(), names, scope, *searches)
+    return best.select(*scope, "text", "best.label", "best.similarity")
+
+
+def _direct(
+    queries: DataFrame, names: DataFrame, scope: Sequence[str], threshold: float
+) -> DataFrame:
+    asked = _with_sketch(_with_grams(queries)).withColumn("bar", F.lit(threshold))
+    offered = _as_names(_with_sketch(_with_grams(names)), scope)
+    return _best(asked.join(offered.hint("merge"), list(scope)), [*scope, "text"])
+
+
+def _indexed(
+    queries: DataFrame, names: DataFrame, scope: Sequence[str], threshold: float
+) -> DataFrame:
     profiles = checkpoint(_profiles(queries, names, scope, threshold))
-    profile = [*scope, "size", "grams"]
+    profile = [*scope, "size", "grams", "holders"]
     asked = profiles.where("is_query")
-    searches = asked.select(*profile).distinct()
-    index = _index(profiles.where(~F.col("is_query")), scope, threshold)
+    offered = profiles.where(~F.col("is_query")).groupBy(*profile).agg(F.max("label").alias("label"))
+    index = _positions(offered.withColumn("bar", F.lit(threshold))).withColumns(
+        {"lane": F.pmod(F.xxhash64("label"), "lanes"), "name_left": F.col("left")}
+    )
+    index = _as_names(index, [*scope, "gram", "lane", "name_left"]).hint("merge")
+
+    def search(searches: DataFrame, positions: Column) -> DataFrame:
+        lanes = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+        probes = _positions(searches).where(positions).withColumn("lane", lanes)
+        pairs = probes.join(index, [*scope, "gram", "lane"])
+        return _best(pairs.where(_reaches_bar(F.least("left", "name_left"))), profile)
+
+    searches = asked.select(*profile, F.lit(threshold).alias("bar")).distinct()
+    first = checkpoint(search(searches, F.col("position") == 0))
+    raised = searches.join(first, profile, "left").withColumn("bar", F.nvl("best.similarity", "bar"))
+    rest = search(raised, F.col("position") > 0)
+    best = first.unionByName(rest).groupBy(*profile).agg(F.max("best").alias("best"))
+    return lookup(asked, best, profile).select(*scope, "text", "best")
 
-    rarest = _positions(searches).where(F.col("position") == 0)
-    first = checkpoint(_search(rarest.withColumn("bar", F.lit(threshold)), index, scope))
-    bar = F.coalesce("best.similarity", F.lit(threshold))
-    raised = searches.join(first, profile, "left").select(*profile, bar.alias("bar"))
-    rest = _search(_positions(raised).where(F.col("position") > 0), index, scope)
 
-    best = first.unionByName(rest).groupBy(*profile).agg(F.max("best").alias("best"))
-    return lookup(asked, best, profile).select(*scope, "text", "best.label", "best.similarity")
+def _with_grams(texts: DataFrame) -> DataFrame:
+    grams = F.transform(trigrams("text"), lambda gram: F.xxhash64(gram))
+    return texts.withColumn("grams", grams).withColumn("size", F.size("grams"))
+
+
+def _with_sketch(texts: DataFrame) -> DataFrame:
+    sketch = "aggregate(grams, 0L, (bits, gram) -> bits | shiftleft(1L, int(gram & 63)))"
+    return texts.withColumn("sketch", F.expr(sketch))
+
+
+def _as_names(texts: DataFrame, keep: Sequence[str]) -> DataFrame:
+    renamed = (F.col(column).alias(f"name_{column}") for column in ("size", "grams", "sketch"))
+    return texts.select(*keep, "label", *renamed)
 
 
 def _profiles(
     queries: DataFrame, names: DataFrame, scope: Sequence[str], threshold: float
 ) -> DataFrame:
-    """Each text's number of trigrams, and those that the other side has too, rarest first."""
-    sides = queries.select(*scope, "text", F.lit(True).alias("is_query")).unionByName(
-        names.select(*scope, "text", F.lit(False).alias("is_query"), "label"),
-        allowMissingColumns=True,
-    )
-    grams = (
-        sides.groupBy(*scope, "is_query", "text")
-        .agg(F.min("label").alias("label"))
-        .withColumn("grams", trigrams("text"))
-        .withColumn("size", F.size("grams"))
-        .withColumn("gram", F.explode("grams"))
-        .withColumn("gram", F.xxhash64("gram"))
-    )
+    """Each text's ``size``, and its ``grams`` that the other side has too, by their ``holders``."""
+    texts = checkpoint(
+        _with_grams(queries.unionByName(names.distinct(), allowMissingColumns=True))
+    ).withColumn("is_query", F.isnull("label"))
+    grams = texts.withColumn("gram", F.explode("grams"))
     shared = (
         grams.groupBy(*scope, "gram")
-        .agg(F.count_if(~F.col("is_query")).alias("holders"), F.bool_or("is_query").alias("asked"))
-        .where(F.col("asked") & (F.col("holders") > 0))
+        .agg(F.count("label").alias("holders"), F.bool_or("is_query").alias("is_asked"))
+        .where(F.col("is_asked") & (F.col("holders") > 0))
     )
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "gram")))
     return (
         lookup(grams, shared, [*scope, "gram"])
-        .groupBy(*scope, "is_query", "text", "label", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "gram"))).alias("grams"))
+        .groupBy("text", *scope, "is_query", "label", "size")
+        .agg(rarest_first["gram"].alias("grams"), rarest_first["holders"].alias("holders"))
         .where(F.size("grams") / F.col("size") >= threshold)
     )
 
 
 def _positions(profiles: DataFrame) -> DataFrame:
-    """One row per trigram of a profile, with the number of trigrams ``left`` from there on."""
-    rows = profiles.select("*", F.posexplode("grams").alias("position", "entry"))
-    return rows.withColumns(
-        {"gram": F.col("entry.gram"), "left": F.size("grams") - F.col("position")}
+    """One row per ``gram`` from which enough trigrams are ``left`` to reach the ``bar``."""
+    position = F.col("position")
+    return (
+        _with_sketch(profiles)
+        .select("*", F.posexplode("grams").alias("position", "gram"))
+        .withColumn("left", F.size("grams") - position)
+        .withColumn("lanes", F.ceil(F.col("holders")[position] / NAMES_PER_KEY))
+        .where(F.col("left") / F.col("size") >= F.col("bar"))
     )
 
 
-def _lane_count() -> Column:
-    return F.ceil(F.col("entry.holders") / NAMES_PER_KEY)
+def _similarity(overlap: Column) -> Column:
+    return F.try_divide(overlap, F.col("size") + F.col("name_size") - overlap)
 
 
-def _index(names: DataFrame, scope: Sequence[str], threshold: float) -> DataFrame:
-    distinct = names.groupBy(*scope, "size", "grams").agg(F.min("label").alias("label"))
-    return (
-        _positions(distinct)
-        .where(F.col("left") / F.col("size") >= threshold)
-        .select(
-            *scope,
-            "gram",
-            F.pmod(F.xxhash64("label"), _lane_count()).alias("lane"),
-            "label",
-            F.col("size").alias("name_size"),
-            F.col("left").alias("name_left"),
-            F.col("grams.gram").alias("name_grams"),
-        )
-    )
-
+def _reaches_bar(overlap: Column) -> Column:
+    return _similarity(overlap) >= F.col("bar")
 
-def _search(positions: DataFrame, index: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """The ``best`` name that reaches the ``bar`` among those that hold the given trigrams."""
 
-    def similarity(overlap: Column) -> Column:
-        return overlap / (F.col("size") + F.col("name_size") - overlap)
-
-    bar = F.col("bar")
-    probes = positions.where(F.col("left") / F.col("size") >= bar).withColumns(
-        {"own_grams": F.col("grams.gram"), "lane": F.explode(F.sequence(F.lit(0), _lane_count() - 1))}
-    )
-    exact = similarity(F.size(F.array_intersect("own_grams", "name_grams")))
+def _best(pairs: DataFrame, query: Sequence[str]) -> DataFrame:
+    """The ``best`` name of each query, if that reaches the query's ``bar``."""
+    # Each bit in which the sketches differ stands for a trigram that only one side has.
+    unshared = F.bit_count(F.col("sketch").bitwiseXOR(F.col("name_sketch")))
+    exact = _similarity(F.size(F.array_intersect("grams", "name_grams")))
     return (
-        probes.join(index.hint("merge"), [*scope, "gram", "lane"])
-        .where(similarity(F.least("left", "name_left")) >= bar)
-        .groupBy(*scope, "size", "grams", "bar")
+        pairs.where(_reaches_bar((F.size("grams") + F.size("name_grams") - unshared) / 2))
+        .groupBy(*query, "bar")
         .agg(F.max(F.struct(exact.alias("similarity"), "label")).alias("best"))
-        .where(F.col("best.similarity") >= bar)
+        .where(F.col("best.similarity") >= F.col("bar"))
         .drop("bar")
     )

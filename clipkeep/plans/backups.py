@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clipkeep.keys import ACCOUNT, RUN
 from clipkeep.operators.ledger import ledger_pairs
-from clipkeep.operators.matching import match_videos
+from clipkeep.operators.matching import Matcher
 from clipkeep.operators.scans import before_run, current_folders
 from clipkeep.operators.videos import latest_videos, visited_videos
 from clipkeep.rules import DEFAULT_RULES, Rules
@@ -62,8 +62,8 @@ class Backups:
 
     def match_in_runs(self, videos: DataFrame) -> DataFrame:
         """Distinct ``videos`` matched against the folder as their run found it."""
-        files = self.files_before_runs
-        return match_videos(checkpoint(videos), files, self.pairs, RUN, self.rules.names)
+        matcher = Matcher(RUN, self.rules.names)
+        return matcher.best_files(checkpoint(videos), self.files_before_runs, self.pairs)
 
     def run_matches(self) -> DataFrame:
         """Every run's visited videos with their ``method`` and ``file_name``."""
@@ -72,4 +72,4 @@ class Backups:
     def current_matches(self) -> DataFrame:
         """The videos of each account's latest run, matched against its current folder."""
         videos = checkpoint(latest_videos(self.visits).drop("run_no"))
-        return match_videos(videos, self.current_files, self.pairs, ACCOUNT, self.rules.names)
+        return Matcher(ACCOUNT, self.rules.names).best_files(videos, self.current_files, self.pairs)

@@ -13,7 +13,7 @@ from clipkeep.operators.joins import lookup
 from clipkeep.operators.snapshots import compare_with_previous
 from clipkeep.rules import DEFAULT_RULES, Rules
 from clipkeep.session import output_folder
-from clipkeep.sources.folders import list_folders
+from clipkeep.sources.files import list_folders
 from clipkeep.sources.store import StoredTable
 from clipkeep.sources.tables import read_table
 

@@ -13,7 +13,7 @@ from clipkeep.operators.graphs import connected_groups
 from clipkeep.operators.history import trace_renames
 from clipkeep.operators.joins import lookup
 from clipkeep.operators.ledger import downloaded_pairs, ledger_pairs, unnoted
-from clipkeep.operators.matching import match_videos
+from clipkeep.operators.matching import Matcher
 from clipkeep.operators.ranking import least_row, number_rows
 from clipkeep.operators.scans import new_files, scanned
 from clipkeep.plans.backups import Backups
@@ -25,13 +25,13 @@ from clipkeep.sources.tables import read_table
 
 
 def import_ledger_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Read the ledger text files in ``folder/account_id=<id>/`` into a table of distinct pairs.
+    """Read the ledger text files ``folder/<account_id>.txt`` into a table of distinct pairs.
 
     ``pair_no`` keeps the order of first appearance, on which lookups depend. Writes
     ``ledger_pairs``, and ``malformed_lines`` with the non-blank lines that lack a separator.
     """
     out = output_folder(spark, out_dir)
-    lines = checkpoint(read_ledger_files(spark, folder))
+    lines = checkpoint(read_ledger_files(spark, folder).hint("rebalance"))
     malformed = lines.where(~gives_pair("line") & ~is_blank("line")).select(*ACCOUNT, "line")
     StoredTable(spark, f"{out}/malformed_lines").replace(malformed)
     pairs = number_rows(ledger_pairs(lines), ACCOUNT, ["line_no"], "pair_no")
@@ -43,8 +43,9 @@ def import_ledger_files(spark: SparkSession, folder: str, out_dir: str | None =
 def load_ledger_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Restore the collected ledgers as text files in ``ledger_files``, and import those files."""
     out = output_folder(spark, out_dir)
-    folder = write_ledger_files(read_table(spark, data_dir, "ledger_lines"), f"{out}/ledger_files")
-    return import_ledger_files(spark, folder, out)
+    collected = Backups(spark, data_dir).lines.dropna().withColumnRenamed("line_no", "old_line_no")
+    lines = number_rows(collected, ACCOUNT, ["old_line_no"], "line_no")
+    return import_ledger_files(spark, write_ledger_files(lines, f"{out}/ledger_files"), out)
 
 
 def update_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -70,8 +71,8 @@ def backfill_ledger(
     that won there. Appends the pairs to ``ledger``, so a second call returns nothing.
     """
     backups = Backups(spark, data_dir, rules)
-    files = new_files(backups.entries).select(*RUN_FILE)
-    matches = match_videos(checkpoint(backups.run_videos), files, None, RUN, rules.names)
+    files = checkpoint(new_files(backups.entries).select(*RUN_FILE))
+    matches = Matcher(RUN, rules.names).best_files(checkpoint(backups.run_videos), files, None)
     proposed = least_row(matches.where(F.isnotnull("method")).drop("title"), PAIR, ["run_no"])
     ledger = StoredLedger.open(backups.lines, output_folder(spark, out_dir))
     missing = checkpoint(unnoted(proposed, ledger.lines()).select(*PAIR, "run_no", "method"))
@@ -117,13 +118,10 @@ def compact_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     StoredTable(spark, f"{out}/dropped_lines").replace(dropped)
 
     kept = lines.where(F.isnull("reason")).select(*PAIR, "old_line_no")
-    new_lines = kept.withColumns(
-        {"line": format_line("url", "file_name"), "line_no": F.col("old_line_no")}
-    )
+    numbered = number_rows(kept, ACCOUNT, ["old_line_no"], "line_no")
+    new_lines = numbered.withColumn("line", format_line("url", "file_name"))
     write_ledger_files(new_lines, f"{out}/compacted_ledgers")
-    return number_rows(kept, ACCOUNT, ["old_line_no"], "line_no").select(
-        *ACCOUNT, "line_no", "url", "file_name", "old_line_no"
-    )
+    return numbered.select(*ACCOUNT, "line_no", "url", "file_name", "old_line_no")
 
 
 def follow_renamed_files(
@@ -135,7 +133,8 @@ def follow_renamed_files(
     found file to ``ledger``, unless it is there.
     """
     backups = Backups(spark, data_dir)
-    stale = checkpoint(lookup(backups.pairs.select(*PAIR), trace_renames(backups.entries), FILE))
+    traced = lookup(backups.pairs, trace_renames(backups.entries), FILE)
+    stale = checkpoint(traced.select(*PAIR, "current_name", "rename_count"))
     repairs = stale.select(*VIDEO, F.col("current_name").alias("file_name")).dropna()
     ledger = StoredLedger.open(backups.lines, output_folder(spark, out_dir))
     ledger.append_missing(repairs, ["url", "file_name"])
@@ -162,7 +161,8 @@ def ledger_link_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct(*ACCOUNT).alias("account_count"),
     )
     urls = grouped.select("url", "group_url").distinct()
-    return lookup(urls, groups, ["group_url"]).withColumn("is_tangled", F.col("url_count") > 1)
+    is_tangled = (F.col("url_count") > 1).alias("is_tangled")
+    return lookup(urls, groups, ["group_url"]).select("url", *groups.columns, is_tangled)
 
 
 def ledger_membership_filter(

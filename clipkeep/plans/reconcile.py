@@ -9,9 +9,9 @@ from clipkeep.functions.names import is_generic
 from clipkeep.functions.text import is_blank, strip
 from clipkeep.functions.urls import video_id
 from clipkeep.keys import ACCOUNT, RUN, RUN_VIDEO, VIDEO
-from clipkeep.operators import matching
 from clipkeep.operators.assignment import BIDS_PER_TASK, assign
 from clipkeep.operators.joins import lookup
+from clipkeep.operators.matching import Matcher
 from clipkeep.operators.ranking import number_rows
 from clipkeep.operators.videos import outcome, saved_videos, valid_links
 from clipkeep.plans.backups import Backups
@@ -87,12 +87,9 @@ def match_by_id(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
     ``match_no`` orders a video's files as the id rule prefers them: by extension, then by name.
     """
     links = valid_links(read_table(spark, data_dir, "found_links"), rules.urls)
-    claims = matching.id_claims(links.select(*RUN_VIDEO).distinct())
+    videos = checkpoint(links.select(*RUN_VIDEO).distinct())
     files = Backups(spark, data_dir, rules).files_before_runs
-    offers = matching.file_offers(files, claims, RUN, rules.names).distinct()
-    fits = lookup(claims, offers, [*RUN, "rule", "key"]).select(
-        *RUN_VIDEO, "file_name", F.col("key").alias("video_id"), "preference"
-    )
+    fits = Matcher(RUN, rules.names).all_by_id(videos, files).withColumn("video_id", video_id("url"))
     return number_rows(fits, RUN_VIDEO, ["preference", "file_name"], "match_no").drop("preference")
 
 
@@ -102,8 +99,8 @@ def match_by_title(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
     High counts under a weak rule show where it matches by accident.
     """
     backups = Backups(spark, data_dir, rules)
-    titles = backups.visits.select(*RUN, strip("title").alias("title")).distinct()
-    return matching.count_title_matches(titles, backups.files_before_runs, RUN, rules.names)
+    titles = checkpoint(backups.visits.select(*RUN, strip("title").alias("title")).distinct())
+    return Matcher(RUN, rules.names).count_by_title(titles, backups.files_before_runs)
 
 
 def assign_files_one_to_one(
@@ -119,7 +116,7 @@ def assign_files_one_to_one(
     """
     backups = Backups(spark, data_dir, rules)
     videos = checkpoint(backups.run_videos)
-    claims = matching.video_claims(videos, rules.names)
-    offers = matching.file_offers(backups.files_before_runs, claims, RUN, rules.names, backups.pairs)
-    chosen = assign(claims, offers, bids_per_task)
+    matcher = Matcher(RUN, rules.names)
+    offers = matcher.offers(videos, backups.files_before_runs, backups.pairs)
+    chosen = assign(matcher.claims(videos), offers, bids_per_task)
     return videos.select(*RUN_VIDEO).join(chosen, list(RUN_VIDEO), "left")

@@ -10,7 +10,7 @@ from clipkeep.functions.text import rank_in, strip
 from clipkeep.functions.units import gib, total
 from clipkeep.keys import ACCOUNT, FILE, RUN, RUN_FILE, RUN_VIDEO, VIDEO
 from clipkeep.operators.joins import lookup
-from clipkeep.operators.matching import claimed_files
+from clipkeep.operators.matching import Matcher
 from clipkeep.operators.scans import after_run, file_bytes, media_entries, media_totals
 from clipkeep.operators.videos import OUTCOMES, outcome, outcome_totals
 from clipkeep.plans.backups import Backups
@@ -150,8 +150,8 @@ def orphan_files(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULE
     backups = Backups(spark, data_dir, rules)
     media = media_entries(backups.current_files.where("is_file"), rules.names.title_extensions)
     files = checkpoint(media.select(*FILE, "size_bytes", "modified_at"))
-    videos = backups.visits.select(*VIDEO, strip("title").alias("title")).distinct()
-    claimed = claimed_files(videos, files, backups.pairs, ACCOUNT, rules.names)
+    videos = checkpoint(backups.visits.select(*VIDEO, strip("title").alias("title")).distinct())
+    claimed = Matcher(ACCOUNT, rules.names).claimed_files(videos, files, backups.pairs)
     return files.join(claimed, list(FILE), "left_anti")
 
 

@@ -1,14 +1,20 @@
-"""List real folders from the executors, without opening a file.
+"""List folders and write named files from the executors.
 
-Spark's own file sources do not serve here: they gather the whole listing in one process and leave
-out empty files and names that start with '_', as video ids may.
+Spark's own file sources do not serve for this. They gather a whole listing in one process and leave
+out empty files and names that start with '_', as video ids may. Its writers cannot name a file, and
+commit a folder per account one at a time. A folder here is a mounted path or a URI that Arrow can
+open, such as hdfs://, s3:// or gs://.
 """
 
 from __future__ import annotations
 
 import os
+import re
+import uuid
 from collections.abc import Iterator
-from itertools import islice
+from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs
@@ -21,11 +27,13 @@ from clipkeep.session import checkpoint, ship_with_tasks
 ship_with_tasks(__name__)
 
 _NAMES_PER_BATCH = 10_000
+# Readers drop this from the start of a file, so a first line that starts with it needs a second.
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _DETAILS = "is_file boolean, size_bytes bigint, modified_at timestamp_ntz"
 
 
 def list_folders(folders: DataFrame, wanted: Column | None = None) -> DataFrame:
-    """One row per entry directly in each ``folder``, which is a mounted path or a URI.
+    """One row per entry directly in each ``folder``. No file is opened.
 
     Adds ``file_name``, ``is_file``, ``size_bytes`` and ``modified_at``. A missing folder counts as
     empty. Names are streamed first, filtered by ``wanted`` and spread over all tasks, so the
@@ -41,13 +49,29 @@ def list_folders(folders: DataFrame, wanted: Column | None = None) -> DataFrame:
     return checkpoint(spread.mapInArrow(_add_details, _extended(names, _DETAILS)))
 
 
+@dataclass
+class TextFiles:
+    """Writes each ``line`` to its ``file_name`` as UTF-8, in ``line_no`` order, a file per task."""
+
+    lines: DataFrame
+
+    def save(self, path: str) -> None:
+        """Write the files into the new folder ``path``."""
+        tasks = self.lines.sparkSession.sparkContext.defaultParallelism
+        ordered = self.lines.repartition(tasks, "file_name").sortWithinPartitions("file_name", "line_no")
+        written = ordered.select("file_name", "line").mapInArrow(
+            lambda batches: _write_lines(path, batches), "file_count bigint"
+        )
+        written.count()
+
+
 def _extended(rows: DataFrame, columns: str) -> StructType:
     return StructType([*rows.schema, *StructType.fromDDL(columns)])
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
     if "://" in folder or folder.startswith("file:"):
-        return fs.FileSystem.from_uri(folder)
+        return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
     return fs.LocalFileSystem(), os.path.abspath(folder)
 
 
@@ -85,3 +109,21 @@ def _add_details(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             .append_column("size_bytes", pa.array([info.size for info in infos], pa.int64()))
             .append_column("modified_at", pa.array(times, pa.timestamp("us")))
         )
+
+
+def _write_lines(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, path = _open(folder)
+    system.create_dir(path)
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    file_count = 0
+    for name, lines in groupby(rows, itemgetter(0)):
+        # A file gets its name only when it is whole, so two attempts at a task cannot mix.
+        draft = f"{path}/.{uuid.uuid4().hex}"
+        with system.open_output_stream(draft, compression=None, buffer_size=2**16) as file:
+            for number, (_, line) in enumerate(lines):
+                if number == 0 and line.startswith(_BYTE_ORDER_MARK):
+                    file.write(_BYTE_ORDER_MARK.encode())
+                file.write(f"{line}\n".encode())
+        system.move(draft, f"{path}/{name}")
+        file_count += 1
+    yield pa.record_batch({"file_count": [file_count]})

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,46 +13,47 @@ from clipkeep.keys import ACCOUNT
 from clipkeep.operators.joins import lookup
 from clipkeep.operators.ledger import unnoted
 from clipkeep.operators.ranking import least_row, number_rows
+from clipkeep.sources.files import TextFiles
 from clipkeep.sources.store import StoredFolder, StoredTable
+from clipkeep.sources.tables import schema_of
+
+LINES_PER_FILE = 1_000_000
+_FILE_NAME = r"^(-?[0-9]+)(?:\.([0-9]+))?\.txt\z"
 
 # Why a line was appended. All of these are null for lines that were collected from a ledger file.
 _ORIGIN = {"url": "string", "file_name": "string", "run_no": "bigint", "request_id": "bigint"}
 
 
-def write_ledger_files(lines: DataFrame, path: str) -> str:
-    """Write ``lines`` as UTF-8 text in ``line_no`` order, and return the folder that holds them.
+def write_ledger_files(lines: DataFrame, path: str, lines_per_file: int = LINES_PER_FILE) -> str:
+    """Write each account's ``lines``, numbered from 1, and return the folder of the files.
 
-    Each account gets a sub-folder ``account_id=<id>``. A ledger too long for one task continues in
-    further files, in the order of their names. Earlier writes to ``path`` stay whole.
+    A ledger is the UTF-8 file ``<account_id>.txt``. One that is too long for a single task goes on
+    in ``<account_id>.1.txt`` and so forth. Earlier writes to ``path`` stay whole.
     """
-    writer = (
-        lines.where(F.isnotnull("line"))
-        .repartitionByRange(*ACCOUNT, "line_no")
-        .sortWithinPartitions(*ACCOUNT, "line_no")
-        .select(*ACCOUNT, "line")
-        .write.partitionBy(*ACCOUNT)
-        .format("text")
-    )
-    return StoredFolder(lines.sparkSession, path).save(writer, is_full=True).path
+    volume = F.nullif(F.floor((F.col("line_no") - 1) / lines_per_file), F.lit(0))
+    named = lines.withColumn("file_name", F.concat_ws(".", "account_id", volume, F.lit("txt")))
+    return StoredFolder(lines.sparkSession, path).save(TextFiles(named), is_full=True).path
 
 
 def read_ledger_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the text files in the sub-folders ``account_id=<id>`` of ``folder``.
+    """The lines of the files in ``folder`` that are named as by :func:`write_ledger_files`.
 
     LF, CR and CRLF end a line. ``line_no`` is a struct that sorts in file order, also where a large
     file is read in many splits. Missing and unreadable files count as empty.
     """
-    schema = "value string, account_id bigint"
-    reader = spark.read.schema(schema).options(ignoreMissingFiles=True, ignoreCorruptFiles=True)
-    try:
-        text = reader.text(folder)
-        place = [F.col("_metadata.file_name"), F.col("_metadata.file_block_start")]
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        text, place = spark.createDataFrame([], schema), []
-    line_no = F.struct(*place, F.monotonically_increasing_id())
-    return text.select(*ACCOUNT, line_no.alias("line_no"), F.col("value").alias("line"))
+    if not StoredFolder(spark, folder).is_there():
+        return spark.createDataFrame([], schema_of("ledger_lines"))
+    text = spark.read.options(ignoreMissingFiles=True, ignoreCorruptFiles=True).text(folder)
+    account_id, volume = (
+        F.regexp_extract("_metadata.file_name", _FILE_NAME, group).try_cast("long")
+        for group in (1, 2)
+    )
+    place = F.struct(volume, "_metadata.file_block_start", F.monotonically_increasing_id())
+    return text.select(
+        account_id.alias("account_id"),
+        place.alias("line_no"),
+        F.make_valid_utf8("value").alias("line"),
+    ).where(F.isnotnull("account_id"))
 
 
 class StoredLedger:

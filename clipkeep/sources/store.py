@@ -56,6 +56,14 @@ class StoredFolder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def is_there(self) -> bool:
+        """Whether the folder itself exists, with or without finished writes."""
+        return self._files.exists(self._hadoop_path(self.path))
+
+    def is_mounted(self) -> bool:
+        """Whether the folder is on a mounted file system, not on HDFS or an object store."""
+        return self._files.getUri().getScheme() == "file"
+
     def parts(self) -> list[Part]:
         """All finished writes, oldest first."""
         markers = self._files.globStatus(self._hadoop_path(f"{self.path}/*/{_MARKER}"))
@@ -174,9 +182,10 @@ class KeyedTable(StoredTable):
 
     def _load(self, parts: Sequence[Part]) -> DataFrame:
         rows = super()._load(parts)
+        columns = [name for name in rows.columns if name not in ("_cleared", "_part")]
         if len(parts) > 1:
             newest = super()._load(parts[1:]).groupBy(self.key).agg(F.max("_part").alias("_newest"))
             rows = lookup(rows, newest, self.key, "left").where(
                 F.col("_part") == F.coalesce("_newest", "_part")
             )
-        return rows.where(F.isnull("_cleared")).drop("_cleared", "_part", "_newest")
+        return rows.where(F.isnull("_cleared")).select(columns)

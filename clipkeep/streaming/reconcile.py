@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clipkeep.functions.text import strip
-from clipkeep.keys import ACCOUNT, PAIR, VIDEO
-from clipkeep.operators.matching import match_videos
+from clipkeep.keys import ACCOUNT, FILE, PAIR, VIDEO
+from clipkeep.operators.joins import lookup
+from clipkeep.operators.matching import Matcher
 from clipkeep.plans.backups import Backups
 from clipkeep.rules import DEFAULT_RULES, Rules
-from clipkeep.session import output_folder
+from clipkeep.session import checkpoint, output_folder
 from clipkeep.sources.ledger import StoredLedger
 from clipkeep.sources.store import KeyedTable, StoredTable
 from clipkeep.streaming.runtime import BATCH_COUNT, await_all, replay, start, to_batches
@@ -74,11 +75,18 @@ def stream_reconcile(
 
 def _find_files(videos: DataFrame, backups: Backups, ledger: StoredLedger) -> DataFrame:
     """One row per video of a batch: a match of any of its titles, and whether that ``is_noted``."""
-    columns = (*PAIR, "line_no")
-    pairs = backups.pairs.select(*columns).unionByName(ledger.appended_pairs().select(*columns))
+    accounts = videos.select(*ACCOUNT).distinct()
+
+    def of_these_accounts(rows: DataFrame) -> DataFrame:
+        return checkpoint(lookup(rows, accounts, ACCOUNT, "left_semi"))
+
+    collected, appended = (rows.select(*PAIR, "line_no") for rows in (backups.pairs, ledger.appended_pairs()))
+    pairs = of_these_accounts(collected.union(appended))
+    files = of_these_accounts(backups.current_files.select(*FILE))
     match = F.when(F.isnotnull("method"), F.struct("file_name", "method"))
     return (
-        match_videos(videos, backups.current_files, pairs, ACCOUNT, backups.rules.names)
+        Matcher(ACCOUNT, backups.rules.names)
+        .best_files(videos, files, pairs)
         .groupBy(*VIDEO)
         .agg(F.min(match).alias("match"), F.sum("visit_count").alias("visit_count"))
         .select(*VIDEO, "match.*", "visit_count")

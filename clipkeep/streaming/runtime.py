@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clipkeep.functions.units import micros
 from clipkeep.sources.deliveries import cut_into_batches
-from clipkeep.sources.store import StoredTable
+from clipkeep.sources.store import StoredFolder, StoredTable
 from clipkeep.sources.tables import read_table, schema_of
 
 BATCH_COUNT = 3
@@ -32,6 +32,15 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+# On a mounted file system Hadoop keeps checksums of its own, and Spark's default way to rename a
+# progress file starts several shell processes there.
+MOUNTED_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def read_stream(
@@ -75,7 +84,8 @@ def start(
 ) -> StreamingQuery:
     """Start a query that runs every ``interval``, or without one until its input is used up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_settings(spark):
+    is_mounted = StoredFolder(spark, out_dir).is_mounted()
+    with _default_settings(spark, STATE_SETTINGS | (MOUNTED_SETTINGS if is_mounted else {})):
         return writer.trigger(**trigger).start(checkpointLocation=f"{out_dir}/progress/{name}")
 
 
@@ -91,12 +101,12 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they need only hold that long."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     try:
         for name in unset:
-            spark.conf.set(name, STATE_SETTINGS[name])
+            spark.conf.set(name, settings[name])
         yield
     finally:
         for name in unset:
