@@ -1,4 +1,7 @@
-"""Group weighted token sets around the most common ones, with a fixed number of comparisons each."""
+"""Group weighted token sets around the most common ones, in time linear in their number.
+
+A *shape* has a unique ``shape_id``, distinct ``tokens`` and a ``weight``.
+"""
 
 from __future__ import annotations
 
@@ -10,42 +13,54 @@ from pyspark.sql import functions as F
 from clipkeep.functions.text import jaccard
 from clipkeep.operators.joins import lookup
 
+# Sets with a Jaccard index of 0.5 share at least one of these bands 99 times in 100.
 BANDS = 16
-HASHES_PER_BAND = 3
+HASHES_PER_BAND = 2
 
 
-def choose_leaders(shapes: DataFrame, scope: Sequence[str], min_similarity: float) -> DataFrame:
-    """For each ``shape_id``, the ``leader_id`` of a similar, common shape that stands for it.
+def without_common_tokens(shapes: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Drop the tokens held by over half of a scope's weight, which make all shapes look alike."""
+    totals = shapes.groupBy(*scope).agg(F.sum("weight").alias("total"))
+    weights = (
+        shapes.withColumn("token", F.explode("tokens"))
+        .groupBy(*scope, "token")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    # There can be no more than twice as many such tokens as an average shape has.
+    common = (
+        lookup(weights, totals, scope)
+        .where(F.col("weight") * 2 > F.col("total"))
+        .groupBy(*scope)
+        .agg(F.collect_list("token").alias("common"))
+    )
+    telling = F.array_except("tokens", F.coalesce("common", F.array()))
+    return lookup(shapes, common, scope, "left").withColumn("tokens", telling).drop("common")
 
-    ``shapes`` has the ``scope`` columns, a unique ``shape_id``, distinct ``tokens`` and a
-    ``weight``. MinHash bands put similar shapes into shared buckets, and the heaviest shape of a
-    bucket stands for it; shapes are compared with those only, never with each other. A shape leads
-    if it finds none heavier. Every other joins the heaviest leader that it finds, or stays alone,
-    so groups cannot chain: each member has a Jaccard index of ``min_similarity`` with its leader.
-    """
-    shape = F.struct("weight", "shape_id", "tokens")
-    buckets = shapes.select(*scope, shape.alias("shape"), F.explode(_bands()).alias("bucket"))
 
-    def heaviest_similar(among: DataFrame) -> DataFrame:
-        heads = among.groupBy(*scope, "bucket").agg(F.max("shape").alias("head"))
-        is_similar = jaccard("shape.tokens", "head.tokens") >= min_similarity
-        found = F.max(F.when(is_similar, F.struct("head.weight", "head.shape_id")))
-        return (
-            lookup(buckets, heads, [*scope, "bucket"], "left")
-            .groupBy(F.col("shape.shape_id").alias("shape_id"))
-            .agg(found["shape_id"].alias("leader_id"))
-            .withColumn("leader_id", F.nvl("leader_id", "shape_id"))
-        )
+def choose_centres(shapes: DataFrame, scope: Sequence[str], min_similarity: float) -> DataFrame:
+    """For each ``shape_id``, the ``centre_id`` of the heaviest similar shape found in its scope.
 
-    leaders = heaviest_similar(buckets).where(F.col("shape_id") == F.col("leader_id"))
-    is_leader = F.col("shape.shape_id") == F.col("leader_id")
-    return heaviest_similar(buckets.join(leaders.select("leader_id"), is_leader, "left_semi"))
+    MinHash bands put similar shapes into shared buckets, and the heaviest shape of a bucket stands
+    for it. Shapes are compared with those only, never with each other. Groups cannot chain: every
+    shape has a Jaccard index of at least ``min_similarity`` with its own centre.
+    """
+    shape = F.struct("weight", "shape_id", "tokens")
+    buckets = shapes.withColumn("bucket", F.explode(_bands()))
+    heads = buckets.groupBy("bucket", *scope).agg(F.max(shape).alias("head"))
+    is_similar = F.coalesce(jaccard("tokens", "head.tokens"), F.lit(1.0)) >= min_similarity
+    centre = F.max(F.when(is_similar, F.col("head")).otherwise(shape))
+    return (
+        lookup(buckets, heads, ["bucket", *scope])
+        .groupBy("shape_id")
+        .agg(centre["shape_id"].alias("centre_id"))
+    )
 
 
 def _bands() -> Column:
     def band(number: Column) -> Column:
         def min_hash(row: int) -> Column:
-            return F.array_min(F.transform("tokens", lambda token: F.xxhash64(number, F.lit(row), token)))
+            hashes = F.transform("tokens", lambda token: F.xxhash64(number, F.lit(row), token))
+            return F.array_min(hashes)
 
         return F.xxhash64(number, *map(min_hash, range(HASHES_PER_BAND)))
 

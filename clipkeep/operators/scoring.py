@@ -60,10 +60,10 @@ def fit(examples: DataFrame) -> LogisticRegressionModel:
     iterates over that bounded table in a fixed order, so equal input gives an equal model. Half an
     example of each verdict is added at the origin, which keeps the fit defined on any input.
     """
-    width = F.size("features")
+    width = F.coalesce(F.max(F.size("features")), F.lit(1))
     origin = F.array_repeat(F.lit(0.0), width).alias("features")
     verdicts = F.explode(F.lit([False, True])).alias("is_same")
-    prior = examples.select(origin).distinct().select("*", verdicts, F.lit(0.5).alias("weight"))
+    prior = examples.agg(origin).select("*", verdicts, F.lit(0.5).alias("weight"))
     weights = (
         examples.where(F.isnotnull("is_same"))
         .groupBy("features", "is_same")

@@ -102,7 +102,8 @@ def learn(
         .where((count >= max(min_examples, 1)) & (share >= min_precision))
         .withColumn("doubt", 1 - _wilson_lower_bound(share, count))
     )
-    order = ["doubt", *_SELECTOR]
+    # Of selectors that do equally well, the one with the longer name is less likely to be reused.
+    order = ["doubt", -F.length("needle"), *_SELECTOR]
     useful = (
         least_row(lookup(checked, trusted, _SELECTOR), ["page_id"], order)
         .groupBy(*trusted.columns)
@@ -119,7 +120,7 @@ def learn(
         F.col("rule_id").cast("int").alias("rule_rank"),
         *_SELECTOR,
         F.lit(None).cast("string").alias("inside_class"),
-        *useful.drop(*order).columns,
+        *useful.drop("doubt", *_SELECTOR).columns,
     )
 
 

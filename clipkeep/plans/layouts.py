@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clipkeep.functions import selectors
 from clipkeep.functions.units import total, week_start
 from clipkeep.operators import pages
-from clipkeep.operators.clustering import choose_leaders
+from clipkeep.operators.clustering import choose_centres, without_common_tokens
 from clipkeep.rules import DEFAULT_RULES, Rules
 from clipkeep.session import checkpoint
 from clipkeep.sources.tables import read_all_pages, read_pages
@@ -55,18 +55,19 @@ def page_layout_drift(
 
 
 def page_layout_clusters(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, min_similarity: float = 0.6
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, min_similarity: float = 0.5
 ) -> DataFrame:
     """Cluster all saved pages by the structure of their content, with an example of each layout.
 
-    A page's ``structure`` is the set of its parent-child steps, such as 'div.grid > a', so texts
-    and the number of videos play no role. ``gap`` is what the selectors miss on it: 'no_links',
-    'no_title', 'no_control', 'no_title_or_control' or 'none'. Pages are clustered apart by gap, so
-    a layout that breaks the selectors cannot hide behind a similar one that works.
+    A page's structure is the set of its parent-child steps, such as 'div.grid > a', so texts and
+    the number of videos play no role. ``telling_steps`` are those of the example that most pages
+    of its kind lack. ``gap`` is what the selectors miss: 'no_links', 'no_title', 'no_control',
+    'no_title_or_control' or 'none'. Pages are clustered apart by gap, so a layout that breaks the
+    selectors cannot hide behind a similar one that works, and ``first_seen_at`` dates it.
     """
     parsed = pages.parse_pages(read_all_pages(spark, data_dir).where(F.isnotnull("html")))
     scope = ("page_kind", "gap")
-    shapes = checkpoint(
+    structures = checkpoint(
         parsed.groupBy("page_kind", _gap(rules).alias("gap"), _structure().alias("tokens"))
         .agg(
             F.count("*").alias("weight"),
@@ -76,20 +77,18 @@ def page_layout_clusters(
         )
         .withColumn("shape_id", F.xxhash64(*scope, "tokens"))
     )
-
-    def of_leader(column: str) -> Column:
-        return F.max(F.when(F.col("shape_id") == F.col("leader_id"), F.col(column)))
-
+    shapes = checkpoint(without_common_tokens(structures, ["page_kind"]))
+    commonest = F.min(F.struct(-F.col("weight"), "page_id", "tokens"))
     return (
-        shapes.join(choose_leaders(shapes, scope, min_similarity), "shape_id")
-        .groupBy(F.col("leader_id").alias("layout_id"), *scope)
+        shapes.join(choose_centres(shapes, scope, min_similarity), "shape_id")
+        .groupBy(F.col("centre_id").alias("layout_id"), *scope)
         .agg(
             F.sum("weight").alias("page_count"),
             F.count("*").alias("variant_count"),
             F.min("first_seen_at").alias("first_seen_at"),
             F.max("last_seen_at").alias("last_seen_at"),
-            of_leader("page_id").alias("example_page_id"),
-            of_leader("tokens").alias("structure"),
+            commonest["page_id"].alias("example_page_id"),
+            commonest["tokens"].alias("telling_steps"),
         )
     )
 

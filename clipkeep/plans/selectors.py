@@ -10,7 +10,7 @@ from clipkeep.functions.units import month_start, total
 from clipkeep.operators import pages, selector_learning
 from clipkeep.operators.ranking import least_row
 from clipkeep.operators.rule_tables import RULES_PER_PASS, apply_rules
-from clipkeep.rules import DEFAULT_RULES, Match, Rules, Selector, of_class
+from clipkeep.rules import ATTRIBUTE_KINDS, DEFAULT_RULES, Match, Rules, Selector, of_class
 from clipkeep.session import output_folder
 from clipkeep.sources.store import StoredTable
 from clipkeep.sources.tables import read_all_pages, read_pages, read_table
@@ -99,7 +99,7 @@ def custom_selector_hits(
     reason = (
         F.when(F.isnull("attr"), "no_attr")
         .when(F.isnull("needle"), "no_needle")
-        .when(~F.nvl("match_kind", F.lit("")).isin("equals", "contains", "word"), "unknown_kind")
+        .when(~F.nvl("match_kind", F.lit("")).isin(*ATTRIBUTE_KINDS), "unknown_kind")
     )
     user_rules = read_table(spark, data_dir, "selector_rules").withColumn("reason", reason)
     report = StoredTable(spark, f"{output_folder(spark, out_dir)}/unusable_rules")

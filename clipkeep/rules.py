@@ -10,6 +10,15 @@ import json
 from dataclasses import dataclass, is_dataclass
 from typing import Any, get_args, get_origin, get_type_hints
 
+ATTRIBUTE_KINDS = ("equals", "contains", "word")
+_MATCH_FIELDS = {
+    None: set(),
+    **{kind: {"attr", "needle"} for kind in ATTRIBUTE_KINDS},
+    "text": {"needle"},
+    "long_text": {"min_length"},
+}
+_PLACES = ("inside", "around", "before", "after")
+
 
 @dataclass(frozen=True)
 class UrlRules:
@@ -68,6 +77,13 @@ class Match:
     needle: str | None = None
     min_length: int | None = None
 
+    def __post_init__(self) -> None:
+        if self.kind not in _MATCH_FIELDS:
+            raise ValueError(f"kind must be one of {list(_MATCH_FIELDS)}, not {self.kind!r}")
+        given = {name for name in ("attr", "needle", "min_length") if getattr(self, name) is not None}
+        if given != _MATCH_FIELDS[self.kind]:
+            raise ValueError(f"kind {self.kind!r} takes exactly {sorted(_MATCH_FIELDS[self.kind])}")
+
 
 @dataclass(frozen=True)
 class Selector:
@@ -82,6 +98,10 @@ class Selector:
     landmark: Match | None = None
     place: str = "inside"
 
+    def __post_init__(self) -> None:
+        if self.place not in _PLACES:
+            raise ValueError(f"place must be one of {_PLACES}, not {self.place!r}")
+
 
 def attr_is(attr: str, value: str, tag: str | None = None) -> Match:
     """Elements whose attribute equals ``value``."""
@@ -240,7 +260,9 @@ def _build(kind: Any, value: Any) -> Any:
             raise ValueError(f"expected a list, got {value!r}")
         return tuple(_build(get_args(kind)[0], item) for item in value)
     record = next(filter(is_dataclass, (kind, *get_args(kind))), None)
-    if record is None or value is None:
+    if record is None or not isinstance(value, dict):
+        if not isinstance(value, kind):
+            raise ValueError(f"expected {kind}, got {value!r}")
         return value
     fields = get_type_hints(record)
     if unknown := sorted(set(value) - set(fields)):

@@ -60,9 +60,10 @@ def start_new_files(
         .agg(F.min("listed_at").alias("first_listed_at"), F.min("run_no").alias("first_run_no"))
         .withColumn("is_media", is_media("file_name", rules.names.media_extensions))
     )
+    register = file_register(spark, out_dir)
     writers = {
         "announced_files": to_files(visible.select(*FILE).distinct(), f"{out_dir}/announced_files"),
-        "file_register": to_batches(first_seen, file_register(spark, out_dir).upsert),
+        "file_register": to_batches(first_seen, register, register.upsert),
     }
     return [start(spark, writer, out_dir, name, interval) for name, writer in writers.items()]
 

@@ -107,7 +107,7 @@ def start_download_rate(
         )
         hours.upsert(totals, label)
 
-    writer = to_batches(requests.dropDuplicates(["request_id"]), merge)
+    writer = to_batches(requests.dropDuplicates(["request_id"]), account_hours, merge)
     return [start(spark, writer, out_dir, "hourly_downloads", interval)]
 
 

@@ -44,7 +44,8 @@ def start_reconcile(
         ledger.append(stored.where(F.col("appended.batch") == label).select(*PAIR), ["url"], label)
 
     distinct = visits.where(F.isnotnull("url")).dropDuplicates(["visit_id"])
-    return [start(spark, to_batches(distinct, reconcile), out_dir, "video_states", interval)]
+    writer = to_batches(distinct, arrived, reconcile)
+    return [start(spark, writer, out_dir, "video_states", interval)]
 
 
 def video_states(spark: SparkSession, out_dir: str) -> KeyedTable:

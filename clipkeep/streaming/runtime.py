@@ -70,11 +70,20 @@ def to_files(stream: DataFrame, path: str) -> DataStreamWriter:
     return stream.writeStream.format("parquet").option("path", path)
 
 
-def to_batches(stream: DataFrame, handle: Callable[[DataFrame, str], object]) -> DataStreamWriter:
-    """Call ``handle(rows, label)`` for each batch. A retried batch comes with the same label."""
+def to_batches(
+    stream: DataFrame, landing: StoredTable, handle: Callable[[DataFrame, str], object]
+) -> DataStreamWriter:
+    """Call ``handle(rows, label)`` for each batch; it must read ``rows`` once, into ``landing``.
+
+    A retried batch comes with the same label, so writes that had finished are skipped. Its rows are
+    still run through, because Spark saves a stream's state only as a side effect of that.
+    """
 
     def handle_batch(rows: DataFrame, batch_id: int) -> None:
-        handle(rows, f"batch_{batch_id}")
+        label = f"batch_{batch_id}"
+        if landing.find(label):
+            rows.write.format("noop").mode("append").save()
+        handle(rows, label)
 
     return stream.writeStream.outputMode("update").foreachBatch(handle_batch)
 

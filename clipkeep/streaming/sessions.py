@@ -36,7 +36,7 @@ def start_visit_sessions(
         touched = lookup(slots.read(), fresh.select(*RUN).distinct(), RUN, "left_semi")
         sessions.upsert(_join_slots(_totals(touched, "slot"), stall), label)
 
-    writer = to_batches(visits.dropDuplicates(["visit_id"]), merge)
+    writer = to_batches(visits.dropDuplicates(["visit_id"]), slots, merge)
     return [start(spark, writer, out_dir, "visit_sessions", interval)]
 
 

@@ -144,7 +144,7 @@ def awkward_tables(seed):
     rng = random.Random(seed)
     runs = [{"account_id": account, "run_no": run} for account in ACCOUNTS for run in RUNS]
     names = {account: [random_file_name(rng) for _ in range(45)] for account in ACCOUNTS}
-    ids = count(-50, 7)
+    ids = count(-(2**40), 7)
 
     def maybe(value, share=0.85):
         return value if rng.random() < share else None
@@ -220,6 +220,7 @@ def awkward_tables(seed):
         ],
         "match_reviews": [
             {
+                "review_id": next(ids),
                 "url": rng.choice(URLS),
                 "title": rng.choice(TITLES),
                 "file_name": random_file_name(rng),
@@ -229,7 +230,7 @@ def awkward_tables(seed):
         ],
         "selector_rules": [
             {
-                "rule_id": rule_id,
+                "rule_id": -rule_id,
                 "rule_set": f"set {rule_id % 7}",
                 "rule_rank": rng.randint(1, 3),
                 "tag": maybe(rng.choice(["A", "p", "div"]), 0.3),
@@ -242,7 +243,7 @@ def awkward_tables(seed):
         ],
         "url_patterns": [
             {
-                "pattern_id": pattern_id,
+                "pattern_id": -pattern_id,
                 "pattern_set": f"set {pattern_id % 9}",
                 "effect": rng.choice(["allow", "deny", "ALLOW"]),
                 "needle": maybe(rng.choice(["", "%", "_", ".*", "?", "/video/", "abcde"])),

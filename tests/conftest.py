@@ -4,9 +4,11 @@ import os
 
 import pytest
 
+from clipkeep.operators import joins
 from clipkeep.session import build_session
+from clipkeep.sources.tables import SCHEMAS
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import read_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +16,11 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny stages end before the JVM's optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         # A zone with daylight saving time shows any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -40,9 +47,14 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward"])
-def data_dir(request):
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="session")
+def data_dir(tmp_path_factory, sample_dir, awkward_dir):
+    """The realistic and the odd rows together. They share no account and no id."""
+    tables = {
+        table: [vars(row) for part in (sample_dir, awkward_dir) for row in read_rows(part, table)]
+        for table in SCHEMAS
+    }
+    return write_tables(tmp_path_factory.mktemp("both"), **tables)
 
 
 @pytest.fixture
@@ -77,3 +89,9 @@ def like_a_cluster(configure):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
+
+
+@pytest.fixture
+def small_group_rows(monkeypatch):
+    """Set the size above which a library counts as large, to reach that path with few rows."""
+    return lambda rows: monkeypatch.setattr(joins, "SMALL_GROUP_ROWS", rows)

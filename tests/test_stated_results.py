@@ -1,4 +1,4 @@
-"""Every job that has a plain SQL statement returns exactly that statement's rows."""
+"""What holds for all jobs alike."""
 
 import pytest
 
@@ -6,8 +6,26 @@ from clipkeep.jobs import JOBS
 from clipkeep.sql import statements
 from tests.support import assert_as_stated
 
+STATED = sorted(statements())
+MATCHING = ("reconcile_library", "match_by_id", "match_by_title", "orphan_files")
 
-@pytest.mark.parametrize("name", sorted(statements()))
+
+@pytest.mark.parametrize("name", STATED)
 def test_job_agrees_with_its_statement(spark, data_dir, name):
     rows = assert_as_stated(JOBS[name](spark, data_dir), data_dir, name)
     assert rows, "the comparison proves nothing without rows"
+
+
+@pytest.mark.parametrize("name", MATCHING)
+def test_large_libraries_give_the_same_rows(spark, data_dir, like_a_cluster, small_group_rows, name):
+    small_group_rows(25)
+    assert_as_stated(JOBS[name](spark, data_dir), data_dir, name)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_accepts_empty_tables(spark, empty_dir, name):
+    result = JOBS[name](spark, empty_dir)
+    if name in STATED:
+        assert_as_stated(result, empty_dir, name)
+    else:
+        assert result.count() == 0
