@@ -50,13 +50,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
-        flag, default = f"--{name.replace('_', '-')}", parameter.default
         if name == "out_dir":
-            command.add_argument(flag, required=True, help="the folder for the job's outputs")
+            option = {"required": True, "help": "the folder for the job's outputs"}
         elif name == "rules":
-            command.add_argument(flag, type=_rules, default=default, help="a JSON file of overrides")
+            option = {"type": _rules, "help": "a JSON file with overrides of the rule lists"}
         else:
-            command.add_argument(flag, type=type(default), default=default, help=f"default {default}")
+            option = {"type": type(parameter.default), "help": "default: %(default)s"}
+        command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, **option)
 
 
 def _rules(path: str) -> Rules:

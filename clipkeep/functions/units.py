@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def total(values: Column | str) -> Column:
@@ -22,10 +23,15 @@ def gib(size_bytes: Column) -> Column:
 def micros(timestamp: Column | str) -> Column:
     """Microseconds since 1970."""
     value = F.col(timestamp) if isinstance(timestamp, str) else timestamp
-    seconds = (value - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("decimal(19,6)")
+    seconds = (value - F.expr(_EPOCH)).cast("decimal(19,6)")
     return (seconds * 1_000_000).cast("long")
 
 
+def in_utc(instant: Column | str) -> Column:
+    """A timestamp with a zone as the zoneless UTC time that the tables use."""
+    return F.expr(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+
+
 def hour_start(timestamp: Column | str) -> Column:
     """The start of the timestamp's clock hour."""
     fields = (part(timestamp) for part in (F.year, F.month, F.dayofmonth, F.hour))

@@ -36,6 +36,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         pages.page_flags,
         pages.video_titles,
         pages.download_controls,
+        pages.sign_in_controls,
         pages.empty_listing_diagnostics,
         pages.web_page_links,
         selectors.page_selector_hits,

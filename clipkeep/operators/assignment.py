@@ -61,7 +61,8 @@ def assign(claims: DataFrame, offers: DataFrame, bids_per_task: int = BIDS_PER_T
 
 
 def _bids(claims: DataFrame, offers: DataFrame) -> DataFrame:
-    methods = F.when(F.col("rule") == "title", F.lit(["exact", "prefix"])).otherwise(F.array("rule"))
+    rule = F.col("rule")
+    methods = F.when(rule == "title", F.lit(["exact", "prefix"])).otherwise(F.array(rule))
     videos = claims.withColumn("method", F.explode(methods)).withColumns(
         {"is_video": F.lit(True), "name": F.col("url"), "size": F.col("title_length")}
     )
@@ -80,7 +81,7 @@ def _with_partner(bids: DataFrame) -> DataFrame:
         F.min(F.when(~is_video, size)).alias("smallest_file"),
         F.max(F.when(is_video, size)).alias("largest_video"),
     )
-    fits = F.when(is_video, size >= F.col("smallest_file")).otherwise(size <= F.col("largest_video"))
+    fits = size.between(F.col("smallest_file"), F.col("largest_video"))
     return lookup(bids, lots, _LOT).where(fits).select(*bids.columns)
 
 

@@ -50,9 +50,10 @@ def by_group_size(
     large_groups = checkpoint(large_groups)
     are_few = large_groups.count() <= MAX_BROADCAST_GROUPS
 
-    def sides(how: str) -> list[DataFrame]:
+    def part(rows: DataFrame, how: str) -> DataFrame:
         if are_few:
-            return [rows.join(F.broadcast(large_groups), list(group), how) for rows in (left, right)]
-        return [lookup(rows, large_groups, group, how) for rows in (left, right)]
+            return rows.join(F.broadcast(large_groups), list(group), how)
+        return lookup(rows, large_groups, group, how)
 
-    return small(*sides("left_anti")).unionByName(large(*sides("left_semi")))
+    of_small = small(part(left, "left_anti"), part(right, "left_anti"))
+    return of_small.unionByName(large(part(left, "left_semi"), part(right, "left_semi")))

@@ -30,7 +30,7 @@ from clipkeep.functions.text import head, rank_in
 from clipkeep.functions.units import total
 from clipkeep.functions.urls import video_id
 from clipkeep.keys import FILE
-from clipkeep.operators.joins import by_group_size, lookup
+from clipkeep.operators.joins import Pairing, by_group_size, lookup
 from clipkeep.operators.substrings import possible_keys
 from clipkeep.rules import NameRules
 
@@ -52,13 +52,19 @@ class Matcher:
     scope: Sequence[str]
     rules: NameRules
 
-    def best_files(self, videos: DataFrame, files: DataFrame, ledger: DataFrame | None) -> DataFrame:
+    def best_files(
+        self, videos: DataFrame, files: DataFrame, ledger: DataFrame | None = None
+    ) -> DataFrame:
         """Distinct ``videos`` with the winning ``method`` and ``file_name``, null if unmatched."""
         columns = videos.columns
         by_name = self._accepted(self._with_keys(videos), files).select(*columns, "offer")
         if ledger is not None:
-            noted = self._ledger_offers(files, ledger).groupBy(*self.scope, F.col("key").alias("url"))
-            videos = lookup(videos, noted.agg(F.min(_offer()).alias("offer")), [*self.scope, "url"], "left")
+            noted = (
+                self._ledger_offers(files, ledger)
+                .groupBy(*self.scope, F.col("key").alias("url"))
+                .agg(F.min(_offer()).alias("offer"))
+            )
+            videos = videos.join(noted, [*self.scope, "url"], "left")
         return (
             by_name.unionByName(videos, allowMissingColumns=True)
             .groupBy(*columns)
@@ -89,7 +95,7 @@ class Matcher:
         )
 
     def all_by_id(self, videos: DataFrame, files: DataFrame) -> DataFrame:
-        """Distinct ``videos`` with every ``file_name`` that has their id, and its ``preference``."""
+        """Distinct ``videos`` with each ``file_name`` that has their id and its ``preference``."""
         columns = (*videos.columns, "file_name", "preference")
 
         def indexed(keyed: DataFrame, stems: DataFrame) -> DataFrame:
@@ -100,27 +106,28 @@ class Matcher:
             return self._fitting_pairs(keyed, stems).select(*columns).distinct()
 
         keyed = videos.withColumns({"id_key": _id_key(), "title_key": _no_key()})
-        return by_group_size(keyed, self._stems(files), self.scope, direct, indexed)
+        return self._by_size(keyed, files, direct, indexed)
 
     def claimed_files(self, videos: DataFrame, files: DataFrame, ledger: DataFrame) -> DataFrame:
         """The distinct scope and ``file_name`` of the files that any rule accepts for any video."""
         file = (*self.scope, "file_name")
 
         def indexed(keyed: DataFrame, stems: DataFrame) -> DataFrame:
-            claims = _name_claims(keyed).groupBy(*self._key).agg(F.max("title_length").alias("most"))
+            longest = F.max("title_length").alias("title_length")
+            claims = _name_claims(keyed).groupBy(*self._key).agg(longest)
             offers = lookup(self._indexed_offers(keyed, stems), claims, self._key)
-            return offers.where(F.col("min_title_length") <= F.col("most")).select(*file)
+            return offers.where(_fits()).select(*file)
 
         def direct(keyed: DataFrame, stems: DataFrame) -> DataFrame:
             return self._fitting_pairs(keyed, stems).select(*file)
 
         urls = videos.select(*self.scope, F.col("url").alias("key")).distinct()
         noted = lookup(self._ledger_offers(files, ledger), urls, urls.columns, "left_semi")
-        named = by_group_size(self._with_keys(videos), self._stems(files), self.scope, direct, indexed)
+        named = self._by_size(self._with_keys(videos), files, direct, indexed)
         return named.unionByName(noted.select(*file)).distinct()
 
     def claims(self, videos: DataFrame) -> DataFrame:
-        """The scope, ``url``, ``rule``, ``key`` and ``title_length`` of all claims of the videos."""
+        """The scope, ``url``, ``rule``, ``key`` and ``title_length`` of each claim."""
         named = _name_claims(self._with_keys(videos))
         noted = {"rule": F.lit("ledger"), "key": F.col("url"), "title_length": F.lit(0)}
         columns = (*self.scope, "url", *noted)
@@ -132,8 +139,7 @@ class Matcher:
         def direct(keyed: DataFrame, stems: DataFrame) -> DataFrame:
             return self._fitting_pairs(keyed, stems).select(*self.scope, *_OFFER).distinct()
 
-        keyed, stems = self._with_keys(videos), self._stems(files)
-        named = by_group_size(keyed, stems, self.scope, direct, self._indexed_offers)
+        named = self._by_size(self._with_keys(videos), files, direct, self._indexed_offers)
         return named.unionByName(self._ledger_offers(files, ledger))
 
     @property
@@ -142,10 +148,14 @@ class Matcher:
 
     def _with_keys(self, videos: DataFrame) -> DataFrame:
         by_title = _id_key().isNotNull() & ~names.is_generic("title", self.rules)
-        return videos.withColumns({"id_key": _id_key(), "title_key": F.when(by_title, F.col("title"))})
+        title_key = F.when(by_title, F.col("title"))
+        return videos.withColumns({"id_key": _id_key(), "title_key": title_key})
 
-    def _stems(self, files: DataFrame) -> DataFrame:
-        return files.select(*self.scope, "file_name", names.stem("file_name").alias("stem"))
+    def _by_size(
+        self, keyed: DataFrame, files: DataFrame, direct: Pairing, indexed: Pairing
+    ) -> DataFrame:
+        stems = files.select(*self.scope, "file_name", names.stem("file_name").alias("stem"))
+        return by_group_size(keyed, stems, self.scope, direct, indexed)
 
     def _accepted(self, keyed: DataFrame, files: DataFrame) -> DataFrame:
         """Videos with a ``method`` that accepts some ``files``, and the best ``offer`` of those."""
@@ -163,7 +173,7 @@ class Matcher:
             pairs = self._fitting_pairs(keyed, stems)
             return pairs.withColumns({"offer": _offer(), "files": F.lit(1)}).select(*columns)
 
-        return by_group_size(keyed, self._stems(files), self.scope, direct, indexed)
+        return self._by_size(keyed, files, direct, indexed)
 
     def _fitting_pairs(self, keyed: DataFrame, stems: DataFrame) -> DataFrame:
         """For small folders: one row per video, file and name rule that accepts the two."""

@@ -92,7 +92,7 @@ def score(pairs: DataFrame, model: LogisticRegressionModel) -> DataFrame:
 
 def quality(scored: DataFrame) -> DataFrame:
     """One row on the scored pairs that have a verdict: counts, accuracy, Brier score, ROC area."""
-    judged = scored.where(F.isnotnull("is_same")).withColumn("label", F.col("is_same").cast("double"))
+    judged = scored.withColumn("label", F.col("is_same").cast("double")).dropna(subset="label")
     area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(judged)
     return judged.agg(
         F.count("*").alias("review_count"),

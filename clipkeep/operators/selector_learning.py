@@ -89,7 +89,8 @@ def learn(
     held_out = F.pmod(F.xxhash64("url"), HOLD_OUT_EVERY) == 0
 
     def precision(among: Column) -> Column:
-        return F.try_divide(*(F.count_if(among & F.col(flag)) for flag in ("agrees", "has_example")))
+        agreed = F.count_if(among & F.col("agrees"))
+        return F.try_divide(agreed, F.count_if(among & F.col("has_example")))
 
     share, count = F.col("precision_share"), F.col("example_count")
     trusted = (
@@ -136,7 +137,7 @@ def _describing_selectors(element: Column) -> Column:
     naming = F.map_filter(element["attrs"], lambda name, _: name.rlike(_NAMING_ATTRIBUTES))
     return F.concat(
         F.transform(classes, lambda word: entry(F.lit("class"), "word", word)),
-        F.transform(F.map_entries(naming), lambda attr: entry(attr["key"], "equals", attr["value"])),
+        F.map_values(F.transform_values(naming, lambda name, value: entry(name, "equals", value))),
     )
 
 

@@ -54,7 +54,7 @@ def _indexed(
     profiles = checkpoint(_profiles(queries, names, scope, threshold))
     profile = [*scope, "size", "grams", "holders"]
     asked = profiles.where("is_query")
-    offered = profiles.where(~F.col("is_query")).groupBy(*profile).agg(F.max("label").alias("label"))
+    offered = profiles.where("NOT is_query").groupBy(*profile).agg(F.max("label").alias("label"))
     index = _positions(offered.withColumn("bar", F.lit(threshold))).withColumns(
         {"lane": F.pmod(F.xxhash64("label"), "lanes"), "name_left": F.col("left")}
     )
@@ -68,7 +68,8 @@ def _indexed(
 
     searches = asked.select(*profile, F.lit(threshold).alias("bar")).distinct()
     first = checkpoint(search(searches, F.col("position") == 0))
-    raised = searches.join(first, profile, "left").withColumn("bar", F.nvl("best.similarity", "bar"))
+    higher_bar = F.coalesce("best.similarity", "bar")
+    raised = searches.join(first, profile, "left").withColumn("bar", higher_bar)
     rest = search(raised, F.col("position") > 0)
     best = first.unionByName(rest).groupBy(*profile).agg(F.max("best").alias("best"))
     return lookup(asked, best, profile).select(*scope, "text", "best")

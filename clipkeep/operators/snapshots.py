@@ -41,8 +41,8 @@ def compare_with_previous(
 ) -> DataFrame:
     """One row per snapshot and ``item`` that is in it or in the snapshot before.
 
-    Columns: the snapshot's, ``previous``, ``item``, ``was_there``, ``is_there``, and ``old_<value>``
-    and ``new_<value>`` for each of ``values``. Every row counts as new in its own snapshot and as
+    Columns: the snapshot's, ``previous``, ``item``, ``was_there``, ``is_there``, and for each of
+    ``values`` an ``old_`` and a ``new_`` one. Every row counts as new in its own snapshot and as
     old in the next, and one aggregation brings the two together; repeated rows merge on the way.
     """
     snapshot = sequence.schema["next"].dataType.names

@@ -37,19 +37,20 @@ def discover_videos(
     """Turn each run's chosen listing into its numbered list of distinct video urls.
 
     Valid urls are numbered by their first hit: by selector, then page, then place on the page. Urls
-    that pass only the loose check have no number. Writes ``discovered_videos``, ``invalid_urls`` and
-    ``runs_without_videos``.
+    that pass only the loose check have no number. Writes ``discovered_videos``, ``invalid_urls``
+    and ``runs_without_videos``.
     """
     out = output_folder(spark, out_dir)
     choices, candidates = discover(read_pages(spark, data_dir, "listing_pages"), rules)
     columns = (*RUN_VIDEO, video_id("url").alias("video_id"), "is_valid", "item_no", "item_count")
 
-    numbered = number_rows(candidates.where("is_valid"), RUN, ["first_hit"], "item_no", "item_count")
+    is_valid = F.col("is_valid")
+    numbered = number_rows(candidates.where(is_valid), RUN, ["first_hit"], "item_no", "item_count")
     valid = StoredTable(spark, f"{out}/discovered_videos").replace(numbered.select(*columns))
 
     counts = valid.where(F.col("item_no") == 1).select(*RUN, "item_count")
     unnumbered = (
-        lookup(candidates.where(~F.col("is_valid")), counts, RUN, "left")
+        lookup(candidates.where(~is_valid), counts, RUN, "left")
         .fillna(0, "item_count")
         .withColumn("item_no", F.lit(None).cast("long"))
     )

@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clipkeep.functions import names
-from clipkeep.functions.units import gib, month_start, total
-from clipkeep.keys import ACCOUNT, FILE, RUN_FILE, SCAN
+from clipkeep.functions.units import gib, in_utc, month_start, total
+from clipkeep.keys import ACCOUNT, FILE, RUN, RUN_FILE, SCAN
 from clipkeep.operators import scans
 from clipkeep.operators.joins import lookup
 from clipkeep.operators.snapshots import compare_with_previous
 from clipkeep.rules import DEFAULT_RULES, Rules
-from clipkeep.session import output_folder
+from clipkeep.session import checkpoint, output_folder
 from clipkeep.sources.files import list_folders
 from clipkeep.sources.store import StoredTable
-from clipkeep.sources.tables import read_table
+from clipkeep.sources.tables import check_schema, read_table
 
 QUANTILES = {"p50_bytes": 0.5, "p90_bytes": 0.9, "p99_bytes": 0.99}
 
@@ -42,6 +42,13 @@ def scan_media_folders(
     return StoredTable(spark, f"{output_folder(spark, out_dir)}/media_files").replace(files)
 
 
+def take_scan(runs: DataFrame, phase: str) -> DataFrame:
+    """List the real ``download_dir`` of each run, as new rows for ``folder_entries``."""
+    folders = runs.select(*RUN, F.col("download_dir").alias("folder"))
+    scan = {"phase": F.lit(phase), "listed_at": in_utc(F.current_timestamp())}
+    return check_schema(list_folders(folders.withColumns(scan)), "folder_entries")
+
+
 def folder_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was 'added', 'removed' or 'changed' between each scan and the account's scan before.
 
@@ -135,7 +142,7 @@ def unfinished_downloads(
         .withColumn("target_name", F.left("file_name", F.length("file_name") - len(suffix)))
         .withColumnRenamed("size_bytes", "partial_bytes")
     )
-    sought = lookup(partial, scans.scan_sequence(entries), SCAN).withColumn(
+    sought = checkpoint(lookup(partial, scans.scan_sequence(entries), SCAN)).withColumn(
         "name", F.explode(F.array("file_name", "target_name"))
     )
     held = entries.select(
@@ -152,10 +159,13 @@ def unfinished_downloads(
         .when(F.bool_or("is_held"), "completed")
         .otherwise("vanished")
     )
+    final_bytes = F.when(fate == "completed", F.max("size_bytes"))
+    key = [*ACCOUNT, "next", "name"]
+    found = lookup(held, sought.select(*key), key, "left_semi").distinct()
     return (
-        lookup(sought, held.distinct(), [*ACCOUNT, "next", "name"], "left")
+        sought.join(found, key, "left")
         .groupBy(*RUN_FILE, "target_name", "partial_bytes", "next")
-        .agg(fate.alias("fate"), F.when(fate == "completed", F.max("size_bytes")).alias("final_bytes"))
+        .agg(fate.alias("fate"), final_bytes.alias("final_bytes"))
         .drop("next")
     )
 

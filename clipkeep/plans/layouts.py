@@ -33,12 +33,12 @@ def page_layout_drift(
     weeks = (
         pages.read_video_pages(dated, rules)
         .groupBy("week_start", F.coalesce("rule_rank", F.lit(0)).alias("rule"))
-        .agg(F.count("*").alias("pages"), F.count_if(~F.col("has_control")).alias("without_control"))
+        .agg(F.count("*").alias("pages"), F.count_if(~F.col("has_control")).alias("no_control"))
         .groupBy("week_start")
         .agg(
             F.sum("pages").alias("page_count"),
             total(F.when(F.col("rule") == 0, F.col("pages"))).alias("no_title_count"),
-            F.sum("without_control").alias("no_control_count"),
+            F.sum("no_control").alias("no_control_count"),
             F.min(F.struct(-F.col("pages"), "rule"))["rule"].alias("top_title_rule"),
             F.map_from_entries(F.collect_list(F.struct("rule", "pages"))).alias("shares"),
         )
@@ -49,9 +49,11 @@ def page_layout_drift(
     shifts = F.map_zip_with(
         "shares", "earlier", lambda _, now, then: F.abs(F.nvl(now, zero) - F.nvl(then, zero))
     )
-    distance = F.aggregate(F.sort_array(F.map_values(shifts)), zero, lambda done, shift: done + shift)
+    # Sorting fixes the order of the additions, and with it the last digit.
+    distance = F.aggregate(F.sort_array(F.map_values(shifts)), zero, lambda done, more: done + more)
     drift = F.when(F.isnotnull("earlier"), F.least(distance / 2, F.lit(1.0)))
-    return weeks.withColumn("earlier", week_before).withColumn("drift", drift).drop("shares", "earlier")
+    compared = weeks.withColumn("earlier", week_before)
+    return compared.withColumn("drift", drift).drop("shares", "earlier")
 
 
 def page_layout_clusters(
@@ -94,15 +96,17 @@ def page_layout_clusters(
 
 
 def _gap(rules: Rules) -> Column:
-    no_links = selectors.select_best(rules.pages.link_selectors).isNull()
+    """What the selectors fail to find on a parsed page."""
+    is_video = F.col("page_kind") == "video"
     missing = F.concat_ws(
         "_or_",
-        F.when(pages.title_hit(rules).isNull(), "title"),
-        F.when(pages.control_hit(rules.pages).isNull(), "control"),
+        F.when(~is_video & selectors.select_best(rules.pages.link_selectors).isNull(), "links"),
+        F.when(is_video & pages.title_hit(rules).isNull(), "title"),
+        F.when(is_video & pages.control_hit(rules.pages).isNull(), "control"),
+    )
+    return selectors.let(
+        missing, lambda what: F.when(what == "", "none").otherwise(F.concat(F.lit("no_"), what))
     )
-    on_video_page = selectors.let(missing, lambda what: F.when(what != "", F.concat(F.lit("no_"), what)))
-    gap = F.when(F.col("page_kind") == "video", on_video_page).when(no_links, "no_links")
-    return F.nvl(gap, F.lit("none"))
 
 
 def _structure() -> Column:

@@ -72,7 +72,7 @@ def backfill_ledger(
     """
     backups = Backups(spark, data_dir, rules)
     files = checkpoint(new_files(backups.entries).select(*RUN_FILE))
-    matches = Matcher(RUN, rules.names).best_files(checkpoint(backups.run_videos), files, None)
+    matches = Matcher(RUN, rules.names).best_files(checkpoint(backups.run_videos), files)
     proposed = least_row(matches.where(F.isnotnull("method")).drop("title"), PAIR, ["run_no"])
     ledger = StoredLedger.open(backups.lines, output_folder(spark, out_dir))
     missing = checkpoint(unnoted(proposed, ledger.lines()).select(*PAIR, "run_no", "method"))

@@ -28,8 +28,8 @@ def validate_links(
 ) -> DataFrame:
     """Give every found link a verdict: 'valid', or the reason for dropping it.
 
-    The reasons are those of :func:`clipkeep.functions.urls.link_verdict`. Writes ``valid_links`` and
-    ``dropped_links``.
+    The reasons are those of :func:`clipkeep.functions.urls.link_verdict`. Writes ``valid_links``
+    and ``dropped_links``.
     """
     out = output_folder(spark, out_dir)
     links = read_table(spark, data_dir, "found_links").select(*RUN, "link_no", "url").distinct()
@@ -99,7 +99,7 @@ def link_funnel(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 def url_pattern_verdicts(
     spark: SparkSession, data_dir: str, rules_per_pass: int = RULES_PER_PASS
 ) -> DataFrame:
-    """Judge every distinct found url by each of the users' own allow and deny lists.
+    """Test every distinct found url against each of the users' own allow and deny lists.
 
     A set accepts a url that contains none of its deny needles and, if it has allow needles, one of
     those. ``allow_id`` and ``deny_id`` are the lowest patterns that hit. Patterns without a needle
@@ -184,5 +184,5 @@ def _pattern_sets(patterns: list[Row]) -> list[dict]:
         name = pattern.pattern_set
         lists = sets.setdefault(name, {"pattern_set": name, "allow": [], "deny": []})
         if pattern.needle and pattern.effect in ("allow", "deny"):
-            lists[pattern.effect].append({"pattern_id": pattern.pattern_id, "needle": pattern.needle})
+            lists[pattern.effect].append(pattern.asDict())
     return list(sets.values())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from clipkeep.functions import selectors
 from clipkeep.functions.text import head
 from clipkeep.functions.urls import is_candidate, link_verdict, resolve, video_id
 from clipkeep.operators import pages
-from clipkeep.rules import DEFAULT_RULES, Rules
+from clipkeep.rules import DEFAULT_RULES, Rules, Selector
 from clipkeep.session import output_folder
 from clipkeep.sources.store import StoredTable
 from clipkeep.sources.tables import read_pages
@@ -71,14 +73,16 @@ def download_controls(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Each video page's download control: the first element of the best selector that finds one."""
-    parsed = pages.parse_pages(read_pages(spark, data_dir, "video_pages").select("page_id", "html"))
-    return parsed.withColumn("hit", pages.control_hit(rules.pages)).select(
-        "page_id",
-        F.isnotnull("hit").alias("has_control"),
-        F.col("hit.rank").alias("rule_rank"),
-        "hit.element.node_no",
-        "hit.element.tag",
-    )
+    return _controls(read_pages(spark, data_dir, "video_pages"), rules.pages.control_selectors)
+
+
+def sign_in_controls(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each listing page's sign-in link, button or form field, if it has one.
+
+    Tells a run that met the sign-in page, and needs a new session, from one that was signed out
+    for another reason.
+    """
+    return _controls(read_pages(spark, data_dir, "listing_pages"), rules.pages.sign_in_selectors)
 
 
 def empty_listing_diagnostics(
@@ -142,3 +146,14 @@ def web_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
             head(selectors.full_text(link), LINK_TEXT_LENGTH).alias("link_text"),
         )
     )
+
+
+def _controls(saved_pages: DataFrame, ranked: Sequence[Selector]) -> DataFrame:
+    parsed = pages.parse_pages(saved_pages.select("page_id", "html"))
+    return parsed.withColumn("hit", selectors.select_best(ranked)).select(
+        "page_id",
+        F.isnotnull("hit").alias("has_control"),
+        F.col("hit.rank").alias("rule_rank"),
+        "hit.element.node_no",
+        "hit.element.tag",
+    )

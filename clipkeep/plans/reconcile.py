@@ -1,4 +1,4 @@
-"""Decide which videos a folder already holds. The rules are in :mod:`clipkeep.operators.matching`."""
+"""Decide which videos a folder already holds, by :mod:`clipkeep.operators.matching`."""
 
 from __future__ import annotations
 
@@ -32,9 +32,8 @@ def reconcile_library(
     """
     out = output_folder(spark, out_dir)
     matches = Backups(spark, data_dir, rules).run_matches()
-    videos = checkpoint(
-        matches.select(*RUN_VIDEO, video_id("url").alias("video_id"), "title", "method", "file_name")
-    )
+    columns = (*RUN_VIDEO, video_id("url").alias("video_id"), "title", "method", "file_name")
+    videos = checkpoint(matches.select(*columns))
     matched, pending = videos.where(F.isnotnull("method")), videos.where(F.isnull("method"))
     KeyedTable(spark, f"{out}/matched_videos", RUN).upsert(matched, clear=videos)
     KeyedTable(spark, f"{out}/pending_videos", RUN).upsert(pending, clear=videos)
@@ -89,8 +88,9 @@ def match_by_id(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
     links = valid_links(read_table(spark, data_dir, "found_links"), rules.urls)
     videos = checkpoint(links.select(*RUN_VIDEO).distinct())
     files = Backups(spark, data_dir, rules).files_before_runs
-    fits = Matcher(RUN, rules.names).all_by_id(videos, files).withColumn("video_id", video_id("url"))
-    return number_rows(fits, RUN_VIDEO, ["preference", "file_name"], "match_no").drop("preference")
+    fits = Matcher(RUN, rules.names).all_by_id(videos, files)
+    numbered = number_rows(fits, RUN_VIDEO, ["preference", "file_name"], "match_no")
+    return numbered.select(*RUN_VIDEO, "file_name", video_id("url").alias("video_id"), "match_no")
 
 
 def match_by_title(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

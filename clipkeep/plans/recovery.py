@@ -65,7 +65,8 @@ def similar_name_matches(
         _unmatched_with_title(backups).select(*RUN_VIDEO, F.lower("title").alias("text"))
     )
     bare_stem = names.without_quality(names.stem("file_name"), rules.names)
-    media = backups.files_before_runs.where(names.is_media("file_name", rules.names.title_extensions))
+    is_media = names.is_media("file_name", rules.names.title_extensions)
+    media = backups.files_before_runs.where(is_media)
     files = lookup(media, videos.select(*RUN).distinct(), RUN, "left_semi").select(
         *RUN, F.lower(bare_stem).alias("text"), F.col("file_name").alias("label")
     )

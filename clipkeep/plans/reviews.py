@@ -28,7 +28,7 @@ def match_review_sample(
     per_method: int = 100,
     seed: int = 0,
 ) -> DataFrame:
-    """Draw the same number of matches at random from every method, for people to judge.
+    """Draw the same number of matches at random from every method, for people to check.
 
     ``weight`` is the number of matches that a drawn row stands for. Rows are drawn by a hash of
     their key, so the sample depends on ``seed`` but not on row order, partitions or retries.

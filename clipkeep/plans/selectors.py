@@ -94,7 +94,7 @@ def custom_selector_hits(
     """Try the users' own selector sets on all saved pages.
 
     One row per page and set that finds something: the set's best such rule, its number of hits and
-    the first of them. Writes the rules that cannot be applied, with a reason, as ``unusable_rules``.
+    the first of them. Writes ``unusable_rules``: those that were skipped, each with a reason.
     """
     reason = (
         F.when(F.isnull("attr"), "no_attr")
@@ -105,7 +105,7 @@ def custom_selector_hits(
     report = StoredTable(spark, f"{output_folder(spark, out_dir)}/unusable_rules")
     report.replace(user_rules.where(F.isnotnull("reason")))
 
-    parsed = pages.parse_pages(read_all_pages(spark, data_dir).select("page_kind", "page_id", "html"))
+    parsed = pages.parse_pages(read_all_pages(spark, data_dir).drop("fetched_at"))
     usable = user_rules.where(F.isnull("reason"))
     key = ("page_kind", "page_id", "rule_set")
     return apply_rules(

@@ -80,7 +80,7 @@ class Match:
     def __post_init__(self) -> None:
         if self.kind not in _MATCH_FIELDS:
             raise ValueError(f"kind must be one of {list(_MATCH_FIELDS)}, not {self.kind!r}")
-        given = {name for name in ("attr", "needle", "min_length") if getattr(self, name) is not None}
+        given = {name for name, value in vars(self).items() if value is not None} - {"tag", "kind"}
         if given != _MATCH_FIELDS[self.kind]:
             raise ValueError(f"kind {self.kind!r} takes exactly {sorted(_MATCH_FIELDS[self.kind])}")
 
@@ -167,6 +167,17 @@ SIGNED_IN_SIGNS = (
     saying("Dashboard", "a"),
 )
 
+# Where a page offers to sign in.
+SIGN_IN_SELECTORS = (
+    Selector(1, saying("Log in", "a")),
+    Selector(2, saying("Sign in", "a")),
+    Selector(3, saying("Log in", "button")),
+    Selector(4, saying("Sign in", "button")),
+    Selector(5, of_class("login-btn")),
+    Selector(6, attr_is("data-test-id", "login-button")),
+    Selector(7, attr_is("name", "email", "input")),
+)
+
 DOWNLOAD_LABEL = saying("Download", "span")
 SOME_TEXT = Match(kind="long_text", min_length=4)
 
@@ -230,6 +241,7 @@ class PageRules:
     link_selectors: tuple[Selector, ...] = LINK_SELECTORS
     title_selectors: tuple[Selector, ...] = TITLE_SELECTORS
     control_selectors: tuple[Selector, ...] = CONTROL_SELECTORS
+    sign_in_selectors: tuple[Selector, ...] = SIGN_IN_SELECTORS
     video_signs: tuple[Match, ...] = VIDEO_SIGNS
     signed_in_signs: tuple[Match, ...] = SIGNED_IN_SIGNS
 

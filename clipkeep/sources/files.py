@@ -51,18 +51,20 @@ def list_folders(folders: DataFrame, wanted: Column | None = None) -> DataFrame:
 
 @dataclass
 class TextFiles:
-    """Writes each ``line`` to its ``file_name`` as UTF-8, in ``line_no`` order, a file per task."""
+    """Writes each ``line`` to its ``file_name`` as UTF-8, in the order of ``line_no``."""
 
     lines: DataFrame
 
     def save(self, path: str) -> None:
         """Write the files into the new folder ``path``."""
         tasks = self.lines.sparkSession.sparkContext.defaultParallelism
-        ordered = self.lines.repartition(tasks, "file_name").sortWithinPartitions("file_name", "line_no")
-        written = ordered.select("file_name", "line").mapInArrow(
-            lambda batches: _write_lines(path, batches), "file_count bigint"
+        (
+            self.lines.repartition(tasks, "file_name")
+            .sortWithinPartitions("file_name", "line_no")
+            .select("file_name", "line")
+            .mapInArrow(lambda batches: _write_lines(path, batches), "file_count bigint")
+            .count()
         )
-        written.count()
 
 
 def _extended(rows: DataFrame, columns: str) -> StructType:

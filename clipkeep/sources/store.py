@@ -178,7 +178,8 @@ class KeyedTable(StoredTable):
     def _write(self, rows: DataFrame, is_full: bool, label: str = "") -> DataFrame:
         if "_cleared" not in rows.columns:
             rows = rows.withColumn("_cleared", F.lit(None).cast("boolean"))
-        return super()._write(rows.withColumn("_part", F.lit(self._next_number())), is_full, label)
+        part = F.lit(self._next_number()).alias("_part", metadata={"key": self.key})
+        return super()._write(rows.select("*", part), is_full, label)
 
     def _load(self, parts: Sequence[Part]) -> DataFrame:
         rows = super()._load(parts)
@@ -189,3 +190,13 @@ class KeyedTable(StoredTable):
                 F.col("_part") == F.coalesce("_newest", "_part")
             )
         return rows.where(F.isnull("_cleared")).select(columns)
+
+
+def read_output(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """The present rows of any table that a job wrote: stored, keyed or appended by a stream."""
+    if StoredFolder(spark, f"{path}/_spark_metadata").is_there():
+        return spark.read.parquet(path)
+    rows = StoredTable(spark, path, file_format).read()
+    if "_part" in rows.columns:
+        return KeyedTable(spark, path, rows.schema["_part"].metadata["key"]).read()
+    return rows

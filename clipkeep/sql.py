@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 _INCLUDE = re.compile(r"^-- include (\w+)$", re.MULTILINE)
 
@@ -19,11 +20,11 @@ def statements() -> dict[str, str]:
     package = files("clipkeep")
     common = package / "plans" / "sql" / "common"
 
-    def expand(text: str) -> str:
-        return _INCLUDE.sub(lambda name: expand((common / f"{name[1]}.sql").read_text("utf-8")), text)
+    def expand(file: Traversable) -> str:
+        return _INCLUDE.sub(lambda name: expand(common / f"{name[1]}.sql"), file.read_text("utf-8"))
 
     return {
-        file.name.removesuffix(".sql"): expand(file.read_text("utf-8"))
+        file.name.removesuffix(".sql"): expand(file)
         for folder in ("plans", "streaming")
         for file in (package / folder / "sql").iterdir()
         if file.name.endswith(".sql")

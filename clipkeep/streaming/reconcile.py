@@ -9,7 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from clipkeep.functions.text import strip
 from clipkeep.keys import ACCOUNT, FILE, PAIR, VIDEO
 from clipkeep.operators.joins import lookup
+from clipkeep.operators.ledger import ledger_pairs
 from clipkeep.operators.matching import Matcher
+from clipkeep.operators.scans import current_folders
 from clipkeep.plans.backups import Backups
 from clipkeep.rules import DEFAULT_RULES, Rules
 from clipkeep.session import checkpoint, output_folder
@@ -79,11 +81,12 @@ def _find_files(videos: DataFrame, backups: Backups, ledger: StoredLedger) -> Da
     accounts = videos.select(*ACCOUNT).distinct()
 
     def of_these_accounts(rows: DataFrame) -> DataFrame:
-        return checkpoint(lookup(rows, accounts, ACCOUNT, "left_semi"))
+        return lookup(rows, accounts, ACCOUNT, "left_semi")
 
-    collected, appended = (rows.select(*PAIR, "line_no") for rows in (backups.pairs, ledger.appended_pairs()))
-    pairs = of_these_accounts(collected.union(appended))
-    files = of_these_accounts(backups.current_files.select(*FILE))
+    collected = ledger_pairs(of_these_accounts(backups.lines)).select(*PAIR, "line_no")
+    appended = of_these_accounts(ledger.appended_pairs()).select(*PAIR, "line_no")
+    pairs = checkpoint(collected.union(appended))
+    files = checkpoint(current_folders(of_these_accounts(backups.entries)).select(*FILE))
     match = F.when(F.isnotnull("method"), F.struct("file_name", "method"))
     return (
         Matcher(ACCOUNT, backups.rules.names)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clipkeep.functions.units import micros
+from clipkeep.functions.names import base_name
+from clipkeep.functions.units import in_utc, micros
 from clipkeep.sources.deliveries import cut_into_batches
 from clipkeep.sources.store import StoredFolder, StoredTable
 from clipkeep.sources.tables import read_table, schema_of
@@ -41,6 +44,7 @@ MOUNTED_SETTINGS = {
         ".FileSystemBasedCheckpointFileManager"
     ),
 }
+_STARTING = Lock()
 
 
 def read_stream(
@@ -53,6 +57,26 @@ def read_stream(
     return reader.parquet(path)
 
 
+def watch_folders(spark: SparkSession, root: str) -> DataFrame:
+    """The files that appear in ``root/<account_id>``, as a stream of folder entries of no run.
+
+    No file is opened. Spark's file source passes over empty files and names that start with '.' or
+    '_'; where those matter, deliver :func:`clipkeep.plans.folders.take_scan` as a stream instead.
+    """
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    files = spark.readStream.format("binaryFile").schema(listing).load(f"{root}/*")
+    return files.select(
+        F.split_part("path", F.lit("/"), F.lit(-2)).try_cast("long").alias("account_id"),
+        F.lit(0).cast("long").alias("run_no"),
+        F.lit("watch").alias("phase"),
+        base_name("path").alias("file_name"),
+        F.lit(True).alias("is_file"),
+        F.col("length").alias("size_bytes"),
+        in_utc(F.col("modificationTime")).alias("modified_at"),
+        in_utc(F.current_timestamp()).alias("listed_at"),
+    ).where(F.isnotnull("account_id"))
+
+
 def replay(
     spark: SparkSession, data_dir: str, table: str, out_dir: str, batch_count: int = BATCH_COUNT
 ) -> DataFrame:
@@ -94,7 +118,8 @@ def start(
     """Start a query that runs every ``interval``, or without one until its input is used up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     is_mounted = StoredFolder(spark, out_dir).is_mounted()
-    with _default_settings(spark, STATE_SETTINGS | (MOUNTED_SETTINGS if is_mounted else {})):
+    settings = STATE_SETTINGS | (MOUNTED_SETTINGS if is_mounted else {})
+    with _STARTING, _default_settings(spark, settings):
         return writer.trigger(**trigger).start(checkpointLocation=f"{out_dir}/progress/{name}")
 
 

@@ -85,6 +85,7 @@ OPENINGS = [
     'div data-testid="download"',
     'div class="top-user-menu"',
 ]
+NEEDLES = ["", "video", "video-card", "title", "big video-title"]
 LINK_MARKS = ["", "", 'data-test-id="movie-card"', "data-testid=movie-video", 'title="a > b"']
 TEXTS = [
     *filter(None, TITLES),
@@ -92,6 +93,8 @@ TEXTS = [
     *"download Profile Dashboard 2024 ٢٠٢٤ 1:23 Reelquay ERROR".split(),
     "Tom &amp;amp; Jerry &#127916;&nbsp;",
     "I <3 &copy you",
+    "Log in",
+    "Sign in",
 ]
 LEAVES = [
     "<br>",
@@ -199,7 +202,7 @@ def awkward_tables(seed):
         return f"{url}|{name}" if rng.random() < 0.6 else rng.choice(odd)
 
     return {
-        "accounts": [{"account_id": key, "download_dir": f"/v/{key}"} for key in (*ACCOUNTS[1:], 99)],
+        "accounts": [{"account_id": n, "download_dir": f"/v/{n}"} for n in (*ACCOUNTS[1:], 99)],
         "sync_runs": per_run(1, lambda: {"ended_at": maybe(moment(), 0.7)}),
         "listing_pages": per_run(7, listing),
         "video_pages": per_run(20, lambda: {**page(), "url": maybe(rng.choice(URLS), 0.95)}),
@@ -211,7 +214,7 @@ def awkward_tables(seed):
         "video_visits": with_copies(per_run(50, visit)),
         "download_requests": with_copies(per_run(40, request)),
         "folder_entries": with_copies(
-            [row for account in ACCOUNTS[:-1] for row in _scans(rng, account, names[account], moment)]
+            [row for owner in ACCOUNTS[:-1] for row in _scans(rng, owner, names[owner], moment)]
         ),
         "ledger_lines": [
             {"account_id": account, "line_no": next(ids), "line": line(account)}
@@ -236,7 +239,7 @@ def awkward_tables(seed):
                 "tag": maybe(rng.choice(["A", "p", "div"]), 0.3),
                 "attr": maybe(rng.choice(["CLASS", "class", "href", "alt"])),
                 "match_kind": maybe(rng.choice(["equals", "contains", "contains", "word", "text"])),
-                "needle": maybe(rng.choice(["", "video", "video-card", "title", "big video-title"])),
+                "needle": maybe(rng.choice(NEEDLES)),
                 "inside_class": maybe(rng.choice(["thumbnail", "movie-card", ""]), 0.3),
             }
             for rule_id in range(70)

@@ -1,4 +1,4 @@
-"""Slow, direct statements of page reading, url resolution and matching, to compare the jobs with."""
+"""Slow, direct versions of page reading, url resolution and matching, to compare the jobs with."""
 
 import re
 from collections import defaultdict
@@ -7,7 +7,8 @@ from html.parser import HTMLParser
 from tests.support import SITE, read_rows
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-TARGETS = [SITE + path for path in "/video/mine /my-movies /videos /dashboard /library /home".split()]
+LIBRARY_PATHS = ["/video/mine", "/my-movies", "/videos", "/dashboard", "/library", "/home"]
+TARGETS = [SITE + path for path in LIBRARY_PATHS]
 MEDIA = ["mp4", "mov", "avi", "mkv", "webm"]
 BY_TITLE = ["mp4", "avi", "mov", "mkv", "wmv", "webm"]
 SUFFIXES = ["", "_HD", "_FULL_HD", "_HQ", "_FULL"]
@@ -46,7 +47,8 @@ class _TreeBuilder(HTMLParser):
 
     def handle_startendtag(self, tag, attrs):
         self.in_stretch = False
-        self.nodes.append(Node(len(self.nodes) + 1, tag, attrs, self.open[-1] if self.open else None))
+        parent = self.open[-1] if self.open else None
+        self.nodes.append(Node(len(self.nodes) + 1, tag, attrs, parent))
 
     def handle_starttag(self, tag, attrs):
         self.handle_startendtag(tag, attrs)
@@ -169,7 +171,8 @@ def flags(page):
         return any(
             node.of_class(f"{word}-card")
             or node.has("data-test", word)
-            or (node.tag == "a" and (node.has("data-testid", word) or node.has("href", f"/{word}/")))
+            or (node.tag == "a" and node.has("data-testid", word))
+            or (node.tag == "a" and node.has("href", f"/{word}/"))
             for word in ("video", "movie")
         ) or (node.tag == "a" and node.attrs.get("data-test-id") == "movie-card")
 
@@ -180,7 +183,8 @@ def flags(page):
             "button": "Profile" in node.lead,
             "div": node.has("class", "user-menu"),
         }
-        return by_tag.get(node.tag) or node.has("data-test-id", "user") or node.of_class("user-avatar")
+        by_attribute = node.has("data-test-id", "user") or node.of_class("user-avatar")
+        return by_tag.get(node.tag) or by_attribute
 
     return (
         "error" in page_title(page).lower() or "not found" in (page.html or "").lower(),
@@ -264,6 +268,24 @@ def control(nodes):
     return next(_first_of_each_rule(nodes, ranks), (None, None))
 
 
+def sign_in_control(nodes):
+    """The rank of the rule that finds a way to sign in, and its node."""
+
+    def ranks(node):
+        return [
+            *(
+                node.tag == tag and words in node.lead
+                for tag in ("a", "button")
+                for words in ("Log in", "Sign in")
+            ),
+            node.of_class("login-btn"),
+            node.attrs.get("data-test-id") == "login-button",
+            node.tag == "input" and node.attrs.get("name") == "email",
+        ]
+
+    return next(_first_of_each_rule(nodes, ranks), (None, None))
+
+
 def _first_of_each_rule(nodes, ranks):
     for rank, fits in enumerate(zip(*map(ranks, nodes)), 1):
         if any(fits):

@@ -6,7 +6,7 @@ import pytest
 
 from clipkeep import cli
 from clipkeep.rules import DEFAULT_RULES, Match, Rules, Selector
-from clipkeep.sources.store import StoredTable
+from clipkeep.sources.store import read_output
 from tests.support import assert_rows, video, write_tables
 
 
@@ -40,9 +40,9 @@ def test_a_job_runs_with_rules_and_stores_its_result(spark, tmp_path, out_dir, m
     (tmp_path / "rules.json").write_text('{"urls": {"min_id_length": 6}}')
     options = ["--rules", f"{tmp_path}/rules.json", "--result", f"{tmp_path}/result"]
     cli.main(["validate_links", folder, "--out-dir", out_dir, *options])
-    result = StoredTable(spark, f"{tmp_path}/result").read()
+    result = read_output(spark, f"{tmp_path}/result")
     assert_rows(result.select("link_no", "verdict"), [(1, "rejected"), (2, "valid")])
-    assert_rows(StoredTable(spark, f"{out_dir}/dropped_links").read().select("link_no"), [(1,)])
+    assert_rows(read_output(spark, f"{out_dir}/dropped_links").select("link_no"), [(1,)])
 
 
 def test_options_take_the_types_of_a_jobs_parameters():

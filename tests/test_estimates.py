@@ -2,12 +2,13 @@
 
 from bisect import bisect_left, bisect_right
 from datetime import date
+from operator import attrgetter
 from pathlib import Path
 
 import pytest
 
 from clipkeep.plans import folders, layouts, ledger, library, reviews, selectors
-from clipkeep.sources.store import StoredTable
+from clipkeep.sources.store import read_output
 from clipkeep.sources.tables import schema_of
 from tests import brute_force as slow
 from tests.support import SITE, assert_rows, at, read_rows, stated_rows, video, write_tables
@@ -69,7 +70,7 @@ def test_review_sample_is_even_and_ignores_row_order(spark, data_dir, tmp_path):
     matched = [row for row in stated_rows(data_dir, "reconcile_library") if row.method]
     drawn = reviews.match_review_sample(spark, data_dir).collect()
     for (method,), rows in slow.grouped(matched, "method").items():
-        stratum = sorted((r.account_id, r.run_no, r.url, r.title, method, r.file_name) for r in rows)
+        stratum = sorted(map(attrgetter(*drawn[0].__fields__[:6]), rows))
         sample = {row[:6]: row[6:] for row in drawn if row.method == method}
         assert len(sample) == min(100, len(rows)) and set(sample) <= set(stratum)
         assert set(sample.values()) == {(len(rows), len(rows) / len(sample))}
@@ -83,7 +84,7 @@ def test_review_sample_is_even_and_ignores_row_order(spark, data_dir, tmp_path):
     assert_rows(reviews.match_review_sample(spark, write_tables(tmp_path, **tables)), drawn)
 
 
-def test_learned_scores_rank_held_out_pairs_without_seeing_them(spark, sample_dir, tmp_path, out_dir):
+def test_learned_scores_rank_held_out_pairs_unseen(spark, sample_dir, tmp_path, out_dir):
     pairs = read_rows(sample_dir, "match_reviews")
     held_out = [pair for pair in pairs if pair.review_id % 5 == 0]
     rows = reviews.learned_match_scores(spark, sample_dir, out_dir).collect()
@@ -94,7 +95,7 @@ def test_learned_scores_rank_held_out_pairs_without_seeing_them(spark, sample_di
     same, other = ([scores[p.review_id] for p in held_out if p.is_same is v] for v in (True, False))
     area = sum((a > b) + (a == b) / 2 for a in same for b in other) / len(same) / len(other)
     assert area >= 0.86
-    quality = StoredTable(spark, f"{out_dir}/match_model_quality", "json").read().first()
+    quality = read_output(spark, f"{out_dir}/match_model_quality", "json").first()
     assert quality.roc_area == pytest.approx(area)
 
     for pair in held_out:
@@ -140,13 +141,14 @@ def test_layout_clusters_account_for_every_page(spark, data_dir):
 
 
 def test_a_learned_selector_reads_pages_that_no_library_lists(spark, tmp_path):
-    page = '<p class="crumb">Your videos</p><div data-qa="name">Trip {0}</div><i class=x>Trip {1}</i>'
+    page = "<p class=crumb>Your videos</p><div data-qa=name>Trip {0}</div><i class=x>Trip {1}</i>"
     pages = [{"url": video(f"id{n:04}"), "html": page.format(n, n // 3 * 3)} for n in range(40)]
-    links = "".join(f'<a href="/video/id{n:04}">Trip {n}</a><a href=id{n:04}>Edit</a>' for n in range(30))
-    tables = {"video_pages": [*pages, {}], "listing_pages": [{"page_url": f"{SITE}/video/mine", "html": links}]}
+    links = (f"<a href=/video/id{n:04}>Trip {n}</a><a href=id{n:04}>Edit</a>" for n in range(30))
+    listing = {"page_url": f"{SITE}/video/mine", "html": "".join(links)}
+    tables = {"video_pages": [*pages, {}], "listing_pages": [listing]}
     learned = selectors.learn_title_selectors(spark, write_tables(tmp_path / "before", **tables))
     (rule,) = learned.collect()
-    assert (rule.tag, rule.attr, rule.match_kind, rule.needle) == ("div", "data-qa", "equals", "name")
+    assert rule[:8] == (1, "learned_titles", 1, "div", "data-qa", "equals", "name", None)
     assert (rule.precision_share, rule.held_out_precision, rule.rescued_count) == (1, 1, 40)
 
     assert learned.columns[:8] == schema_of("selector_rules").names

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clipkeep.functions import ledger, names, text, units, urls
 from clipkeep.rules import NameRules, UrlRules
 from tests import brute_force as slow
-from tests.support import SITE, START, assert_rows, video
+from tests.support import SITE, START, assert_rows, at, video
 
 
 def check(spark, expression, cases, kind="string"):
@@ -111,7 +111,13 @@ def test_file_name_parts(spark):
 
 
 def test_quality_markers_are_deleted_in_turn(spark):
-    cases = {"a_FULL_HD": "a", "a_HD_b": "a_b", "a_FU_HQLL": "a", "a_H_FULLD": "a_HD", "a_hd": "a_hd"}
+    cases = {
+        "a_FULL_HD": "a",
+        "a_HD_b": "a_b",
+        "a_FU_HQLL": "a",
+        "a_H_FULLD": "a_HD",
+        "a_hd": "a_hd",
+    }
     check(spark, names.without_quality(F.col("x"), NameRules()), cases)
 
 
@@ -126,7 +132,8 @@ def test_generic_titles(spark):
 
 
 def test_fold(spark):
-    cases = {"CAFE\N{COMBINING ACUTE ACCENT}": "café", 'A /\\:*?"<>|b': "a" + "_" * 10 + "b", None: None}
+    decomposed = "CAFE\N{COMBINING ACUTE ACCENT}"
+    cases = {decomposed: "café", 'A /\\:*?"<>|b': "a" + "_" * 10 + "b", None: None}
     check(spark, names.fold(F.col("x")), cases)
 
 
@@ -137,7 +144,8 @@ def test_ledger_lines_split_at_the_first_separator(spark):
 
 def test_gib_sends_ties_to_the_even_digit(spark):
     eighth, huge = 2**27, 2**60
-    cases = {0: 0.0, eighth: 0.12, eighth + 1: 0.13, 3 * eighth: 0.38, huge + eighth + 1: 2**30 + 0.13}
+    cases = {0: 0.0, eighth: 0.12, eighth + 1: 0.13, 3 * eighth: 0.38}
+    cases[huge + eighth + 1] = 2**30 + 0.13
     check(spark, units.gib(F.col("x")), cases, "bigint")
 
 
@@ -145,7 +153,7 @@ def test_times_ignore_the_session_zone(spark):
     parts = (units.micros, units.hour_start, units.week_start, units.month_start)
     last_of_1969 = datetime(1969, 12, 31, 23, 59, 59, 999_999)
     cases = {
-        START.replace(minute=30): (1_710_037_800_000_000, START, date(2024, 3, 4), date(2024, 3, 1)),
+        at(1800): (1_710_037_800_000_000, START, date(2024, 3, 4), date(2024, 3, 1)),
         last_of_1969: (-1, datetime(1969, 12, 31, 23), date(1969, 12, 29), date(1969, 12, 1)),
     }
     check(spark, F.struct(*(part("x") for part in parts)), cases, "timestamp_ntz")

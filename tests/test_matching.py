@@ -81,7 +81,7 @@ def test_a_crowd_with_one_title_and_similar_ids_is_not_paired_up(spark):
     )
     name = F.format_string(f"{LONG} clip%08d.mp4", F.col("id") * 2).alias("file_name")
     started = time.monotonic()
-    matches = Matcher(["account_id"], NameRules()).best_files(videos, crowd.select("*", name), None)
+    matches = Matcher(["account_id"], NameRules()).best_files(videos, crowd.select("*", name))
     assert_rows(matches.groupBy("method").count(), [("id", size // 2), ("prefix", size // 2)])
     assert time.monotonic() - started < 120, "3.6 billion pairs would take far longer"
 
@@ -112,7 +112,7 @@ def assert_lawful_assignment(rows, videos, folders):
             assert min(of_video.get(row[:3], 9), of_file.get((*run, name), 9)) <= strength
 
 
-def test_one_to_one_assignment_is_lawful_and_repeatable(spark, data_dir, videos, folders, configure):
+def test_assignment_is_lawful_and_repeatable(spark, data_dir, videos, folders, configure):
     rows = reconcile.assign_files_one_to_one(spark, data_dir).collect()
     assert_lawful_assignment(rows, videos, folders)
     configure({"spark.sql.shuffle.partitions": "3"})
@@ -120,7 +120,7 @@ def test_one_to_one_assignment_is_lawful_and_repeatable(spark, data_dir, videos,
 
 
 @pytest.mark.parametrize("bids_per_task", [0, 60])
-def test_one_to_one_assignment_of_large_runs(spark, data_dir, videos, folders, bids_per_task):
+def test_assignment_of_large_runs(spark, data_dir, videos, folders, bids_per_task):
     result = reconcile.assign_files_one_to_one(spark, data_dir, bids_per_task=bids_per_task)
     assert_lawful_assignment(result.collect(), videos, folders)
 
@@ -132,7 +132,9 @@ def likeness(title, file_name):
 
 
 @pytest.mark.parametrize("limit", [0, 100_000], ids=["indexed", "direct"])
-def test_similar_names_are_the_best(spark, data_dir, videos, folders, small_group_rows, monkeypatch, limit):
+def test_similar_names_are_the_best(
+    spark, data_dir, videos, folders, small_group_rows, monkeypatch, limit
+):
     small_group_rows(limit)
     monkeypatch.setattr(similarity, "NAMES_PER_KEY", 3)
     endings = tuple(f".{ending}" for ending in slow.BY_TITLE)

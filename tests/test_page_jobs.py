@@ -8,7 +8,7 @@ import pytest
 
 from clipkeep.plans import discovery, layouts, pages, reconcile, selectors, sync
 from clipkeep.rules import DEFAULT_RULES, PageRules
-from clipkeep.sources.store import StoredTable
+from clipkeep.sources.store import read_output
 from tests import brute_force as slow
 from tests.support import assert_rows, read_rows, stated_rows, write_tables
 
@@ -32,7 +32,8 @@ def links_of(page):
     return [node for node in page.nodes if node.tag == "a" and "href" in node.attrs]
 
 
-def judge(folders, run, url, nodes):
+def settle(folders, run, url, nodes):
+    nodes = nodes or []
     title = slow.title(nodes)[0]
     method, name = folders.match(run, url, title)
     outcome = "skipped" if method else "downloaded" if slow.control(nodes)[0] else "failed"
@@ -91,15 +92,18 @@ def test_banned_title_words_are_a_parameter(spark, tmp_path):
     assert_rows(pages.video_titles(spark, folder, rules), [(1, "Day 1: sea", 2)])
 
 
+def controls(saved, find):
+    for page in saved:
+        rank, node = find(page.nodes)
+        yield page.page_id, bool(node), rank, node and node.number, node and node.tag
+
+
 def test_download_controls(spark, data_dir, video_pages):
-    controls = ((page.page_id, *slow.control(page.nodes)) for page in video_pages)
-    assert_rows(
-        pages.download_controls(spark, data_dir),
-        (
-            (page_id, bool(node), rank, node and node.number, node and node.tag)
-            for page_id, rank, node in controls
-        ),
-    )
+    assert_rows(pages.download_controls(spark, data_dir), controls(video_pages, slow.control))
+
+
+def test_sign_in_controls(spark, data_dir, listings):
+    assert_rows(pages.sign_in_controls(spark, data_dir), controls(listings, slow.sign_in_control))
 
 
 def test_empty_listing_diagnostics(spark, data_dir, listings):
@@ -131,7 +135,7 @@ def test_web_page_links(spark, data_dir):
     for page in slow.parsed_pages(data_dir, "pages"):
         for number, node in enumerate(links_of(page), 1):
             href, url = node.attrs["href"].strip(), slow.url_of(node, page.url)
-            expected.append((page.page_id, number, href, url, url.rpartition("/")[2], node.text[:50]))
+            expected.append((page.page_id, number, href, url, url.split("/")[-1], node.text[:50]))
     assert_rows(pages.web_page_links(spark, data_dir), expected)
 
 
@@ -156,21 +160,21 @@ def test_discover_videos(spark, data_dir, out_dir, runs):
             for url in urls
         ]
     assert_rows(discovery.discover_videos(spark, data_dir, out_dir), expected)
-    invalid = StoredTable(spark, f"{out_dir}/invalid_urls").read()
+    invalid = read_output(spark, f"{out_dir}/invalid_urls")
     assert_rows(invalid, (row for row in expected if not row[4]))
-    reported = StoredTable(spark, f"{out_dir}/runs_without_videos").read()
+    reported = read_output(spark, f"{out_dir}/runs_without_videos")
     assert_rows(reported.select("account_id", "run_no"), empty_runs)
 
 
 def test_reconcile_saved_pages(spark, data_dir, out_dir, video_pages):
     folders = slow.Folders(data_dir)
     expected = [
-        (*key, saved[-1].page_id, *judge(folders, key[:2], key[2], saved[-1].nodes))
+        (*key, saved[-1].page_id, *settle(folders, key[:2], key[2], saved[-1].nodes))
         for key, saved in slow.grouped(video_pages, "account_id", "run_no", "url").items()
         if key[2] is not None
     ]
     assert_rows(reconcile.reconcile_saved_pages(spark, data_dir, out_dir), expected)
-    failed = StoredTable(spark, f"{out_dir}/failed_videos").read()
+    failed = read_output(spark, f"{out_dir}/failed_videos")
     assert_rows(failed, (row for row in expected if row[-1] == "failed"))
 
 
@@ -182,7 +186,7 @@ def test_sync_saved_runs(spark, data_dir, runs, video_pages):
     for run, saved in runs.items():
         urls = slow.candidates(saved)
         valid = list(filter(slow.is_valid, urls))
-        outcomes = Counter(judge(folders, run, url, nodes.get((*run, url), []))[-1] for url in valid)
+        outcomes = Counter(settle(folders, run, url, nodes.get((*run, url)))[-1] for url in valid)
         media = {
             entry.file_name: (entry.size_bytes or 0) * entry.is_file
             for entry in folders.scans[(*run, "after")]
@@ -248,7 +252,7 @@ def test_custom_selector_hits(spark, data_dir, out_dir, listings, video_pages, r
                     best.setdefault((kind, page.page_id, rule.rule_set), hit)
     result = selectors.custom_selector_hits(spark, data_dir, out_dir, rules_per_pass)
     assert_rows(result, ((*key, *hit) for key, hit in best.items()))
-    skipped = StoredTable(spark, f"{out_dir}/unusable_rules").read().select("rule_id")
+    skipped = read_output(spark, f"{out_dir}/unusable_rules").select("rule_id")
     assert_rows(skipped, ((rule.rule_id,) for rule in rules if rule not in usable))
 
 

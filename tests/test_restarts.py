@@ -4,11 +4,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clipkeep.jobs import JOBS
-from clipkeep.keys import RUN
 from clipkeep.plans import reconcile, sync
 from clipkeep.plans.merges import merge_scans, merge_visits
 from clipkeep.sources.ledger import StoredLedger
-from clipkeep.sources.store import KeyedTable, StoredFolder, StoredTable
+from clipkeep.sources.store import StoredFolder, read_output
 from clipkeep.sources.tables import read_table
 from tests.support import (
     assert_as_stated,
@@ -61,9 +60,9 @@ def ledger_rows(spark, out_dir):
 def test_sync_completes_after_stops(spark, awkward_dir, out_dir, with_stops):
     expected = sync.sync_saved_runs(spark, awkward_dir).collect()
     assert_rows(with_stops(lambda: sync.sync_saved_runs(spark, awkward_dir, out_dir), 5), expected)
-    assert_rows(KeyedTable(spark, f"{out_dir}/sync_report", RUN).read(), expected)
+    assert_rows(read_output(spark, f"{out_dir}/sync_report"), expected)
     for name, total in (("video_outcomes", "processed"), ("rejected_urls", "rejected")):
-        stored = KeyedTable(spark, f"{out_dir}/{name}", RUN).read()
+        stored = read_output(spark, f"{out_dir}/{name}")
         assert stored.count() == sum(row[total] for row in expected) > 0
     lines = [*read_rows(awkward_dir, "ledger_lines"), *stated_rows(awkward_dir, "update_ledger")]
     assert_rows(ledger_rows(spark, out_dir), ((r.account_id, r.line_no, r.line) for r in lines))
@@ -80,7 +79,7 @@ def test_sync_completes_after_stops(spark, awkward_dir, out_dir, with_stops):
         ("stream_visit_sessions", (6, 8)),
     ],
 )
-def test_job_goes_on_with_the_unfinished_batch(spark, awkward_dir, out_dir, with_stops, name, stops):
+def test_the_unfinished_batch_is_taken_up(spark, awkward_dir, out_dir, with_stops, name, stops):
     result = with_stops(lambda: JOBS[name](spark, awkward_dir, out_dir), *stops)
     assert_as_stated(result, awkward_dir, name)
 
@@ -137,7 +136,7 @@ def test_a_batch_under_a_new_label_changes_nothing(spark, awkward_dir, out_dir,
 def test_visits_without_a_url_are_quarantined(spark, awkward_dir, out_dir):
     visits = read_table(spark, awkward_dir, "video_visits")
     merge_visits(visits, out_dir, "all")
-    quarantined = StoredTable(spark, f"{out_dir}/quarantined_visits").read()
+    quarantined = read_output(spark, f"{out_dir}/quarantined_visits")
     assert_rows(quarantined, visits.where("url IS NULL").collect())
 
 
@@ -148,4 +147,5 @@ def test_reconciling_a_run_again_replaces_only_that_run(spark, tmp_path, out_dir
     again = write_tables(tmp_path / "b", video_visits=visits[1:], folder_entries=entries)
     reconcile.reconcile_library(spark, again, out_dir)
     for name, run_no in (("pending_videos", 1), ("matched_videos", 2)):
-        assert_rows(KeyedTable(spark, f"{out_dir}/{name}", RUN).read().select("run_no"), [(run_no,)])
+        stored = read_output(spark, f"{out_dir}/{name}")
+        assert_rows(stored.select("run_no"), [(run_no,)])

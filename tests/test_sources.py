@@ -1,6 +1,7 @@
 """Input tables, stored outputs and real files."""
 
 import json
+import os
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,7 +14,7 @@ from clipkeep.rules import NameRules, Rules
 from clipkeep.session import shared_folder
 from clipkeep.sources import store
 from clipkeep.sources.ledger import write_ledger_files
-from clipkeep.sources.store import KeyedTable, StoredFolder, StoredTable
+from clipkeep.sources.store import KeyedTable, StoredFolder, StoredTable, read_output
 from clipkeep.sources.tables import SchemaError, check_schema
 from tests.support import assert_rows, stated_rows, video, write_tables
 
@@ -24,7 +25,8 @@ def table(spark, *rows):
 
 def test_schema_check_names_every_problem(spark):
     rows = spark.createDataFrame([], "account_id string, line string, extra int")
-    with pytest.raises(SchemaError, match="account_id must be bigint but is string; line_no .* missing"):
+    problems = "account_id must be bigint but is string; line_no must be bigint but is missing"
+    with pytest.raises(SchemaError, match=problems):
         check_schema(rows, "ledger_lines")
 
 
@@ -39,9 +41,9 @@ def test_a_failed_write_leaves_the_table_whole(spark, out_dir):
     stored.replace(table(spark, (1, "old")))
     with pytest.raises(Exception, match="stopped"):
         stored.replace(table(spark, (2, "new")).where(F.raise_error("stopped").isNull()))
-    assert_rows(StoredTable(spark, out_dir).read(), [(1, "old")])
+    assert_rows(read_output(spark, out_dir), [(1, "old")])
     stored.replace(table(spark, (2, "new")))
-    assert_rows(StoredTable(spark, out_dir).read(), [(2, "new")])
+    assert_rows(read_output(spark, out_dir), [(2, "new")])
 
 
 def test_a_repeated_label_appends_nothing_even_after_compaction(spark, out_dir):
@@ -59,7 +61,7 @@ def test_upserts_replace_and_clear_whole_keys(spark, out_dir, monkeypatch):
     keyed = KeyedTable(spark, out_dir, ["key"])
     keyed.upsert(table(spark, (1, "a"), (1, "b"), (2, "c"), (3, "d")))
     keyed.upsert(table(spark, (1, "e")), clear=table(spark, (1, ""), (2, "")))
-    assert_rows(KeyedTable(spark, out_dir, ["key"]).read(), [(1, "e"), (3, "d")])
+    assert_rows(read_output(spark, out_dir), [(1, "e"), (3, "d")])
     keyed.upsert(table(spark, (4, "f")))
     assert_rows(keyed.read(), [(1, "e"), (3, "d"), (4, "f")])
     assert len(keyed.live_parts()) == 1
@@ -72,7 +74,8 @@ def test_the_report_is_written_in_the_chosen_format(spark, awkward_dir, out_dir,
     stored.replace(table(spark, (1, "an earlier report")))
     report = reports.run_report(spark, awkward_dir, out_dir, file_format=file_format)
     assert_rows(report, expected)
-    assert_rows(StoredTable(spark, stored.path, file_format).read().select(report.columns), expected)
+    read_back = read_output(spark, stored.path, file_format)
+    assert_rows(read_back.select(report.columns), expected)
     assert list(Path(stored.live_parts()[0].path).glob(f"*.{file_format}"))
 
 
@@ -93,6 +96,23 @@ def test_scan_media_folders(spark, tmp_path):
     assert folders.scan_media_folders(spark, str(tmp_path / "missing")).count() == 0
 
 
+def test_take_scan_lists_every_entry(spark, tmp_path):
+    (tmp_path / "old.mp4").mkdir()
+    (tmp_path / ".hidden").write_bytes(b"12")
+    for entry in tmp_path.iterdir():
+        os.utime(entry, (0, 86_400.5))
+    runs = [(1, 2, str(tmp_path)), (3, 4, str(tmp_path / "missing"))]
+    rows = spark.createDataFrame(runs, "account_id long, run_no long, download_dir string")
+    modified_at = datetime(1970, 1, 2, microsecond=500_000)
+    assert_rows(
+        folders.take_scan(rows, "after").drop("listed_at"),
+        [
+            (1, 2, "after", "old.mp4", False, None, modified_at),
+            (1, 2, "after", ".hidden", True, 2, modified_at),
+        ],
+    )
+
+
 def test_import_ledger_files(spark, tmp_path, out_dir):
     # Made-up ledgers with mixed line ends and an undecodable byte.
     (tmp_path / "1.txt").write_bytes(b' b|2\r\n\r\n"a",#|1|x\rno separator\nb|2\n  \nc|\xff')
@@ -107,7 +127,7 @@ def test_import_ledger_files(spark, tmp_path, out_dir):
             (-2, "", "", 1, 1),
         ],
     )
-    assert_rows(StoredTable(spark, f"{out_dir}/malformed_lines").read(), [(1, "no separator")])
+    assert_rows(read_output(spark, f"{out_dir}/malformed_lines"), [(1, "no separator")])
     assert ledger.import_ledger_files(spark, str(tmp_path / "missing")).count() == 0
 
 
@@ -132,7 +152,7 @@ def test_compacted_ledgers_are_text_files_with_a_side_output(spark, tmp_path, ou
     ledger.compact_ledger(spark, folder, out_dir)
     (written,) = StoredFolder(spark, f"{out_dir}/compacted_ledgers").live_parts()
     assert Path(written.path, "1.txt").read_bytes() == "b|2.mp4\né|1.mp4\n".encode()
-    dropped = StoredTable(spark, f"{out_dir}/dropped_lines").read().select("old_line_no", "reason")
+    dropped = read_output(spark, f"{out_dir}/dropped_lines").select("old_line_no", "reason")
     assert_rows(dropped, [(2, "file_missing"), (3, "repeat"), (4, "blank")])
 
 
@@ -144,7 +164,8 @@ def test_page_deliveries_may_come_late_twice_and_broken(spark, tmp_path, out_dir
 
     # The first two are made-up corrupt records.
     bad = ['{"page_id": 1, "html', record("x", 1), record(3, 1, url=" "), record(4, 1, html=None)]
-    (tmp_path / "new.json").write_text("\n".join([record(1, 5), *bad, record(5, 1, fetched_at=None)]))
+    bad.append(record(5, 1, fetched_at=None))
+    (tmp_path / "new.json").write_text("\n".join([record(1, 5), *bad]))
     (tmp_path / "old.json").write_text(record(2, 3))
     for label, name in enumerate(["new", "old", "old"]):
         pages = merges.merge_page_delivery(spark, f"{tmp_path}/{name}.json", out_dir, str(label))
@@ -152,5 +173,5 @@ def test_page_deliveries_may_come_late_twice_and_broken(spark, tmp_path, out_dir
         pages.read().select("page_id", "html", "first_fetched_at"),
         [(1, "<p>\n🎬1", datetime(2024, 1, 3, microsecond=1))],
     )
-    reasons = StoredTable(spark, f"{out_dir}/quarantined_pages").read().groupBy("reason").count()
+    reasons = read_output(spark, f"{out_dir}/quarantined_pages").groupBy("reason").count()
     assert_rows(reasons, [("unparsable", 2), ("no_url", 1), ("no_html", 1), ("no_time", 1)])

@@ -17,7 +17,7 @@ def test_job_agrees_with_its_statement(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", MATCHING)
-def test_large_libraries_give_the_same_rows(spark, data_dir, like_a_cluster, small_group_rows, name):
+def test_large_libraries_agree_too(spark, data_dir, like_a_cluster, small_group_rows, name):
     small_group_rows(25)
     assert_as_stated(JOBS[name](spark, data_dir), data_dir, name)
 

@@ -4,9 +4,11 @@ from itertools import count
 
 import pytest
 
+from clipkeep.keys import PAIR
 from clipkeep.sources.ledger import StoredLedger
+from clipkeep.sources.store import read_output
 from clipkeep.streaming import arrivals, downloads, reconcile, sessions
-from clipkeep.streaming.runtime import STATE_SETTINGS, await_all, read_stream
+from clipkeep.streaming.runtime import STATE_SETTINGS, await_all, read_stream, watch_folders
 from tests import brute_force as slow
 from tests.support import START, assert_rows, at, read_rows, video, write_table, write_tables
 
@@ -27,10 +29,11 @@ def deliver(spark, tmp_path):
 
 def test_a_video_is_queued_once_per_account(spark, deliver, out_dir):
     link = {"url": video("abcde")}
-    for rows in ([link, link, {"url": None}], [{**link, "seen_at": at(-90 * DAY)}, {**link, "account_id": 2}]):
+    late, elsewhere = {**link, "seen_at": at(-90 * DAY)}, {**link, "account_id": 2}
+    for rows in ([link, link, {"url": None}], [late, elsewhere]):
         await_all(arrivals.start_discover_links(deliver("found_links", *rows), out_dir))
-    assert_rows(spark.read.parquet(f"{out_dir}/video_queue").select("account_id"), [(1,), (2,)])
-    assert_rows(spark.read.parquet(f"{out_dir}/quarantined_links").select("verdict"), [("empty",)])
+    assert_rows(read_output(spark, f"{out_dir}/video_queue").select("account_id"), [(1,), (2,)])
+    assert_rows(read_output(spark, f"{out_dir}/quarantined_links").select("verdict"), [("empty",)])
     assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
 
 
@@ -38,10 +41,21 @@ def test_a_late_scan_corrects_the_register_but_is_not_announced(spark, deliver,
     entry = {"file_name": "_a.mp4", "run_no": 5}
     for rows in ([entry, {"file_name": ".b"}], [{**entry, "run_no": 2, "listed_at": at(-DAY)}]):
         await_all(arrivals.start_new_files(deliver("folder_entries", *rows), out_dir))
-    assert_rows(spark.read.parquet(f"{out_dir}/announced_files"), [(1, "_a.mp4")])
+    assert_rows(read_output(spark, f"{out_dir}/announced_files"), [(1, "_a.mp4")])
     assert_rows(arrivals.file_register(spark, out_dir).read(), [(1, "_a.mp4", at(-DAY), 2, True)])
 
 
+def test_real_folders_can_be_watched(spark, tmp_path, out_dir):
+    folder = tmp_path / "folders" / "7"
+    (folder / "old").mkdir(parents=True)
+    (folder / "old" / "deeper.mp4").write_bytes(b"1")
+    names = ["a b+c%20é.mp4", "notes.txt"]
+    for name in names:
+        (folder / name).write_bytes(b"1")
+        await_all(arrivals.start_new_files(watch_folders(spark, str(folder.parent)), out_dir))
+    assert_rows(read_output(spark, f"{out_dir}/announced_files"), [(7, name) for name in names])
+
+
 def test_requests_and_files_pair_whichever_comes_first(spark, deliver, out_dir):
     short = {"request_id": 1, "url": "u", "clicked_at": START, "checked_at": at(100)}
     long = {"request_id": 2, "url": "v", "clicked_at": at(101), "checked_at": at(300 * DAY)}
@@ -50,7 +64,7 @@ def test_requests_and_files_pair_whichever_comes_first(spark, deliver, out_dir):
     for requests, entries in (([short], [late]), ([short, long], [early, late])):
         streams = deliver("download_requests", *requests), deliver("folder_entries", *entries)
         await_all(downloads.start_pair_downloads(*streams, out_dir))
-    pairs = spark.read.parquet(f"{out_dir}/download_pairs").select("request_id", "file_name")
+    pairs = read_output(spark, f"{out_dir}/download_pairs").select("request_id", "file_name")
     assert_rows(pairs, [(1, "a"), (2, "b")])
 
 
@@ -90,8 +104,9 @@ def test_each_batch_sees_the_folder_and_ledger_as_they_stand(spark, deliver, tmp
         query.processAllAvailable()
     finally:
         query.stop()
+    states = reconcile.video_states(spark, out_dir).read()
     assert_rows(
-        reconcile.video_states(spark, out_dir).read().select("url", "basis", "file_name", "visit_count"),
+        states.select("url", "basis", "file_name", "visit_count"),
         [(trip, "title", "Trip.mp4", 2), (hike, "ledger", "x.mp4", 2)],
     )
     assert_rows(StoredLedger(spark, out_dir).lines().select("line"), [(f"{trip}|Trip.mp4",)])
@@ -109,11 +124,15 @@ def test_stream_reconcile_agrees_with_brute_force(spark, data_dir, out_dir):
     assert sorted(row[:2] for row in rows) == sorted(videos)
     for row in rows:
         seen = videos[row[:2]]
-        matches = {folders.match((row.account_id, "now"), row.url, v.title and v.title.strip()) for v in seen}
-        allowed = {(method if method in ("id", "ledger") else "title", name) for method, name in matches if method}
+        titles = {visit.title and visit.title.strip() for visit in seen}
+        matches = {folders.match((row.account_id, "now"), row.url, title) for title in titles}
+        allowed = {
+            (method if method in ("id", "ledger") else "title", name)
+            for method, name in matches - {(None, None)}
+        }
         assert (row.basis, row.file_name) in (allowed or {("pending", None)})
         is_noted = (*row[:2], row.file_name) in folders.line_nos
         assert row.was_appended == (bool(allowed) and not is_noted)
         assert row.visit_count == len({visit.visit_id for visit in seen})
-    appended = StoredLedger(spark, out_dir).appended_pairs().select("account_id", "url", "file_name")
+    appended = StoredLedger(spark, out_dir).appended_pairs().select(*PAIR)
     assert_rows(appended, ((*row[:2], row.file_name) for row in rows if row.was_appended))
