@@ -1,19 +1,23 @@
 """The most similar name for a text, by the Jaccard index of trigrams. The search is exact.
 
 A 64-bit sketch of each trigram set rules out most pairs in a few instructions (Sandes et al.,
-"Bitmap Filter", 2017), which is all that a small folder needs. Large ones are indexed by prefix
-filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008): with
-trigrams ordered rarest first, two similar texts must share an early one. Three things keep crowds
-of look-alikes apart there. Trigrams that the other side lacks are dropped, and texts that are equal
-after that are searched once. A first search on the rarest trigram alone raises each text's bar,
-which spares most of them the common trigrams. And the names that hold a common trigram are split
-over several join keys.
+"Bitmap Filter", 2017), which is all that a small folder needs.
+
+Large folders are indexed by prefix filtering (Xiao et al., "Efficient Similarity Joins for Near
+Duplicate Detection", 2008). With trigrams ordered rarest first, two similar texts must share an
+early one, and the number of trigrams left after it bounds their similarity. Three things keep
+crowds of look-alikes from being compared with each other:
+
+* Trigrams that the other side lacks are dropped, and texts that are then equal are searched once.
+* Names with equal bounds under a trigram form a class, and a text first meets one name per class.
+  It reads the others only if their bound beats the best that it has found by then.
+* The names that hold a common trigram are split over several join keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,51 +32,131 @@ NAMES_PER_KEY = 1_024
 def most_similar(
     queries: DataFrame, names: DataFrame, scope: Sequence[str], threshold: float
 ) -> DataFrame:
-    """Each distinct query ``text`` with the ``label`` and ``similarity`` of its best name.
+    """Each distinct query ``text`` with the ``label`` and ``similarity`` of a best name.
 
-    Both inputs have the ``scope`` columns and ``text``; ``names`` also has a ``label``, and the
-    greatest label wins a tie. Queries without a name of at least ``threshold`` give no row.
+    Both inputs have the ``scope`` columns and ``text``; ``names`` also has a non-null ``label``.
+    Queries without a name of at least ``threshold`` in their scope give no row.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
-    searches = (partial(search, scope=scope, threshold=threshold) for search in (_direct, _indexed))
-    best = by_group_size(queries.select(*scope, "text").distinct(), names, scope, *searches)
+    search = _Search(list(scope), threshold)
+    texts = queries.select(*scope, "text").distinct()
+    best = by_group_size(texts, names, scope, search.direct, search.indexed)
     return best.select(*scope, "text", "best.label", "best.similarity")
 
 
-def _direct(
-    queries: DataFrame, names: DataFrame, scope: Sequence[str], threshold: float
-) -> DataFrame:
-    asked = _with_sketch(_with_grams(queries)).withColumn("bar", F.lit(threshold))
-    offered = _as_names(_with_sketch(_with_grams(names)), scope)
-    return _best(asked.join(offered.hint("merge"), list(scope)), [*scope, "text"])
-
-
-def _indexed(
-    queries: DataFrame, names: DataFrame, scope: Sequence[str], threshold: float
-) -> DataFrame:
-    profiles = checkpoint(_profiles(queries, names, scope, threshold))
-    profile = [*scope, "size", "grams", "holders"]
-    asked = profiles.where("is_query")
-    offered = profiles.where("NOT is_query").groupBy(*profile).agg(F.max("label").alias("label"))
-    index = _positions(offered.withColumn("bar", F.lit(threshold))).withColumns(
-        {"lane": F.pmod(F.xxhash64("label"), "lanes"), "name_left": F.col("left")}
-    )
-    index = _as_names(index, [*scope, "gram", "lane", "name_left"]).hint("merge")
-
-    def search(searches: DataFrame, positions: Column) -> DataFrame:
-        lanes = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-        probes = _positions(searches).where(positions).withColumn("lane", lanes)
-        pairs = probes.join(index, [*scope, "gram", "lane"])
-        return _best(pairs.where(_reaches_bar(F.least("left", "name_left"))), profile)
-
-    searches = asked.select(*profile, F.lit(threshold).alias("bar")).distinct()
-    first = checkpoint(search(searches, F.col("position") == 0))
-    higher_bar = F.coalesce("best.similarity", "bar")
-    raised = searches.join(first, profile, "left").withColumn("bar", higher_bar)
-    rest = search(raised, F.col("position") > 0)
-    best = first.unionByName(rest).groupBy(*profile).agg(F.max("best").alias("best"))
-    return lookup(asked, best, profile).select(*scope, "text", "best")
+@dataclass(frozen=True)
+class _Search:
+    """Both ways return the scope, ``text`` and ``best``, a struct of similarity and label."""
+
+    scope: list[str]
+    threshold: float
+
+    def direct(self, queries: DataFrame, names: DataFrame) -> DataFrame:
+        asked, offered = (_with_sketch(_with_grams(texts)) for texts in (queries, names))
+        pairs = asked.join(_as_names(offered, self.scope).hint("merge"), self.scope)
+        return self._best(pairs, [*self.scope, "text"], F.lit(self.threshold))
+
+    def indexed(self, queries: DataFrame, names: DataFrame) -> DataFrame:
+        profiles = checkpoint(self._profiles(queries, names))
+        asked = profiles.where("is_query")
+        searches = asked.select(*self._profile).distinct()
+        index = self._index(profiles.where("NOT is_query"))
+        classes = checkpoint(
+            index.groupBy(*self._gram, "name_size", "name_left").agg(
+                F.max(F.struct("label", "name_grams", "name_sketch")).alias("one"),
+                F.count("*").alias("names"),
+            )
+        )
+        first = checkpoint(self._search_classes(searches, classes))
+        rest = self._search_names(searches.join(first, self._profile, "left"), classes, index)
+        best = first.unionByName(rest).groupBy(*self._profile).agg(F.max("best").alias("best"))
+        return lookup(asked, best, self._profile).select(*self.scope, "text", "best")
+
+    @property
+    def _profile(self) -> list[str]:
+        return [*self.scope, "size", "grams", "holders"]
+
+    @property
+    def _gram(self) -> list[str]:
+        return ["gram", *self.scope]
+
+    def _profiles(self, queries: DataFrame, names: DataFrame) -> DataFrame:
+        """Each text's ``size`` and the ``grams`` that both sides have, fewest ``holders`` first."""
+        both = queries.unionByName(names.distinct(), allowMissingColumns=True)
+        grams = checkpoint(_with_grams(both)).withColumns(
+            {"is_query": F.isnull("label"), "gram": F.explode("grams")}
+        )
+        shared = (
+            grams.groupBy(*self._gram)
+            .agg(F.count("label").alias("holders"), F.bool_or("is_query").alias("is_asked"))
+            .where(F.col("is_asked") & (F.col("holders") > 0))
+        )
+        rarest_first = F.sort_array(F.collect_list(F.struct("holders", "gram")))
+        return (
+            lookup(grams, shared, self._gram)
+            .groupBy("text", *self.scope, "is_query", "label", "size")
+            .agg(rarest_first["gram"].alias("grams"), rarest_first["holders"].alias("holders"))
+            .where(F.size("grams") / F.col("size") >= self.threshold)
+        )
+
+    def _prefixes(self, profiles: DataFrame) -> DataFrame:
+        """One row per ``gram`` from which enough trigrams are ``left`` to reach the threshold."""
+        position = F.col("position")
+        return (
+            _with_sketch(profiles)
+            .select("*", F.posexplode("grams").alias("position", "gram"))
+            .withColumn("left", F.size("grams") - position)
+            .withColumn("lanes", F.ceil(F.col("holders")[position] / NAMES_PER_KEY))
+            .where(F.col("left") / F.col("size") >= self.threshold)
+        )
+
+    def _index(self, names: DataFrame) -> DataFrame:
+        distinct = names.groupBy(*self._profile).agg(F.max("label").alias("label"))
+        entries = self._prefixes(distinct).withColumns(
+            {"lane": F.pmod(F.xxhash64("label"), "lanes"), "name_left": F.col("left")}
+        )
+        return _as_names(entries, [*self._gram, "lane", "name_left"])
+
+    def _search_classes(self, searches: DataFrame, classes: DataFrame) -> DataFrame:
+        pairs = lookup(self._prefixes(searches), classes.select("*", "one.*"), self._gram)
+        promising = pairs.where(_bound(F.col("name_size"), F.col("name_left")) >= self.threshold)
+        return self._best(promising, self._profile, F.lit(self.threshold))
+
+    def _search_names(self, searches: DataFrame, classes: DataFrame, index: DataFrame) -> DataFrame:
+        found = F.col("best.similarity")
+
+        def could_improve(name_size: Column, name_left: Column) -> Column:
+            bound = _bound(name_size, name_left)
+            return F.coalesce(bound > found, bound >= self.threshold)
+
+        unread = (
+            classes.where(F.col("names") > 1)
+            .groupBy(*self._gram)
+            .agg(F.collect_list(F.struct("name_size", "name_left")).alias("unread"))
+        )
+        probes = (
+            lookup(self._prefixes(searches), unread, self._gram)
+            .where(F.exists("unread", lambda some: could_improve(some.name_size, some.name_left)))
+            .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+        )
+        pairs = probes.join(index.hint("merge"), [*self._gram, "lane"])
+        promising = pairs.where(could_improve(F.col("name_size"), F.col("name_left")))
+        return self._best(promising, self._profile, F.coalesce(found, F.lit(self.threshold)))
+
+    def _best(self, pairs: DataFrame, query: Sequence[str], bar: Column) -> DataFrame:
+        """The ``best`` name of each query. Pairs that cannot reach ``bar`` are not measured."""
+        # Each bit in which the sketches differ stands for a trigram that only one side has.
+        unshared = F.bit_count(F.col("sketch").bitwiseXOR(F.col("name_sketch")))
+        most_shared = (F.size("grams") + F.size("name_grams") - unshared) / 2
+        shared, name_size = F.size(F.array_intersect("grams", "name_grams")), F.col("name_size")
+        measured = F.struct(_similarity(shared, name_size).alias("similarity"), "label")
+        return (
+            pairs.where(_similarity(most_shared, name_size) >= bar)
+            .groupBy(*query)
+            .agg(F.max(measured).alias("best"))
+            .where(F.col("best.similarity") >= self.threshold)
+        )
 
 
 def _with_grams(texts: DataFrame) -> DataFrame:
@@ -90,57 +174,10 @@ def _as_names(texts: DataFrame, keep: Sequence[str]) -> DataFrame:
     return texts.select(*keep, "label", *renamed)
 
 
-def _profiles(
-    queries: DataFrame, names: DataFrame, scope: Sequence[str], threshold: float
-) -> DataFrame:
-    """Each text's ``size``, and its ``grams`` that the other side has too, by their ``holders``."""
-    texts = checkpoint(
-        _with_grams(queries.unionByName(names.distinct(), allowMissingColumns=True))
-    ).withColumn("is_query", F.isnull("label"))
-    grams = texts.withColumn("gram", F.explode("grams"))
-    shared = (
-        grams.groupBy(*scope, "gram")
-        .agg(F.count("label").alias("holders"), F.bool_or("is_query").alias("is_asked"))
-        .where(F.col("is_asked") & (F.col("holders") > 0))
-    )
-    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "gram")))
-    return (
-        lookup(grams, shared, [*scope, "gram"])
-        .groupBy("text", *scope, "is_query", "label", "size")
-        .agg(rarest_first["gram"].alias("grams"), rarest_first["holders"].alias("holders"))
-        .where(F.size("grams") / F.col("size") >= threshold)
-    )
-
-
-def _positions(profiles: DataFrame) -> DataFrame:
-    """One row per ``gram`` from which enough trigrams are ``left`` to reach the ``bar``."""
-    position = F.col("position")
-    return (
-        _with_sketch(profiles)
-        .select("*", F.posexplode("grams").alias("position", "gram"))
-        .withColumn("left", F.size("grams") - position)
-        .withColumn("lanes", F.ceil(F.col("holders")[position] / NAMES_PER_KEY))
-        .where(F.col("left") / F.col("size") >= F.col("bar"))
-    )
-
-
-def _similarity(overlap: Column) -> Column:
-    return F.try_divide(overlap, F.col("size") + F.col("name_size") - overlap)
-
-
-def _reaches_bar(overlap: Column) -> Column:
-    return _similarity(overlap) >= F.col("bar")
-
-
-def _best(pairs: DataFrame, query: Sequence[str]) -> DataFrame:
-    """The ``best`` name of each query, if that reaches the query's ``bar``."""
-    # Each bit in which the sketches differ stands for a trigram that only one side has.
-    unshared = F.bit_count(F.col("sketch").bitwiseXOR(F.col("name_sketch")))
-    exact = _similarity(F.size(F.array_intersect("grams", "name_grams")))
-    return (
-        pairs.where(_reaches_bar((F.size("grams") + F.size("name_grams") - unshared) / 2))
-        .groupBy(*query, "bar")
-        .agg(F.max(F.struct(exact.alias("similarity"), "label")).alias("best"))
-        .where(F.col("best.similarity") >= F.col("bar"))
-        .drop("bar")
-    )
+def _similarity(shared: Column, name_size: Column) -> Column:
+    return F.try_divide(shared, F.col("size") + name_size - shared)
+
+
+def _bound(name_size: Column, name_left: Column) -> Column:
+    """The highest similarity of a query and a name whose first common trigram is this one."""
+    return _similarity(F.least("left", name_left), name_size)

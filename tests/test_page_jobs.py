@@ -10,7 +10,7 @@ from clipkeep.plans import discovery, layouts, pages, reconcile, selectors, sync
 from clipkeep.rules import DEFAULT_RULES, PageRules
 from clipkeep.sources.store import read_output
 from tests import brute_force as slow
-from tests.support import assert_rows, read_rows, stated_rows, write_tables
+from tests.support import assert_rows, read_rows, stated_rows, video, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -270,3 +270,18 @@ def test_page_layout_drift(spark, data_dir, video_pages):
         expected.append((week, len(saved), ranks[0], no_control, shares.index(max(shares)), drift))
         before = shares
     assert_rows(layouts.page_layout_drift(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("closing", ["</div>", ""], ids=["flat", "unclosed"])
+def test_a_very_long_page_is_read_whole(spark, tmp_path, closing):
+    cards = 30_000
+    html = "".join(
+        f'<div class="video-card"><a href="../video/id{number:06}">Trip {number}</a>{closing}'
+        for number in range(cards)
+    )
+    page = {"page_url": video("mine"), "url": video("mine"), "html": html}
+    folder = write_tables(tmp_path, listing_pages=[page], pages=[page])
+    hits = pages.listing_link_hits(spark, folder).groupBy("selector_rank")
+    assert_rows(hits.count(), [(4, cards), (10, cards)])
+    last = pages.web_page_links(spark, folder).where(f"link_no = {cards}")
+    assert_rows(last.select("link_url", "link_text"), [(video("id029999"), "Trip 29999")])
