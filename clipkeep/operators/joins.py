@@ -12,7 +12,7 @@ from clipkeep.session import checkpoint
 # Up to this many rows, testing a group's rows against each other inside one join is cheaper than
 # the further shuffles that index them.
 SMALL_GROUP_ROWS = 8_192
-MAX_BROADCAST_GROUPS = 500_000
+MAX_BROADCAST_GROUPS = 100_000
 
 Pairing = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -45,15 +45,16 @@ def by_group_size(
     """
     sizes = left.select(*group).union(right.select(*group)).groupBy(*group).count()
     large_groups = sizes.where(F.col("count") > SMALL_GROUP_ROWS).drop("count")
-    if large_groups.isEmpty():
+    first_groups = large_groups.limit(MAX_BROADCAST_GROUPS + 1).toArrow()
+    if not first_groups.num_rows:
         return small(left, right)
-    large_groups = checkpoint(large_groups)
-    are_few = large_groups.count() <= MAX_BROADCAST_GROUPS
+    are_few = first_groups.num_rows <= MAX_BROADCAST_GROUPS
+    keys = left.sparkSession.createDataFrame(first_groups) if are_few else checkpoint(large_groups)
 
     def part(rows: DataFrame, how: str) -> DataFrame:
         if are_few:
-            return rows.join(F.broadcast(large_groups), list(group), how)
-        return lookup(rows, large_groups, group, how)
+            return rows.join(F.broadcast(keys), list(group), how)
+        return lookup(rows, keys, group, how)
 
     of_small = small(part(left, "left_anti"), part(right, "left_anti"))
     return of_small.unionByName(large(part(left, "left_semi"), part(right, "left_semi")))

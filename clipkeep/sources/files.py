@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clipkeep.session import checkpoint, ship_with_tasks
+from clipkeep.session import checkpoint, ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
 
@@ -39,7 +39,7 @@ def list_folders(folders: DataFrame, wanted: Column | None = None) -> DataFrame:
     empty. Names are streamed first, filtered by ``wanted`` and spread over all tasks, so the
     look-up of sizes and times is shared out even if one folder holds most files.
     """
-    tasks = folders.sparkSession.sparkContext.defaultParallelism
+    tasks = task_count(folders.sparkSession)
     named = _extended(folders, "file_name string")
     names = folders.repartition(tasks, "folder").mapInArrow(_add_names, named)
     spread = names.where(F.lit(True) if wanted is None else wanted).repartition(
@@ -57,9 +57,8 @@ class TextFiles:
 
     def save(self, path: str) -> None:
         """Write the files into the new folder ``path``."""
-        tasks = self.lines.sparkSession.sparkContext.defaultParallelism
         (
-            self.lines.repartition(tasks, "file_name")
+            self.lines.repartition(task_count(self.lines.sparkSession), "file_name")
             .sortWithinPartitions("file_name", "line_no")
             .select("file_name", "line")
             .mapInArrow(lambda batches: _write_lines(path, batches), "file_count bigint")

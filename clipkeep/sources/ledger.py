@@ -14,7 +14,7 @@ from clipkeep.operators.joins import lookup
 from clipkeep.operators.ledger import unnoted
 from clipkeep.operators.ranking import least_row, number_rows
 from clipkeep.sources.files import TextFiles
-from clipkeep.sources.store import StoredFolder, StoredTable
+from clipkeep.sources.store import MAX_PARTS, StoredFolder, StoredTable
 from clipkeep.sources.tables import schema_of
 
 LINES_PER_FILE = 1_000_000
@@ -105,4 +105,6 @@ class StoredLedger:
             (F.col(name) if name in lines.columns else F.lit(None)).cast(kind).alias(name)
             for name, kind in _ORIGIN.items()
         )
-        return self.table.append(lines.select(*ACCOUNT, "line_no", "line", *origin), label)
+        stored = self.table.append(lines.select(*ACCOUNT, "line_no", "line", *origin), label)
+        self.table.compact(MAX_PARTS)
+        return stored

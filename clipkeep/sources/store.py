@@ -25,7 +25,7 @@ FORMAT_OPTIONS = {
     "csv": {"header": "true", "inferSchema": "true"},
 }
 
-# A keyed table is rewritten in one piece once it consists of more parts than this.
+# Tables that are read for every batch are compacted once they have more parts than this.
 MAX_PARTS = 32
 
 _MARKER = "_FINISHED"
@@ -129,9 +129,10 @@ class StoredTable(StoredFolder):
         """Add ``rows``, and return them as stored."""
         return self._write(rows, is_full=False, label=label)
 
-    def compact(self) -> None:
-        """Rewrite the table as a single part."""
-        self.replace(self.read())
+    def compact(self, beyond_parts: int = 1) -> None:
+        """Rewrite the table as a single part if it consists of more than ``beyond_parts``."""
+        if len(self.live_parts()) > beyond_parts:
+            self.replace(self.read())
 
     def _write(self, rows: DataFrame, is_full: bool, label: str = "") -> DataFrame:
         self._schema = rows.schema
@@ -171,8 +172,7 @@ class KeyedTable(StoredTable):
             markers = clear.select(*self.key).distinct().withColumn("_cleared", F.lit(True))
             rows = rows.unionByName(markers, allowMissingColumns=True)
         stored = self.append(rows, label)
-        if len(self.live_parts()) > MAX_PARTS:
-            self.compact()
+        self.compact(MAX_PARTS)
         return stored
 
     def _write(self, rows: DataFrame, is_full: bool, label: str = "") -> DataFrame:

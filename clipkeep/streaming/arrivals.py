@@ -11,8 +11,15 @@ from clipkeep.functions.urls import is_valid, link_verdict, video_id
 from clipkeep.keys import FILE, VIDEO
 from clipkeep.rules import DEFAULT_RULES, Rules
 from clipkeep.session import output_folder
-from clipkeep.sources.store import KeyedTable
-from clipkeep.streaming.runtime import BATCH_COUNT, await_all, replay, start, to_batches, to_files
+from clipkeep.sources.store import read_output
+from clipkeep.streaming.runtime import (
+    BATCH_COUNT,
+    await_all,
+    replay,
+    start,
+    to_files,
+    to_keyed_table,
+)
 
 
 def start_discover_links(
@@ -43,7 +50,7 @@ def stream_discover_links(
     out = output_folder(spark, out_dir)
     links = replay(spark, data_dir, "found_links", out, batch_count)
     await_all(start_discover_links(links, out, rules))
-    return spark.read.parquet(f"{out}/video_queue")
+    return read_output(spark, f"{out}/video_queue")
 
 
 def start_new_files(
@@ -60,19 +67,13 @@ def start_new_files(
         .agg(F.min("listed_at").alias("first_listed_at"), F.min("run_no").alias("first_run_no"))
         .withColumn("is_media", is_media("file_name", rules.names.media_extensions))
     )
-    register = file_register(spark, out_dir)
     writers = {
         "announced_files": to_files(visible.select(*FILE).distinct(), f"{out_dir}/announced_files"),
-        "file_register": to_batches(first_seen, register, register.upsert),
+        "file_register": to_keyed_table(first_seen, f"{out_dir}/file_register", FILE),
     }
     return [start(spark, writer, out_dir, name, interval) for name, writer in writers.items()]
 
 
-def file_register(spark: SparkSession, out_dir: str) -> KeyedTable:
-    """The stored table of every name ever seen in a folder."""
-    return KeyedTable(spark, f"{out_dir}/file_register", FILE)
-
-
 def stream_new_files(
     spark: SparkSession,
     data_dir: str,
@@ -87,4 +88,4 @@ def stream_new_files(
     out = output_folder(spark, out_dir)
     entries = replay(spark, data_dir, "folder_entries", out, batch_count)
     await_all(start_new_files(entries, out, rules))
-    return file_register(spark, out).read()
+    return read_output(spark, f"{out}/file_register")

@@ -9,11 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from clipkeep.functions.names import is_hidden
 from clipkeep.functions.units import MICROS_PER_HOUR, hour_start, micros
 from clipkeep.keys import ACCOUNT, RUN, RUN_FILE, RUN_VIDEO
-from clipkeep.operators.joins import lookup
 from clipkeep.operators.scans import after_run
 from clipkeep.session import output_folder
-from clipkeep.sources.store import KeyedTable, StoredTable
-from clipkeep.streaming.runtime import BATCH_COUNT, await_all, replay, start, to_batches, to_files
+from clipkeep.sources.store import read_output
+from clipkeep.streaming.runtime import (
+    BATCH_COUNT,
+    await_all,
+    replay,
+    start,
+    to_files,
+    to_keyed_table,
+)
 
 # Time is cut into cells of 2 ** bits microseconds: about a minute, five hours and seven weeks.
 CELL_BITS = (26, 34, 42)
@@ -71,7 +77,7 @@ def stream_pair_downloads(
     requests = replay(spark, data_dir, "download_requests", out, batch_count)
     entries = replay(spark, data_dir, "folder_entries", out, batch_count)
     await_all(start_pair_downloads(requests, entries, out))
-    return spark.read.parquet(f"{out}/download_pairs")
+    return read_output(spark, f"{out}/download_pairs")
 
 
 def start_download_rate(
@@ -79,52 +85,43 @@ def start_download_rate(
 ) -> list[StreamingQuery]:
     """Keep the totals per clock hour in ``hourly_downloads`` current.
 
-    Accounts cannot be counted exactly by adding up batches. So each batch appends its counts per
-    hour and account to ``account_hours``, and the hours that it touches are totalled from there.
+    A streaming aggregation cannot count distinct values. So requests and the accounts of each hour
+    are deduplicated as two streams, and the aggregation counts the rows of each kind.
     """
     spark = requests.sparkSession
-    delay = micros("received_at") - micros("clicked_at")
-    counts = {
-        "request_count": F.count("*"),
-        "popup_count": F.count_if("had_popup"),
-        "unchecked_count": F.count_if(F.isnull("checked_at")),
-        "late_count": F.count_if(delay > MICROS_PER_HOUR),
-    }
-    account_hours = StoredTable(spark, f"{out_dir}/account_hours")
-    hours = hourly_downloads(spark, out_dir)
-
-    def merge(batch: DataFrame, label: str) -> None:
-        grouped = batch.groupBy(hour_start("clicked_at").alias("hour_start"), *ACCOUNT)
-        fresh = account_hours.append(
-            grouped.agg(*(count.alias(name) for name, count in counts.items())), label
-        )
-        touched = fresh.select("hour_start").distinct()
-        request_count, *others = (F.sum(name).alias(name) for name in counts)
-        totals = (
-            lookup(account_hours.read(), touched, ["hour_start"], "left_semi")
-            .groupBy("hour_start")
-            .agg(request_count, F.count_distinct(*ACCOUNT).alias("account_count"), *others)
+    timed = requests.withColumn("hour_start", hour_start("clicked_at"))
+    new_requests = timed.dropDuplicates(["request_id"]).select(
+        "hour_start",
+        "request_id",
+        "had_popup",
+        F.isnull("checked_at").alias("is_unchecked"),
+        (micros("received_at") - micros("clicked_at") > MICROS_PER_HOUR).alias("is_late"),
+    )
+    new_accounts = timed.select("hour_start", *ACCOUNT).distinct()
+    totals = (
+        new_requests.unionByName(new_accounts, allowMissingColumns=True)
+        .groupBy("hour_start")
+        .agg(
+            F.count("request_id").alias("request_count"),
+            F.count("account_id").alias("account_count"),
+            F.count_if("had_popup").alias("popup_count"),
+            F.count_if("is_unchecked").alias("unchecked_count"),
+            F.count_if("is_late").alias("late_count"),
         )
-        hours.upsert(totals, label)
-
-    writer = to_batches(requests.dropDuplicates(["request_id"]), account_hours, merge)
+    )
+    writer = to_keyed_table(totals, f"{out_dir}/hourly_downloads", ["hour_start"])
     return [start(spark, writer, out_dir, "hourly_downloads", interval)]
 
 
-def hourly_downloads(spark: SparkSession, out_dir: str) -> KeyedTable:
-    """The stored table of download totals per hour."""
-    return KeyedTable(spark, f"{out_dir}/hourly_downloads", ["hour_start"])
-
-
 def stream_download_rate(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_count: int = BATCH_COUNT
 ) -> DataFrame:
     """Stream all download requests, and return the totals by the hour in which they were made.
 
     Counts requests, accounts, confirmations, broken-off waits and rows that came over an hour late.
-    Writes ``account_hours`` and ``hourly_downloads``.
+    Writes ``hourly_downloads``.
     """
     out = output_folder(spark, out_dir)
     requests = replay(spark, data_dir, "download_requests", out, batch_count)
     await_all(start_download_rate(requests, out))
-    return hourly_downloads(spark, out).read()
+    return read_output(spark, f"{out}/hourly_downloads")

@@ -16,7 +16,7 @@ from clipkeep.plans.backups import Backups
 from clipkeep.rules import DEFAULT_RULES, Rules
 from clipkeep.session import checkpoint, output_folder
 from clipkeep.sources.ledger import StoredLedger
-from clipkeep.sources.store import KeyedTable, StoredTable
+from clipkeep.sources.store import KeyedTable, StoredTable, read_output
 from clipkeep.streaming.runtime import BATCH_COUNT, await_all, replay, start, to_batches
 
 
@@ -35,7 +35,8 @@ def start_reconcile(
     """
     spark = visits.sparkSession
     ledger = StoredLedger.open(Backups(spark, data_dir).lines, out_dir)
-    arrived, states = StoredTable(spark, f"{out_dir}/arrived_visits"), video_states(spark, out_dir)
+    arrived = StoredTable(spark, f"{out_dir}/arrived_visits")
+    states = KeyedTable(spark, f"{out_dir}/video_states", VIDEO)
 
     def reconcile(batch: DataFrame, label: str) -> None:
         titled = batch.groupBy(*VIDEO, strip("title").alias("title"))
@@ -50,11 +51,6 @@ def start_reconcile(
     return [start(spark, writer, out_dir, "video_states", interval)]
 
 
-def video_states(spark: SparkSession, out_dir: str) -> KeyedTable:
-    """The stored table of what is known about each video."""
-    return KeyedTable(spark, f"{out_dir}/video_states", VIDEO)
-
-
 def stream_reconcile(
     spark: SparkSession,
     data_dir: str,
@@ -72,7 +68,7 @@ def stream_reconcile(
     visits = replay(spark, data_dir, "video_visits", out, batch_count)
     await_all(start_reconcile(visits, data_dir, out, rules))
     was_appended = F.isnotnull("appended").alias("was_appended")
-    states = video_states(spark, out).read()
+    states = read_output(spark, f"{out}/video_states")
     return states.select(*VIDEO, "basis", "file_name", was_appended, "visit_count")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from clipkeep.functions.names import base_name
 from clipkeep.functions.units import in_utc, micros
 from clipkeep.sources.deliveries import cut_into_batches
-from clipkeep.sources.store import StoredFolder, StoredTable
+from clipkeep.sources.store import KeyedTable, StoredFolder, StoredTable
 from clipkeep.sources.tables import read_table, schema_of
 
 BATCH_COUNT = 3
@@ -112,6 +112,12 @@ def to_batches(
     return stream.writeStream.outputMode("update").foreachBatch(handle_batch)
 
 
+def to_keyed_table(aggregation: DataFrame, path: str, key: Sequence[str]) -> DataStreamWriter:
+    """Upsert the rows that each batch changes."""
+    table = KeyedTable(aggregation.sparkSession, path, key)
+    return to_batches(aggregation, table, table.upsert)
+
+
 def start(
     spark: SparkSession, writer: DataStreamWriter, out_dir: str, name: str, interval: str | None
 ) -> StreamingQuery:
@@ -127,8 +133,9 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait until the queries end. If one fails, the others are stopped and its error is raised."""
     queries = list(queries)
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running := [query for query in queries if query.isActive or query.exception()]:
+            for query in running:
+                query.awaitTermination(timeout=1)
     finally:
         for query in queries:
             query.stop()

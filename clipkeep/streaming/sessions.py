@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clipkeep.functions.text import is_blank
 from clipkeep.functions.units import MICROS_PER_MINUTE, micros
 from clipkeep.keys import RUN
-from clipkeep.operators.joins import lookup
 from clipkeep.session import output_folder
-from clipkeep.sources.store import KeyedTable, StoredTable
+from clipkeep.sources.store import KeyedTable, StoredTable, read_output
 from clipkeep.streaming.runtime import BATCH_COUNT, await_all, replay, start, to_batches
 
 STALL_MINUTES = 5
@@ -25,26 +24,24 @@ def start_visit_sessions(
     Spark's session windows would sort a whole run in one task and, without a watermark, rewrite all
     sessions in every batch. Here visits are first totalled into ``visit_slots`` of the length of a
     stall. No stall fits inside a slot, so sessions are made of whole slots, and a run has at most
-    288 of them per day however many browsers work on it. A batch rebuilds the runs that it touches.
+    288 of them per day however many browsers work on it. A batch's slots are then merged with the
+    stored sessions of their runs.
     """
     spark = visits.sparkSession
     stall = stall_minutes * MICROS_PER_MINUTE
-    slots, sessions = StoredTable(spark, f"{out_dir}/visit_slots"), visit_sessions(spark, out_dir)
+    slots = StoredTable(spark, f"{out_dir}/visit_slots")
+    sessions = KeyedTable(spark, f"{out_dir}/visit_sessions", RUN)
 
     def merge(batch: DataFrame, label: str) -> None:
-        fresh = slots.append(_totals(_as_slots(batch, stall), "slot"), label)
-        touched = lookup(slots.read(), fresh.select(*RUN).distinct(), RUN, "left_semi")
-        sessions.upsert(_join_slots(_totals(touched, "slot"), stall), label)
+        stretches = slots.append(_as_slots(batch, stall), label)
+        if sessions.exists():
+            stretches = stretches.unionByName(sessions.rows_for(stretches.select(*RUN)))
+        sessions.upsert(_join_up(stretches, stall), label)
 
     writer = to_batches(visits.dropDuplicates(["visit_id"]), slots, merge)
     return [start(spark, writer, out_dir, "visit_sessions", interval)]
 
 
-def visit_sessions(spark: SparkSession, out_dir: str) -> KeyedTable:
-    """The stored table of sessions."""
-    return KeyedTable(spark, f"{out_dir}/visit_sessions", RUN)
-
-
 def stream_visit_sessions(
     spark: SparkSession,
     data_dir: str,
@@ -60,32 +57,39 @@ def stream_visit_sessions(
     out = output_folder(spark, out_dir)
     visits = replay(spark, data_dir, "video_visits", out, batch_count)
     await_all(start_visit_sessions(visits, out, stall_minutes))
-    return visit_sessions(spark, out).read()
+    return read_output(spark, f"{out}/visit_sessions")
 
 
 def _as_slots(visits: DataFrame, stall: int) -> DataFrame:
     at = micros("visited_at")
-    return visits.select(
-        *RUN,
-        (at - F.pmod(at, stall)).alias("slot"),
-        F.col("visited_at").alias("started_at"),
-        F.col("visited_at").alias("ended_at"),
-        F.lit(1).alias("visit_count"),
-        is_blank("title").cast("int").alias("no_title_count"),
+    return _merge_groups(
+        visits.select(
+            *RUN,
+            (at - F.pmod(at, stall)).alias("group"),
+            F.col("visited_at").alias("started_at"),
+            F.col("visited_at").alias("ended_at"),
+            F.lit(1).alias("visit_count"),
+            is_blank("title").cast("int").alias("no_title_count"),
+        )
     )
 
 
-def _totals(stretches: DataFrame, group: Column | str) -> DataFrame:
-    return stretches.groupBy(*RUN, group).agg(
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
-        F.sum("visit_count").alias("visit_count"),
-        F.sum("no_title_count").alias("no_title_count"),
+def _join_up(stretches: DataFrame, stall: int) -> DataFrame:
+    """Merge stretches of work that overlap or lie less than a stall apart."""
+    in_order = Window.partitionBy(*RUN).orderBy("started_at")
+    busy_until = F.max(micros("ended_at")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    stalls_so_far = F.count_if(micros("started_at") - busy_until >= stall).over(in_order)
+    return _merge_groups(stretches.withColumn("group", stalls_so_far))
+
+
+def _merge_groups(stretches: DataFrame) -> DataFrame:
+    return (
+        stretches.groupBy(*RUN, "group")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("visit_count").alias("visit_count"),
+            F.sum("no_title_count").alias("no_title_count"),
+        )
+        .drop("group")
     )
-
-
-def _join_slots(slots: DataFrame, stall: int) -> DataFrame:
-    in_order = Window.partitionBy(*RUN).orderBy("slot")
-    gap = micros("started_at") - F.lag(micros("ended_at")).over(in_order)
-    numbered = slots.withColumn("session", F.count_if(gap >= stall).over(in_order))
-    return _totals(numbered, "session").drop("session")

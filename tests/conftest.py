@@ -16,6 +16,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # Makes any join that lost its condition fail.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "4g",
         # Thousands of tiny stages end before the JVM's optimising compiler would pay off.
         "spark.driver.extraJavaOptions": (

@@ -75,7 +75,7 @@ def test_sync_completes_after_stops(spark, awkward_dir, out_dir, with_stops):
         ("merge_video_catalog", (6, 9)),
         ("merge_file_history", (2,)),
         ("stream_new_files", (5,)),
-        ("stream_download_rate", (2, 8)),
+        ("stream_download_rate", (2, 6)),
         ("stream_visit_sessions", (6, 8)),
     ],
 )

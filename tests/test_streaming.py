@@ -42,7 +42,7 @@ def test_a_late_scan_corrects_the_register_but_is_not_announced(spark, deliver,
     for rows in ([entry, {"file_name": ".b"}], [{**entry, "run_no": 2, "listed_at": at(-DAY)}]):
         await_all(arrivals.start_new_files(deliver("folder_entries", *rows), out_dir))
     assert_rows(read_output(spark, f"{out_dir}/announced_files"), [(1, "_a.mp4")])
-    assert_rows(arrivals.file_register(spark, out_dir).read(), [(1, "_a.mp4", at(-DAY), 2, True)])
+    assert_rows(read_output(spark, f"{out_dir}/file_register"), [(1, "_a.mp4", at(-DAY), 2, True)])
 
 
 def test_real_folders_can_be_watched(spark, tmp_path, out_dir):
@@ -73,14 +73,14 @@ def test_a_late_request_counts_in_its_own_hour_and_a_repeated_one_once(spark, de
     late = {"request_id": 2, "url": "u", "clicked_at": at(3599), "received_at": at(9 * DAY)}
     for rows in ([first], [first, late]):
         await_all(downloads.start_download_rate(deliver("download_requests", *rows), out_dir))
-    assert_rows(downloads.hourly_downloads(spark, out_dir).read(), [(START, 2, 1, 1, 2, 1)])
+    assert_rows(read_output(spark, f"{out_dir}/hourly_downloads"), [(START, 2, 1, 1, 2, 1)])
 
 
 def test_a_late_visit_unites_two_sessions(spark, deliver, out_dir):
     def visit(*seconds):
         rows = ({"visit_id": second, "visited_at": at(second)} for second in seconds)
         await_all(sessions.start_visit_sessions(deliver("video_visits", *rows), out_dir))
-        stored = sessions.visit_sessions(spark, out_dir).read()
+        stored = read_output(spark, f"{out_dir}/visit_sessions")
         return stored.select("started_at", "ended_at", "visit_count")
 
     assert_rows(visit(0, 299, 599), [(at(0), at(299), 2), (at(599), at(599), 1)])
@@ -104,7 +104,7 @@ def test_each_batch_sees_the_folder_and_ledger_as_they_stand(spark, deliver, tmp
         query.processAllAvailable()
     finally:
         query.stop()
-    states = reconcile.video_states(spark, out_dir).read()
+    states = read_output(spark, f"{out_dir}/video_states")
     assert_rows(
         states.select("url", "basis", "file_name", "visit_count"),
         [(trip, "title", "Trip.mp4", 2), (hike, "ledger", "x.mp4", 2)],
