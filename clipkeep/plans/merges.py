@@ -48,7 +48,7 @@ def merge_page_delivery(spark: SparkSession, path: str, out_dir: str, label: str
 
     page = ("fetched_at", "page_id", "run_no", "html")
     pages = good.select(*VIDEO, *page, F.col("fetched_at").alias("first_fetched_at"))
-    if table.exists():
+    if table.has_writes():
         pages = pages.unionByName(table.rows_for(pages.select(*VIDEO)))
     newest = pages.groupBy(*VIDEO).agg(
         F.max(F.struct(*page)).alias("page"), F.min("first_fetched_at").alias("first_fetched_at")
@@ -106,7 +106,7 @@ def merge_visits(visits: DataFrame, out_dir: str, label: str) -> KeyedTable:
         F.col("visited_at").alias("last_visited_at"),
         F.col("run_no").alias("last_run_no"),
     )
-    if catalog.exists():
+    if catalog.has_writes():
         videos = visits.select(*VIDEO)
         earlier_ids = lookup(counted.read(), videos.distinct(), VIDEO, "left_semi")
         for earlier in (catalog.rows_for(videos).drop("visit_count"), earlier_ids):
@@ -149,7 +149,7 @@ def merge_scans(entries: DataFrame, out_dir: str, label: str) -> KeyedTable:
     """Merge a batch of whole scans into ``file_history``. An account's batches come in order."""
     table = KeyedTable(entries.sparkSession, f"{out_dir}/file_history", [*FILE, "stay_no"])
     if not table.find(label):
-        history = table.rows_for(entries.select(*ACCOUNT)) if table.exists() else None
+        history = table.rows_for(entries.select(*ACCOUNT)) if table.has_writes() else None
         table.upsert(changed_stays(history, entries), label)
     return table
 

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby, islice
 from operator import itemgetter
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -66,18 +67,20 @@ class TextFiles:
         )
 
 
-def _extended(rows: DataFrame, columns: str) -> StructType:
-    return StructType([*rows.schema, *StructType.fromDDL(columns)])
-
-
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds a folder, and the folder's path in it."""
     if "://" in folder or folder.startswith("file:"):
-        return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
+        # Spark's paths are not percent-encoded, and name S3 after Hadoop's connector.
+        return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", folder), safe="/:@"))
     return fs.LocalFileSystem(), os.path.abspath(folder)
 
 
+def _extended(rows: DataFrame, columns: str) -> StructType:
+    return StructType([*rows.schema, *StructType.fromDDL(columns)])
+
+
 def _names(folder: str) -> Iterator[str]:
-    system, path = _open(folder)
+    system, path = open_folder(folder)
     if system.get_file_info(path).type != fs.FileType.Directory:
         return
     if isinstance(system, fs.LocalFileSystem):
@@ -98,7 +101,7 @@ def _add_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _add_details(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        opened = {folder: _open(folder) for folder in batch["folder"].unique().to_pylist()}
+        opened = {folder: open_folder(folder) for folder in batch["folder"].unique().to_pylist()}
         infos = []
         for folder, name in zip(batch["folder"].to_pylist(), batch["file_name"].to_pylist()):
             system, path = opened[folder]
@@ -113,7 +116,7 @@ def _add_details(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _write_lines(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, path = _open(folder)
+    system, path = open_folder(folder)
     system.create_dir(path)
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     file_count = 0

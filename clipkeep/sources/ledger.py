@@ -41,7 +41,7 @@ def read_ledger_files(spark: SparkSession, folder: str) -> DataFrame:
     LF, CR and CRLF end a line. ``line_no`` is a struct that sorts in file order, also where a large
     file is read in many splits. Missing and unreadable files count as empty.
     """
-    if not StoredFolder(spark, folder).is_there():
+    if not StoredFolder(spark, folder).exists():
         return spark.createDataFrame([], schema_of("ledger_lines"))
     text = spark.read.options(ignoreMissingFiles=True, ignoreCorruptFiles=True).text(folder)
     account_id, volume = (
@@ -66,7 +66,7 @@ class StoredLedger:
     def open(cls, collected: DataFrame, out_dir: str) -> StoredLedger:
         """The copy in ``out_dir``, made from the ``collected`` lines or caught up with them."""
         ledger = cls(collected.sparkSession, out_dir)
-        if not ledger.table.exists():
+        if not ledger.table.has_writes():
             ledger._store(collected)
             return ledger
         text = [*ACCOUNT, "text"]

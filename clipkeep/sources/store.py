@@ -56,7 +56,7 @@ class StoredFolder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def is_there(self) -> bool:
+    def exists(self) -> bool:
         """Whether the folder itself exists, with or without finished writes."""
         return self._files.exists(self._hadoop_path(self.path))
 
@@ -79,7 +79,7 @@ class StoredFolder:
         parts = self.parts()
         return parts[max((at for at, part in enumerate(parts) if part.is_full), default=0) :]
 
-    def exists(self) -> bool:
+    def has_writes(self) -> bool:
         """Whether any write has finished."""
         return bool(self.parts())
 
@@ -168,7 +168,7 @@ class KeyedTable(StoredTable):
 
         Keys in ``clear`` lose their earlier rows even if ``rows`` brings no new ones.
         """
-        if clear is not None and self.exists():
+        if clear is not None and self.has_writes():
             markers = clear.select(*self.key).distinct().withColumn("_cleared", F.lit(True))
             rows = rows.unionByName(markers, allowMissingColumns=True)
         stored = self.append(rows, label)
@@ -194,7 +194,7 @@ class KeyedTable(StoredTable):
 
 def read_output(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """The present rows of any table that a job wrote: stored, keyed or appended by a stream."""
-    if StoredFolder(spark, f"{path}/_spark_metadata").is_there():
+    if StoredFolder(spark, f"{path}/_spark_metadata").exists():
         return spark.read.parquet(path)
     rows = StoredTable(spark, path, file_format).read()
     if "_part" in rows.columns:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clipkeep.functions.units import in_utc
+
 SCHEMAS = {
     "accounts": "account_id bigint, download_dir string, browser_type string",
     "sync_runs": (
@@ -49,6 +51,8 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+_CONVERTIBLE = {"bigint": ("int", "smallint"), "timestamp_ntz": ("timestamp",)}
+
 
 class SchemaError(ValueError):
     """An input table lacks a declared column or holds it with another type."""
@@ -60,17 +64,28 @@ def schema_of(table: str) -> StructType:
 
 
 def check_schema(rows: DataFrame, table: str) -> DataFrame:
-    """The declared columns of ``rows``. Further columns are dropped, any other difference fails."""
+    """The declared columns of ``rows``, with the declared types.
+
+    Further columns are dropped and types are converted where nothing can be lost, since writers
+    differ in those. Any other difference fails.
+    """
     found = dict(rows.dtypes)
     declared = {field.name: field.dataType.simpleString() for field in schema_of(table)}
     problems = [
         f"{name} must be {kind} but is {found.get(name, 'missing')}"
         for name, kind in declared.items()
-        if found.get(name) != kind
+        if found.get(name) not in (kind, *_CONVERTIBLE.get(kind, ()))
     ]
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
-    return rows.select(*declared)
+
+    def column(name: str) -> Column | str:
+        if found[name] == declared[name]:
+            return name
+        value = in_utc(name) if found[name] == "timestamp" else F.col(name)
+        return value.cast(declared[name]).alias(name)
+
+    return rows.select(*map(column, declared))
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -12,14 +12,8 @@ from clipkeep.keys import FILE, VIDEO
 from clipkeep.rules import DEFAULT_RULES, Rules
 from clipkeep.session import output_folder
 from clipkeep.sources.store import read_output
-from clipkeep.streaming.runtime import (
-    BATCH_COUNT,
-    await_all,
-    replay,
-    start,
-    to_files,
-    to_keyed_table,
-)
+from clipkeep.streaming.inputs import BATCH_COUNT, replay
+from clipkeep.streaming.runtime import await_all, start, to_files, to_keyed_table
 
 
 def start_discover_links(

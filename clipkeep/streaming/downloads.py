@@ -12,14 +12,8 @@ from clipkeep.keys import ACCOUNT, RUN, RUN_FILE, RUN_VIDEO
 from clipkeep.operators.scans import after_run
 from clipkeep.session import output_folder
 from clipkeep.sources.store import read_output
-from clipkeep.streaming.runtime import (
-    BATCH_COUNT,
-    await_all,
-    replay,
-    start,
-    to_files,
-    to_keyed_table,
-)
+from clipkeep.streaming.inputs import BATCH_COUNT, replay
+from clipkeep.streaming.runtime import await_all, start, to_files, to_keyed_table
 
 # Time is cut into cells of 2 ** bits microseconds: about a minute, five hours and seven weeks.
 CELL_BITS = (26, 34, 42)

@@ -17,7 +17,8 @@ from clipkeep.rules import DEFAULT_RULES, Rules
 from clipkeep.session import checkpoint, output_folder
 from clipkeep.sources.ledger import StoredLedger
 from clipkeep.sources.store import KeyedTable, StoredTable, read_output
-from clipkeep.streaming.runtime import BATCH_COUNT, await_all, replay, start, to_batches
+from clipkeep.streaming.inputs import BATCH_COUNT, replay
+from clipkeep.streaming.runtime import await_all, start, to_batches
 
 
 def start_reconcile(
@@ -42,7 +43,7 @@ def start_reconcile(
         titled = batch.groupBy(*VIDEO, strip("title").alias("title"))
         videos = arrived.append(titled.agg(F.count("*").alias("visit_count")), label)
         found = _find_files(videos, Backups(spark, data_dir, rules), ledger)
-        earlier = states.rows_for(videos.select(*VIDEO)) if states.exists() else None
+        earlier = states.rows_for(videos.select(*VIDEO)) if states.has_writes() else None
         stored = states.upsert(_next_states(found, earlier, label), label)
         ledger.append(stored.where(F.col("appended.batch") == label).select(*PAIR), ["url"], label)
 

@@ -1,4 +1,4 @@
-"""Open, replay, start and await streams."""
+"""Write, start and await streams."""
 
 from __future__ import annotations
 
@@ -7,24 +7,9 @@ from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clipkeep.functions.names import base_name
-from clipkeep.functions.units import in_utc, micros
-from clipkeep.sources.deliveries import cut_into_batches
 from clipkeep.sources.store import KeyedTable, StoredFolder, StoredTable
-from clipkeep.sources.tables import read_table, schema_of
-
-BATCH_COUNT = 3
-ROWS_PER_FILE = 500_000
-
-ARRIVAL_TIMES = {
-    "found_links": "seen_at",
-    "video_visits": "received_at",
-    "download_requests": "received_at",
-    "folder_entries": "listed_at",
-}
 
 # Used for a query unless the session has a value of its own.
 STATE_SETTINGS = {
@@ -47,48 +32,6 @@ MOUNTED_SETTINGS = {
 _STARTING = Lock()
 
 
-def read_stream(
-    spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that appear under ``path``, as a stream with a table's declared schema."""
-    reader = spark.readStream.schema(schema_of(table))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
-
-
-def watch_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The files that appear in ``root/<account_id>``, as a stream of folder entries of no run.
-
-    No file is opened. Spark's file source passes over empty files and names that start with '.' or
-    '_'; where those matter, deliver :func:`clipkeep.plans.folders.take_scan` as a stream instead.
-    """
-    listing = "path string, modificationTime timestamp, length bigint, content binary"
-    files = spark.readStream.format("binaryFile").schema(listing).load(f"{root}/*")
-    return files.select(
-        F.split_part("path", F.lit("/"), F.lit(-2)).try_cast("long").alias("account_id"),
-        F.lit(0).cast("long").alias("run_no"),
-        F.lit("watch").alias("phase"),
-        base_name("path").alias("file_name"),
-        F.lit(True).alias("is_file"),
-        F.col("length").alias("size_bytes"),
-        in_utc(F.col("modificationTime")).alias("modified_at"),
-        in_utc(F.current_timestamp()).alias("listed_at"),
-    ).where(F.isnotnull("account_id"))
-
-
-def replay(
-    spark: SparkSession, data_dir: str, table: str, out_dir: str, batch_count: int = BATCH_COUNT
-) -> DataFrame:
-    """A stored table as a stream, delivered to ``<out_dir>/incoming`` in its order of arrival."""
-    inbox = StoredTable(spark, f"{out_dir}/incoming/{table}")
-    rows = read_table(spark, data_dir, table)
-    for batch in cut_into_batches(rows, micros(ARRIVAL_TIMES[table]), batch_count):
-        file_count = batch.estimated_size // ROWS_PER_FILE + 1
-        inbox.append(batch.rows.coalesce(file_count), batch.label)
-    return read_stream(spark, f"{inbox.path}/*", table, file_count)
-
-
 def to_files(stream: DataFrame, path: str) -> DataStreamWriter:
     """Append to a Parquet folder. Spark's file sink writes each batch exactly once."""
     return stream.writeStream.format("parquet").option("path", path)

@@ -11,7 +11,8 @@ from clipkeep.functions.units import MICROS_PER_MINUTE, micros
 from clipkeep.keys import RUN
 from clipkeep.session import output_folder
 from clipkeep.sources.store import KeyedTable, StoredTable, read_output
-from clipkeep.streaming.runtime import BATCH_COUNT, await_all, replay, start, to_batches
+from clipkeep.streaming.inputs import BATCH_COUNT, replay
+from clipkeep.streaming.runtime import await_all, start, to_batches
 
 STALL_MINUTES = 5
 
@@ -34,7 +35,7 @@ def start_visit_sessions(
 
     def merge(batch: DataFrame, label: str) -> None:
         stretches = slots.append(_as_slots(batch, stall), label)
-        if sessions.exists():
+        if sessions.has_writes():
             stretches = stretches.unionByName(sessions.rows_for(stretches.select(*RUN)))
         sessions.upsert(_join_up(stretches, stall), label)
 

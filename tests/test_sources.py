@@ -15,7 +15,7 @@ from clipkeep.session import shared_folder
 from clipkeep.sources import store
 from clipkeep.sources.ledger import write_ledger_files
 from clipkeep.sources.store import KeyedTable, StoredFolder, StoredTable, read_output
-from clipkeep.sources.tables import SchemaError, check_schema
+from clipkeep.sources.tables import SchemaError, check_schema, schema_of
 from tests.support import assert_rows, stated_rows, video, write_tables
 
 
@@ -30,6 +30,14 @@ def test_schema_check_names_every_problem(spark):
         check_schema(rows, "ledger_lines")
 
 
+def test_schema_check_converts_what_loses_nothing(spark):
+    moment = "TIMESTAMP '2024-03-10 02:00:00.000001Z'"
+    rows = spark.sql(f"SELECT 1 account_id, 2L run_no, {moment} started_at, {moment} ended_at")
+    checked = check_schema(rows, "sync_runs")
+    assert checked.schema.simpleString() == schema_of("sync_runs").simpleString()
+    assert checked.first().ended_at == datetime(2024, 3, 10, 2, 0, 0, 1)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -80,18 +88,19 @@ def test_the_report_is_written_in_the_chosen_format(spark, awkward_dir, out_dir,
 
 
 def test_scan_media_folders(spark, tmp_path):
+    root = tmp_path / "all folders"
     listed = {"7/a b%20#:*.mp4": 3, "7/_x.y.mov": 2, "7/empty.webm": 0, "-8/é.avi": 1}
     passed_over = ["7/.a.mp4", "7/a.MP4", "7/a.wmv", "7/old.mp4/a.mp4", "misc/a.mp4", "9", "a.mp4"]
     for name in (*listed, *passed_over):
-        (tmp_path / name).parent.mkdir(exist_ok=True)
-        (tmp_path / name).write_bytes(bytes(listed.get(name, 5)))
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(bytes(listed.get(name, 5)))
     expected = [
         (int(path.parent.name), path.name, path.stem, path.suffix[1:], listed[str(path)])
         for path in map(Path, listed)
     ]
-    assert_rows(folders.scan_media_folders(spark, str(tmp_path)), expected)
+    assert_rows(folders.scan_media_folders(spark, str(root)), expected)
     rules = Rules(names=NameRules(media_extensions=("wmv",)))
-    by_uri = folders.scan_media_folders(spark, tmp_path.as_uri(), rules=rules)
+    by_uri = folders.scan_media_folders(spark, f"file://{root}", rules=rules)
     assert_rows(by_uri, [(7, "a.wmv", "a", "wmv", 5)])
     assert folders.scan_media_folders(spark, str(tmp_path / "missing")).count() == 0
 

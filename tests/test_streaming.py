@@ -8,7 +8,8 @@ from clipkeep.keys import PAIR
 from clipkeep.sources.ledger import StoredLedger
 from clipkeep.sources.store import read_output
 from clipkeep.streaming import arrivals, downloads, reconcile, sessions
-from clipkeep.streaming.runtime import STATE_SETTINGS, await_all, read_stream, watch_folders
+from clipkeep.streaming.inputs import read_stream, watch_folders
+from clipkeep.streaming.runtime import STATE_SETTINGS, await_all
 from tests import brute_force as slow
 from tests.support import START, assert_rows, at, read_rows, video, write_table, write_tables
 
