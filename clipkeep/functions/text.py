@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
@@ -49,9 +50,8 @@ def contains_any(text: Column | str, parts: Iterable[str]) -> Column:
 
 def rank_in(text: Column | str, choices: Sequence[str]) -> Column:
     """The text's position among ``choices``, from 1; null if it is none of them."""
-    value = F.col(text) if isinstance(text, str) else text
-    position = F.array_position(F.lit(list(choices)).cast("array<string>"), value)
-    return F.nullif(position.cast("int"), F.lit(0))
+    ranks = {choice: choices.index(choice) + 1 for choice in choices}
+    return F.try_element_at(F.from_json(F.lit(json.dumps(ranks)), "map<string,int>"), text)
 
 
 def trigrams(text: Column | str) -> Column:

@@ -154,7 +154,21 @@ class Matcher:
     def _by_size(
         self, keyed: DataFrame, files: DataFrame, direct: Pairing, indexed: Pairing
     ) -> DataFrame:
-        stems = files.select(*self.scope, "file_name", names.stem("file_name").alias("stem"))
+        """Search each scope in the way that suits its size.
+
+        What depends on the file alone is worked out ahead of the join. Left until after it, those
+        expressions make the join's generated loop too long for the JVM to compile.
+        """
+        stem, extension = names.stem("file_name"), names.extension("file_name")
+        id_rank = rank_in(extension, self.rules.media_extensions)
+        stems = files.select(
+            *self.scope,
+            "file_name",
+            stem.alias("stem"),
+            F.when(~names.is_hidden("file_name"), id_rank).alias("id_rank"),
+            rank_in(extension, self.rules.title_extensions).alias("title_rank"),
+            names.short_cut_length(stem, self.rules).alias("short_cut_length"),
+        )
         return by_group_size(keyed, stems, self.scope, direct, indexed)
 
     def _accepted(self, keyed: DataFrame, files: DataFrame) -> DataFrame:
@@ -194,26 +208,23 @@ class Matcher:
 
     def _as_offers(self, found: DataFrame) -> DataFrame:
         """Apply the rest of each ``rule`` to rows whose ``stem`` has the ``key`` in its place."""
-        rule, stem, extension = F.col("rule"), F.col("stem"), names.extension("file_name")
-        suffixes = self.rules.exact_suffixes
-        id_rank = rank_in(extension, self.rules.media_extensions)
-        title_rank = rank_in(extension, self.rules.title_extensions)
-        suffix_rank = rank_in(F.substr(stem, F.length("key") + 1), suffixes)
+        rule, title_rank, suffixes = F.col("rule"), F.col("title_rank"), self.rules.exact_suffixes
+        extension_rank = F.when(rule == "id", F.col("id_rank")).otherwise(title_rank)
+        suffix = F.when(rule == "title", F.substr("stem", F.length("key") + 1))
         any_suffix = F.lit(len(suffixes) + 1)
-        offers = found.withColumns(
-            {
-                "method": F.when(rule != "title", rule)
-                .when(suffix_rank.isNotNull(), "exact")
-                .otherwise("prefix"),
-                "preference": F.when(rule == "id", F.when(~names.is_hidden("file_name"), id_rank))
-                .when(rule == "title", title_rank * any_suffix + F.nvl(suffix_rank, any_suffix))
-                .otherwise(title_rank),
-                "min_title_length": F.when(
-                    rule == "trunc15", names.short_cut_length(stem, self.rules)
-                ).otherwise(0),
-            }
+        min_title_length = F.when(rule == "trunc15", F.col("short_cut_length")).otherwise(0)
+        by_title = F.when(F.isnull("suffix_rank"), "prefix").otherwise("exact")
+        return (
+            found.withColumn("min_title_length", min_title_length)
+            .where(extension_rank.isNotNull() & F.isnotnull("min_title_length"))
+            .withColumn("suffix_rank", rank_in(suffix, suffixes))
+            .withColumns(
+                {
+                    "method": F.when(rule == "title", by_title).otherwise(rule),
+                    "preference": extension_rank * any_suffix + F.nvl("suffix_rank", any_suffix),
+                }
+            )
         )
-        return offers.dropna(subset=["preference", "min_title_length"])
 
     def _ledger_offers(self, files: DataFrame, ledger: DataFrame) -> DataFrame:
         present = files.select(*self.scope, "file_name").distinct()

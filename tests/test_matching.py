@@ -9,6 +9,7 @@ from clipkeep.functions.names import METHODS
 from clipkeep.operators import similarity
 from clipkeep.operators.matching import Matcher
 from clipkeep.plans import reconcile, recovery
+from clipkeep.plans.backups import Backups
 from clipkeep.rules import NameRules, Rules
 from tests import brute_force as slow
 from tests.support import assert_rows, stated_rows, video, write_tables
@@ -86,6 +87,23 @@ def test_a_crowd_with_one_title_and_similar_ids_is_not_paired_up(spark):
     assert time.monotonic() - started < 120, "3.6 billion pairs would take far longer"
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "1g"])
+def test_the_generated_code_is_short_enough_to_be_compiled(
+    spark, awkward_dir, configure, small_group_rows, broadcast_bytes
+):
+    small_group_rows(25)
+    configure(
+        {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": broadcast_bytes,
+        }
+    )
+    execution = Backups(spark, awkward_dir).run_matches()._jdf.queryExecution()
+    stages = execution.debug().codegenToSeq()
+    sizes = [stages.apply(stage)._3().maxMethodCodeSize() for stage in range(stages.size())]
+    assert 0 < max(sizes) < 8000, "the JVM interprets longer methods, many times more slowly"
+
+
 @pytest.fixture(scope="module")
 def folders(data_dir):
     return slow.Folders(data_dir)
