@@ -1 +1 @@
-"""Column expressions for texts, urls, file names, ledger lines, times and page elements."""
+"""Work on single values: texts, urls, file names, ledger lines, times and pages."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clipkeep.functions.text import strip
+from clipkeep.functions.text import WHITE_SPACE, strip
 
 SEPARATOR = "|"
 
@@ -15,12 +15,12 @@ def gives_pair(line: Column | str) -> Column:
     return F.contains(line, F.lit(SEPARATOR))
 
 
-def pair_columns(line: Column | str) -> dict[str, Column]:
+def pair_columns(line: str) -> dict[str, Column]:
     """``url`` and ``file_name``: the stripped line split at its first separator, else nulls."""
-    text = F.when(gives_pair(line), strip(line))
+    text, padding = F.when(gives_pair(line), F.col(line)), F.lit(WHITE_SPACE)
     return {
-        "url": F.substring_index(text, SEPARATOR, 1),
-        "file_name": F.substr(text, F.instr(text, SEPARATOR) + 1),
+        "url": F.ltrim(F.substring_index(text, SEPARATOR, 1), padding),
+        "file_name": F.rtrim(F.substr(text, F.instr(line, SEPARATOR) + 1), padding),
     }
 
 

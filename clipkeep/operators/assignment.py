@@ -1,9 +1,10 @@
 """Give each video at most one file and each file to at most one video, stronger methods first.
 
-Candidate pairs are never listed. Videos and files place *bids* on keys, and any video and file with
-bids on the same key and method fit each other, provided that the file's ``size`` is at most the
-video's. Runs with few bids are settled greedily inside a task. Larger ones are first thinned out by
-passes that pair videos and files by their rank within a key, spread over all tasks.
+Candidate pairs are never listed. Videos and files place *bids* on *lots*, one lot per run, method
+and key. Any video and file of a lot fit each other, provided that the file's ``size`` (the title
+length that it asks for) is at most the video's. Runs with few bids are settled greedily inside a
+task. Larger ones are first thinned out by passes that pair videos and files by their rank within a
+lot, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -14,14 +15,14 @@ from functools import reduce
 from itertools import count, groupby
 from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipkeep.functions.batches import batches_of, rows_of
 from clipkeep.functions.names import METHODS
 from clipkeep.functions.text import rank_in
 from clipkeep.keys import RUN
-from clipkeep.operators.joins import lookup
+from clipkeep.operators.joins import large_groups, lookup
 from clipkeep.operators.ranking import least_row, number_rows
 from clipkeep.session import checkpoint, ship_with_tasks
 
@@ -33,7 +34,6 @@ _LOT = (*RUN, "strength", "key")
 _BIDDER = (*RUN, "is_video", "name")
 _PAIR_SCHEMA = "account_id bigint, run_no bigint, strength bigint, url string, file_name string"
 _PAIR_COLUMNS = (*RUN, "strength", "url", "file_name")
-_PAIRS_PER_BATCH = 10_000
 
 
 def assign(claims: DataFrame, offers: DataFrame, bids_per_task: int = BIDS_PER_TASK) -> DataFrame:
@@ -42,14 +42,16 @@ def assign(claims: DataFrame, offers: DataFrame, bids_per_task: int = BIDS_PER_T
     For every fitting pair that is left out, its video or its file is in a chosen pair of the same
     or a stronger method. The choice depends on nothing but the set of input rows.
     """
-    bids = checkpoint(_bids(claims, offers))
+    offers, key = checkpoint(offers), ["key", *RUN, "rule"]
+    answered = lookup(claims, offers.select(*key).distinct(), key, "left_semi")
+    bids = checkpoint(_bids(answered, offers))
     chosen = []
     for attempt in count():
-        crowded = bids.groupBy(*RUN).count().where(F.col("count") > bids_per_task)
-        if crowded.isEmpty():
+        crowded = large_groups(bids, RUN, bids_per_task)
+        if crowded is None:
             break
-        chosen.append(_settle_in_tasks(lookup(bids, crowded, RUN, "left_anti")))
-        bids = checkpoint(_with_partner(lookup(bids, crowded, RUN, "left_semi")))
+        chosen.append(_settle_in_tasks(crowded.outside(bids)))
+        bids = checkpoint(_with_partner(crowded.inside(bids)))
         pairs = checkpoint(_pair_by_rank(bids, attempt))
         chosen.append(pairs)
         taken = pairs.select(*RUN, F.expr("stack(2, true, url, false, file_name)"))
@@ -108,28 +110,25 @@ def _pair_by_rank(bids: DataFrame, attempt: int) -> DataFrame:
 
 
 def _settle_in_tasks(bids: DataFrame) -> DataFrame:
-    ordered = bids.repartition(*RUN).sortWithinPartitions(*_LOT, "size", "is_video", "name")
-    return ordered.select(*_LOT, "is_video", "name").mapInArrow(_settle, _PAIR_SCHEMA)
+    return (
+        bids.repartition(*RUN)
+        .distinct()
+        .sortWithinPartitions(*_LOT, "size", "is_video", "name")
+        .select(*_LOT, "is_video", "name")
+        .mapInArrow(lambda bids: batches_of(_settle(rows_of(bids)), _PAIR_COLUMNS), _PAIR_SCHEMA)
+    )
 
 
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _settle(bids: Iterator[tuple]) -> Iterator[tuple]:
     """Walk sorted bids once: a free video takes the first free file ahead of it in its lot."""
-    bids = (bid for batch in batches for bid in zip(*batch.to_pydict().values()))
-    pairs = []
     for run, run_bids in groupby(bids, itemgetter(0, 1)):
         taken_urls, taken_files = set(), set()
         for (strength, _), lot in groupby(run_bids, itemgetter(2, 3)):
             free_files: deque[str] = deque()
             for *_, is_video, name in lot:
-                if is_video and free_files and name not in taken_urls:
+                if not is_video and name not in taken_files:
+                    free_files.append(name)
+                elif is_video and free_files and name not in taken_urls:
                     taken_urls.add(name)
                     taken_files.add(free_files[0])
-                    pairs.append((*run, strength, name, free_files.popleft()))
-                elif not is_video and name not in taken_files:
-                    if not free_files or free_files[-1] != name:
-                        free_files.append(name)
-        if len(pairs) >= _PAIRS_PER_BATCH:
-            yield pa.record_batch(list(zip(*pairs)), names=_PAIR_COLUMNS)
-            pairs = []
-    if pairs:
-        yield pa.record_batch(list(zip(*pairs)), names=_PAIR_COLUMNS)
+                    yield *run, strength, name, free_files.popleft()

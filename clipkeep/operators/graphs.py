@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipkeep.functions.batches import batches_of, rows_of
 from clipkeep.operators.joins import lookup
 from clipkeep.session import checkpoint, ship_with_tasks
 
@@ -48,7 +48,8 @@ def connected_groups(edges: DataFrame, nodes_in_memory: int = NODES_IN_MEMORY) -
     links = edges.toDF("node", "root")
     while True:
         combined = links.mapInArrow(
-            lambda batches: _combine(batches, nodes_in_memory), "node string, root string"
+            lambda held: batches_of(_combine(rows_of(held), nodes_in_memory), ["node", "root"]),
+            "node string, root string",
         )
         links = checkpoint(combined.distinct())
         if _are_stars(links):
@@ -81,7 +82,7 @@ def _are_stars(links: DataFrame) -> bool:
     return uses.where((F.col("side") == 0) & (F.col("uses") > 1)).isEmpty()
 
 
-def _combine(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+def _combine(edges: Iterator[tuple[str, str]], limit: int) -> Iterator[tuple[str, str]]:
     """Union-find: replace edges by links from each node to the least node joined with it so far."""
     parents: dict[str, str] = {}
 
@@ -93,16 +94,11 @@ def _combine(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Recor
             parents[node], node = root, parents[node]
         return root
 
-    def flush() -> pa.RecordBatch:
-        columns = list(parents), [find(node) for node in parents]
-        parents.clear()
-        return pa.record_batch([pa.array(part, pa.string()) for part in columns], ["node", "root"])
-
-    for batch in batches:
-        for ends in zip(batch["node"].to_pylist(), batch["root"].to_pylist()):
-            lesser, greater = sorted(map(find, ends))
-            if lesser != greater:
-                parents[greater] = lesser
-            if len(parents) >= limit:
-                yield flush()
-    yield flush()
+    for ends in edges:
+        lesser, greater = sorted(map(find, ends))
+        if lesser != greater:
+            parents[greater] = lesser
+        if len(parents) >= limit:
+            yield from zip(parents, map(find, parents))
+            parents.clear()
+    yield from zip(parents, map(find, parents))

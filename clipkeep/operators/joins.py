@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,38 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return left.join(right, ["_route", *on], how).drop("_route")
 
 
+@dataclass(frozen=True)
+class Groups:
+    """Some groups, given by their ``keys``. They are broadcast if a count found them to be few."""
+
+    keys: DataFrame
+    are_few: bool
+
+    def inside(self, rows: DataFrame) -> DataFrame:
+        """The rows that belong to these groups."""
+        return self._join(rows, "left_semi")
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """The rows that belong to other groups."""
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        if self.are_few:
+            return rows.join(F.broadcast(self.keys), self.keys.columns, how)
+        return lookup(rows, self.keys, self.keys.columns, how)
+
+
+def large_groups(rows: DataFrame, group: Sequence[str], limit: int) -> Groups | None:
+    """The groups with more than ``limit`` rows, None if there are none."""
+    keys = rows.groupBy(*group).count().where(F.col("count") > limit).drop("count")
+    first_keys = keys.limit(MAX_BROADCAST_GROUPS + 1).toArrow()
+    if first_keys.num_rows == 0:
+        return None
+    if first_keys.num_rows <= MAX_BROADCAST_GROUPS:
+        return Groups(rows.sparkSession.createDataFrame(first_keys), are_few=True)
+    return Groups(checkpoint(keys), are_few=False)
+
+
 def by_group_size(
     left: DataFrame, right: DataFrame, group: Sequence[str], small: Pairing, large: Pairing
 ) -> DataFrame:
@@ -43,18 +76,8 @@ def by_group_size(
     Both must give the same result. ``small`` may keep a group in one task and ``large`` must not.
     Nearly all libraries are small, so the costlier way is paid only for the few that need it.
     """
-    sizes = left.select(*group).union(right.select(*group)).groupBy(*group).count()
-    large_groups = sizes.where(F.col("count") > SMALL_GROUP_ROWS).drop("count")
-    first_groups = large_groups.limit(MAX_BROADCAST_GROUPS + 1).toArrow()
-    if not first_groups.num_rows:
+    groups = large_groups(left.select(*group).union(right.select(*group)), group, SMALL_GROUP_ROWS)
+    if groups is None:
         return small(left, right)
-    are_few = first_groups.num_rows <= MAX_BROADCAST_GROUPS
-    keys = left.sparkSession.createDataFrame(first_groups) if are_few else checkpoint(large_groups)
-
-    def part(rows: DataFrame, how: str) -> DataFrame:
-        if are_few:
-            return rows.join(F.broadcast(keys), list(group), how)
-        return lookup(rows, keys, group, how)
-
-    of_small = small(part(left, "left_anti"), part(right, "left_anti"))
-    return of_small.unionByName(large(part(left, "left_semi"), part(right, "left_semi")))
+    of_small = small(groups.outside(left), groups.outside(right))
+    return of_small.unionByName(large(groups.inside(left), groups.inside(right)))

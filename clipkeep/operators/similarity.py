@@ -160,13 +160,14 @@ class _Search:
 
 
 def _with_grams(texts: DataFrame) -> DataFrame:
-    grams = F.transform(trigrams("text"), lambda gram: F.xxhash64(gram))
+    # If these columns could be null, Spark would compute them again to check that before a join.
+    grams = F.transform(trigrams(F.coalesce("text", F.lit(""))), lambda gram: F.xxhash64(gram))
     return texts.withColumn("grams", grams).withColumn("size", F.size("grams"))
 
 
 def _with_sketch(texts: DataFrame) -> DataFrame:
     sketch = "aggregate(grams, 0L, (bits, gram) -> bits | shiftleft(1L, int(gram & 63)))"
-    return texts.withColumn("sketch", F.expr(sketch))
+    return texts.withColumn("sketch", F.coalesce(F.expr(sketch), F.lit(0)))
 
 
 def _as_names(texts: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -19,7 +19,6 @@ class Batch(NamedTuple):
 
     label: str
     rows: DataFrame
-    estimated_size: int
 
 
 def cut_into_batches(rows: DataFrame, position: Column, batch_count: int) -> list[Batch]:
@@ -33,7 +32,6 @@ def cut_into_batches(rows: DataFrame, position: Column, batch_count: int) -> lis
         Batch(
             f"{part}_{start}_{end - 1}_of_{size}".replace("-", "m"),
             rows.where(position.between(start, end - 1)),
-            size // batch_count,
         )
         for part, (start, end) in enumerate(zip(starts, starts[1:]), 1)
     ]

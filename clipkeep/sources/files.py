@@ -23,11 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clipkeep.functions.batches import ROWS_PER_BATCH, rows_of
 from clipkeep.session import checkpoint, ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
 
-_NAMES_PER_BATCH = 10_000
 # Readers drop this from the start of a file, so a first line that starts with it needs a second.
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _DETAILS = "is_file boolean, size_bytes bigint, modified_at timestamp_ntz"
@@ -94,7 +94,7 @@ def _add_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         folders = enumerate(batch["folder"].to_pylist())
         entries = ((row, name) for row, folder in folders for name in _names(folder))
-        while found := list(islice(entries, _NAMES_PER_BATCH)):
+        while found := list(islice(entries, ROWS_PER_BATCH)):
             rows, names = zip(*found)
             yield batch.take(list(rows)).append_column("file_name", pa.array(names))
 
@@ -118,9 +118,8 @@ def _add_details(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _write_lines(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, path = open_folder(folder)
     system.create_dir(path)
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     file_count = 0
-    for name, lines in groupby(rows, itemgetter(0)):
+    for name, lines in groupby(rows_of(batches), itemgetter(0)):
         # A file gets its name only when it is whole, so two attempts at a task cannot mix.
         draft = f"{path}/.{uuid.uuid4().hex}"
         with system.open_output_stream(draft, compression=None, buffer_size=2**16) as file:

@@ -12,7 +12,6 @@ from clipkeep.sources.store import StoredTable
 from clipkeep.sources.tables import read_table, schema_of
 
 BATCH_COUNT = 3
-ROWS_PER_FILE = 500_000
 
 ARRIVAL_TIMES = {
     "found_links": "seen_at",
@@ -58,7 +57,7 @@ def replay(
     """A stored table as a stream, delivered to ``<out_dir>/incoming`` in its order of arrival."""
     inbox = StoredTable(spark, f"{out_dir}/incoming/{table}")
     rows = read_table(spark, data_dir, table)
+    file_count = 0
     for batch in cut_into_batches(rows, micros(ARRIVAL_TIMES[table]), batch_count):
-        file_count = batch.estimated_size // ROWS_PER_FILE + 1
-        inbox.append(batch.rows.coalesce(file_count), batch.label)
-    return read_stream(spark, f"{inbox.path}/*", table, file_count)
+        file_count += len(inbox.append(batch.rows, batch.label).inputFiles())
+    return read_stream(spark, f"{inbox.path}/*", table, file_count // batch_count)
