@@ -12,7 +12,7 @@ from clipkeep.session import checkpoint
 
 # Up to this many rows, testing a group's rows against each other inside one join is cheaper than
 # the further shuffles that index them.
-SMALL_GROUP_ROWS = 8_192
+SMALL_GROUP_ROWS = 4_096
 MAX_BROADCAST_GROUPS = 100_000
 
 Pairing = Callable[[DataFrame, DataFrame], DataFrame]

@@ -29,14 +29,17 @@ from clipkeep.functions import names
 from clipkeep.functions.text import head, rank_in
 from clipkeep.functions.units import total
 from clipkeep.functions.urls import video_id
-from clipkeep.keys import FILE
-from clipkeep.operators.joins import Pairing, by_group_size, lookup
+from clipkeep.keys import FILE, VIDEO
+from clipkeep.operators.joins import Pairing, by_group_size, large_groups, lookup
 from clipkeep.operators.substrings import possible_keys
 from clipkeep.rules import NameRules
 
 # The steps of the chain. 'title' covers the methods 'exact' and 'prefix', which share a key.
 CHAIN = ("id", "ledger", "title", "trunc20", "trunc15")
 
+# A file that a ledger notes for more urls than this is joined the other way around.
+URLS_PER_FILE = 64
+
 # Among the files of one rule, the lower preference wins. Only 'trunc15' asks for a title length.
 _OFFER = ("rule", "key", "file_name", "method", "preference", "min_title_length")
 
@@ -60,7 +63,7 @@ class Matcher:
         by_name = self._accepted(self._with_keys(videos), files).select(*columns, "offer")
         if ledger is not None:
             noted = (
-                self._ledger_offers(files, ledger)
+                self._ledger_offers(videos, files, ledger)
                 .groupBy(*self.scope, F.col("key").alias("url"))
                 .agg(F.min(_offer()).alias("offer"))
             )
@@ -122,7 +125,7 @@ class Matcher:
             return self._fitting_pairs(keyed, stems).select(*file)
 
         urls = videos.select(*self.scope, F.col("url").alias("key")).distinct()
-        noted = lookup(self._ledger_offers(files, ledger), urls, urls.columns, "left_semi")
+        noted = lookup(self._ledger_offers(videos, files, ledger), urls, urls.columns, "left_semi")
         named = self._by_size(self._with_keys(videos), files, direct, indexed)
         return named.unionByName(noted.select(*file)).distinct()
 
@@ -140,7 +143,7 @@ class Matcher:
             return self._fitting_pairs(keyed, stems).select(*self.scope, *_OFFER).distinct()
 
         named = self._by_size(self._with_keys(videos), files, direct, self._indexed_offers)
-        return named.unionByName(self._ledger_offers(files, ledger))
+        return named.unionByName(self._ledger_offers(videos, files, ledger))
 
     @property
     def _key(self) -> list[str]:
@@ -156,6 +159,7 @@ class Matcher:
     ) -> DataFrame:
         """Search each scope in the way that suits its size.
 
+        ``keyed`` are videos with an ``id_key`` and a ``title_key``, null where they have none.
         What depends on the file alone is worked out ahead of the join. Left until after it, those
         expressions make the join's generated loop too long for the JVM to compile.
         """
@@ -226,9 +230,23 @@ class Matcher:
             )
         )
 
-    def _ledger_offers(self, files: DataFrame, ledger: DataFrame) -> DataFrame:
+    def _ledger_offers(self, videos: DataFrame, files: DataFrame, ledger: DataFrame) -> DataFrame:
+        """The noted urls of the files that are present, covering at least those of ``videos``.
+
+        A ledger serves all runs of its account. A file noted for very many urls would offer them
+        all in every run, so its pairs are reached from the runs' videos instead.
+        """
         present = files.select(*self.scope, "file_name").distinct()
-        return lookup(present, ledger.where(_id_key().isNotNull()), FILE).select(
+        pairs = ledger.where(_id_key().isNotNull())
+        shared = large_groups(pairs, FILE, URLS_PER_FILE) if "run_no" in self.scope else None
+        if shared is None:
+            noted = lookup(present, pairs, FILE)
+        else:
+            sought = lookup(videos.select(*self.scope, "url"), shared.inside(pairs), VIDEO)
+            noted = lookup(present, shared.outside(pairs), FILE).unionByName(
+                lookup(sought, present, present.columns, "left_semi")
+            )
+        return noted.select(
             *self.scope,
             F.lit("ledger").alias("rule"),
             F.col("url").alias("key"),

@@ -3,6 +3,7 @@
 import pytest
 
 from clipkeep.jobs import JOBS
+from clipkeep.operators import matching
 from clipkeep.sql import statements
 from tests.support import assert_as_stated
 
@@ -17,8 +18,11 @@ def test_job_agrees_with_its_statement(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", MATCHING)
-def test_large_libraries_agree_too(spark, data_dir, like_a_cluster, small_group_rows, name):
+def test_large_libraries_agree_too(
+    spark, data_dir, like_a_cluster, small_group_rows, monkeypatch, name
+):
     small_group_rows(25)
+    monkeypatch.setattr(matching, "URLS_PER_FILE", 1)
     assert_as_stated(JOBS[name](spark, data_dir), data_dir, name)
 
 
