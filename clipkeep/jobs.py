@@ -72,6 +72,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         ledger.update_ledger,
         ledger.backfill_ledger,
         ledger.audit_ledger,
+        ledger.misnoted_ledger_pairs,
         ledger.compact_ledger,
         ledger.follow_renamed_files,
         ledger.ledger_link_groups,

@@ -108,26 +108,20 @@ class Matcher:
         def direct(keyed: DataFrame, stems: DataFrame) -> DataFrame:
             return self._fitting_pairs(keyed, stems).select(*columns).distinct()
 
-        keyed = videos.withColumns({"id_key": _id_key(), "title_key": _no_key()})
-        return self._by_size(keyed, files, direct, indexed)
+        return self._by_size(_with_id_key_only(videos), files, direct, indexed)
+
+    def owners_by_id(self, videos: DataFrame, files: DataFrame) -> DataFrame:
+        """The files that have some video's id, each with the least such ``owner_url``."""
+        claimants = self._claimants(_with_id_key_only(videos), files)
+        return claimants.groupBy(*self.scope, "file_name").agg(F.min("url").alias("owner_url"))
 
     def claimed_files(self, videos: DataFrame, files: DataFrame, ledger: DataFrame) -> DataFrame:
         """The distinct scope and ``file_name`` of the files that any rule accepts for any video."""
         file = (*self.scope, "file_name")
-
-        def indexed(keyed: DataFrame, stems: DataFrame) -> DataFrame:
-            longest = F.max("title_length").alias("title_length")
-            claims = _name_claims(keyed).groupBy(*self._key).agg(longest)
-            offers = lookup(self._indexed_offers(keyed, stems), claims, self._key)
-            return offers.where(_fits()).select(*file)
-
-        def direct(keyed: DataFrame, stems: DataFrame) -> DataFrame:
-            return self._fitting_pairs(keyed, stems).select(*file)
-
         urls = videos.select(*self.scope, F.col("url").alias("key")).distinct()
         noted = lookup(self._ledger_offers(videos, files, ledger), urls, urls.columns, "left_semi")
-        named = self._by_size(self._with_keys(videos), files, direct, indexed)
-        return named.unionByName(noted.select(*file)).distinct()
+        named = self._claimants(self._with_keys(videos), files)
+        return named.select(*file).union(noted.select(*file)).distinct()
 
     def claims(self, videos: DataFrame) -> DataFrame:
         """The scope, ``url``, ``rule``, ``key`` and ``title_length`` of each claim."""
@@ -193,6 +187,21 @@ class Matcher:
 
         return self._by_size(keyed, files, direct, indexed)
 
+    def _claimants(self, keyed: DataFrame, files: DataFrame) -> DataFrame:
+        """Files with urls that a name rule accepts for them, always including the least one."""
+        columns = (*self.scope, "file_name", "url")
+
+        def indexed(keyed: DataFrame, stems: DataFrame) -> DataFrame:
+            least_url = F.min("url").alias("url")
+            claims = _name_claims(keyed).groupBy(*self._key, "title_length").agg(least_url)
+            offers = lookup(self._indexed_offers(keyed, stems), claims, self._key)
+            return offers.where(_fits()).select(*columns)
+
+        def direct(keyed: DataFrame, stems: DataFrame) -> DataFrame:
+            return self._fitting_pairs(keyed, stems).select(*columns)
+
+        return self._by_size(keyed, files, direct, indexed)
+
     def _fitting_pairs(self, keyed: DataFrame, stems: DataFrame) -> DataFrame:
         """For small folders: one row per video, file and name rule that accepts the two."""
         stem, key = F.col("stem"), F.col("key")
@@ -265,6 +274,10 @@ def _no_key() -> Column:
     return F.lit(None).cast("string")
 
 
+def _with_id_key_only(videos: DataFrame) -> DataFrame:
+    return videos.withColumns({"id_key": _id_key(), "title_key": _no_key()})
+
+
 def _name_claims(keyed: DataFrame) -> DataFrame:
     """Rows with an ``id_key`` and a ``title_key``, once per name ``rule`` that has a ``key``."""
     keys = {

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipkeep.functions.ledger import format_line, gives_pair, pair_columns
+from clipkeep.functions.names import stem
 from clipkeep.functions.text import is_blank
+from clipkeep.functions.urls import video_id
 from clipkeep.keys import ACCOUNT, FILE, PAIR, RUN, RUN_FILE, VIDEO
 from clipkeep.operators.bloom import ask_filter, build_filter
 from clipkeep.operators.graphs import connected_groups
@@ -16,6 +18,7 @@ from clipkeep.operators.ledger import downloaded_pairs, ledger_pairs, unnoted
 from clipkeep.operators.matching import Matcher
 from clipkeep.operators.ranking import least_row, number_rows
 from clipkeep.operators.scans import new_files, scanned
+from clipkeep.operators.videos import valid_links
 from clipkeep.plans.backups import Backups
 from clipkeep.rules import DEFAULT_RULES, Rules
 from clipkeep.session import checkpoint, output_folder
@@ -96,6 +99,21 @@ def audit_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def misnoted_ledger_pairs(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Ledger pairs whose file lacks the url's own id and carries that of another visited video.
+
+    That happens when a slow download arrives during the next one's wait. The noted video is then
+    skipped for good though it was never saved. ``owner_url`` is the least video with such an id.
+    """
+    backups = Backups(spark, data_dir, rules)
+    suspects = checkpoint(backups.pairs.where(~stem("file_name").contains(video_id("url"))))
+    videos = checkpoint(valid_links(backups.visits, rules.urls).select(*VIDEO).distinct())
+    owners = Matcher(ACCOUNT, rules.names).owners_by_id(videos, suspects.select(*FILE).distinct())
+    return lookup(suspects, owners, FILE).select(*PAIR, "line_no", "owner_url")
+
+
 def compact_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite each ledger in its old order without malformed, repeated and stale lines.
 

@@ -1,9 +1,13 @@
 """The html splitter on its own. All broken markup here is made up for the tests."""
 
+import subprocess
+import sys
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from clipkeep.functions.markup import parse_batches
 
@@ -66,3 +70,8 @@ def test_any_text_gives_a_well_formed_tree(pieces):
             parent = elements[element["parent_no"] - 1]
             assert parent["node_no"] < node_no and element["last_no"] <= parent["last_no"]
             assert element["text"] in parent["text"]
+
+
+def test_executors_need_no_installation():
+    load = "import pickle, sys; sys.modules['clipkeep'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(parse_batches), check=True)

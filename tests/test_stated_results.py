@@ -8,7 +8,13 @@ from clipkeep.sql import statements
 from tests.support import assert_as_stated
 
 STATED = sorted(statements())
-MATCHING = ("reconcile_library", "match_by_id", "match_by_title", "orphan_files")
+MATCHING = (
+    "reconcile_library",
+    "match_by_id",
+    "match_by_title",
+    "orphan_files",
+    "misnoted_ledger_pairs",
+)
 
 
 @pytest.mark.parametrize("name", STATED)
