@@ -67,7 +67,7 @@ class Matcher:
                 .groupBy(*self.scope, F.col("key").alias("url"))
                 .agg(F.min(_offer()).alias("offer"))
             )
-            videos = videos.join(noted, [*self.scope, "url"], "left")
+            videos = lookup(videos, noted, [*self.scope, "url"], "left")
         return (
             by_name.unionByName(videos, allowMissingColumns=True)
             .groupBy(*columns)

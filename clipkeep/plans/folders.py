@@ -14,7 +14,7 @@ from clipkeep.operators.snapshots import compare_with_previous
 from clipkeep.rules import DEFAULT_RULES, Rules
 from clipkeep.session import checkpoint, output_folder
 from clipkeep.sources.files import list_folders
-from clipkeep.sources.store import StoredTable
+from clipkeep.sources.store import StoredFolder, StoredTable
 from clipkeep.sources.tables import check_schema, read_table
 
 QUANTILES = {"p50_bytes": 0.5, "p90_bytes": 0.9, "p99_bytes": 0.99}
@@ -28,7 +28,8 @@ def scan_media_folders(
     A missing root counts as empty. Writes ``media_files``.
     """
     account_id = F.col("file_name").try_cast("long")
-    top = list_folders(spark.range(1).select(F.lit(root).alias("folder")), account_id.isNotNull())
+    start = spark.range(1).select(F.lit(StoredFolder(spark, root).path).alias("folder"))
+    top = list_folders(start, account_id.isNotNull())
     folders = top.where(~F.col("is_file")).select(
         account_id.alias("account_id"), F.concat_ws("/", "folder", "file_name").alias("folder")
     )

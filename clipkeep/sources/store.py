@@ -48,13 +48,17 @@ class Part(NamedTuple):
 
 
 class StoredFolder:
-    """A folder of finished writes, of any format."""
+    """A folder of finished writes, of any format.
+
+    ``path`` becomes a full URI, so that code on the executors finds the folder that Spark means by
+    it, and not one of the same name on their own disks.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.path = path
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._files.makeQualified(self._hadoop_path(path)).toString()
 
     def exists(self) -> bool:
         """Whether the folder itself exists, with or without finished writes."""

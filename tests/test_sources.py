@@ -23,6 +23,10 @@ def table(spark, *rows):
     return spark.createDataFrame(rows, "key long, value string")
 
 
+def local(uri):
+    return Path(uri.removeprefix("file:"))
+
+
 def test_schema_check_names_every_problem(spark):
     rows = spark.createDataFrame([], "account_id string, line string, extra int")
     problems = "account_id must be bigint but is string; line_no must be bigint but is missing"
@@ -44,6 +48,10 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_executors_are_given_full_uris(spark, out_dir):
+    assert StoredFolder(spark, out_dir).path == f"file:{out_dir}"
+
+
 def test_a_failed_write_leaves_the_table_whole(spark, out_dir):
     stored = StoredTable(spark, out_dir)
     stored.replace(table(spark, (1, "old")))
@@ -84,7 +92,7 @@ def test_the_report_is_written_in_the_chosen_format(spark, awkward_dir, out_dir,
     assert_rows(report, expected)
     read_back = read_output(spark, stored.path, file_format)
     assert_rows(read_back.select(report.columns), expected)
-    assert list(Path(stored.live_parts()[0].path).glob(f"*.{file_format}"))
+    assert list(local(stored.live_parts()[0].path).glob(f"*.{file_format}"))
 
 
 def test_scan_media_folders(spark, tmp_path):
@@ -145,7 +153,7 @@ def test_a_long_ledger_keeps_its_order_across_files_and_splits(spark, out_dir, c
     lines = [(5, number, f"{url}|f") for number, url in enumerate(urls, 1)]
     rows = spark.createDataFrame(lines, "account_id long, line_no long, line string")
     folder = write_ledger_files(rows, out_dir, lines_per_file=100)
-    assert len(list(Path(folder).glob("5*.txt"))) == 12
+    assert len(list(local(folder).glob("5*.txt"))) == 12
     configure({"spark.sql.files.maxPartitionBytes": "400"})
     pairs = ledger.import_ledger_files(spark, folder)
     assert_rows(pairs.select("pair_no", "url"), enumerate(urls, 1))
@@ -160,7 +168,7 @@ def test_compacted_ledgers_are_text_files_with_a_side_output(spark, tmp_path, ou
     )
     ledger.compact_ledger(spark, folder, out_dir)
     (written,) = StoredFolder(spark, f"{out_dir}/compacted_ledgers").live_parts()
-    assert Path(written.path, "1.txt").read_bytes() == "b|2.mp4\né|1.mp4\n".encode()
+    assert local(f"{written.path}/1.txt").read_bytes() == "b|2.mp4\né|1.mp4\n".encode()
     dropped = read_output(spark, f"{out_dir}/dropped_lines").select("old_line_no", "reason")
     assert_rows(dropped, [(2, "file_missing"), (3, "repeat"), (4, "blank")])
 
