@@ -65,7 +65,7 @@ def choose_listings(flagged: DataFrame, rules: PageRules) -> DataFrame:
 def discover(listing_pages: DataFrame, rules: Rules) -> Discovery:
     """Choose each run's listing and collect its candidates, with ``is_valid`` and ``first_hit``.
 
-    Flags and links come from a single parse and are checkpointed, so no html is ever shuffled.
+    Flags and links come from a single parse and are checkpointed, so no html enters a join.
     """
     flagged = read_listing_pages(listing_pages.select(*PAGE_COLUMNS, "html"), rules.pages)
     pages = checkpoint(flagged.select(*PAGE_COLUMNS, *FLAGS, link_hits(rules.pages).alias("hits")))
