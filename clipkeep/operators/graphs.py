@@ -40,16 +40,18 @@ def follow_paths(edges: DataFrame) -> DataFrame:
 def connected_groups(edges: DataFrame, nodes_in_memory: int = NODES_IN_MEMORY) -> DataFrame:
     """``node`` and ``root``, the least node of its group, for all nodes but the roots themselves.
 
-    ``edges`` has two string columns. Large-star and small-star steps alternate until each group is
-    a star (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). Both are an
-    aggregation and a lookup, so a node may have any number of neighbours. As a combiner, each task
-    first merges the edges that it holds anyway, ``nodes_in_memory`` nodes at a time.
+    ``edges`` has two columns, both of strings or both of integers. Large-star and small-star steps
+    alternate until each group is a star (Kiveris et al., "Connected Components in MapReduce and
+    Beyond", 2014). Both are an aggregation and a lookup, so a node may have any number of
+    neighbours. As a combiner, each task first merges the edges that it holds anyway,
+    ``nodes_in_memory`` nodes at a time.
     """
+    kind = "string" if edges.dtypes[0][1] == "string" else "bigint"
     links = edges.toDF("node", "root")
     while True:
         combined = links.mapInArrow(
             lambda held: batches_of(_combine(rows_of(held), nodes_in_memory), ["node", "root"]),
-            "node string, root string",
+            f"node {kind}, root {kind}",
         )
         links = checkpoint(combined.distinct())
         if _are_stars(links):
