@@ -1,4 +1,4 @@
-"""What the text classifiers share: the held-out fold, a bounded sample and a logistic fit."""
+"""What the text classifiers share: the held-out fold, a bounded sample and calibration."""
 
 from __future__ import annotations
 
@@ -75,6 +75,28 @@ def fit_logistic(
     return fitted
 
 
+def fit_isotonic(values: np.ndarray, labels: np.ndarray) -> tuple[list[float], list[float]]:
+    """The corners of the never falling curve from values to the share of label 1 that fits best.
+
+    Neighbours in the wrong order are pooled. One imagined row of each label keeps the shares off 0
+    and 1, and makes the curve 0.5 when there are no rows.
+    """
+    pools: list[tuple[float, float, int, int]] = []
+    for value, label in sorted(zip(values.tolist(), labels.tolist())):
+        low, ones, count = value, label, 1
+        while pools and (pools[-1][1] == low or pools[-1][2] / pools[-1][3] >= ones / count):
+            low, _, more_ones, more = pools.pop()
+            ones, count = ones + more_ones, count + more
+        pools.append((low, value, ones, count))
+    lowest, highest = 1 / ((labels == 0).sum() + 2), 1 - 1 / ((labels == 1).sum() + 2)
+    corners = {
+        corner: float(lowest + (highest - lowest) * ones / count)
+        for *ends, ones, count in pools or [(0.0, 0.0, 0, 1)]
+        for corner in ends
+    }
+    return list(corners), list(corners.values())
+
+
 def probability(log_odds: Column) -> Column:
     """The logistic function."""
     return 1 / (1 + F.exp(-log_odds))

@@ -2,7 +2,7 @@
 
 One zstandard dictionary is built from good texts and one from bad ones. A text packs smaller with
 the dictionary of the class that it resembles, and the bytes saved per byte of text are mapped to a
-probability by a logistic curve (Platt scaling).
+probability by isotonic regression.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipkeep.llm.expressions import constant
-from clipkeep.llm.learning import fit_logistic, labelled_sample, probability
+from clipkeep.llm.learning import fit_isotonic, labelled_sample
 from clipkeep.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -26,6 +26,8 @@ ship_with_tasks(__name__)
 _CHUNK_BYTES = 4_096
 _LEVEL = 3
 _FOLDS = 4
+# So much of a score follows the savings directly, to rank texts where the curve is flat.
+_TIE_BREAK = 0.001
 
 
 @dataclass(frozen=True)
@@ -53,11 +55,11 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Two dictionaries, and the curve that turns savings into a probability."""
+    """Two dictionaries, and the rising curve through ``savings`` and their ``chances``."""
 
     dictionaries: Dictionaries
-    slope: float
-    intercept: float
+    savings: Sequence[float]
+    chances: Sequence[float]
 
     def score(self, text: Column) -> Column:
         """The probability that the whole text is good.
@@ -66,10 +68,12 @@ class QualityModel:
         """
 
         @F.arrow_udf("double")
-        def savings(texts: pa.Array) -> pa.Array:
-            return pa.array(self.dictionaries.savings(text.as_py() for text in texts))
+        def chances(texts: pa.Array) -> pa.Array:
+            own = self.dictionaries.savings(text.as_py() for text in texts)
+            calibrated = np.interp(own, self.savings, self.chances)
+            return pa.array(calibrated + _TIE_BREAK * ((1 + np.tanh(own)) / 2 - calibrated))
 
-        return probability(savings(text.cast("binary")) * self.slope + self.intercept)
+        return chances(text.cast("binary"))
 
 
 def train_quality_model(
@@ -93,9 +97,8 @@ def train_quality_model(
         unseen = np.arange(len(rows)) % _FOLDS == fold
         others = Dictionaries.build(texts[~unseen], classes[~unseen], dictionary_bytes)
         savings[unseen] = others.savings(texts[unseen])
-    features = np.column_stack([savings, np.ones(len(rows))])
-    slope, intercept = fit_logistic(features, classes, np.zeros(2), np.array([1e-4, 0.1])).tolist()
-    return QualityModel(Dictionaries.build(texts, classes, dictionary_bytes), slope, intercept)
+    dictionaries = Dictionaries.build(texts, classes, dictionary_bytes)
+    return QualityModel(dictionaries, *fit_isotonic(savings, classes))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
