@@ -108,8 +108,7 @@ def restore_pages(spark: SparkSession, path: str) -> DataFrame:
 
 def _read(spark: SparkSession, path: str, record_type: str, columns: str) -> DataFrame:
     schema = f"record_type string, page_id bigint, target_uri string, {columns}"
-    records = read_warc(spark, path, schema)
-    return records.where(F.col("record_type") == record_type).drop("record_type")
+    return read_warc(spark, path, schema, F.col("record_type") == record_type).drop("record_type")
 
 
 def _record_id(page_id: Column, date: Column) -> Column:

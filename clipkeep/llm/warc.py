@@ -19,7 +19,8 @@ from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructType
 
@@ -66,24 +67,34 @@ _TESTS = {
 }
 
 
-def read_warc(spark: SparkSession, path: str, schema: str = SCHEMA, **options: int) -> DataFrame:
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    schema: str = SCHEMA,
+    where: Column | str = "true",
+    **options: int,
+) -> DataFrame:
     """The records of a file, or of all '.warc' and '.warc.gz' files at any depth of a folder.
 
-    A missing header is null. A folder without such files gives no rows; a damaged file fails the
-    read and is named. Whole files are packed into partitions of at most ``partition_bytes``, fewer
-    if cores would otherwise stay idle.
+    The parts of ``where`` that test headers are pushed down to the reader. A missing header is
+    null. A folder without such files gives no rows; a damaged file fails the read and is named.
+    Whole files are packed into partitions of at most ``partition_bytes``, fewer if cores would
+    otherwise stay idle.
     """
     _register(spark)
     settings = {"min_partitions": spark.sparkContext.defaultParallelism, **options}
-    return spark.read.load(SharedPath(spark, path).uri, "warc", schema, **settings)
+    records = spark.read.load(SharedPath(spark, path).uri, "warc", schema, **settings).where(where)
+    # Spark 4.1 lets all scans of one load share the filters that were pushed last, and so loses
+    # rows. No later filter can pass this non-deterministic one, so all scans push the same.
+    return records.where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, **options: int) -> None:
     """Add ``records`` to the folder ``path``, in files of about ``file_bytes`` at most.
 
-    Every row needs ``record_type``, ``record_id`` and ``date``. Other null headers are left out, and
-    a null payload is empty. ``gzip_level`` 0 writes plain files. Files are hidden until all tasks
-    have succeeded, so a retried task adds no record twice.
+    Every row needs ``record_type``, ``record_id`` and ``date``. Other null headers are left out,
+    and a null payload is empty. ``gzip_level`` 0 writes plain files. Files are hidden until all
+    tasks have succeeded, so a retried task adds no record twice.
     """
     spark = records.sparkSession
     _register(spark)
