@@ -131,7 +131,8 @@ def nearest_neighbours(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    named = rows.select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding")
+    # Queries are often rows of the searched table, and Spark must tell the two sides apart.
+    named = rows.select(F.col("vec_id").cast("bigint"), "embedding").toDF("vec_id", "embedding")
     return one_row_per_id(named, "vec_id", "embedding").where(
         F.forall("embedding", lambda value: F.abs(value) < math.inf)
         & F.exists("embedding", lambda value: value != 0)
@@ -163,7 +164,7 @@ def _search_shard(queries: pa.Table, shard: pa.Table, k: int, plan: SearchPlan)
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
-    """The vectors as doubles, scaled by powers of two: cosines stay, and squares cannot overflow."""
+    """The vectors as doubles, scaled by powers of two: cosines stay, and no square overflows."""
     values = rows["embedding"].combine_chunks().flatten().to_numpy()
     matrix = values.astype(float).reshape(rows.num_rows, -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
