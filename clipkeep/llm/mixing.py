@@ -1,10 +1,10 @@
 """Mix the sources of a corpus to target weights, and deal the mix into shuffled shards.
 
 The documents of a source stand in a seeded random order, which repeats as often as the source's
-target needs, and that stream is cut into blocks of equally many words. A binary tree over the shards
-splits the sources' exact numbers of blocks by multivariate hypergeometric draws. Each shard thereby
-gets the make-up that a shuffle of all blocks would give it, and can work out its own blocks without
-hearing from any other.
+target needs, and that stream is cut into blocks of equally many words. A binary tree over the
+shards splits the sources' exact numbers of blocks by multivariate hypergeometric draws. Each shard
+thereby gets the make-up that a shuffle of all blocks would give it, and can work out its own blocks
+without hearing from any other.
 """
 
 from __future__ import annotations

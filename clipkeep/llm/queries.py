@@ -27,7 +27,7 @@ RECIPE = Recipe(weights=(5, 2, 1), share=1.0, max_repeats=3)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix takes whose sources weigh 5, 2, 1, 5, 2, 1 and so on."""
+    """How many words of each document a mix takes whose sources weigh 5, 2 and 1 in turn."""
     return plan_mix(_documents(spark, data_dir), RECIPE).select(
         "doc_id",
         "size",

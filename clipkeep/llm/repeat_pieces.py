@@ -70,7 +70,8 @@ def repeated_runs(
     """Piece number, start and end of each run of windows that also occur in another of ``pieces``.
 
     Each distinct core is written as one symbol of its own, which spares the passes over bytes that
-    are known to be equal. A window occurs twice if a neighbour in the suffix array shares all of it.
+    are known to be equal. A window occurs twice if a neighbour in the suffix array shares all of
+    it.
     """
     symbols: dict[bytes, int] = {}
     strings = []

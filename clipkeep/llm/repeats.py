@@ -40,9 +40,9 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     """``doc_id`` and ``spans`` of the documents that hold a repeated string of ``min_bytes``.
 
     A span (``start`` from 0, ``end`` exclusive, in UTF-8 bytes) is a maximal run of bytes covered
-    by such strings. A string is repeated if it starts at two places, in one text or two, overlapping
-    or not; all its occurrences count. Ids must be unique and not null. Pieces count as copies if two
-    64-bit hashes agree; all other comparisons are made on the bytes.
+    by such strings. A string is repeated if it starts at two places, in one text or two,
+    overlapping or not; all its occurrences count. Ids must be unique and not null. Pieces count as
+    copies if two 64-bit hashes agree; all other comparisons are made on the bytes.
     """
     if not 1 <= min_bytes <= MAX_WINDOW_BYTES:
         raise ValueError(f"min_bytes must be from 1 to {MAX_WINDOW_BYTES}, not {min_bytes}")
@@ -53,7 +53,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
-    """``doc_id``, ``n_bytes``, the ``repeated_spans`` as ``spans``, and the bytes that are ``kept``.
+    """``doc_id``, ``n_bytes``, the ``repeated_spans`` as ``spans``, and the ``kept`` bytes.
 
     ``kept`` is binary, since a span may end inside a character. A null text is empty. Rows without
     an id are left out; of rows that share one, the least text counts, and is no repeat of itself.

@@ -24,8 +24,9 @@ _ASSIGNED = r"""(?:(?<=[=:]["'])|(?<=[=:] ["']))[^\s"']{8,200}+(?=["'])"""
 _URL_PASSWORD = r"(?<=:)(?<=://[\w.-]{1,32}:)[^\s/@:]{6,200}+(?=@)"
 _WEB_TOKEN = r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"
 _LONG_TOKEN = r"[\w+/-]{16,}+={0,2}"
+_DELIMITED = rf"""(?<=["':])(?:{_ASSIGNED}|{_URL_PASSWORD})"""
 # The first look-behind rules out most places at once: no candidate starts inside a word.
-CANDIDATE = rf"(?<![\w+/-])(?:(?<=[\"':])(?:{_ASSIGNED}|{_URL_PASSWORD})|{_WEB_TOKEN}|{_LONG_TOKEN})"
+CANDIDATE = rf"(?<![\w+/-])(?:{_DELIMITED}|{_WEB_TOKEN}|{_LONG_TOKEN})"
 
 # Words that identifiers, paths and placeholders are commonly made of.
 DICTIONARY = """
