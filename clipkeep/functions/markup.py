@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.entities import html5
 
@@ -94,6 +95,7 @@ def _parse(pages: list[bytes | None]) -> list[pa.Array]:
     for page in pages:
         before = len(kinds) - 1
         text, count, open_nos, open_tags = bytearray(), 0, [], []
+        open_counts = defaultdict(int)
         pieces = iter(_MARKUP.split(page or b""))
         next(pieces)
         for markup, stretch in zip(pieces, pieces):
@@ -110,11 +112,13 @@ def _parse(pages: list[bytes | None]) -> list[pa.Array]:
                 if role == _OPENS:
                     open_nos.append(count)
                     open_tags.append(tag)
-            elif role == _CLOSES and tag in reversed(open_tags):
+                    open_counts[tag] += 1
+            elif role == _CLOSES and open_counts[tag]:
                 closed = None
                 while closed != tag:
                     closed, at = open_tags.pop(), before + open_nos.pop()
                     last_nos[at], text_tos[at] = count, len(text)
+                    open_counts[closed] -= 1
             if stretch and open_nos:
                 if b"&" in stretch:
                     stretch = _decode(stretch.decode()).encode()

@@ -21,6 +21,7 @@ from clipkeep.rules import Match, Selector
 
 _MATCH_TYPE = "struct<tag:string,kind:string,attr:string,needle:string,min_length:int>"
 SELECTOR_TYPE = f"struct<rank:int,match:{_MATCH_TYPE},landmark:{_MATCH_TYPE},place:string>"
+_NODE_LIMIT = 2**31
 
 
 def constant_array(items: Iterable[Any], item_type: str) -> Column:
@@ -139,15 +140,23 @@ def _containers(selector: Column) -> Column:
     place = selector["place"]
 
     def siblings(holders: Column) -> Column:
-        def is_beside(element: Column, holder: Column) -> Column:
-            distance = element["node_no"] - holder["node_no"]
-            on_side = F.when(place == "before", distance < 0).otherwise(distance > 0)
-            return element["parent_no"].eqNullSafe(holder["parent_no"]) & on_side
-
-        return F.filter(
-            "elements", lambda element: F.exists(holders, lambda holder: is_beside(element, holder))
+        """Sorted by parent and then by place, a holder's siblings on one side are one stretch."""
+        own = F.transform(holders, _sibling_order)
+        first = F.transform(own, lambda order: order - order % _NODE_LIMIT)
+        opens = F.when(place == "before", first).otherwise(own)
+        closes = F.when(place == "before", F.transform(own, lambda order: order - 1)).otherwise(
+            F.transform(first, lambda order: order + _NODE_LIMIT - 1)
         )
 
+        def beside(orders: Column) -> Column:
+            found = _picked(orders, _covered(orders, opens, closes))
+            return F.transform(
+                found, lambda order: F.get("elements", (order % _NODE_LIMIT - 1).cast("int"))
+            )
+
+        everyone = F.sort_array(F.transform("elements", _sibling_order))
+        return F.when(F.size(holders) > 0, let(everyone, beside)).otherwise(F.array())
+
     def relative_to(landmarks: Column) -> Column:
         holders = F.array_compact(F.transform(landmarks, parent))
         return (
@@ -160,21 +169,32 @@ def _containers(selector: Column) -> Column:
 
 
 def _below(elements: Column, containers: Column, wanted: bool = True) -> Column:
-    """Those of ``elements`` that have (or, if not ``wanted``, lack) an ancestor in ``containers``.
+    """The ``elements`` that have (or, if not ``wanted``, lack) an ancestor in ``containers``."""
+    inside = _covered(elements["node_no"], containers["node_no"], containers["last_no"])
+    return _picked(elements, F.transform(inside, lambda is_inside: is_inside == wanted))
+
+
+def _covered(positions: Column, opens: Column, closes: Column) -> Column:
+    """For each of the sorted ``positions``, whether it is after an opening, up to its close.
 
-    An element has one where more containers have opened than closed. Counting both by a merge of
-    sorted positions avoids testing every link of a long library page against every card on it.
+    That is so where more stretches have opened than closed. Counting both by a merge of sorted
+    positions avoids testing every link of a long library page against every card on it.
     """
 
     def places_among(marks: Column) -> Column:
-        even = F.transform(elements["node_no"], lambda node_no: node_no * 2)
-        odd = F.transform(marks, lambda node_no: node_no * 2 + 1)
+        even = F.transform(positions, lambda position: position * 2)
+        odd = F.transform(marks, lambda mark: mark * 2 + 1)
         merged = F.sort_array(F.concat(even, odd))
         return F.array_compact(F.transform(merged, lambda value, at: F.when(value % 2 == 0, at)))
 
-    is_kept = F.zip_with(
-        places_among(containers["node_no"]),
-        places_among(containers["last_no"]),
-        lambda opened, closed: (opened > closed) == wanted,
+    return F.zip_with(
+        places_among(opens), places_among(closes), lambda opened, closed: opened > closed
     )
-    return F.array_compact(F.zip_with(is_kept, elements, lambda keep, item: F.when(keep, item)))
+
+
+def _picked(items: Column, flags: Column) -> Column:
+    return F.array_compact(F.zip_with(flags, items, lambda keep, item: F.when(keep, item)))
+
+
+def _sibling_order(element: Column) -> Column:
+    return F.zeroifnull(element["parent_no"]).cast("long") * _NODE_LIMIT + element["node_no"]

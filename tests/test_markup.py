@@ -2,6 +2,7 @@
 
 import subprocess
 import sys
+import time
 
 import pyarrow as pa
 import pytest
@@ -75,3 +76,12 @@ def test_any_text_gives_a_well_formed_tree(pieces):
 def test_executors_need_no_installation():
     load = "import pickle, sys; sys.modules['clipkeep'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(parse_batches), check=True)
+
+
+def test_stray_end_tags_cost_no_more_than_matching_ones():
+    def seconds(end_tag):
+        started = time.process_time()
+        assert len(parse("<li>" * 40_000 + end_tag * 40_000)) == 40_000
+        return time.process_time() - started
+
+    assert seconds("</x>") < 3 * seconds("</li>")

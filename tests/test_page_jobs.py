@@ -1,5 +1,6 @@
 """The jobs that read html, against a tree built with the standard library's parser."""
 
+import time
 from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import timedelta
@@ -285,3 +286,16 @@ def test_a_very_long_page_is_read_whole(spark, tmp_path, closing):
     assert_rows(hits.count(), [(4, cards), (10, cards)])
     last = pages.web_page_links(spark, folder).where(f"link_no = {cards}")
     assert_rows(last.select("link_url", "link_text"), [(video("id029999"), "Trip 29999")])
+
+
+def test_a_title_is_found_among_very_many_download_labels(spark, tmp_path):
+    def seconds(count):
+        labels = "<div><p><span>Download</span></p></div>" * count
+        html = f"{labels}<div><p><b>My trip</b></p><p><span>Download</span></p></div>"
+        folder = write_tables(tmp_path / str(count), video_pages=[{"html": html}])
+        started = time.perf_counter()
+        assert_rows(pages.video_titles(spark, folder), [(1, "My trip", 13)])
+        return time.perf_counter() - started
+
+    # Meeting every element with every label would take 400 times as long.
+    assert 20 * seconds(1_000) > seconds(20_000)
