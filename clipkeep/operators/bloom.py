@@ -9,6 +9,7 @@ about two bytes per key and wrongly admits about one key in 800.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from clipkeep.functions.text import any_of
 from clipkeep.operators.joins import lookup
 
 KEYS_PER_BLOCK = 32
+# A filter that travels with the tasks has two keys per 64-bit word, and at most 16 MB.
+MAX_SENT_WORDS = 2**21
 _WORDS = tuple(f"word_{number}" for number in range(8))
 
 
@@ -40,6 +43,22 @@ def ask_filter(rows: DataFrame, key: Sequence[str], blocks: DataFrame, answer: s
     )
 
 
+def keep_possible(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All ``rows`` that agree with a row of ``keys``, and one in 500 others, without a shuffle.
+
+    This filter is sent to every task, so its size is capped. Beyond some four million keys it lets
+    more of the other rows pass.
+    """
+    word_count = min(keys.count() // 2 + 1, MAX_SENT_WORDS)
+    place = _block(keys.columns, word_count)
+    bits = reduce(lambda own, other: own.bitwiseOR(other), list(_bits(keys.columns).values())[:3])
+    blank = keys.sparkSession.range(word_count).select("id", F.lit(0).cast("long"))
+    words = keys.select(place.alias("place"), bits.alias("bits")).union(blank)
+    filled = words.groupBy("place").agg(F.bit_or("bits").alias("bits"))
+    in_order = filled.agg(F.sort_array(F.collect_list(F.struct("place", "bits")))["bits"])
+    return rows.where(F.get(in_order.scalar(), place.cast("int")).bitwiseAND(bits) == bits)
+
+
 def _block(key: Sequence[str], block_count: int) -> Column:
     return F.pmod(F.xxhash64(F.lit("block"), *key), block_count)
 

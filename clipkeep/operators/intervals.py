@@ -1,46 +1,77 @@
-"""The least value within an interval, without pairing intervals with the points inside them."""
+"""The least value over the intervals and points that meet, without pairing them all.
+
+Intervals reach from ``start`` to ``end``, both included, and points lie ``at``; all are longs. The
+line is cut into grids of growing cell size. Any point in an interval lies in a cell that is wholly
+inside while its parent holds an end of the interval, so an interval concerns the children of at
+most two cells per level. That stays linear when thousands of intervals overlap or one lasts for
+years.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipkeep.operators.joins import lookup
 
 # Each cell of the grid consists of 2 ** _LEVEL_BITS cells of the level below.
 _LEVEL_BITS = 7
+_GRID = ("_bits", "_parent")
 
 
 def least_in_interval(
     intervals: DataFrame, points: DataFrame, scope: Sequence[str], value: str
 ) -> DataFrame:
-    """Distinct ``intervals`` that hold a point of their scope, with the least ``value`` of those.
-
-    Intervals reach from ``start`` to ``end``, both included, and points lie ``at``; all are longs.
-    Points are reduced to a minimum per cell on grids of growing cell size. Any point in an interval
-    lies in a cell that is wholly inside while its parent holds an end of the interval, so an
-    interval looks at the children of at most two cells per level. That stays linear when thousands
-    of intervals overlap or one lasts for years.
-    """
-    levels = F.explode(F.sequence(F.lit(0), F.lit(63 - _LEVEL_BITS), F.lit(_LEVEL_BITS)))
-    cells = (
+    """Distinct ``intervals`` that hold a point of their scope, with the least such ``value``."""
+    cells = _cells(points, intervals).groupBy(*scope, *_GRID, "_cell")
+    met = lookup(_spans(intervals), cells.agg(F.min(value).alias(value)), [*scope, *_GRID])
+    return _least(met, intervals.columns, value)
+
+
+def least_around_point(
+    points: DataFrame, intervals: DataFrame, scope: Sequence[str], value: str
+) -> DataFrame:
+    """Distinct ``points`` in an interval of their scope, with the least ``value`` of those."""
+    spans = _spans(intervals).groupBy(*scope, *_GRID, "_first", "_last")
+    reduced = spans.agg(F.min(value).alias(value))
+    met = lookup(_cells(points, intervals), reduced, [*scope, *_GRID])
+    return _least(met, points.columns, value)
+
+
+def _levels(length: Column) -> Column:
+    """The levels, as the bits of their cell size, whose cells fit into ``length``."""
+    bits = F.sequence(F.lit(0), F.lit(63 - _LEVEL_BITS), F.lit(_LEVEL_BITS))
+    return F.explode(F.filter(bits, lambda own: F.call_function("shiftright", length, own) > 0))
+
+
+def _cells(points: DataFrame, intervals: DataFrame) -> DataFrame:
+    longest = intervals.agg(F.max(F.expr("end - start + 1"))).scalar()
+    return (
         points.where(F.isnotnull("at"))
-        .withColumn("_bits", levels)
-        .groupBy(*scope, "_bits", F.expr("at >> _bits").alias("_cell"))
-        .agg(F.min(value).alias(value))
+        .withColumn("_longest", longest)
+        .withColumn("_bits", _levels(F.col("_longest")))
+        .withColumn("_cell", F.expr("at >> _bits"))
         .withColumn("_parent", F.shiftright("_cell", _LEVEL_BITS))
     )
+
+
+def _spans(intervals: DataFrame) -> DataFrame:
+    """Per level and parent at an end, the ``_first`` and ``_last`` child that lie wholly inside."""
     parents = (F.shiftright(F.expr(f"{end} >> _bits"), _LEVEL_BITS) for end in ("start", "end"))
-    probes = (
-        intervals.withColumn("_bits", levels)
-        .where("(end - start + 1) >> _bits > 0")
-        .withColumn("_parent", F.explode(F.array_distinct(F.array(*parents))))
-    )
+    first_child = F.shiftleft("_parent", _LEVEL_BITS)
+    inside = {
+        "_first": F.greatest(F.expr("((start - 1) >> _bits) + 1"), first_child),
+        "_last": F.least(F.expr("((end + 1) >> _bits) - 1"), first_child + 2**_LEVEL_BITS - 1),
+    }
     return (
-        lookup(probes, cells, [*scope, "_bits", "_parent"])
-        .where("_cell << _bits >= start AND (_cell + 1) << _bits <= end + 1")
-        .groupBy(*intervals.columns)
-        .agg(F.min(value).alias(value))
+        intervals.withColumn("_bits", _levels(F.expr("end - start + 1")))
+        .withColumn("_parent", F.explode(F.array_distinct(F.array(*parents))))
+        .withColumns(inside)
     )
+
+
+def _least(met: DataFrame, columns: Sequence[str], value: str) -> DataFrame:
+    inside = met.where("_cell BETWEEN _first AND _last")
+    return inside.groupBy(*columns).agg(F.min(value).alias(value))

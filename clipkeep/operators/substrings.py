@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipkeep.operators.bloom import keep_possible
 from clipkeep.operators.joins import lookup
+from clipkeep.session import checkpoint
 
 # A key's anchor is its first characters, up to this many.
 ANCHOR_WIDTH = 5
@@ -24,21 +26,19 @@ def possible_keys(texts: DataFrame, text: str, keys: DataFrame, scope: Sequence[
     which is false for keys that must stand at the start. Every occurrence of a key of the same
     scope is returned, along with some substrings that share only its anchor and length.
 
-    Two lookups narrow the substrings down. A 64-bit summary of the scope's anchors discards most
-    positions before they are shuffled; the anchors themselves then tell which lengths to cut. Keys
-    with equal anchor and length are one row in that, so any number of similar keys and texts
-    costs no more than distinct ones.
+    A Bloom filter, sized by the number of anchors, discards nearly all other positions before they
+    are shuffled; the anchors themselves then tell which lengths to cut. Keys with equal anchor and
+    length are one row in that, so any number of similar keys and texts costs no more than distinct
+    ones.
     """
-    anchors = keys.select(
-        *scope,
-        "rule",
-        "anywhere",
-        F.substring("key", 1, ANCHOR_WIDTH).alias("_anchor"),
-        F.length("key").alias("_length"),
+    anchor = [*scope, "anywhere", "_anchor"]
+    anchors = checkpoint(
+        keys.withColumn("_anchor", F.substring("key", 1, ANCHOR_WIDTH))
+        .select(*anchor, "rule", F.length("key").alias("_length"))
+        .distinct()
     )
-    anchor_bit = F.expr("shiftleft(1L, hash(_anchor) & 63)")
     summaries = anchors.groupBy(*scope, "anywhere", F.length("_anchor").alias("_width")).agg(
-        F.bit_or(anchor_bit).alias("_bits")
+        F.min("_length").alias("_shortest")
     )
     if scope:
         probes = lookup(texts, summaries, scope)
@@ -47,16 +47,15 @@ def possible_keys(texts: DataFrame, text: str, keys: DataFrame, scope: Sequence[
         listed = summaries.agg(F.collect_list(F.struct(*summaries.columns))).scalar()
         probes = texts.withColumn("_summaries", listed).select("*", F.inline("_summaries"))
 
-    last_start = F.length(text) - F.col("_width") + 1
+    last_start = F.length(text) - F.col("_shortest") + 1
     starts = F.sequence(F.lit(1), F.when(F.col("anywhere"), last_start).otherwise(1))
     positions = (
         probes.where(last_start >= 1)
         .withColumn("_start", F.explode(starts))
         .withColumn("_anchor", F.substr(text, "_start", "_width"))
-        .where(F.col("_bits").bitwiseAND(anchor_bit) != 0)
     )
     return (
-        lookup(positions, anchors.distinct(), [*scope, "anywhere", "_anchor"])
+        lookup(keep_possible(positions, anchors.select(*anchor)), anchors, anchor)
         .where(F.col("_start") + F.col("_length") - 1 <= F.length(text))
         .select(*texts.columns, "rule", F.substr(text, "_start", "_length").alias("key"))
     )
