@@ -17,6 +17,9 @@ from clipkeep.operators.joins import lookup
 BANDS = 16
 HASHES_PER_BAND = 2
 
+# A group with at least this share of its scope's weight is large.
+LARGE_SHARE = 0.05
+
 
 def without_common_tokens(shapes: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Drop the tokens held by over half of a scope's weight, which make all shapes look alike."""
@@ -56,6 +59,36 @@ def choose_centres(shapes: DataFrame, scope: Sequence[str], min_similarity: floa
     )
 
 
+def absorb_small_groups(
+    shapes: DataFrame, centres: DataFrame, scope: Sequence[str], min_similarity: float
+) -> DataFrame:
+    """``centres``, with each small group moved to the large one whose centre is most like its own.
+
+    A group that reaches ``min_similarity`` with no heavier large one stays. A scope has at most
+    ``1 / LARGE_SHARE`` large groups, so every small one can meet them all.
+    """
+    weights = shapes.join(centres, "shape_id").groupBy("centre_id").agg(F.sum("weight"))
+    groups = weights.toDF("shape_id", "weight").join(shapes.drop("weight"), "shape_id")
+    totals = shapes.groupBy(*scope).agg(F.sum("weight").alias("total"))
+    is_large = (F.col("weight") > 1) & (F.col("weight") >= F.col("total") * LARGE_SHARE)
+    sized = lookup(groups, totals, scope)
+    centre = F.struct("weight", "shape_id", "tokens")
+    large = sized.where(is_large).groupBy(*scope).agg(F.collect_list(centre).alias("large"))
+
+    def rated(other: Column) -> Column:
+        return F.struct(jaccard("tokens", other["tokens"]).alias("similarity"), other.alias("to"))
+
+    nearest = F.array_max(F.transform("large", rated))
+    moves = (
+        lookup(sized.where(~is_large), large, scope)
+        .where(nearest["similarity"] >= min_similarity)
+        .select(F.col("shape_id").alias("centre_id"), nearest["to"]["shape_id"].alias("new_id"))
+    )
+    return lookup(centres, moves, ["centre_id"], "left").select(
+        "shape_id", F.coalesce("new_id", "centre_id").alias("centre_id")
+    )
+
+
 def _bands() -> Column:
     def band(number: Column) -> Column:
         def min_hash(row: int) -> Column:

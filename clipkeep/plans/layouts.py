@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from clipkeep.functions import selectors
 from clipkeep.functions.units import total, week_start
 from clipkeep.operators import pages
-from clipkeep.operators.clustering import choose_centres, without_common_tokens
+from clipkeep.operators.clustering import absorb_small_groups, choose_centres, without_common_tokens
 from clipkeep.rules import DEFAULT_RULES, Rules
 from clipkeep.session import checkpoint
 from clipkeep.sources.tables import read_all_pages, read_pages
 
 # The frame of a page, which varies with the visitor and not with the layout of the content.
 FRAME_TAGS = ("head", "nav", "aside", "footer")
+# Without a class or data attribute, these only format a text.
+INLINE_TAGS = ("b", "br", "em", "i", "mark", "s", "small", "span", "strong", "sub", "sup", "u")
 
 
 def page_layout_drift(
@@ -61,11 +63,13 @@ def page_layout_clusters(
 ) -> DataFrame:
     """Cluster all saved pages by the structure of their content, with an example of each layout.
 
-    A page's structure is the set of its parent-child steps, such as 'div.grid > a', so texts and
-    the number of videos play no role. ``telling_steps`` are those of the example that most pages
-    of its kind lack. ``gap`` is what the selectors miss: 'no_links', 'no_title', 'no_control',
-    'no_title_or_control' or 'none'. Pages are clustered apart by gap, so a layout that breaks the
-    selectors cannot hide behind a similar one that works, and ``first_seen_at`` dates it.
+    A page's structure is the set of its parent-child steps, such as 'div.grid > a', so texts, their
+    formatting and the number of videos play no role. Rare variants join the nearest common layout.
+    ``telling_steps`` are those of the example that most pages of its kind lack, or all its steps if
+    it is the usual layout. ``gap`` is what the selectors miss: 'no_links', 'no_title',
+    'no_control', 'no_title_or_control' or 'none'. Pages are clustered apart by gap, so a layout
+    that breaks the selectors cannot hide behind a similar one that works, and ``first_seen_at``
+    dates it.
     """
     parsed = pages.parse_pages(read_all_pages(spark, data_dir).where(F.isnotnull("html")))
     scope = ("page_kind", "gap")
@@ -80,9 +84,13 @@ def page_layout_clusters(
         .withColumn("shape_id", F.xxhash64(*scope, "tokens"))
     )
     shapes = checkpoint(without_common_tokens(structures, ["page_kind"]))
-    commonest = F.min(F.struct(-F.col("weight"), "page_id", "tokens"))
+    centres = checkpoint(choose_centres(shapes, scope, min_similarity))
+    telling = shapes.select("shape_id", F.col("tokens").alias("telling"))
+    steps = F.expr("if(size(telling) > 0, telling, tokens)").alias("tokens")
+    commonest = F.min(F.struct(-F.col("weight"), "page_id", steps))
     return (
-        shapes.join(choose_centres(shapes, scope, min_similarity), "shape_id")
+        structures.join(absorb_small_groups(structures, centres, scope, min_similarity), "shape_id")
+        .join(telling, "shape_id")
         .groupBy(F.col("centre_id").alias("layout_id"), *scope)
         .agg(
             F.sum("weight").alias("page_count"),
@@ -110,7 +118,10 @@ def _gap(rules: Rules) -> Column:
 
 
 def _structure() -> Column:
-    """The sorted distinct 'parent > child' steps of a parsed page, outside of its frame."""
+    """The sorted distinct 'parent > child' steps of a parsed page, outside of its frame.
+
+    A step to an element that only formats text is left out, and one from it names no parent.
+    """
 
     def describe(element: Column) -> Column:
         attrs = element["attrs"]
@@ -124,6 +135,11 @@ def _structure() -> Column:
             ends = (F.get(descriptions, element[end] - 1) for end in ("parent_no", "node_no"))
             return F.concat_ws(" > ", *ends)
 
-        return F.transform(selectors.outside(FRAME_TAGS), step)
+        def counts(element: Column) -> Column:
+            return F.get(descriptions, element["node_no"] - 1).isNotNull()
+
+        return F.transform(F.filter(selectors.outside(FRAME_TAGS), counts), step)
 
-    return F.sort_array(F.array_distinct(selectors.let(F.transform("elements", describe), steps)))
+    described = F.transform("elements", describe)
+    structural = F.transform(described, lambda own: F.when(~own.isin(*INLINE_TAGS), own))
+    return F.sort_array(F.array_distinct(selectors.let(structural, steps)))

@@ -125,6 +125,16 @@ def test_layout_clusters_single_out_an_unhandled_layout(spark, tmp_path):
     )
 
 
+def test_formatting_and_rare_variants_make_no_layout_of_their_own(spark, tmp_path):
+    page = "<main><section><h1>{}</h1><p>x</p></section><div><button>Download</button></div>{}"
+    titles = ["Trip", "<em>Trip</em>", "<b>A <i>trip</i></b>", "A<br>trip"]
+    texts = [page.format(title, "") for title in titles] * 10 + [page.format("Trip", "<hr>")]
+    folder = write_tables(tmp_path, video_pages=[{"html": html} for html in texts])
+    (layout,) = layouts.page_layout_clusters(spark, folder).collect()
+    assert (layout.page_count, layout.variant_count) == (41, 2)
+    assert "section > h1" in layout.telling_steps
+
+
 def test_layout_clusters_account_for_every_page(spark, data_dir):
     gaps = {}
     for page in slow.parsed_pages(data_dir, "listing_pages"):
