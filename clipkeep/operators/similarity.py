@@ -1,12 +1,10 @@
 """The most similar name for a text, by the Jaccard index of trigrams. The search is exact.
 
-A 64-bit sketch of each trigram set rules out most pairs in a few instructions (Sandes et al.,
-"Bitmap Filter", 2017), which is all that a small folder needs.
-
-Large folders are indexed by prefix filtering (Xiao et al., "Efficient Similarity Joins for Near
-Duplicate Detection", 2008). With trigrams ordered rarest first, two similar texts must share an
-early one, and the number of trigrams left after it bounds their similarity. Three things keep
-crowds of look-alikes from being compared with each other:
+Names are indexed by prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
+Detection", 2008). With trigrams ordered rarest first, two similar texts must share an early one,
+and the number of trigrams left after it bounds their similarity. A 64-bit sketch of each trigram
+set rules out most remaining pairs in a few instructions (Sandes et al., "Bitmap Filter", 2017).
+Three things keep crowds of look-alikes from being compared with each other:
 
 * Trigrams that the other side lacks are dropped, and texts that are then equal are searched once.
 * Names with equal bounds under a trigram form a class, and a text first meets one name per class.
@@ -23,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipkeep.functions.text import trigrams
-from clipkeep.operators.joins import by_group_size, lookup
+from clipkeep.operators.joins import lookup
 from clipkeep.session import checkpoint
 
 NAMES_PER_KEY = 1_024
@@ -39,25 +37,19 @@ def most_similar(
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
-    search = _Search(list(scope), threshold)
     texts = queries.select(*scope, "text").distinct()
-    best = by_group_size(texts, names, scope, search.direct, search.indexed)
+    best = _Search(list(scope), threshold).run(texts, names)
     return best.select(*scope, "text", "best.label", "best.similarity")
 
 
 @dataclass(frozen=True)
 class _Search:
-    """Both ways return the scope, ``text`` and ``best``, a struct of similarity and label."""
+    """Finds the scope, ``text`` and ``best``, a struct of similarity and label."""
 
     scope: list[str]
     threshold: float
 
-    def direct(self, queries: DataFrame, names: DataFrame) -> DataFrame:
-        asked, offered = (_with_sketch(_with_grams(texts)) for texts in (queries, names))
-        pairs = asked.join(_as_names(offered, self.scope).hint("merge"), self.scope)
-        return self._best(pairs, [*self.scope, "text"], F.lit(self.threshold))
-
-    def indexed(self, queries: DataFrame, names: DataFrame) -> DataFrame:
+    def run(self, queries: DataFrame, names: DataFrame) -> DataFrame:
         profiles = checkpoint(self._profiles(queries, names))
         asked = profiles.where("is_query")
         searches = asked.select(*self._profile).distinct()
@@ -70,7 +62,8 @@ class _Search:
         )
         first = checkpoint(self._search_classes(searches, classes))
         rest = self._search_names(searches.join(first, self._profile, "left"), classes, index)
-        best = first.unionByName(rest).groupBy(*self._profile).agg(F.max("best").alias("best"))
+        both = first.join(rest.withColumnRenamed("best", "better"), self._profile, "full")
+        best = both.select(*self._profile, F.greatest("best", "better").alias("best"))
         return lookup(asked, best, self._profile).select(*self.scope, "text", "best")
 
     @property
