@@ -10,7 +10,7 @@ from pathlib import Path
 from clipkeep.jobs import JOBS
 from clipkeep.rules import Rules
 from clipkeep.session import build_session
-from clipkeep.sources.store import FORMAT_OPTIONS, StoredTable
+from clipkeep.sources.store import FORMAT_OPTIONS, publish
 
 ROWS_SHOWN = 20
 
@@ -24,7 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     rows = JOBS[job](spark, source, **options)
     if result:
-        StoredTable(spark, result, result_format).replace(rows)
+        publish(rows, result, result_format)
     else:
         rows.show(ROWS_SHOWN, truncate=60)
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from clipkeep.plans import (
     discovery,
+    downloads,
+    folder_ledgers,
     folders,
     layouts,
     ledger,
@@ -22,7 +24,8 @@ from clipkeep.plans import (
     selectors,
     sync,
 )
-from clipkeep.streaming import arrivals, downloads, sessions
+from clipkeep.streaming import arrivals, sessions
+from clipkeep.streaming.downloads import stream_download_rate, stream_pair_downloads
 from clipkeep.streaming.reconcile import stream_reconcile
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -36,6 +39,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         pages.page_flags,
         pages.video_titles,
         pages.download_controls,
+        pages.confirmation_controls,
         pages.sign_in_controls,
         pages.empty_listing_diagnostics,
         pages.web_page_links,
@@ -59,6 +63,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         recovery.portable_name_matches,
         recovery.similar_name_matches,
         recovery.videos_saved_elsewhere,
+        downloads.same_run_skips,
+        downloads.verify_downloads,
         reports.run_report,
         reports.backup_coverage,
         reports.stuck_videos,
@@ -77,7 +83,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         ledger.follow_renamed_files,
         ledger.ledger_link_groups,
         ledger.ledger_membership_filter,
+        folder_ledgers.extend_folder_ledgers,
         folders.scan_media_folders,
+        folders.snapshot_folders,
         folders.folder_diff,
         folders.folder_totals,
         folders.duplicate_media_files,
@@ -94,8 +102,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         merges.merge_file_history,
         arrivals.stream_discover_links,
         arrivals.stream_new_files,
-        downloads.stream_pair_downloads,
-        downloads.stream_download_rate,
+        stream_pair_downloads,
+        stream_download_rate,
         sessions.stream_visit_sessions,
         stream_reconcile,
     )

@@ -2,41 +2,30 @@
 
 Candidate pairs are never listed. Videos and files place *bids* on *lots*, one lot per run, method
 and key. Any video and file of a lot fit each other, provided that the file's ``size`` (the title
-length that it asks for) is at most the video's. Runs with few bids are settled greedily inside a
-task. Larger ones are first thinned out by passes that pair videos and files by their rank within a
-lot, spread over all tasks.
+length that it asks for) is at most the video's. Passes pair videos and files by their rank within
+a lot, spread over all tasks, until no bid has a partner left. Runs of every size go the same way.
 """
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Iterator
 from functools import reduce
-from itertools import count, groupby
-from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipkeep.functions.batches import batches_of, rows_of
 from clipkeep.functions.names import METHODS
 from clipkeep.functions.text import rank_in
 from clipkeep.keys import RUN
-from clipkeep.operators.joins import large_groups, lookup
+from clipkeep.operators.joins import lookup
 from clipkeep.operators.ranking import least_row, number_rows
-from clipkeep.session import checkpoint, ship_with_tasks
-
-ship_with_tasks(__name__)
-
-BIDS_PER_TASK = 250_000
+from clipkeep.session import checkpoint
 
 _LOT = (*RUN, "strength", "key")
 _BIDDER = (*RUN, "is_video", "name")
-_PAIR_SCHEMA = "account_id bigint, run_no bigint, strength bigint, url string, file_name string"
 _PAIR_COLUMNS = (*RUN, "strength", "url", "file_name")
 
 
-def assign(claims: DataFrame, offers: DataFrame, bids_per_task: int = BIDS_PER_TASK) -> DataFrame:
+def assign(claims: DataFrame, offers: DataFrame) -> DataFrame:
     """The chosen pairs of each run: ``url``, ``method`` and ``file_name``.
 
     For every fitting pair that is left out, its video or its file is in a chosen pair of the same
@@ -44,20 +33,15 @@ def assign(claims: DataFrame, offers: DataFrame, bids_per_task: int = BIDS_PER_T
     """
     offers, key = checkpoint(offers), ["key", *RUN, "rule"]
     answered = lookup(claims, offers.select(*key).distinct(), key, "left_semi")
-    bids = checkpoint(_bids(answered, offers))
+    bids = checkpoint(_with_partner(_bids(answered, offers).distinct()))
     chosen = []
-    for attempt in count():
-        crowded = large_groups(bids, RUN, bids_per_task)
-        if crowded is None:
-            break
-        chosen.append(_settle_in_tasks(crowded.outside(bids)))
-        bids = checkpoint(_with_partner(crowded.inside(bids)))
-        pairs = checkpoint(_pair_by_rank(bids, attempt))
+    while not chosen or not bids.isEmpty():
+        pairs = checkpoint(_pair_by_rank(bids, attempt=len(chosen)))
         chosen.append(pairs)
         taken = pairs.select(*RUN, F.expr("stack(2, true, url, false, file_name)"))
-        bids = checkpoint(lookup(bids, taken.toDF(*_BIDDER), _BIDDER, "left_anti"))
+        bids = checkpoint(_with_partner(lookup(bids, taken.toDF(*_BIDDER), _BIDDER, "left_anti")))
     method = F.lit(list(METHODS))[F.col("strength") - 1]
-    return reduce(DataFrame.unionByName, chosen, _settle_in_tasks(bids)).select(
+    return reduce(DataFrame.unionByName, chosen).select(
         *RUN, "url", method.alias("method"), "file_name"
     )
 
@@ -107,28 +91,3 @@ def _pair_by_rank(bids: DataFrame, attempt: int) -> DataFrame:
         .where(F.col("file_size") <= F.col("video_size"))
         .select(*_PAIR_COLUMNS)
     )
-
-
-def _settle_in_tasks(bids: DataFrame) -> DataFrame:
-    return (
-        bids.repartition(*RUN)
-        .distinct()
-        .sortWithinPartitions(*_LOT, "size", "is_video", "name")
-        .select(*_LOT, "is_video", "name")
-        .mapInArrow(lambda bids: batches_of(_settle(rows_of(bids)), _PAIR_COLUMNS), _PAIR_SCHEMA)
-    )
-
-
-def _settle(bids: Iterator[tuple]) -> Iterator[tuple]:
-    """Walk sorted bids once: a free video takes the first free file ahead of it in its lot."""
-    for run, run_bids in groupby(bids, itemgetter(0, 1)):
-        taken_urls, taken_files = set(), set()
-        for (strength, _), lot in groupby(run_bids, itemgetter(2, 3)):
-            free_files: deque[str] = deque()
-            for *_, is_video, name in lot:
-                if not is_video and name not in taken_files:
-                    free_files.append(name)
-                elif is_video and free_files and name not in taken_urls:
-                    taken_urls.add(name)
-                    taken_files.add(free_files[0])
-                    yield *run, strength, name, free_files.popleft()

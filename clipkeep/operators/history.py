@@ -22,14 +22,12 @@ def changed_stays(history: DataFrame | None, entries: DataFrame) -> DataFrame:
 
     A stay has a ``stay_no``, the scans it ``came`` in and was ``gone`` in, the order of the scan it
     was ``last_seen`` in, a ``scan_count`` and its last known ``size_bytes``. Scans that the history
-    already covers are ignored, so a repeated batch changes nothing.
+    has :func:`overtaken` are ignored, so a repeated batch changes nothing.
     """
-    batch = scanned(entries).withColumn("last_seen", F.struct(*scan_order()))
+    batch = scanned(entries).select(*SCAN).distinct()
     if history is not None:
-        merged = history.groupBy(*ACCOUNT).agg(F.max("last_seen").alias("merged_until"))
-        is_new = F.isnull("merged_until") | (F.col("last_seen") > F.col("merged_until"))
-        batch = lookup(batch, merged, ACCOUNT, "left").where(is_new)
-    scans = scan_sequence(batch)
+        batch = batch.join(overtaken(batch, history), list(SCAN), "left_anti")
+    scans = checkpoint(scan_sequence(batch))
 
     pieces = (
         lookup(entries, scans, SCAN)
@@ -65,6 +63,13 @@ def changed_stays(history: DataFrame | None, entries: DataFrame) -> DataFrame:
     )
 
 
+def overtaken(scans: DataFrame, history: DataFrame) -> DataFrame:
+    """The ``scans`` that are not later than the last one that ``history`` has of their account."""
+    merged = history.groupBy(*ACCOUNT).agg(F.max("last_seen").alias("merged_until"))
+    placed = lookup(scans.withColumn("place", F.struct(*scan_order())), merged, ACCOUNT)
+    return placed.where("place <= merged_until").select(scans.columns)
+
+
 def trace_renames(entries: DataFrame) -> DataFrame:
     """Every name that has left its folder, with its ``current_name`` and ``rename_count``.
 

@@ -30,9 +30,11 @@ from clipkeep.functions.text import head, rank_in
 from clipkeep.functions.units import total
 from clipkeep.functions.urls import video_id
 from clipkeep.keys import FILE, VIDEO
+from clipkeep.operators.intervals import least_in_interval
 from clipkeep.operators.joins import Pairing, by_group_size, large_groups, lookup
 from clipkeep.operators.substrings import possible_keys
 from clipkeep.rules import NameRules
+from clipkeep.session import checkpoint
 
 # The steps of the chain. 'title' covers the methods 'exact' and 'prefix', which share a key.
 CHAIN = ("id", "ledger", "title", "trunc20", "trunc15")
@@ -123,22 +125,53 @@ class Matcher:
         named = self._claimants(self._with_keys(videos), files)
         return named.select(*file).union(noted.select(*file)).distinct()
 
-    def claims(self, videos: DataFrame) -> DataFrame:
-        """The scope, ``url``, ``rule``, ``key`` and ``title_length`` of each claim."""
+    def claims(self, videos: DataFrame, *carried: str) -> DataFrame:
+        """Per claim: scope, ``url``, ``carried`` columns, ``rule``, ``key``, ``title_length``."""
         named = _name_claims(self._with_keys(videos))
         noted = {"rule": F.lit("ledger"), "key": F.col("url"), "title_length": F.lit(0)}
-        columns = (*self.scope, "url", *noted)
+        columns = (*self.scope, "url", *carried, *noted)
         return named.select(*columns).unionByName(videos.withColumns(noted).select(*columns))
 
-    def offers(self, videos: DataFrame, files: DataFrame, ledger: DataFrame) -> DataFrame:
+    def offers(self, videos: DataFrame, files: DataFrame, ledger: DataFrame | None) -> DataFrame:
         """Offers of the files that cover at least all :meth:`claims`. Rows may repeat."""
 
         def direct(keyed: DataFrame, stems: DataFrame) -> DataFrame:
             return self._fitting_pairs(keyed, stems).select(*self.scope, *_OFFER).distinct()
 
         named = self._by_size(self._with_keys(videos), files, direct, self._indexed_offers)
+        if ledger is None:
+            return named
         return named.unionByName(self._ledger_offers(videos, files, ledger))
 
+    def best_in_time(
+        self, videos: DataFrame, files: DataFrame, order: Column, ledger: DataFrame | None = None
+    ) -> DataFrame:
+        """The scope and ``url`` of the videos that fit a file written during their own period.
+
+        A period reaches from ``start`` to ``end``, null for no limit, and a file was written
+        ``at``. ``best`` is the least ``order`` among the fits, made of the file's columns and of
+        ``offer``, which sorts as the chain does.
+        """
+        made = lookup(self.offers(videos, files, ledger), files, [*self.scope, "file_name"])
+        kind = [*self._key, "min_title_length"]
+        offers = checkpoint(
+            made.withColumn("offer", _offer()).select(*kind, "at", order.alias("best"))
+        )
+        times = offers.groupBy(*kind).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+        claims = self.claims(videos, "start", "end")
+        periods = checkpoint(
+            lookup(claims, times, self._key)
+            .where(_fits())
+            .select(
+                *kind,
+                "url",
+                F.greatest("start", "first").alias("start"),
+                F.least("end", "last").alias("end"),
+            )
+        )
+        fits = least_in_interval(periods, offers, kind, "best")
+        return fits.groupBy(*self.scope, "url").agg(F.min("best").alias("best"))
+
     @property
     def _key(self) -> list[str]:
         return ["key", *self.scope, "rule"]

@@ -56,12 +56,13 @@ def current_folders(entries: DataFrame) -> DataFrame:
 
 
 def new_entries(entries: DataFrame) -> DataFrame:
-    """Per run, the distinct names that are in its 'after' scan only, with size and time."""
+    """Per run, the distinct names that are in its 'after' scan only, with kind, size and time."""
     return (
         scanned(entries)
         .groupBy(*RUN_FILE)
         .agg(
             F.bool_and(F.col("phase") == "after").alias("is_new"),
+            F.bool_and("is_file").alias("is_file"),
             F.max("size_bytes").alias("size_bytes"),
             F.max("modified_at").alias("modified_at"),
         )

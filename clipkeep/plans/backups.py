@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clipkeep.keys import ACCOUNT, RUN
+from clipkeep.keys import ACCOUNT, FILE, RUN
 from clipkeep.operators.ledger import ledger_pairs
 from clipkeep.operators.matching import Matcher
 from clipkeep.operators.scans import before_run, current_folders
@@ -57,8 +57,9 @@ class Backups:
 
     @cached_property
     def current_files(self) -> DataFrame:
-        """Each account's folder as it stands now."""
-        return current_folders(self.entries)
+        """Each account's folder as it stands now: distinct names with kind, size and time."""
+        columns = (*FILE, "is_file", "size_bytes", "modified_at")
+        return checkpoint(current_folders(self.entries).select(*columns).distinct())
 
     def match_in_runs(self, videos: DataFrame) -> DataFrame:
         """Distinct ``videos`` matched against the folder as their run found it."""

@@ -13,7 +13,7 @@ from clipkeep.operators.pages import read_listing_pages
 from clipkeep.operators.ranking import number_rows
 from clipkeep.rules import DEFAULT_RULES, Rules
 from clipkeep.session import output_folder
-from clipkeep.sources.store import StoredTable
+from clipkeep.sources.store import publish
 from clipkeep.sources.tables import read_pages
 
 
@@ -46,7 +46,7 @@ def discover_videos(
 
     is_valid = F.col("is_valid")
     numbered = number_rows(candidates.where(is_valid), RUN, ["first_hit"], "item_no", "item_count")
-    valid = StoredTable(spark, f"{out}/discovered_videos").replace(numbered.select(*columns))
+    valid = publish(numbered.select(*columns), f"{out}/discovered_videos")
 
     counts = valid.where(F.col("item_no") == 1).select(*RUN, "item_count")
     unnumbered = (
@@ -54,8 +54,8 @@ def discover_videos(
         .fillna(0, "item_count")
         .withColumn("item_no", F.lit(None).cast("long"))
     )
-    invalid = StoredTable(spark, f"{out}/invalid_urls").replace(unnumbered.select(*columns))
+    invalid = publish(unnumbered.select(*columns), f"{out}/invalid_urls")
 
     empty_runs = choices.join(counts, list(RUN), "left_anti").select(*RUN, "status", "page_url")
-    StoredTable(spark, f"{out}/runs_without_videos").replace(empty_runs)
+    publish(empty_runs, f"{out}/runs_without_videos")
     return valid.unionByName(invalid)

@@ -14,7 +14,8 @@ from clipkeep.operators.snapshots import compare_with_previous
 from clipkeep.rules import DEFAULT_RULES, Rules
 from clipkeep.session import checkpoint, output_folder
 from clipkeep.sources.files import list_folders
-from clipkeep.sources.store import StoredFolder, StoredTable
+from clipkeep.sources.paths import SharedPath
+from clipkeep.sources.store import StoredTable, publish
 from clipkeep.sources.tables import check_schema, read_table
 
 QUANTILES = {"p50_bytes": 0.5, "p90_bytes": 0.9, "p99_bytes": 0.99}
@@ -27,12 +28,7 @@ def scan_media_folders(
 
     A missing root counts as empty. Writes ``media_files``.
     """
-    account_id = F.col("file_name").try_cast("long")
-    start = spark.range(1).select(F.lit(StoredFolder(spark, root).path).alias("folder"))
-    top = list_folders(start, account_id.isNotNull())
-    folders = top.where(~F.col("is_file")).select(
-        account_id.alias("account_id"), F.concat_ws("/", "folder", "file_name").alias("folder")
-    )
+    folders = account_folders(spark, root).withColumnRenamed("download_dir", "folder")
     entries = list_folders(folders, names.is_media("file_name", rules.names.media_extensions))
     files = entries.where("is_file").select(
         *FILE,
@@ -40,7 +36,45 @@ def scan_media_folders(
         names.extension("file_name").alias("extension"),
         "size_bytes",
     )
-    return StoredTable(spark, f"{output_folder(spark, out_dir)}/media_files").replace(files)
+    return publish(files, f"{output_folder(spark, out_dir)}/media_files")
+
+
+def account_folders(spark: SparkSession, root: str) -> DataFrame:
+    """``account_id`` and ``download_dir`` of the folders ``root/<account_id>``."""
+    account_id = F.col("file_name").try_cast("long")
+    start = spark.range(1).select(F.lit(SharedPath(spark, root).uri).alias("folder"))
+    folders = list_folders(start, account_id.isNotNull()).where(~F.col("is_file"))
+    path = F.concat_ws("/", "folder", "file_name")
+    return folders.select(account_id.alias("account_id"), path.alias("download_dir"))
+
+
+def snapshot_folders(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_no: int = 1,
+    phase: str = "before",
+) -> DataFrame:
+    """List every entry in each account's ``download_dir``, and add that scan to ``folder_entries``.
+
+    Empty files, hidden files and sub-folders count; nothing is opened. Returns the scan as stored.
+    """
+    runs = read_table(spark, data_dir, "accounts").withColumn("run_no", F.lit(run_no))
+    return store_scan(runs, phase, output_folder(spark, out_dir))
+
+
+def store_scan(runs: DataFrame, phase: str, out_dir: str) -> DataFrame:
+    """Add a :func:`take_scan` to the stored ``folder_entries``, and return the scans of ``runs``.
+
+    A scan that is stored already is not taken again, so a retry stores none twice.
+    """
+    table = StoredTable(runs.sparkSession, f"{out_dir}/folder_entries", by_account=True)
+    keys = (F.col(name).cast("long").alias(name) for name in RUN)
+    due = wanted = checkpoint(runs.select(*keys, F.lit(phase).alias("phase"), "download_dir"))
+    if table.has_writes():
+        due = lookup(wanted, table.read_near(wanted).select(*SCAN).distinct(), SCAN, "left_anti")
+    table.append(take_scan(due.distinct(), phase))
+    return table.rows_for(wanted.select(*SCAN))
 
 
 def take_scan(runs: DataFrame, phase: str) -> DataFrame:

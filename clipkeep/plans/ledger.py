@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from clipkeep.plans.backups import Backups
 from clipkeep.rules import DEFAULT_RULES, Rules
 from clipkeep.session import checkpoint, output_folder
 from clipkeep.sources.ledger import StoredLedger, read_ledger_files, write_ledger_files
-from clipkeep.sources.store import StoredTable
+from clipkeep.sources.store import publish
 from clipkeep.sources.tables import read_table
 
 
@@ -36,18 +38,15 @@ def import_ledger_files(spark: SparkSession, folder: str, out_dir: str | None =
     out = output_folder(spark, out_dir)
     lines = checkpoint(read_ledger_files(spark, folder).hint("rebalance"))
     malformed = lines.where(~gives_pair("line") & ~is_blank("line")).select(*ACCOUNT, "line")
-    StoredTable(spark, f"{out}/malformed_lines").replace(malformed)
+    publish(malformed, f"{out}/malformed_lines")
     pairs = number_rows(ledger_pairs(lines), ACCOUNT, ["line_no"], "pair_no")
-    return StoredTable(spark, f"{out}/ledger_pairs").replace(
-        pairs.select(*PAIR, "pair_no", "line_count")
-    )
+    return publish(pairs.select(*PAIR, "pair_no", "line_count"), f"{out}/ledger_pairs")
 
 
 def load_ledger_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Restore the collected ledgers as text files in ``ledger_files``, and import those files."""
     out = output_folder(spark, out_dir)
-    collected = Backups(spark, data_dir).lines.dropna().withColumnRenamed("line_no", "old_line_no")
-    lines = number_rows(collected, ACCOUNT, ["old_line_no"], "line_no")
+    lines = Backups(spark, data_dir).lines.dropna()
     return import_ledger_files(spark, write_ledger_files(lines, f"{out}/ledger_files"), out)
 
 
@@ -102,16 +101,23 @@ def audit_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def misnoted_ledger_pairs(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Ledger pairs whose file lacks the url's own id and carries that of another visited video.
+    """Ledger pairs whose file lacks the url's own id and carries that of another known video.
 
-    That happens when a slow download arrives during the next one's wait. The noted video is then
-    skipped for good though it was never saved. ``owner_url`` is the least video with such an id.
+    That happens when a slow download arrives during the next one's wait. While the file
+    ``is_present`` in the current folder, the noted video is skipped though it was never saved.
+    ``owner_url`` is the least video with such an id that the account found, visited, saved a page
+    of or requested.
     """
     backups = Backups(spark, data_dir, rules)
     suspects = checkpoint(backups.pairs.where(~stem("file_name").contains(video_id("url"))))
-    videos = checkpoint(valid_links(backups.visits, rules.urls).select(*VIDEO).distinct())
+    tables = ("found_links", "video_visits", "video_pages", "download_requests")
+    urls = (read_table(spark, data_dir, table).select(*VIDEO) for table in tables)
+    videos = checkpoint(valid_links(reduce(DataFrame.union, urls), rules.urls).distinct())
     owners = Matcher(ACCOUNT, rules.names).owners_by_id(videos, suspects.select(*FILE).distinct())
-    return lookup(suspects, owners, FILE).select(*PAIR, "line_no", "owner_url")
+    described = owners.join(backups.current_files, list(FILE), "left")
+    return lookup(suspects, described, FILE).select(
+        *PAIR, "line_no", "owner_url", F.isnotnull("is_file").alias("is_present")
+    )
 
 
 def compact_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -133,7 +139,7 @@ def compact_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         )
     )
     dropped = lines.where(F.isnotnull("reason")).drop("url", "file_name")
-    StoredTable(spark, f"{out}/dropped_lines").replace(dropped)
+    publish(dropped, f"{out}/dropped_lines")
 
     kept = lines.where(F.isnull("reason")).select(*PAIR, "old_line_no")
     numbered = number_rows(kept, ACCOUNT, ["old_line_no"], "line_no")
@@ -193,8 +199,8 @@ def ledger_membership_filter(
     """
     backups = Backups(spark, data_dir)
     noted = backups.lines.where(gives_pair("line")).withColumns(pair_columns("line"))
-    table = StoredTable(spark, f"{output_folder(spark, out_dir)}/ledger_filter")
-    blocks = table.replace(build_filter(noted.select(*VIDEO)))
+    path = f"{output_folder(spark, out_dir)}/ledger_filter"
+    blocks = publish(build_filter(noted.select(*VIDEO)), path)
     videos = backups.visits.select(*VIDEO).dropna().distinct()
     return ask_filter(videos, VIDEO, blocks, "maybe_noted")
 
@@ -202,7 +208,7 @@ def ledger_membership_filter(
 def _with_fault(backups: Backups) -> DataFrame:
     """The ledger lines with their pair and the ``fault`` that makes them useless, if any."""
     firsts = backups.pairs.select(*PAIR, F.col("line_no").alias("first_line_no"))
-    present = backups.current_files.select(*FILE, F.lit(True).alias("is_present")).distinct()
+    present = backups.current_files.select(*FILE, F.lit(True).alias("is_present"))
     lines = backups.lines.withColumns(pair_columns("line"))
     fault = (
         F.when(is_blank("line"), "blank")

@@ -16,7 +16,7 @@ from clipkeep.operators.snapshots import compare_with_previous, in_sequence
 from clipkeep.operators.videos import valid_links, visited_videos
 from clipkeep.rules import DEFAULT_RULES, Rules
 from clipkeep.session import output_folder
-from clipkeep.sources.store import StoredTable
+from clipkeep.sources.store import publish
 from clipkeep.sources.tables import read_table
 
 # HyperLogLog sketches with 2 ** 14 registers have a standard error of about 0.8 percent.
@@ -128,9 +128,9 @@ def approx_distinct_videos(
             F.hll_sketch_agg("account_id", SKETCH_BITS).alias("accounts"),
         )
     )
-    table = StoredTable(spark, f"{output_folder(spark, out_dir)}/monthly_sketches")
+    stored = publish(sketches, f"{output_folder(spark, out_dir)}/monthly_sketches")
     urls_to_date = F.hll_union_agg("urls").over(Window.orderBy("month_start"))
-    return table.replace(sketches).select(
+    return stored.select(
         "month_start",
         F.hll_sketch_estimate("urls").alias("videos"),
         F.hll_sketch_estimate("accounts").alias("active_accounts"),
@@ -140,7 +140,7 @@ def approx_distinct_videos(
 
 def estimate_months(spark: SparkSession, out_dir: str, first: date, last: date) -> DataFrame:
     """One row with the distinct videos and accounts of the months that start in a date range."""
-    sketches = StoredTable(spark, f"{out_dir}/monthly_sketches").read()
+    sketches = spark.read.parquet(f"{out_dir}/monthly_sketches")
     return sketches.where(F.col("month_start").between(first, last)).agg(
         F.hll_sketch_estimate(F.hll_union_agg("urls")).alias("videos"),
         F.hll_sketch_estimate(F.hll_union_agg("accounts")).alias("active_accounts"),

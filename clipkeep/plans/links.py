@@ -13,8 +13,8 @@ from clipkeep.operators.ranking import first_rows, number_rows
 from clipkeep.operators.rule_tables import RULES_PER_PASS, apply_rules
 from clipkeep.operators.videos import valid_links
 from clipkeep.rules import DEFAULT_RULES, Rules
-from clipkeep.session import output_folder
-from clipkeep.sources.store import StoredTable
+from clipkeep.session import checkpoint, output_folder
+from clipkeep.sources.store import publish
 from clipkeep.sources.tables import read_table
 
 URLS_SHOWN = 5
@@ -33,7 +33,7 @@ def validate_links(
     """
     out = output_folder(spark, out_dir)
     links = read_table(spark, data_dir, "found_links").select(*RUN, "link_no", "url").distinct()
-    judged = links.withColumns(
+    judged = checkpoint(links).withColumns(
         {
             "video_id": video_id("url"),
             "slash_count": slash_count("url"),
@@ -41,8 +41,8 @@ def validate_links(
         }
     )
     passed = is_valid(F.col("verdict"))
-    valid = StoredTable(spark, f"{out}/valid_links").replace(judged.where(passed))
-    dropped = StoredTable(spark, f"{out}/dropped_links").replace(judged.where(~passed))
+    valid = publish(judged.where(passed), f"{out}/valid_links")
+    dropped = publish(judged.where(~passed), f"{out}/dropped_links")
     return valid.unionByName(dropped)
 
 
@@ -174,7 +174,7 @@ def resume_stopped_runs(
         .select(*RUN_VIDEO, "reason", "link_no")
     )
     work = number_rows(left_over, RUN, ["link_no"], "resume_no", "remaining").drop("link_no")
-    return StoredTable(spark, f"{output_folder(spark, out_dir)}/remaining_work").replace(work)
+    return publish(work, f"{output_folder(spark, out_dir)}/remaining_work")
 
 
 def _pattern_sets(patterns: list[Row]) -> list[dict]:

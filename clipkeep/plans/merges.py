@@ -1,8 +1,9 @@
 """Stored tables that are kept up to date batch by batch.
 
 Each table has a function that merges one batch, and a job that feeds a whole input table through it
-in several batches. A batch writes only the keys that it touches. Merging the same rows twice
-changes nothing, and batches whose label is already stored are not even read again.
+in several batches. A batch reads only the buckets of its accounts and writes only the keys that it
+touches. Merging the same rows twice changes nothing, and a batch whose label is already stored is
+passed over, so a label must stand for one set of rows.
 """
 
 from __future__ import annotations
@@ -13,28 +14,31 @@ from pyspark.sql import functions as F
 from clipkeep.functions.text import is_blank, strip
 from clipkeep.functions.units import micros
 from clipkeep.functions.urls import video_id
-from clipkeep.keys import ACCOUNT, FILE, VIDEO
-from clipkeep.operators.history import changed_stays
+from clipkeep.keys import ACCOUNT, FILE, SCAN, VIDEO
+from clipkeep.operators.history import changed_stays, overtaken
 from clipkeep.operators.joins import lookup
-from clipkeep.session import output_folder
+from clipkeep.operators.scans import scanned
+from clipkeep.session import checkpoint, output_folder
 from clipkeep.sources.deliveries import (
     UNPARSABLE,
     cut_into_batches,
     read_json_delivery,
     write_json_delivery,
 )
-from clipkeep.sources.store import KeyedTable, StoredFolder, StoredTable
+from clipkeep.sources.store import MAX_PARTS, KeyedTable, StoredFolder, StoredTable
 from clipkeep.sources.tables import read_table
 
 
 def merge_page_delivery(spark: SparkSession, path: str, out_dir: str, label: str) -> KeyedTable:
     """Merge a delivery of video pages in JSON lines into ``newest_pages``, html included.
 
-    Unusable records go to ``quarantined_pages`` with a reason.
+    Returns ``page_index``, which has all of those pages but their html, and from which the newest
+    are chosen; stored html is never read. Unusable records go to ``quarantined_pages`` with a
+    reason.
     """
-    table = KeyedTable(spark, f"{out_dir}/newest_pages", VIDEO)
-    if table.find(label):
-        return table
+    index = KeyedTable(spark, f"{out_dir}/page_index", VIDEO, by_account=True)
+    if index.find(label):
+        return index
     reason = (
         F.when(F.isnotnull(UNPARSABLE), "unparsable")
         .when(F.isnull("page_id") | F.isnull("account_id") | F.isnull("run_no"), "no_key")
@@ -42,19 +46,26 @@ def merge_page_delivery(spark: SparkSession, path: str, out_dir: str, label: str
         .when(is_blank("html"), "no_html")
         .when(F.isnull("fetched_at"), "no_time")
     )
-    records = read_json_delivery(spark, path, "video_pages").withColumn("reason", reason)
+    delivered = read_json_delivery(spark, path, "video_pages")
+    records = checkpoint(delivered.withColumn("reason", reason))
     bad, good = records.where(F.isnotnull("reason")), records.where(F.isnull("reason"))
-    StoredTable(spark, f"{out_dir}/quarantined_pages").append(bad, label)
-
-    page = ("fetched_at", "page_id", "run_no", "html")
-    pages = good.select(*VIDEO, *page, F.col("fetched_at").alias("first_fetched_at"))
-    if table.has_writes():
-        pages = pages.unionByName(table.rows_for(pages.select(*VIDEO)))
-    newest = pages.groupBy(*VIDEO).agg(
-        F.max(F.struct(*page)).alias("page"), F.min("first_fetched_at").alias("first_fetched_at")
+    StoredTable(spark, f"{out_dir}/quarantined_pages").append_new(bad, label)
+
+    measures = {"html_length": F.length("html").cast("long"), "html_sha256": F.sha2("html", 256)}
+    page = ("fetched_at", "page_id", "run_no", *measures)
+    pages = good.withColumns(measures).select(*VIDEO, *page, "html")
+    rivals = checkpoint(pages.drop("html").withColumn("first_fetched_at", F.col("fetched_at")))
+    if index.has_writes():
+        rivals = rivals.unionByName(index.rows_for(rivals.select(*VIDEO)))
+    newest = checkpoint(
+        rivals.groupBy(*VIDEO)
+        .agg(F.max(F.struct(*page)).alias("page"), F.min("first_fetched_at").alias("first"))
+        .select(*VIDEO, "page.*", F.col("first").alias("first_fetched_at"))
     )
-    table.upsert(newest.select(*VIDEO, "page.*", "first_fetched_at"), label)
-    return table
+    winners = pages.join(newest, [*VIDEO, *page], "left_semi").dropDuplicates([*VIDEO, *page])
+    KeyedTable(spark, f"{out_dir}/newest_pages", VIDEO).append(winners, label)
+    index.upsert(newest, label)
+    return index
 
 
 def ingest_page_snapshots(
@@ -63,22 +74,16 @@ def ingest_page_snapshots(
     """Deliver the saved video pages as JSON lines and keep the newest page of each video.
 
     Returns that page's ids, time, length and SHA-256, and when the video was first saved. Writes
-    ``page_deliveries``, ``newest_pages`` and ``quarantined_pages``.
+    ``page_deliveries``, ``newest_pages``, ``page_index`` and ``quarantined_pages``.
     """
     out = output_folder(spark, out_dir)
     inbox = StoredFolder(spark, f"{out}/page_deliveries")
     pages = read_table(spark, data_dir, "video_pages")
     for batch in cut_into_batches(pages, F.col("page_id"), batch_count):
         delivery = write_json_delivery(batch, inbox)
-        table = merge_page_delivery(spark, delivery, out, batch.label)
-    return table.read().select(
-        *VIDEO,
-        "page_id",
-        "run_no",
-        "fetched_at",
-        "first_fetched_at",
-        F.length("html").cast("long").alias("html_length"),
-        F.sha2("html", 256).alias("html_sha256"),
+        index = merge_page_delivery(spark, delivery, out, batch.label)
+    return index.read().select(
+        *VIDEO, "page_id", "run_no", "fetched_at", "first_fetched_at", "html_length", "html_sha256"
     )
 
 
@@ -89,13 +94,15 @@ def merge_visits(visits: DataFrame, out_dir: str, label: str) -> KeyedTable:
     visits are kept in ``counted_visits``, and the videos of a batch are counted afresh from there.
     """
     spark = visits.sparkSession
-    catalog = KeyedTable(spark, f"{out_dir}/video_catalog", VIDEO)
+    catalog = KeyedTable(spark, f"{out_dir}/video_catalog", VIDEO, by_account=True)
     if catalog.find(label):
         return catalog
-    StoredTable(spark, f"{out_dir}/quarantined_visits").append(visits.where(F.isnull("url")), label)
+    quarantine = StoredTable(spark, f"{out_dir}/quarantined_visits")
+    quarantine.append_new(visits.where(F.isnull("url")), label)
     visits = visits.where(F.isnotnull("url"))
-    counted = StoredTable(spark, f"{out_dir}/counted_visits")
-    counted.append(visits.select(*VIDEO, "visit_id"), label)
+    counted = StoredTable(spark, f"{out_dir}/counted_visits", by_account=True)
+    videos = counted.append(visits.select(*VIDEO, "visit_id"), label).select(*VIDEO)
+    counted.compact(MAX_PARTS)
 
     titled = F.struct("visited_at", "visit_id", strip("title").alias("title"))
     facts = visits.select(
@@ -107,9 +114,7 @@ def merge_visits(visits: DataFrame, out_dir: str, label: str) -> KeyedTable:
         F.col("run_no").alias("last_run_no"),
     )
     if catalog.has_writes():
-        videos = visits.select(*VIDEO)
-        earlier_ids = lookup(counted.read(), videos.distinct(), VIDEO, "left_semi")
-        for earlier in (catalog.rows_for(videos).drop("visit_count"), earlier_ids):
+        for earlier in (catalog.rows_for(videos).drop("visit_count"), counted.rows_for(videos)):
             facts = facts.unionByName(earlier, allowMissingColumns=True)
     merged = facts.groupBy(*VIDEO).agg(
         F.max("last_titled").alias("last_titled"),
@@ -146,11 +151,26 @@ def merge_video_catalog(
 
 
 def merge_scans(entries: DataFrame, out_dir: str, label: str) -> KeyedTable:
-    """Merge a batch of whole scans into ``file_history``. An account's batches come in order."""
-    table = KeyedTable(entries.sparkSession, f"{out_dir}/file_history", [*FILE, "stay_no"])
-    if not table.find(label):
-        history = table.rows_for(entries.select(*ACCOUNT)) if table.has_writes() else None
-        table.upsert(changed_stays(history, entries), label)
+    """Merge a batch of whole scans into ``file_history``, and note them in ``received_scans``.
+
+    A scan that first arrives after a later one of its account cannot be fitted in any more. Its
+    rows go to ``late_entries``; building the history anew takes them in.
+    """
+    spark = entries.sparkSession
+    table = KeyedTable(spark, f"{out_dir}/file_history", [*FILE, "stay_no"], by_account=True)
+    if table.find(label):
+        return table
+    received = StoredTable(spark, f"{out_dir}/received_scans", by_account=True)
+    scans = checkpoint(scanned(entries).select(*SCAN).distinct())
+    history, late = None, entries.limit(0)
+    if table.has_writes():
+        history = checkpoint(table.rows_for(scans.select(*ACCOUNT)))
+        unseen = scans.join(received.read_near(scans), list(SCAN), "left_anti")
+        late = lookup(entries, overtaken(unseen, history), SCAN, "left_semi")
+    StoredTable(spark, f"{out_dir}/late_entries").append(late.select(entries.columns), label)
+    received.append(scans, label)
+    received.compact(MAX_PARTS)
+    table.upsert(changed_stays(history, entries), label)
     return table
 
 
@@ -160,7 +180,8 @@ def merge_file_history(
     """Build, in batches of runs, the history of when each file was in its folder.
 
     One row per stay, an unbroken stretch of scans that hold the name: its first scan, the first
-    scan without the file (null while it is there) and its last known size. Writes ``file_history``.
+    scan without the file (null while it is there) and its last known size. Writes ``file_history``,
+    ``received_scans`` and ``late_entries``.
     """
     out = output_folder(spark, out_dir)
     entries = read_table(spark, data_dir, "folder_entries")

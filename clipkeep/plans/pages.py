@@ -13,7 +13,7 @@ from clipkeep.functions.urls import is_candidate, link_verdict, resolve, video_i
 from clipkeep.operators import pages
 from clipkeep.rules import DEFAULT_RULES, Rules, Selector
 from clipkeep.session import output_folder
-from clipkeep.sources.store import StoredTable
+from clipkeep.sources.store import publish
 from clipkeep.sources.tables import read_pages
 
 LINKS_SHOWN = 10
@@ -36,7 +36,7 @@ def page_elements(spark: SparkSession, data_dir: str, out_dir: str | None = None
         selectors.full_text(element).alias("full_text"),
         "element.lead_text",
     )
-    return StoredTable(spark, f"{output_folder(spark, out_dir)}/page_elements").replace(elements)
+    return publish(elements, f"{output_folder(spark, out_dir)}/page_elements")
 
 
 def listing_link_hits(
@@ -76,6 +76,33 @@ def download_controls(
     return _controls(read_pages(spark, data_dir, "video_pages"), rules.pages.control_selectors)
 
 
+def confirmation_controls(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The button that confirms a download on each page saved after the press, if there is one.
+
+    A selector offers only its first element, and nothing if that is the control that was pressed.
+    """
+
+    def is_unpressed(element: Column) -> Column:
+        return ~F.map_contains_key(element["attrs"], rules.pages.pressed_attribute)
+
+    saved = read_pages(spark, data_dir, "confirmation_pages").select("page_id", "html")
+    hit = selectors.select_best(rules.pages.confirmation_selectors, is_unpressed)
+    return (
+        pages.parse_pages(saved)
+        .withColumn("hit", hit)
+        .select(
+            "page_id",
+            F.isnotnull("hit").alias("has_confirmation"),
+            F.col("hit.rank").alias("rule_rank"),
+            "hit.element.node_no",
+            "hit.element.tag",
+            selectors.full_text(F.col("hit.element")).alias("full_text"),
+        )
+    )
+
+
 def sign_in_controls(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each listing page's sign-in link, button or form field, if it has one.
 

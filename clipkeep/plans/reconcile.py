@@ -9,7 +9,7 @@ from clipkeep.functions.names import is_generic
 from clipkeep.functions.text import is_blank, strip
 from clipkeep.functions.urls import video_id
 from clipkeep.keys import ACCOUNT, RUN, RUN_VIDEO, VIDEO
-from clipkeep.operators.assignment import BIDS_PER_TASK, assign
+from clipkeep.operators.assignment import assign
 from clipkeep.operators.joins import lookup
 from clipkeep.operators.matching import Matcher
 from clipkeep.operators.ranking import number_rows
@@ -17,7 +17,7 @@ from clipkeep.operators.videos import outcome, saved_videos, valid_links
 from clipkeep.plans.backups import Backups
 from clipkeep.rules import DEFAULT_RULES, Rules
 from clipkeep.session import checkpoint, output_folder
-from clipkeep.sources.store import KeyedTable, StoredTable
+from clipkeep.sources.store import KeyedTable, publish
 from clipkeep.sources.tables import read_pages, read_table
 
 
@@ -52,8 +52,8 @@ def reconcile_saved_pages(
     videos = saved_videos(read_pages(spark, data_dir, "video_pages"), rules)
     matches = Backups(spark, data_dir, rules).match_in_runs(videos)
     judged = matches.withColumn("outcome", outcome(F.col("has_control"))).drop("has_control")
-    outcomes = StoredTable(spark, f"{out}/page_outcomes").replace(judged)
-    StoredTable(spark, f"{out}/failed_videos").replace(outcomes.where(F.col("outcome") == "failed"))
+    outcomes = publish(judged, f"{out}/page_outcomes")
+    publish(outcomes.where(F.col("outcome") == "failed"), f"{out}/failed_videos")
     return outcomes
 
 
@@ -77,7 +77,7 @@ def pending_downloads(
     pending = lookup(numbered, read_table(spark, data_dir, "accounts"), ACCOUNT, "left").select(
         *VIDEO, "title", reason.alias("reason"), "item_no", "item_count", "download_dir"
     )
-    return StoredTable(spark, f"{output_folder(spark, out_dir)}/pending_downloads").replace(pending)
+    return publish(pending, f"{output_folder(spark, out_dir)}/pending_downloads")
 
 
 def match_by_id(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -104,10 +104,7 @@ def match_by_title(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
 
 
 def assign_files_one_to_one(
-    spark: SparkSession,
-    data_dir: str,
-    rules: Rules = DEFAULT_RULES,
-    bids_per_task: int = BIDS_PER_TASK,
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Reconcile each run so that no file stands for two videos.
 
@@ -118,5 +115,5 @@ def assign_files_one_to_one(
     videos = checkpoint(backups.run_videos)
     matcher = Matcher(RUN, rules.names)
     offers = matcher.offers(videos, backups.files_before_runs, backups.pairs)
-    chosen = assign(matcher.claims(videos), offers, bids_per_task)
+    chosen = assign(matcher.claims(videos), offers)
     return videos.select(*RUN_VIDEO).join(chosen, list(RUN_VIDEO), "left")

@@ -102,7 +102,7 @@ def videos_saved_elsewhere(
         .groupBy(*ACCOUNT, "key")
         .agg(F.min("file_name").alias("file_name"))
     )
-    noted = lookup(backups.pairs, files.distinct(), FILE, "left_semi")
+    noted = lookup(backups.pairs, files, FILE, "left_semi")
     by_ledger_only = lookup(
         noted.withColumn("key", video_id("url")), by_id, [*ACCOUNT, "key"], "left_anti"
     )

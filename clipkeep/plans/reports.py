@@ -16,7 +16,7 @@ from clipkeep.operators.videos import OUTCOMES, outcome, outcome_totals
 from clipkeep.plans.backups import Backups
 from clipkeep.rules import DEFAULT_RULES, Rules
 from clipkeep.session import checkpoint, output_folder
-from clipkeep.sources.store import StoredTable
+from clipkeep.sources.store import publish
 from clipkeep.sources.tables import read_table
 
 KEYED_METHODS = ("id", "ledger")
@@ -35,7 +35,6 @@ def run_report(
     A matched video was skipped; an unmatched one was downloaded if its control was pressed, and
     failed otherwise. Writes ``run_report`` as 'parquet', 'json' or 'csv', replacing the last one.
     """
-    table = StoredTable(spark, f"{output_folder(spark, out_dir)}/run_report", file_format)
     backups = Backups(spark, data_dir, rules)
     requests = _request_counts(read_table(spark, data_dir, "download_requests"))
     outcomes = (
@@ -58,7 +57,7 @@ def run_report(
             gib(F.col("media_bytes")).alias("media_gib"),
         )
     )
-    return table.replace(report)
+    return publish(report, f"{output_folder(spark, out_dir)}/run_report", file_format)
 
 
 def backup_coverage(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -75,7 +74,7 @@ def backup_coverage(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_R
         "weak_count": F.count_if(~method.isin(*SURE_METHODS)),
         "pending_count": F.count_if(method.isNull()),
     }
-    sizes = backups.current_files.select(*FILE, "is_file", "size_bytes").distinct()
+    sizes = backups.current_files.select(*FILE, "is_file", "size_bytes")
     per_account = (
         backups.current_matches()
         .groupBy(*FILE)

@@ -15,7 +15,7 @@ from clipkeep.operators.ranking import first_rows
 from clipkeep.plans.backups import Backups
 from clipkeep.rules import DEFAULT_RULES, Rules
 from clipkeep.session import checkpoint, output_folder
-from clipkeep.sources.store import StoredFolder, StoredTable
+from clipkeep.sources.store import publish, publish_folder
 from clipkeep.sources.tables import read_table
 
 HOLD_OUT_EVERY = 5
@@ -87,9 +87,9 @@ def learned_match_scores(
     )
     held_out = F.col("review_id") % HOLD_OUT_EVERY == 0
     model = scoring.fit(pairs.withColumn("is_same", F.when(~held_out, F.col("is_same"))))
-    saved = StoredFolder(spark, f"{out}/match_model").save(model, is_full=True)
+    saved = publish_folder(spark, model, f"{out}/match_model")
 
     to_score = pairs.where(held_out | F.isnull("is_same"))
-    scored = scoring.score(to_score, LogisticRegressionModel.load(saved.path))
-    StoredTable(spark, f"{out}/match_model_quality", "json").replace(scoring.quality(scored))
+    scored = scoring.score(to_score, LogisticRegressionModel.load(saved))
+    publish(scoring.quality(scored), f"{out}/match_model_quality", "json")
     return scored.drop("is_same")

@@ -12,7 +12,7 @@ from clipkeep.operators.ranking import least_row
 from clipkeep.operators.rule_tables import RULES_PER_PASS, apply_rules
 from clipkeep.rules import ATTRIBUTE_KINDS, DEFAULT_RULES, Match, Rules, Selector, of_class
 from clipkeep.session import output_folder
-from clipkeep.sources.store import StoredTable
+from clipkeep.sources.store import publish
 from clipkeep.sources.tables import read_all_pages, read_pages, read_table
 
 _USER_RULE_TYPE = f"struct<rule_id:bigint,selector:{selectors.SELECTOR_TYPE}>"
@@ -102,8 +102,8 @@ def custom_selector_hits(
         .when(~F.nvl("match_kind", F.lit("")).isin(*ATTRIBUTE_KINDS), "unknown_kind")
     )
     user_rules = read_table(spark, data_dir, "selector_rules").withColumn("reason", reason)
-    report = StoredTable(spark, f"{output_folder(spark, out_dir)}/unusable_rules")
-    report.replace(user_rules.where(F.isnotnull("reason")))
+    unusable = user_rules.where(F.isnotnull("reason"))
+    publish(unusable, f"{output_folder(spark, out_dir)}/unusable_rules")
 
     parsed = pages.parse_pages(read_all_pages(spark, data_dir).drop("fetched_at"))
     usable = user_rules.where(F.isnull("reason"))

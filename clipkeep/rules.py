@@ -215,6 +215,18 @@ CONTROL_SELECTORS = (
     Selector(12, of_class("download-button")),
 )
 
+# Where a dialog asks to confirm a download.
+CONFIRMATION_SELECTORS = (
+    Selector(1, saying("Download", "button")),
+    Selector(2, DOWNLOAD_LABEL),
+    Selector(3, saying("Confirm", "button")),
+    Selector(4, saying("OK", "button")),
+    Selector(5, saying("Yes", "button")),
+    Selector(6, saying("Download", "button"), attr_is("class", "modal", "div")),
+    Selector(7, saying("Download", "button"), attr_is("class", "popup", "div")),
+    Selector(8, saying("Download", "button"), attr_is("class", "dialog", "div")),
+)
+
 
 @dataclass(frozen=True)
 class PageRules:
@@ -238,9 +250,12 @@ class PageRules:
     error_source_words: tuple[str, ...] = ("not found",)
     # A text with one of these is the site's own wording or a time code, not a title.
     banned_title_words: tuple[str, ...] = ("Reelquay", "Download", "Page not Found", ":")
+    # Browsers mark the control that they have pressed with this attribute.
+    pressed_attribute: str = "data-pressed"
     link_selectors: tuple[Selector, ...] = LINK_SELECTORS
     title_selectors: tuple[Selector, ...] = TITLE_SELECTORS
     control_selectors: tuple[Selector, ...] = CONTROL_SELECTORS
+    confirmation_selectors: tuple[Selector, ...] = CONFIRMATION_SELECTORS
     sign_in_selectors: tuple[Selector, ...] = SIGN_IN_SELECTORS
     video_signs: tuple[Match, ...] = VIDEO_SIGNS
     signed_in_signs: tuple[Match, ...] = SIGNED_IN_SIGNS

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,26 +16,29 @@ UNPARSABLE = "unparsable_record"
 
 
 class Batch(NamedTuple):
-    """Some rows of a table. The label is the same whenever the same table is cut the same way."""
+    """Some rows of a table. The label is a digest of those rows, whatever their order."""
 
     label: str
     rows: DataFrame
 
 
-def cut_into_batches(rows: DataFrame, position: Column, batch_count: int) -> list[Batch]:
-    """Cut the range of a non-null integer ``position`` into ``batch_count`` equal parts."""
+def equal_ranges(rows: DataFrame, position: Column, batch_count: int) -> list[Column]:
+    """Conditions that cut the range of a non-null integer ``position`` into equal parts."""
     if batch_count < 1:
         raise ValueError(f"batch_count must be at least 1, not {batch_count}")
-    low, high, size = rows.agg(F.min(position), F.max(position), F.count("*")).first()
-    low, high = low or 0, high or 0
+    low, high = (end or 0 for end in rows.agg(F.min(position), F.max(position)).first())
     starts = [low + (high + 1 - low) * part // batch_count for part in range(batch_count + 1)]
-    return [
-        Batch(
-            f"{part}_{start}_{end - 1}_of_{size}".replace("-", "m"),
-            rows.where(position.between(start, end - 1)),
-        )
-        for part, (start, end) in enumerate(zip(starts, starts[1:]), 1)
-    ]
+    return [position.between(start, end - 1) for start, end in pairwise(starts)]
+
+
+def cut_into_batches(rows: DataFrame, position: Column, batch_count: int) -> list[Batch]:
+    """The rows of each of the :func:`equal_ranges`, with their labels."""
+    ranges = equal_ranges(rows, position, batch_count)
+    # The hash passes over nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28,0)")
+    hashes = [F.when(is_inside, row_hash) for is_inside in ranges]
+    labels = rows.agg(*(F.concat_ws("_", F.count(own), F.sum(own)) for own in hashes)).first()
+    return [Batch(label.replace("-", "m"), rows.where(own)) for label, own in zip(labels, ranges)]
 
 
 def write_json_delivery(batch: Batch, inbox: StoredFolder) -> str:
@@ -42,7 +46,7 @@ def write_json_delivery(batch: Batch, inbox: StoredFolder) -> str:
     writer = batch.rows.write.format("json").options(
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
     )
-    return inbox.save(writer, is_full=False, label=batch.label).path
+    return inbox.save(writer, is_full=False, label=batch.label)
 
 
 def read_json_delivery(spark: SparkSession, path: str, table: str) -> DataFrame:

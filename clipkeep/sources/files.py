@@ -1,20 +1,16 @@
-"""List folders and write named files from the executors.
+"""List folders from the executors.
 
 Spark's own file sources do not serve for this. They gather a whole listing in one process and leave
-out empty files and names that start with '_', as video ids may. Its writers cannot name a file, and
-commit a folder per account one at a time. A folder here is a mounted path or a URI that Arrow can
-open, such as hdfs://, s3:// or gs://.
+out empty files and names that start with '_', as video ids may. A folder here is a mounted path or
+a URI that Arrow can open, such as hdfs://, s3:// or gs://.
 """
 
 from __future__ import annotations
 
 import os
 import re
-import uuid
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import groupby, islice
-from operator import itemgetter
+from collections.abc import Iterator, Sequence
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -23,13 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clipkeep.functions.batches import ROWS_PER_BATCH, rows_of
+from clipkeep.functions.batches import ROWS_PER_BATCH
 from clipkeep.session import checkpoint, ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
 
-# Readers drop this from the start of a file, so a first line that starts with it needs a second.
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _DETAILS = "is_file boolean, size_bytes bigint, modified_at timestamp_ntz"
 
 
@@ -37,34 +31,18 @@ def list_folders(folders: DataFrame, wanted: Column | None = None) -> DataFrame:
     """One row per entry directly in each ``folder``. No file is opened.
 
     Adds ``file_name``, ``is_file``, ``size_bytes`` and ``modified_at``. A missing folder counts as
-    empty. Names are streamed first, filtered by ``wanted`` and spread over all tasks, so the
-    look-up of sizes and times is shared out even if one folder holds most files.
+    empty. Where a listing brings sizes and times along, as on HDFS and object stores, they are
+    kept. A mounted folder gives only names. These are streamed, filtered by ``wanted`` and spread
+    over all tasks, so their look-up is shared out even if one folder holds most files.
     """
     tasks = task_count(folders.sparkSession)
-    named = _extended(folders, "file_name string")
-    names = folders.repartition(tasks, "folder").mapInArrow(_add_names, named)
-    spread = names.where(F.lit(True) if wanted is None else wanted).repartition(
+    schema = StructType([*folders.schema, *StructType.fromDDL(f"file_name string, {_DETAILS}")])
+    listed = folders.repartition(tasks, "folder").mapInArrow(_add_entries, schema)
+    spread = listed.where(F.lit(True) if wanted is None else wanted).repartition(
         tasks, "folder", "file_name"
     )
     # Folders change, so the listing is taken once and not again when an executor is lost.
-    return checkpoint(spread.mapInArrow(_add_details, _extended(names, _DETAILS)))
-
-
-@dataclass
-class TextFiles:
-    """Writes each ``line`` to its ``file_name`` as UTF-8, in the order of ``line_no``."""
-
-    lines: DataFrame
-
-    def save(self, path: str) -> None:
-        """Write the files into the new folder ``path``."""
-        (
-            self.lines.repartition(task_count(self.lines.sparkSession), "file_name")
-            .sortWithinPartitions("file_name", "line_no")
-            .select("file_name", "line")
-            .mapInArrow(lambda batches: _write_lines(path, batches), "file_count bigint")
-            .count()
-        )
+    return checkpoint(spread.mapInArrow(_complete_details, schema))
 
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
@@ -75,58 +53,42 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.LocalFileSystem(), os.path.abspath(folder)
 
 
-def _extended(rows: DataFrame, columns: str) -> StructType:
-    return StructType([*rows.schema, *StructType.fromDDL(columns)])
-
-
-def _names(folder: str) -> Iterator[str]:
+def _entries(folder: str) -> Iterator[tuple[str, fs.FileInfo | None]]:
     system, path = open_folder(folder)
     if system.get_file_info(path).type != fs.FileType.Directory:
         return
     if isinstance(system, fs.LocalFileSystem):
         with os.scandir(path) as entries:
-            yield from (os.fsencode(entry.name).decode(errors="replace") for entry in entries)
+            yield from ((os.fsencode(own.name).decode(errors="replace"), None) for own in entries)
     else:
-        yield from (entry.base_name for entry in system.get_file_info(fs.FileSelector(path)))
+        yield from ((own.base_name, own) for own in system.get_file_info(fs.FileSelector(path)))
+
 
+def _with_details(rows: pa.RecordBatch, infos: Sequence[fs.FileInfo | None]) -> pa.RecordBatch:
+    is_file = [info and info.type != fs.FileType.Directory for info in infos]
+    times = [info and info.mtime_ns and info.mtime_ns // 1000 for info in infos]
+    return (
+        rows.append_column("is_file", pa.array(is_file, pa.bool_()))
+        .append_column("size_bytes", pa.array([info and info.size for info in infos], pa.int64()))
+        .append_column("modified_at", pa.array(times, pa.timestamp("us")))
+    )
 
-def _add_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _add_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         folders = enumerate(batch["folder"].to_pylist())
-        entries = ((row, name) for row, folder in folders for name in _names(folder))
+        entries = ((row, *entry) for row, folder in folders for entry in _entries(folder))
         while found := list(islice(entries, ROWS_PER_BATCH)):
-            rows, names = zip(*found)
-            yield batch.take(list(rows)).append_column("file_name", pa.array(names))
+            rows, names, infos = zip(*found)
+            named = batch.take(list(rows)).append_column("file_name", pa.array(names))
+            yield _with_details(named, infos)
 
 
-def _add_details(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _complete_details(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        opened = {folder: open_folder(folder) for folder in batch["folder"].unique().to_pylist()}
-        infos = []
-        for folder, name in zip(batch["folder"].to_pylist(), batch["file_name"].to_pylist()):
-            system, path = opened[folder]
-            infos.append(system.get_file_info(f"{path}/{name}"))
-        is_file = [info.type != fs.FileType.Directory for info in infos]
-        times = [info.mtime_ns and info.mtime_ns // 1000 for info in infos]
-        yield (
-            batch.append_column("is_file", pa.array(is_file, pa.bool_()))
-            .append_column("size_bytes", pa.array([info.size for info in infos], pa.int64()))
-            .append_column("modified_at", pa.array(times, pa.timestamp("us")))
-        )
-
-
-def _write_lines(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, path = open_folder(folder)
-    system.create_dir(path)
-    file_count = 0
-    for name, lines in groupby(rows_of(batches), itemgetter(0)):
-        # A file gets its name only when it is whole, so two attempts at a task cannot mix.
-        draft = f"{path}/.{uuid.uuid4().hex}"
-        with system.open_output_stream(draft, compression=None, buffer_size=2**16) as file:
-            for number, (_, line) in enumerate(lines):
-                if number == 0 and line.startswith(_BYTE_ORDER_MARK):
-                    file.write(_BYTE_ORDER_MARK.encode())
-                file.write(f"{line}\n".encode())
-        system.move(draft, f"{path}/{name}")
-        file_count += 1
-    yield pa.record_batch({"file_count": [file_count]})
+        yield batch.filter(batch["is_file"].is_valid())
+        bare = batch.filter(batch["is_file"].is_null()).select(batch.column_names[:-3])
+        mounts = {own: open_folder(own)[1] for own in bare["folder"].unique().to_pylist()}
+        places = zip(bare["folder"].to_pylist(), bare["file_name"].to_pylist())
+        paths = [f"{mounts[folder]}/{name}" for folder, name in places]
+        yield _with_details(bare, fs.LocalFileSystem().get_file_info(paths))

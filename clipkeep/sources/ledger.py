@@ -13,26 +13,24 @@ from clipkeep.keys import ACCOUNT
 from clipkeep.operators.joins import lookup
 from clipkeep.operators.ledger import unnoted
 from clipkeep.operators.ranking import least_row, number_rows
-from clipkeep.sources.files import TextFiles
-from clipkeep.sources.store import MAX_PARTS, StoredFolder, StoredTable
+from clipkeep.sources.paths import SharedPath
+from clipkeep.sources.store import MAX_PARTS, StoredTable, publish_folder
 from clipkeep.sources.tables import schema_of
+from clipkeep.sources.text_files import TextFiles
 
-LINES_PER_FILE = 1_000_000
-_FILE_NAME = r"^(-?[0-9]+)(?:\.([0-9]+))?\.txt\z"
+_FILE_NAME = r"^(-?[0-9]+)\.txt\z"
 
 # Why a line was appended. All of these are null for lines that were collected from a ledger file.
 _ORIGIN = {"url": "string", "file_name": "string", "run_no": "bigint", "request_id": "bigint"}
 
 
-def write_ledger_files(lines: DataFrame, path: str, lines_per_file: int = LINES_PER_FILE) -> str:
-    """Write each account's ``lines``, numbered from 1, and return the folder of the files.
+def write_ledger_files(lines: DataFrame, path: str) -> str:
+    """Publish each account's ``lines`` in the folder ``path``, and return that folder's URI.
 
-    A ledger is the UTF-8 file ``<account_id>.txt``. One that is too long for a single task goes on
-    in ``<account_id>.1.txt`` and so forth. Earlier writes to ``path`` stay whole.
+    A ledger is the one UTF-8 file ``<account_id>.txt``, however long.
     """
-    volume = F.nullif(F.floor((F.col("line_no") - 1) / lines_per_file), F.lit(0))
-    named = lines.withColumn("file_name", F.concat_ws(".", "account_id", volume, F.lit("txt")))
-    return StoredFolder(lines.sparkSession, path).save(TextFiles(named), is_full=True).path
+    named = lines.withColumn("file_name", F.concat_ws(".", "account_id", F.lit("txt")))
+    return publish_folder(lines.sparkSession, TextFiles(named), path)
 
 
 def read_ledger_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,14 +39,11 @@ def read_ledger_files(spark: SparkSession, folder: str) -> DataFrame:
     LF, CR and CRLF end a line. ``line_no`` is a struct that sorts in file order, also where a large
     file is read in many splits. Missing and unreadable files count as empty.
     """
-    if not StoredFolder(spark, folder).exists():
+    if not SharedPath(spark, folder).exists():
         return spark.createDataFrame([], schema_of("ledger_lines"))
     text = spark.read.options(ignoreMissingFiles=True, ignoreCorruptFiles=True).text(folder)
-    account_id, volume = (
-        F.regexp_extract("_metadata.file_name", _FILE_NAME, group).try_cast("long")
-        for group in (1, 2)
-    )
-    place = F.struct(volume, "_metadata.file_block_start", F.monotonically_increasing_id())
+    account_id = F.regexp_extract("_metadata.file_name", _FILE_NAME, 1).try_cast("long")
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     return text.select(
         account_id.alias("account_id"),
         place.alias("line_no"),
@@ -60,7 +55,7 @@ class StoredLedger:
     """An append-only copy of all ledgers: ``account_id``, ``line_no``, ``line`` and its origin."""
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
-        self.table = StoredTable(spark, f"{out_dir}/ledger")
+        self.table = StoredTable(spark, f"{out_dir}/ledger", by_account=True)
 
     @classmethod
     def open(cls, collected: DataFrame, out_dir: str) -> StoredLedger:
@@ -95,9 +90,10 @@ class StoredLedger:
         return self._extend(lines, order)
 
     def _extend(self, lines: DataFrame, order: Sequence[str], label: str = "") -> DataFrame:
-        ends = self.lines().groupBy(*ACCOUNT).agg(F.max("line_no").alias("last_line_no"))
-        numbered = lookup(number_rows(lines, ACCOUNT, order, "new_no"), ends, ACCOUNT, "left")
-        line_no = F.coalesce("last_line_no", F.lit(0)) + F.col("new_no")
+        new = number_rows(lines, ACCOUNT, order, "new_no")
+        ends = self.table.read_near(new).groupBy(*ACCOUNT).agg(F.max("line_no").alias("last_no"))
+        numbered = lookup(new, ends, ACCOUNT, "left")
+        line_no = F.coalesce("last_no", F.lit(0)) + F.col("new_no")
         return self._store(numbered.withColumn("line_no", line_no), label)
 
     def _store(self, lines: DataFrame, label: str = "") -> DataFrame:

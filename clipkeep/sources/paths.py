@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -19,10 +22,47 @@ class SharedPath:
         self._path = self._files.makeQualified(given)
         self.uri: str = self._path.toString()
 
+    def __truediv__(self, name: str) -> SharedPath:
+        return SharedPath(self._spark, f"{self.uri}/{name}")
+
+    def exists(self) -> bool:
+        """Whether anything is there."""
+        return self._files.exists(self._path)
+
+    def is_mounted(self) -> bool:
+        """Whether it is on a mounted file system, not on HDFS or an object store."""
+        return self.uri.startswith("file:")
+
+    def names(self) -> list[str]:
+        """What a small folder holds; nothing if it is missing."""
+        entries = self._files.listStatus(self._path) if self.exists() else ()
+        return [entry.getPath().getName() for entry in entries]
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._path)) as file:
+            return bytes(file.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file, which appears whole or not at all."""
+        draft = SharedPath(self._spark, f"{self.uri}.{uuid.uuid4().hex}")
+        with closing(self._files.create(draft._path, False)) as file:
+            file.write(text.encode())
+        draft.move_to(self)
+
+    def touch(self) -> None:
+        """Create an empty file and its parents."""
+        self._files.create(self._path, False).close()
+
     def make_folder(self) -> None:
         """Create the folder and its parents."""
         self._files.mkdirs(self._path)
 
+    def move_to(self, target: SharedPath) -> None:
+        """Rename it to a path that is still free."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"cannot move {self.uri} to {target.uri}")
+
     def remove(self) -> None:
         """Delete it with all that it holds. Only for what the caller has itself just made."""
         self._files.delete(self._path, True)

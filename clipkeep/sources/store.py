@@ -1,23 +1,29 @@
-"""Stored outputs that a stopped job cannot damage.
+"""Outputs that a stopped job cannot damage. None is deleted, and each has one writer at a time.
 
-Every write goes to a new numbered sub-folder and counts only once the marker ``_FINISHED`` is put
-there. Nothing is overwritten, renamed or deleted, so readers always see a whole state, on
-object stores too. A write may carry a label; repeating a label does nothing, which makes retried
-batches harmless. An output has one writer at a time.
+A result that a job replaces as a whole is *published*: an ordinary folder for any reader.
+
+State that grows batch by batch is *stored*. Every write goes to a new sub-folder, a part, and
+counts only once a numbered entry in ``_log`` names it, so readers always see a whole state. A write
+may carry a label; repeating a label does nothing, which makes retried batches harmless.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clipkeep.keys import ACCOUNT
 from clipkeep.operators.joins import lookup
+from clipkeep.sources.paths import SharedPath
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -28,8 +34,11 @@ FORMAT_OPTIONS = {
 # Tables that are read for every batch are compacted once they have more parts than this.
 MAX_PARTS = 32
 
-_MARKER = "_FINISHED"
-_PART_NAME = re.compile(r"(\d+)-(full|more)-([\w.]*)-[0-9a-f]+")
+# Into how many buckets of accounts a new table is cut, if it is kept by account.
+BUCKETS_SETTING = "spark.clipkeep.stateBuckets"
+DEFAULT_BUCKETS = 8
+
+_PUBLISHED = "_PUBLISHED"
 
 
 class Savable(Protocol):
@@ -38,92 +47,128 @@ class Savable(Protocol):
     def save(self, path: str) -> None: ...
 
 
-class Part(NamedTuple):
-    """One finished write. A full part supersedes all earlier ones."""
+def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+    """Make ``rows`` the table at ``path``, by :func:`publish_folder`, and read them back."""
+    if file_format not in FORMAT_OPTIONS:
+        raise ValueError(f"format must be one of {sorted(FORMAT_OPTIONS)}, not {file_format!r}")
+    spark, options = rows.sparkSession, FORMAT_OPTIONS[file_format]
+    uri = publish_folder(spark, rows.write.format(file_format).options(**options), path)
+    return spark.read.load(uri, file_format, rows.schema, **options)
 
-    number: int
-    is_full: bool
-    label: str
-    path: str
 
+def publish_folder(spark: SparkSession, writer: Savable, path: str) -> str:
+    """Let ``writer`` fill a draft, name it ``path`` once it is whole, and return its URI.
 
-class StoredFolder:
-    """A folder of finished writes, of any format.
-
-    ``path`` becomes a full URI, so that code on the executors finds the folder that Spark means by
-    it, and not one of the same name on their own disks.
+    What was published there before is kept in ``<path>.earlier``. Any other folder that is not
+    empty stays where it is, and the call fails.
     """
+    target = SharedPath(spark, path)
+    if not (target / _PUBLISHED).exists() and target.names():
+        raise FileExistsError(f"{target.uri} holds something that was not published by a job")
+    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft = SharedPath(spark, f"{target.uri}.draft-{stamp}")
+    writer.save(draft.uri)
+    (draft / _PUBLISHED).touch()
+    if target.exists():
+        earlier = SharedPath(spark, f"{target.uri}.earlier")
+        earlier.make_folder()
+        target.move_to(earlier / f"until-{stamp}")
+    draft.move_to(target)
+    return target.uri
+
+
+class StoredFolder:
+    """A folder of finished writes, of any format. No call lists the earlier ones."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path = self._files.makeQualified(self._hadoop_path(path)).toString()
-
-    def exists(self) -> bool:
-        """Whether the folder itself exists, with or without finished writes."""
-        return self._files.exists(self._hadoop_path(self.path))
-
-    def is_mounted(self) -> bool:
-        """Whether the folder is on a mounted file system, not on HDFS or an object store."""
-        return self._files.getUri().getScheme() == "file"
-
-    def parts(self) -> list[Part]:
-        """All finished writes, oldest first."""
-        markers = self._files.globStatus(self._hadoop_path(f"{self.path}/*/{_MARKER}"))
-        folders = (marker.getPath().getParent() for marker in markers or ())
-        names = filter(None, (_PART_NAME.fullmatch(folder.getName()) for folder in folders))
-        return sorted(
-            Part(int(name[1]), name[2] == "full", name[3], f"{self.path}/{name[0]}")
-            for name in names
-        )
+        self._root = SharedPath(spark, path)
+        self.path = self._root.uri
 
-    def live_parts(self) -> list[Part]:
-        """The parts that make up the present state. All others may be archived or expired."""
-        parts = self.parts()
-        return parts[max((at for at, part in enumerate(parts) if part.is_full), default=0) :]
+    def live_parts(self) -> list[str]:
+        """The parts that make up the present state, oldest first."""
+        return [f"{self.path}/{name}" for name in self._live_names(self._last_number())]
 
     def has_writes(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.parts())
+        return self._entry(1).exists()
+
+    def find(self, label: str) -> str | None:
+        """The part of the finished write with this label."""
+        for name in (self._root / f"_labels/{label}").names():
+            if name in self._live_names(int(name.partition("-")[0])):
+                return f"{self.path}/{name}"
+        return None
 
-    def find(self, label: str) -> Part | None:
-        """The finished write with this label."""
-        return next((part for part in self.parts() if part.label == label), None)
+    def save(self, writer: Savable, is_full: bool, label: str = "") -> str:
+        """Let ``writer`` add a part, unless one with the same non-empty label is there.
 
-    def save(self, writer: Savable, is_full: bool, label: str = "") -> Part:
-        """Let ``writer`` add a part, unless one with the same non-empty label is there."""
+        A full part supersedes all earlier ones.
+        """
+        if not re.fullmatch(r"\w*", label):
+            raise ValueError(f"a label holds only letters, digits and '_', not {label!r}")
         if label and (done := self.find(label)):
             return done
-        number = self._next_number()
-        name = f"{number:06d}-{'full' if is_full else 'more'}-{label}-{uuid.uuid4().hex[:8]}"
-        if not _PART_NAME.fullmatch(name):
-            raise ValueError(f"a label holds only letters, digits, '_' and '.', not {label!r}")
+        number = self._last_number() + 1
+        name = f"{number:06d}-{uuid.uuid4().hex[:8]}"
         writer.save(f"{self.path}/{name}")
-        self._files.create(self._hadoop_path(f"{self.path}/{name}/{_MARKER}"), False).close()
-        return Part(number, is_full, label, f"{self.path}/{name}")
+        if label:
+            (self._root / f"_labels/{label}/{name}").touch()
+        kept = [] if is_full else self._live_names(number - 1)
+        self._entry(number).write_text("\n".join([*kept, name]))
+        return f"{self.path}/{name}"
+
+    def _entry(self, number: int) -> SharedPath:
+        return self._root / f"_log/{number:06d}"
+
+    def _live_names(self, number: int) -> list[str]:
+        entry = self._entry(number)
+        return entry.read_text().split() if entry.exists() else []
+
+    def _last_number(self) -> int:
+        beyond = 1
+        while self._entry(beyond).exists():
+            beyond *= 2
+        unknown = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(unknown, True, key=lambda n: not self._entry(n).exists())
 
-    def _next_number(self) -> int:
-        return max((part.number for part in self.parts()), default=0) + 1
+
+class _Layout(NamedTuple):
+    """What a table's first write fixes. Without buckets, ``buckets`` is 0."""
+
+    schema: dict
+    buckets: int
+    key: list[str]
 
 
 class StoredTable(StoredFolder):
-    """A table that is replaced as a whole or appended to."""
+    """A Parquet table that is appended to or replaced.
+
+    If kept ``by_account``, its parts are partitioned into buckets of accounts, and a batch reads
+    only the buckets that it touches.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
-        if file_format not in FORMAT_OPTIONS:
-            raise ValueError(f"format must be one of {sorted(FORMAT_OPTIONS)}, not {file_format!r}")
+    key: Sequence[str] = ()
+
+    def __init__(self, spark: SparkSession, path: str, by_account: bool = False) -> None:
         super().__init__(spark, path)
-        self._format = file_format
-        self._schema: StructType | None = None
+        self._by_account = by_account
+        self._known_layout: _Layout | None = None
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned rows."""
         return self._load(self.live_parts())
 
-    def read_part(self, part: Part) -> DataFrame:
-        """The rows of one write."""
-        return self._load([part])
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """Some of the table that includes all it has on the accounts of ``rows``."""
+        if not self._layout().buckets:
+            return self.read()
+        touched = [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+        return self._load(self.live_parts(), touched)
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that agree with some row of ``keys`` in all of that one's columns."""
+        return lookup(self.read_near(keys), keys.distinct(), keys.columns, "left_semi")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -133,40 +178,60 @@ class StoredTable(StoredFolder):
         """Add ``rows``, and return them as stored."""
         return self._write(rows, is_full=False, label=label)
 
+    def append_new(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Add what ``rows`` holds beyond the stored rows, repeated ones counted."""
+        stored = self.append(rows.exceptAll(self.read()) if self.has_writes() else rows, label)
+        self.compact(MAX_PARTS)
+        return stored
+
     def compact(self, beyond_parts: int = 1) -> None:
         """Rewrite the table as a single part if it consists of more than ``beyond_parts``."""
         if len(self.live_parts()) > beyond_parts:
             self.replace(self.read())
 
-    def _write(self, rows: DataFrame, is_full: bool, label: str = "") -> DataFrame:
-        self._schema = rows.schema
-        writer = rows.write.format(self._format).options(**FORMAT_OPTIONS[self._format])
-        return self.read_part(self.save(writer, is_full, label))
+    def _layout(self) -> _Layout:
+        if self._known_layout is None:
+            if not (self._root / "_layout").exists():
+                raise FileNotFoundError(f"no table is stored in {self.path}")
+            self._known_layout = _Layout(**json.loads((self._root / "_layout").read_text()))
+        return self._known_layout
 
-    def _load(self, parts: Sequence[Part]) -> DataFrame:
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*ACCOUNT), self._layout().buckets).cast("int").alias("_bucket")
+
+    def _write(self, rows: DataFrame, is_full: bool, label: str = "") -> DataFrame:
+        if self._known_layout is None and not (self._root / "_layout").exists():
+            wanted = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+            layout = _Layout(rows.schema.jsonValue(), wanted * self._by_account, list(self.key))
+            (self._root / "_layout").write_text(json.dumps(layout._asdict()))
+        writer = rows.write
+        if self._layout().buckets:
+            bucketed = rows.select("*", self._bucket()).hint("rebalance", "_bucket")
+            writer = bucketed.write.partitionBy("_bucket")
+        return self._load([self.save(writer.format("parquet"), is_full, label)])
+
+    def _load(self, parts: Sequence[str], buckets: Sequence[int] | None = None) -> DataFrame:
         if not parts:
             raise FileNotFoundError(f"no finished write in {self.path}")
-        paths = [part.path for part in parts]
-        return self.spark.read.load(
-            paths, self._format, self._schema, **FORMAT_OPTIONS[self._format]
-        )
+        schema = StructType.fromJson(self._layout().schema).add("_bucket", "integer")
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        rows = reader.parquet(*parts)
+        return (rows if buckets is None else rows.where(rows._bucket.isin(buckets))).drop("_bucket")
 
 
 class KeyedTable(StoredTable):
-    """A Parquet table in which the rows of a key are those of the last write that had the key.
+    """A table in which the rows of a key are those of the last write that had the key.
 
     An upsert writes only the keys that it touches, so its cost follows the batch, not the table.
     The key need not be unique: keyed by run, an upsert replaces whole runs.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], by_account: bool = False
+    ) -> None:
+        super().__init__(spark, path, by_account)
         self.key = list(key)
 
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that agree with some row of ``keys`` in all of that one's columns."""
-        return lookup(self.read(), keys.distinct(), keys.columns, "left_semi")
-
     def upsert(self, rows: DataFrame, label: str = "", clear: DataFrame | None = None) -> DataFrame:
         """Replace the keys in ``rows``, and return the rows as stored.
 
@@ -182,14 +247,16 @@ class KeyedTable(StoredTable):
     def _write(self, rows: DataFrame, is_full: bool, label: str = "") -> DataFrame:
         if "_cleared" not in rows.columns:
             rows = rows.withColumn("_cleared", F.lit(None).cast("boolean"))
-        part = F.lit(self._next_number()).alias("_part", metadata={"key": self.key})
-        return super()._write(rows.select("*", part), is_full, label)
+        return super()._write(
+            rows.withColumn("_part", F.lit(self._last_number() + 1)), is_full, label
+        )
 
-    def _load(self, parts: Sequence[Part]) -> DataFrame:
-        rows = super()._load(parts)
+    def _load(self, parts: Sequence[str], buckets: Sequence[int] | None = None) -> DataFrame:
+        rows = super()._load(parts, buckets)
         columns = [name for name in rows.columns if name not in ("_cleared", "_part")]
         if len(parts) > 1:
-            newest = super()._load(parts[1:]).groupBy(self.key).agg(F.max("_part").alias("_newest"))
+            later = super()._load(parts[1:], buckets)
+            newest = later.groupBy(self.key).agg(F.max("_part").alias("_newest"))
             rows = lookup(rows, newest, self.key, "left").where(
                 F.col("_part") == F.coalesce("_newest", "_part")
             )
@@ -197,10 +264,9 @@ class KeyedTable(StoredTable):
 
 
 def read_output(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """The present rows of any table that a job wrote: stored, keyed or appended by a stream."""
-    if StoredFolder(spark, f"{path}/_spark_metadata").exists():
-        return spark.read.parquet(path)
-    rows = StoredTable(spark, path, file_format).read()
-    if "_part" in rows.columns:
-        return KeyedTable(spark, path, rows.schema["_part"].metadata["key"]).read()
-    return rows
+    """The present rows of any table that a job wrote: published, stored or appended by a stream."""
+    table = StoredTable(spark, path)
+    if not (SharedPath(spark, path) / "_layout").exists():
+        return spark.read.load(path, file_format, **FORMAT_OPTIONS[file_format])
+    key = table._layout().key
+    return (KeyedTable(spark, path, key) if key else table).read()

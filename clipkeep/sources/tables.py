@@ -21,6 +21,10 @@ SCHEMAS = {
         "page_id bigint, account_id bigint, run_no bigint, url string, fetched_at timestamp_ntz, "
         "html string"
     ),
+    "confirmation_pages": (
+        "page_id bigint, account_id bigint, run_no bigint, url string, fetched_at timestamp_ntz, "
+        "html string"
+    ),
     "found_links": (
         "account_id bigint, run_no bigint, link_no bigint, selector_rank int, url string, "
         "link_text string, seen_at timestamp_ntz"

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipkeep.functions.names import base_name
-from clipkeep.functions.units import in_utc, micros
-from clipkeep.sources.deliveries import cut_into_batches
-from clipkeep.sources.store import StoredTable
+from clipkeep.functions.units import micros
+from clipkeep.keys import FILE
+from clipkeep.plans.folders import account_folders, take_scan
+from clipkeep.session import checkpoint
+from clipkeep.sources.deliveries import equal_ranges
+from clipkeep.sources.paths import SharedPath
 from clipkeep.sources.tables import read_table, schema_of
 
 BATCH_COUNT = 3
@@ -31,33 +33,37 @@ def read_stream(
     return reader.parquet(path)
 
 
-def watch_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The files that appear in ``root/<account_id>``, as a stream of folder entries of no run.
+def watch_folders(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """What appears in the folders ``root/<account_id>``, as a stream of folder entries of no run.
 
-    No file is opened. Spark's file source passes over empty files and names that start with '.' or
-    '_'; where those matter, deliver :func:`clipkeep.plans.folders.take_scan` as a stream instead.
+    Every call lists the folders and delivers the names that are new to ``<out_dir>/incoming``, from
+    where a running stream picks them up. Every entry counts, whatever its name and size.
     """
-    listing = "path string, modificationTime timestamp, length bigint, content binary"
-    files = spark.readStream.format("binaryFile").schema(listing).load(f"{root}/*")
-    return files.select(
-        F.split_part("path", F.lit("/"), F.lit(-2)).try_cast("long").alias("account_id"),
-        F.lit(0).cast("long").alias("run_no"),
-        F.lit("watch").alias("phase"),
-        base_name("path").alias("file_name"),
-        F.lit(True).alias("is_file"),
-        F.col("length").alias("size_bytes"),
-        in_utc(F.col("modificationTime")).alias("modified_at"),
-        in_utc(F.current_timestamp()).alias("listed_at"),
-    ).where(F.isnotnull("account_id"))
+    inbox = f"{out_dir}/incoming/watched_folders"
+    entries = take_scan(account_folders(spark, root).withColumn("run_no", F.lit(0)), "watch")
+    known = _delivered(spark, inbox, "folder_entries")
+    entries.join(known, list(FILE), "left_anti").write.parquet(inbox, mode="append")
+    return read_stream(spark, inbox, "folder_entries")
 
 
 def replay(
     spark: SparkSession, data_dir: str, table: str, out_dir: str, batch_count: int = BATCH_COUNT
 ) -> DataFrame:
-    """A stored table as a stream, delivered to ``<out_dir>/incoming`` in its order of arrival."""
-    inbox = StoredTable(spark, f"{out_dir}/incoming/{table}")
-    rows = read_table(spark, data_dir, table)
-    file_count = 0
-    for batch in cut_into_batches(rows, micros(ARRIVAL_TIMES[table]), batch_count):
-        file_count += len(inbox.append(batch.rows, batch.label).inputFiles())
-    return read_stream(spark, f"{inbox.path}/*", table, file_count // batch_count)
+    """A stored table as a stream, delivered to ``<out_dir>/incoming`` in its order of arrival.
+
+    Only the rows that the stream cannot see there yet are delivered, so neither a stop nor a table
+    that has grown makes any row arrive twice.
+    """
+    inbox = f"{out_dir}/incoming/{table}"
+    rows, earlier = read_table(spark, data_dir, table), _delivered(spark, inbox, table)
+    if earlier_files := len(earlier.inputFiles()):
+        rows = checkpoint(rows.exceptAll(earlier))
+    for is_due in equal_ranges(rows, micros(ARRIVAL_TIMES[table]), batch_count):
+        rows.where(is_due).write.parquet(inbox, mode="append")
+    new_files = len(_delivered(spark, inbox, table).inputFiles()) - earlier_files
+    return read_stream(spark, inbox, table, new_files // batch_count)
+
+
+def _delivered(spark: SparkSession, inbox: str, table: str) -> DataFrame:
+    SharedPath(spark, inbox).make_folder()
+    return spark.read.schema(schema_of(table)).parquet(inbox)

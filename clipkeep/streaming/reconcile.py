@@ -8,17 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clipkeep.functions.text import strip
 from clipkeep.keys import ACCOUNT, FILE, PAIR, VIDEO
-from clipkeep.operators.joins import lookup
 from clipkeep.operators.ledger import ledger_pairs
 from clipkeep.operators.matching import Matcher
+from clipkeep.operators.ranking import least_row
 from clipkeep.operators.scans import current_folders
-from clipkeep.plans.backups import Backups
 from clipkeep.rules import DEFAULT_RULES, Rules
 from clipkeep.session import checkpoint, output_folder
 from clipkeep.sources.ledger import StoredLedger
 from clipkeep.sources.store import KeyedTable, StoredTable, read_output
+from clipkeep.sources.tables import read_table
 from clipkeep.streaming.inputs import BATCH_COUNT, replay
 from clipkeep.streaming.runtime import await_all, start, to_batches
+from clipkeep.streaming.summaries import AccountSummary
 
 
 def start_reconcile(
@@ -30,19 +31,29 @@ def start_reconcile(
 ) -> list[StreamingQuery]:
     """Keep ``video_states`` current, and append each video's first unnoted match to ``ledger``.
 
-    Every batch reads the folders and ledgers in ``data_dir`` anew. It stores the videos' states
-    first and derives the ledger lines from what was stored, each under the batch's label, so a
-    batch that is retried at any point neither decides nor appends anything twice.
+    Every batch sees the folders and ledgers in ``data_dir`` as they then stand, but reads only
+    their new files and the stored buckets of its own accounts. It stores the videos' states first
+    and derives the ledger lines from what was stored, each under the batch's label, so a batch that
+    is retried at any point neither decides nor appends anything twice.
     """
     spark = visits.sparkSession
-    ledger = StoredLedger.open(Backups(spark, data_dir).lines, out_dir)
+    ledger = StoredLedger.open(read_table(spark, data_dir, "ledger_lines"), out_dir)
     arrived = StoredTable(spark, f"{out_dir}/arrived_visits")
-    states = KeyedTable(spark, f"{out_dir}/video_states", VIDEO)
+    states = KeyedTable(spark, f"{out_dir}/video_states", VIDEO, by_account=True)
+    folders = AccountSummary(
+        spark, data_dir, "folder_entries", f"{out_dir}/current_folders", current_folders
+    )
+    collected = AccountSummary(
+        spark, data_dir, "ledger_lines", f"{out_dir}/collected_lines", _first_lines
+    )
 
     def reconcile(batch: DataFrame, label: str) -> None:
         titled = batch.groupBy(*VIDEO, strip("title").alias("title"))
         videos = arrived.append(titled.agg(F.count("*").alias("visit_count")), label)
-        found = _find_files(videos, Backups(spark, data_dir, rules), ledger)
+        own_lines = ledger.table.rows_for(videos.select(*VIDEO)).select(*PAIR, "line_no")
+        pairs = ledger_pairs(collected.rows_for(videos)).select(*PAIR, "line_no").union(own_lines)
+        files = folders.rows_for(videos).select(*FILE)
+        found = _find_files(videos, checkpoint(files), checkpoint(pairs), rules)
         earlier = states.rows_for(videos.select(*VIDEO)) if states.has_writes() else None
         stored = states.upsert(_next_states(found, earlier, label), label)
         ledger.append(stored.where(F.col("appended.batch") == label).select(*PAIR), ["url"], label)
@@ -63,7 +74,7 @@ def stream_reconcile(
 
     ``basis`` is 'id', 'ledger' or 'title' for the kind of rule that found the file, or 'pending'.
     A line that this job appended does not upgrade a title match. Writes ``arrived_visits``,
-    ``video_states`` and ``ledger``.
+    ``video_states`` and ``ledger``, and keeps ``current_folders`` and ``collected_lines`` at hand.
     """
     out = output_folder(spark, out_dir)
     visits = replay(spark, data_dir, "video_visits", out, batch_count)
@@ -73,20 +84,15 @@ def stream_reconcile(
     return states.select(*VIDEO, "basis", "file_name", was_appended, "visit_count")
 
 
-def _find_files(videos: DataFrame, backups: Backups, ledger: StoredLedger) -> DataFrame:
-    """One row per video of a batch: a match of any of its titles, and whether that ``is_noted``."""
-    accounts = videos.select(*ACCOUNT).distinct()
+def _first_lines(lines: DataFrame) -> DataFrame:
+    return least_row(lines, [*ACCOUNT, "line"], ["line_no"])
 
-    def of_these_accounts(rows: DataFrame) -> DataFrame:
-        return lookup(rows, accounts, ACCOUNT, "left_semi")
 
-    collected = ledger_pairs(of_these_accounts(backups.lines)).select(*PAIR, "line_no")
-    appended = of_these_accounts(ledger.appended_pairs()).select(*PAIR, "line_no")
-    pairs = checkpoint(collected.union(appended))
-    files = checkpoint(current_folders(of_these_accounts(backups.entries)).select(*FILE))
+def _find_files(videos: DataFrame, files: DataFrame, pairs: DataFrame, rules: Rules) -> DataFrame:
+    """One row per video of a batch: a match of any of its titles, and whether that ``is_noted``."""
     match = F.when(F.isnotnull("method"), F.struct("file_name", "method"))
     return (
-        Matcher(ACCOUNT, backups.rules.names)
+        Matcher(ACCOUNT, rules.names)
         .best_files(videos, files, pairs)
         .groupBy(*VIDEO)
         .agg(F.min(match).alias("match"), F.sum("visit_count").alias("visit_count"))

@@ -9,7 +9,8 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clipkeep.sources.store import KeyedTable, StoredFolder, StoredTable
+from clipkeep.sources.paths import SharedPath
+from clipkeep.sources.store import KeyedTable, StoredTable
 
 # Used for a query unless the session has a value of its own.
 STATE_SETTINGS = {
@@ -66,7 +67,7 @@ def start(
 ) -> StreamingQuery:
     """Start a query that runs every ``interval``, or without one until its input is used up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    is_mounted = StoredFolder(spark, out_dir).is_mounted()
+    is_mounted = SharedPath(spark, out_dir).is_mounted()
     settings = STATE_SETTINGS | (MOUNTED_SETTINGS if is_mounted else {})
     with _STARTING, _default_settings(spark, settings):
         return writer.trigger(**trigger).start(checkpointLocation=f"{out_dir}/progress/{name}")

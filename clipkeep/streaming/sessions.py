@@ -31,7 +31,7 @@ def start_visit_sessions(
     spark = visits.sparkSession
     stall = stall_minutes * MICROS_PER_MINUTE
     slots = StoredTable(spark, f"{out_dir}/visit_slots")
-    sessions = KeyedTable(spark, f"{out_dir}/visit_sessions", RUN)
+    sessions = KeyedTable(spark, f"{out_dir}/visit_sessions", RUN, by_account=True)
 
     def merge(batch: DataFrame, label: str) -> None:
         stretches = slots.append(_as_slots(batch, stall), label)

@@ -24,6 +24,7 @@ _TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 _ROW_NUMBERS = ("page_id", "link_no", "visit_id", "request_id", "line_no", "review_id")
+_MAY_REPEAT = ("found_links", "video_visits", "download_requests", "folder_entries")
 _DEFAULTS = {
     "account_id": 1,
     "run_no": 1,
@@ -42,7 +43,7 @@ def at(seconds):
     return START + timedelta(seconds=seconds)
 
 
-def write_table(path, table, rows):
+def write_table(path, table, rows, copies=1):
     """Write dicts as Parquet. Ids count up, required columns have defaults, others are null."""
     columns = (column.split() for column in SCHEMAS[table].split(", "))
     schema = pa.schema([(name, _TYPES[kind]) for name, kind in columns])
@@ -51,13 +52,17 @@ def write_table(path, table, rows):
         for number, row in enumerate(rows, 1)
     ]
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(filled, schema), path)
+    pq.write_table(pa.Table.from_pylist(filled * copies, schema), path)
 
 
-def write_tables(folder, **tables):
-    """Write all input tables into ``folder``, empty unless given, and return its path."""
+def write_tables(folder, copies=1, **tables):
+    """Write all input tables into ``folder``, empty unless given, and return its path.
+
+    Tables whose rows may repeat hold each of them ``copies`` times.
+    """
     for table in SCHEMAS:
-        write_table(f"{folder}/{table}.parquet", table, tables.pop(table, []))
+        times = copies if table in _MAY_REPEAT else 1
+        write_table(f"{folder}/{table}.parquet", table, tables.pop(table, []), times)
     assert not tables, f"unknown tables: {list(tables)}"
     return str(folder)
 

@@ -137,10 +137,30 @@ def test_assignment_is_lawful_and_repeatable(spark, data_dir, videos, folders, c
     assert_rows(reconcile.assign_files_one_to_one(spark, data_dir), rows)
 
 
-@pytest.mark.parametrize("bids_per_task", [0, 60])
-def test_assignment_of_large_runs(spark, data_dir, videos, folders, bids_per_task):
-    result = reconcile.assign_files_one_to_one(spark, data_dir, bids_per_task=bids_per_task)
-    assert_lawful_assignment(result.collect(), videos, folders)
+def test_assignment_is_the_same_in_large_libraries(spark, awkward_dir, small_group_rows):
+    rows = reconcile.assign_files_one_to_one(spark, awkward_dir).collect()
+    small_group_rows(0)
+    assert_rows(reconcile.assign_files_one_to_one(spark, awkward_dir), rows)
+
+
+def test_repeated_rows_do_not_decide_who_gets_a_file(spark, tmp_path):
+    def assigned(copies):
+        visits = [{"url": video(f"id{n}xyz"), "title": "a" * 20 + "b" * n} for n in (1, 2)]
+        entries = [{"file_name": "a" * 20 + ".mp4"}] * copies
+        folder = write_tables(tmp_path / str(copies), video_visits=visits, folder_entries=entries)
+        return reconcile.assign_files_one_to_one(spark, folder)
+
+    rows = assigned(1).collect()
+    assert sorted(str(row.method) for row in rows) == ["None", "trunc20"]
+    assert_rows(assigned(250_001), rows)
+
+
+def test_similar_names_of_tables_that_are_no_files(spark):
+    queries = spark.range(2).selectExpr("1 AS scope", "concat('holiday number ', id) AS text")
+    columns = "scope int, text string, label string"
+    names = spark.createDataFrame([(1, "holiday number 1", "a")], columns)
+    best = similarity.most_similar(queries, names, ["scope"], 0.9)
+    assert_rows(best, [(1, "holiday number 1", "a", 1.0)])
 
 
 def likeness(title, file_name):
@@ -149,11 +169,7 @@ def likeness(title, file_name):
     return len(left & right) / len(left | right)
 
 
-@pytest.mark.parametrize("limit", [0, 100_000], ids=["indexed", "direct"])
-def test_similar_names_are_the_best(
-    spark, data_dir, videos, folders, small_group_rows, monkeypatch, limit
-):
-    small_group_rows(limit)
+def test_similar_names_are_the_best(spark, data_dir, videos, folders, monkeypatch):
     monkeypatch.setattr(similarity, "NAMES_PER_KEY", 3)
     endings = tuple(f".{ending}" for ending in slow.BY_TITLE)
     expected = {}
@@ -167,3 +183,8 @@ def test_similar_names_are_the_best(
     for row in rows:
         assert row.file_name in folders.names(row[:2])
         assert likeness(videos[row[:3]].title, row.file_name) == row.similarity
+
+
+def test_the_chain_does_not_scan_the_folder_history_again(spark, awkward_dir):
+    scanned = Backups(spark, awkward_dir).current_matches().inputFiles()
+    assert scanned and not any("folder_entries" in file for file in scanned)

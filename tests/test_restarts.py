@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from clipkeep.jobs import JOBS
 from clipkeep.plans import reconcile, sync
@@ -12,6 +13,7 @@ from clipkeep.sources.tables import read_table
 from tests.support import (
     assert_as_stated,
     assert_rows,
+    at,
     read_rows,
     stated_rows,
     video,
@@ -71,12 +73,12 @@ def test_sync_completes_after_stops(spark, awkward_dir, out_dir, with_stops):
 @pytest.mark.parametrize(
     ("name", "stops"),
     [
-        ("ingest_page_snapshots", (6,)),
+        ("ingest_page_snapshots", (7, 9)),
         ("merge_video_catalog", (6, 9)),
-        ("merge_file_history", (2,)),
-        ("stream_new_files", (5,)),
-        ("stream_download_rate", (2, 6)),
-        ("stream_visit_sessions", (6, 8)),
+        ("merge_file_history", (6,)),
+        ("stream_new_files", (2,)),
+        ("stream_download_rate", (1, 3)),
+        ("stream_visit_sessions", (3, 5)),
     ],
 )
 def test_the_unfinished_batch_is_taken_up(spark, awkward_dir, out_dir, with_stops, name, stops):
@@ -90,7 +92,7 @@ def test_a_retried_stream_batch_appends_no_line_twice(spark, tmp_path, out_dir,
         video_visits=[{"url": video("abcde"), "title": "Trip"}],
         folder_entries=[{"file_name": "Trip.mp4"}],
     )
-    states = with_stops(lambda: JOBS["stream_reconcile"](spark, folder, out_dir, batch_count=1), 5)
+    states = with_stops(lambda: JOBS["stream_reconcile"](spark, folder, out_dir, batch_count=1), 6)
     assert_rows(states, [(1, video("abcde"), "title", "Trip.mp4", True, 1)])
     assert_rows(ledger_rows(spark, out_dir), [(1, 1, f"{video('abcde')}|Trip.mp4")])
 
@@ -149,3 +151,53 @@ def test_reconciling_a_run_again_replaces_only_that_run(spark, tmp_path, out_dir
     for name, run_no in (("pending_videos", 1), ("matched_videos", 2)):
         stored = read_output(spark, f"{out_dir}/{name}")
         assert_rows(stored.select("run_no"), [(run_no,)])
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "row"),
+    [
+        ("merge_file_history", "folder_entries", {"file_name": "a.mp4"}),
+        ("merge_video_catalog", "video_visits", {"url": video("abcde")}),
+        ("ingest_page_snapshots", "video_pages", {"url": "u", "html": "x", "fetched_at": at(0)}),
+        ("stream_discover_links", "found_links", {"url": video("abcde")}),
+    ],
+)
+def test_inputs_of_equal_range_and_count_both_arrive(spark, tmp_path, out_dir, name, table, row):
+    for account in (1, 2):
+        folder = write_tables(tmp_path / str(account), **{table: [{**row, "account_id": account}]})
+        result = JOBS[name](spark, folder, out_dir, batch_count=1)
+    assert_rows(result.select("account_id"), [(1,), (2,)])
+
+
+def test_no_link_is_quarantined_twice_after_a_stop_or_growth(spark, tmp_path, out_dir, monkeypatch):
+    links = [{"url": "bad", "seen_at": at(0)}, {"url": video("abcde"), "seen_at": at(9)}]
+    folder = write_tables(tmp_path / "data", found_links=links)
+    write = DataFrameWriter.parquet
+
+    def write_and_stop(*arguments, **options):
+        write(*arguments, **options)
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(DataFrameWriter, "parquet", write_and_stop)
+        JOBS["stream_discover_links"](spark, folder, out_dir)
+    write_tables(folder, found_links=[*links, {"url": "worse", "seen_at": at(5)}])
+    JOBS["stream_discover_links"](spark, folder, out_dir, batch_count=1)
+    assert_rows(read_output(spark, f"{out_dir}/quarantined_links").select("link_no"), [(1,), (3,)])
+
+
+def test_no_visit_is_quarantined_twice_when_the_table_grows(spark, tmp_path, out_dir):
+    for count in (1, 2):
+        folder = write_tables(tmp_path / str(count), video_visits=[{"url": None}] * count)
+        JOBS["merge_video_catalog"](spark, folder, out_dir, batch_count=1)
+    quarantined = read_output(spark, f"{out_dir}/quarantined_visits")
+    assert_rows(quarantined.select("visit_id"), [(1,), (2,)])
+
+
+def test_a_late_scan_is_reported_once_and_a_replayed_one_never(spark, tmp_path, out_dir):
+    entries = [{"run_no": 1, "file_name": "early.mp4"}, {"run_no": 2, "file_name": "later.mp4"}]
+    rows = read_table(spark, write_tables(tmp_path, folder_entries=entries), "folder_entries")
+    for label, batch in enumerate(["run_no = 2", "run_no = 1", "true"]):
+        history = merge_scans(rows.where(batch), out_dir, str(label))
+    assert_rows(history.read().select("file_name"), [("later.mp4",)])
+    assert_rows(read_output(spark, f"{out_dir}/late_entries").select("file_name"), [("early.mp4",)])

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,7 +15,8 @@ from clipkeep.rules import NameRules, Rules
 from clipkeep.session import shared_folder
 from clipkeep.sources import store
 from clipkeep.sources.ledger import write_ledger_files
-from clipkeep.sources.store import KeyedTable, StoredFolder, StoredTable, read_output
+from clipkeep.sources.paths import SharedPath
+from clipkeep.sources.store import KeyedTable, StoredFolder, StoredTable, publish, read_output
 from clipkeep.sources.tables import SchemaError, check_schema, schema_of
 from tests.support import assert_rows, stated_rows, video, write_tables
 
@@ -83,16 +85,53 @@ def test_upserts_replace_and_clear_whole_keys(spark, out_dir, monkeypatch):
     assert len(keyed.live_parts()) == 1
 
 
-@pytest.mark.parametrize("file_format", ["json", "csv"])
-def test_the_report_is_written_in_the_chosen_format(spark, awkward_dir, out_dir, file_format):
+def test_a_batch_reads_only_the_buckets_of_its_accounts(spark, out_dir):
+    keyed = KeyedTable(spark, out_dir, ["account_id"], by_account=True)
+    for value, accounts in (("old", 40), ("new", 20)):
+        keyed.upsert(spark.range(accounts).toDF("account_id").withColumn("value", F.lit(value)))
+    rows = keyed.rows_for(spark.range(19, 21).toDF("account_id"))
+    filters = re.findall(r"PartitionFilters: \[(.*?)]", str(rows._jdf.queryExecution()))
+    assert len(filters) == 2 and all("_bucket" in condition for condition in filters)
+    assert_rows(rows, [(19, "new"), (20, "old")])
+
+
+def test_a_write_hardly_costs_more_after_many_others(spark, out_dir, monkeypatch):
+    folder, nothing = StoredFolder(spark, out_dir), SimpleNamespace(save=lambda path: None)
+    paths, visit = [], SharedPath.__init__
+    monkeypatch.setattr(SharedPath, "__init__", lambda *own: paths.append(visit(*own)))
+    costs = []
+    for number in range(40):
+        paths.clear()
+        part = folder.save(nothing, is_full=True, label=f"batch_{number}")
+        costs.append(len(paths))
+        assert folder.live_parts() == [part]
+    assert costs[-1] <= costs[9] + 4
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "json", "csv"])
+def test_a_plain_reader_finds_only_the_last_report(spark, awkward_dir, out_dir, file_format):
     expected = [tuple(vars(row).values()) for row in stated_rows(awkward_dir, "run_report")]
-    stored = StoredTable(spark, f"{out_dir}/run_report", file_format)
-    stored.replace(table(spark, (1, "an earlier report")))
+    path = f"{out_dir}/run_report"
+    publish(table(spark, (1, "an earlier report")), path)
     report = reports.run_report(spark, awkward_dir, out_dir, file_format=file_format)
     assert_rows(report, expected)
-    read_back = read_output(spark, stored.path, file_format)
-    assert_rows(read_back.select(report.columns), expected)
-    assert list(local(stored.live_parts()[0].path).glob(f"*.{file_format}"))
+    plain = spark.read.load(path, file_format, header=True, inferSchema=True)
+    assert_rows(plain.select(report.columns), expected)
+    assert_rows(spark.read.parquet(f"{path}.earlier/*"), [(1, "an earlier report")])
+
+
+def test_a_failed_publication_leaves_the_table_whole(spark, out_dir):
+    publish(table(spark, (1, "old")), out_dir)
+    with pytest.raises(Exception, match="stopped"):
+        publish(table(spark, (2, "new")).where(F.raise_error("stopped").isNull()), out_dir)
+    assert_rows(spark.read.parquet(out_dir), [(1, "old")])
+
+
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        publish(table(spark, (1, "a")), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
 def test_scan_media_folders(spark, tmp_path):
@@ -148,12 +187,12 @@ def test_import_ledger_files(spark, tmp_path, out_dir):
     assert ledger.import_ledger_files(spark, str(tmp_path / "missing")).count() == 0
 
 
-def test_a_long_ledger_keeps_its_order_across_files_and_splits(spark, out_dir, configure):
+def test_a_long_ledger_is_one_file_and_keeps_its_order_across_splits(spark, out_dir, configure):
     urls = [f"\N{BYTE ORDER MARK}{number * 7919 % 1201}" for number in range(1200)]
     lines = [(5, number, f"{url}|f") for number, url in enumerate(urls, 1)]
     rows = spark.createDataFrame(lines, "account_id long, line_no long, line string")
-    folder = write_ledger_files(rows, out_dir, lines_per_file=100)
-    assert len(list(local(folder).glob("5*.txt"))) == 12
+    folder = write_ledger_files(rows, out_dir)
+    assert [file.name for file in local(folder).glob("*.txt")] == ["5.txt"]
     configure({"spark.sql.files.maxPartitionBytes": "400"})
     pairs = ledger.import_ledger_files(spark, folder)
     assert_rows(pairs.select("pair_no", "url"), enumerate(urls, 1))
@@ -167,8 +206,7 @@ def test_compacted_ledgers_are_text_files_with_a_side_output(spark, tmp_path, ou
         folder_entries=[{"file_name": "1.mp4"}, {"file_name": "2.mp4"}],
     )
     ledger.compact_ledger(spark, folder, out_dir)
-    (written,) = StoredFolder(spark, f"{out_dir}/compacted_ledgers").live_parts()
-    assert local(f"{written.path}/1.txt").read_bytes() == "b|2.mp4\né|1.mp4\n".encode()
+    assert Path(out_dir, "compacted_ledgers/1.txt").read_bytes() == "b|2.mp4\né|1.mp4\n".encode()
     dropped = read_output(spark, f"{out_dir}/dropped_lines").select("old_line_no", "reason")
     assert_rows(dropped, [(2, "file_missing"), (3, "repeat"), (4, "blank")])
 
@@ -186,9 +224,22 @@ def test_page_deliveries_may_come_late_twice_and_broken(spark, tmp_path, out_dir
     (tmp_path / "old.json").write_text(record(2, 3))
     for label, name in enumerate(["new", "old", "old"]):
         pages = merges.merge_page_delivery(spark, f"{tmp_path}/{name}.json", out_dir, str(label))
-    assert_rows(
-        pages.read().select("page_id", "html", "first_fetched_at"),
-        [(1, "<p>\n🎬1", datetime(2024, 1, 3, microsecond=1))],
-    )
+    first_fetches = pages.read().select("page_id", "first_fetched_at")
+    assert_rows(first_fetches, [(1, datetime(2024, 1, 3, microsecond=1))])
+    stored = read_output(spark, f"{out_dir}/newest_pages")
+    assert_rows(stored.select("page_id", "html"), [(1, "<p>\n🎬1")])
     reasons = read_output(spark, f"{out_dir}/quarantined_pages").groupBy("reason").count()
     assert_rows(reasons, [("unparsable", 2), ("no_url", 1), ("no_html", 1), ("no_time", 1)])
+
+
+def test_merging_a_delivery_never_reads_stored_html(spark, tmp_path, out_dir):
+    def merge(page_id):
+        page = {"account_id": 1, "run_no": 1, "url": "u", "fetched_at": "2024-01-01T00:00:00"}
+        delivery = tmp_path / f"{page_id}.json"
+        delivery.write_text(json.dumps({**page, "page_id": page_id, "html": "x" * page_id}))
+        return merges.merge_page_delivery(spark, str(delivery), out_dir, str(page_id))
+
+    merge(1)
+    for file in Path(out_dir, "newest_pages").rglob("*.parquet"):
+        file.write_bytes(b"made unreadable for the test")
+    assert_rows(merge(2).read().select("page_id", "html_length"), [(2, 2)])

@@ -5,11 +5,13 @@ from itertools import count
 import pytest
 
 from clipkeep.keys import PAIR
+from clipkeep.operators.scans import current_folders
 from clipkeep.sources.ledger import StoredLedger
 from clipkeep.sources.store import read_output
 from clipkeep.streaming import arrivals, downloads, reconcile, sessions
 from clipkeep.streaming.inputs import read_stream, watch_folders
 from clipkeep.streaming.runtime import STATE_SETTINGS, await_all
+from clipkeep.streaming.summaries import AccountSummary
 from tests import brute_force as slow
 from tests.support import START, assert_rows, at, read_rows, video, write_table, write_tables
 
@@ -50,11 +52,33 @@ def test_real_folders_can_be_watched(spark, tmp_path, out_dir):
     folder = tmp_path / "folders" / "7"
     (folder / "old").mkdir(parents=True)
     (folder / "old" / "deeper.mp4").write_bytes(b"1")
-    names = ["a b+c%20é.mp4", "notes.txt"]
-    for name in names:
-        (folder / name).write_bytes(b"1")
-        await_all(arrivals.start_new_files(watch_folders(spark, str(folder.parent)), out_dir))
-    assert_rows(read_output(spark, f"{out_dir}/announced_files"), [(7, name) for name in names])
+    names = ["a b+c%20é.mp4", "_b.mp4", "empty.mp4", "notes.txt"]
+    for added in (names[:3], names[3:]):
+        for name in added:
+            (folder / name).write_bytes(b"" if name == "empty.mp4" else b"1")
+        entries = watch_folders(spark, str(folder.parent), out_dir)
+        await_all(arrivals.start_new_files(entries, out_dir))
+    announced = read_output(spark, f"{out_dir}/announced_files")
+    assert_rows(announced, [(7, name) for name in (*names, "old")])
+
+
+def test_a_summary_reads_only_the_files_that_were_added(spark, tmp_path, out_dir):
+    def add(number, *rows):
+        path = tmp_path / "folder_entries.parquet" / f"{number}.parquet"
+        write_table(path, "folder_entries", rows)
+
+    def keep(rows):
+        read.append({file.rpartition("/")[2] for file in rows.inputFiles() if "entries" in file})
+        return current_folders(rows)
+
+    read, accounts = [], spark.range(3).toDF("account_id")
+    summary = AccountSummary(spark, str(tmp_path), "folder_entries", out_dir, keep)
+    add(1, {"file_name": "old"}, {"account_id": 2, "file_name": "other"})
+    summary.rows_for(accounts)
+    add(2, {"run_no": 2, "file_name": "new"}, {"account_id": 2, "run_no": 0, "file_name": "late"})
+    for _ in range(2):
+        assert_rows(summary.rows_for(accounts).select("file_name"), [("new",), ("other",)])
+    assert read == [{"1.parquet"}, {"2.parquet"}]
 
 
 def test_requests_and_files_pair_whichever_comes_first(spark, deliver, out_dir):
