@@ -77,26 +77,34 @@ def publish_folder(spark: SparkSession, writer: Savable, path: str) -> str:
     return target.uri
 
 
+class _Entry(NamedTuple):
+    """A finished write: its part, and the number of the first write that still counts with it."""
+
+    name: str
+    first_live: int
+
+
 class StoredFolder:
-    """A folder of finished writes, of any format. No call lists the earlier ones."""
+    """A folder of finished writes, of any format. A write never lists the earlier ones."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._root = SharedPath(spark, path)
+        self._known_entries: dict[int, _Entry] = {}
         self.path = self._root.uri
 
     def live_parts(self) -> list[str]:
-        """The parts that make up the present state, oldest first."""
-        return [f"{self.path}/{name}" for name in self._live_names(self._last_number())]
+        """The parts that make up the present state, oldest first. All others may be expired."""
+        return [f"{self.path}/{self._entry(number).name}" for number in self._live_numbers()]
 
     def has_writes(self) -> bool:
         """Whether any write has finished."""
-        return self._entry(1).exists()
+        return self._entry(1) is not None
 
     def find(self, label: str) -> str | None:
         """The part of the finished write with this label."""
         for name in (self._root / f"_labels/{label}").names():
-            if name in self._live_names(int(name.partition("-")[0])):
+            if (entry := self._entry(int(name.partition("-")[0]))) and entry.name == name:
                 return f"{self.path}/{name}"
         return None
 
@@ -109,28 +117,28 @@ class StoredFolder:
             raise ValueError(f"a label holds only letters, digits and '_', not {label!r}")
         if label and (done := self.find(label)):
             return done
-        number = self._last_number() + 1
-        name = f"{number:06d}-{uuid.uuid4().hex[:8]}"
+        live = self._live_numbers()
+        name = f"{live.stop:06d}-{uuid.uuid4().hex[:8]}"
         writer.save(f"{self.path}/{name}")
         if label:
             (self._root / f"_labels/{label}/{name}").touch()
-        kept = [] if is_full else self._live_names(number - 1)
-        self._entry(number).write_text("\n".join([*kept, name]))
+        entry = _Entry(name, live.stop if is_full else live.start)
+        (self._root / f"_log/{live.stop:06d}").write_text(json.dumps(entry._asdict()))
         return f"{self.path}/{name}"
 
-    def _entry(self, number: int) -> SharedPath:
-        return self._root / f"_log/{number:06d}"
-
-    def _live_names(self, number: int) -> list[str]:
-        entry = self._entry(number)
-        return entry.read_text().split() if entry.exists() else []
+    def _entry(self, number: int) -> _Entry | None:
+        if number not in self._known_entries:
+            if (file := self._root / f"_log/{number:06d}").exists():
+                self._known_entries[number] = _Entry(**json.loads(file.read_text()))
+        return self._known_entries.get(number)
 
-    def _last_number(self) -> int:
+    def _live_numbers(self) -> range:
+        """Entries are numbered from 1 without gaps, so bisection finds the last."""
         beyond = 1
-        while self._entry(beyond).exists():
+        while self._entry(beyond):
             beyond *= 2
-        unknown = range(beyond // 2 + 1, beyond)
-        return beyond // 2 + bisect_left(unknown, True, key=lambda n: not self._entry(n).exists())
+        free = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._entry(n))
+        return range(self._entry(free - 1).first_live if free > 1 else 1, free)
 
 
 class _Layout(NamedTuple):
@@ -170,9 +178,9 @@ class StoredTable(StoredFolder):
         """The stored rows that agree with some row of ``keys`` in all of that one's columns."""
         return lookup(self.read_near(keys), keys.distinct(), keys.columns, "left_semi")
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(rows, is_full=True)
+        return self._write(rows, is_full=True, label=label)
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add ``rows``, and return them as stored."""
@@ -186,7 +194,7 @@ class StoredTable(StoredFolder):
 
     def compact(self, beyond_parts: int = 1) -> None:
         """Rewrite the table as a single part if it consists of more than ``beyond_parts``."""
-        if len(self.live_parts()) > beyond_parts:
+        if len(self._live_numbers()) > beyond_parts:
             self.replace(self.read())
 
     def _layout(self) -> _Layout:
@@ -247,9 +255,8 @@ class KeyedTable(StoredTable):
     def _write(self, rows: DataFrame, is_full: bool, label: str = "") -> DataFrame:
         if "_cleared" not in rows.columns:
             rows = rows.withColumn("_cleared", F.lit(None).cast("boolean"))
-        return super()._write(
-            rows.withColumn("_part", F.lit(self._last_number() + 1)), is_full, label
-        )
+        numbered = rows.withColumn("_part", F.lit(self._live_numbers().stop))
+        return super()._write(numbered, is_full, label)
 
     def _load(self, parts: Sequence[str], buckets: Sequence[int] | None = None) -> DataFrame:
         rows = super()._load(parts, buckets)

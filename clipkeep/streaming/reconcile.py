@@ -49,7 +49,7 @@ def start_reconcile(
 
     def reconcile(batch: DataFrame, label: str) -> None:
         titled = batch.groupBy(*VIDEO, strip("title").alias("title"))
-        videos = arrived.append(titled.agg(F.count("*").alias("visit_count")), label)
+        videos = arrived.replace(titled.agg(F.count("*").alias("visit_count")), label)
         own_lines = ledger.table.rows_for(videos.select(*VIDEO)).select(*PAIR, "line_no")
         pairs = ledger_pairs(collected.rows_for(videos)).select(*PAIR, "line_no").union(own_lines)
         files = folders.rows_for(videos).select(*FILE)

@@ -34,7 +34,7 @@ def start_visit_sessions(
     sessions = KeyedTable(spark, f"{out_dir}/visit_sessions", RUN, by_account=True)
 
     def merge(batch: DataFrame, label: str) -> None:
-        stretches = slots.append(_as_slots(batch, stall), label)
+        stretches = slots.replace(_as_slots(batch, stall), label)
         if sessions.has_writes():
             stretches = stretches.unionByName(sessions.rows_for(stretches.select(*RUN)))
         sessions.upsert(_join_up(stretches, stall), label)
