@@ -69,7 +69,7 @@ def discover(listing_pages: DataFrame, rules: Rules) -> Discovery:
     """
     flagged = read_listing_pages(listing_pages.select(*PAGE_COLUMNS, "html"), rules.pages)
     pages = checkpoint(flagged.select(*PAGE_COLUMNS, *FLAGS, link_hits(rules.pages).alias("hits")))
-    choices = choose_listings(pages, rules.pages)
+    choices = checkpoint(choose_listings(pages, rules.pages))
     listed = pages.withColumn("priority", _priority(rules.pages))
     picked = lookup(listed, choices, [*RUN, "priority"], "left_semi")
     # Checkpointing ahead of the filter also keeps Spark from resolving each url once per check.

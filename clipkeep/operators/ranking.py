@@ -52,8 +52,12 @@ def first_rows(
     """The first ``limit`` rows of each group.
 
     Spark applies the limit in every task before the shuffle, so a hot group sends only ``limit``
-    rows per task. It does so up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1000 rows.
+    rows per task. It does so up to a threshold, by default 1000 rows; beyond that, groups are
+    numbered in slices instead.
     """
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        numbered = number_rows(rows, group, order, "_number")
+        return numbered.where(F.col("_number") <= limit).drop("_number")
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") <= limit).drop("_place")
 
