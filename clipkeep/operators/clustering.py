@@ -60,12 +60,12 @@ def choose_centres(shapes: DataFrame, scope: Sequence[str], min_similarity: floa
 
 
 def absorb_small_groups(
-    shapes: DataFrame, centres: DataFrame, scope: Sequence[str], min_similarity: float
+    shapes: DataFrame, centres: DataFrame, scope: Sequence[str], min_share: float
 ) -> DataFrame:
     """``centres``, with each small group moved to the large one whose centre is most like its own.
 
-    A group that reaches ``min_similarity`` with no heavier large one stays. A scope has at most
-    ``1 / LARGE_SHARE`` large groups, so every small one can meet them all.
+    It moves if it has ``min_share`` of that centre's tokens, as a mixture of large groups does. A
+    scope has at most ``1 / LARGE_SHARE`` large groups, so every small one can meet them all.
     """
     weights = shapes.join(centres, "shape_id").groupBy("centre_id").agg(F.sum("weight"))
     groups = weights.toDF("shape_id", "weight").join(shapes.drop("weight"), "shape_id")
@@ -78,11 +78,12 @@ def absorb_small_groups(
     def rated(other: Column) -> Column:
         return F.struct(jaccard("tokens", other["tokens"]).alias("similarity"), other.alias("to"))
 
-    nearest = F.array_max(F.transform("large", rated))
+    shared = F.size(F.array_intersect("tokens", "nearest.tokens"))
     moves = (
         lookup(sized.where(~is_large), large, scope)
-        .where(nearest["similarity"] >= min_similarity)
-        .select(F.col("shape_id").alias("centre_id"), nearest["to"]["shape_id"].alias("new_id"))
+        .withColumn("nearest", F.array_max(F.transform("large", rated))["to"])
+        .where(shared >= F.size("nearest.tokens") * min_share)
+        .select(F.col("shape_id").alias("centre_id"), F.col("nearest.shape_id").alias("new_id"))
     )
     return lookup(centres, moves, ["centre_id"], "left").select(
         "shape_id", F.coalesce("new_id", "centre_id").alias("centre_id")
