@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 from clipkeep.jobs import JOBS
@@ -15,25 +15,25 @@ from clipkeep.sources.store import FORMAT_OPTIONS, publish
 ROWS_SHOWN = 20
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the named job, then store its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, source, result, result_format = (
         options.pop(name) for name in ("job", "input", "result", "result_format")
     )
     spark = build_session()
-    rows = JOBS[job](spark, source, **options)
+    rows = jobs[job](spark, source, **options)
     if result:
         publish(rows, result, result_format)
     else:
         rows.show(ROWS_SHOWN, truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A parser with one sub-command per job, whose options are the job's parameters."""
     parser = argparse.ArgumentParser(prog="clipkeep", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
