@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import operator
 import re
 from collections.abc import Callable, Iterable
 
@@ -36,16 +37,18 @@ def bit_ranges(count: int) -> list[range]:
     return [range(64 * part // count, 64 * (part + 1) // count) for part in range(count)]
 
 
-def running_totals(numbers: Column) -> Column:
-    """The sum of an array up to each element, by doubling the reach in every pass."""
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The sum, or maximum, of non-negative numbers up to each, by doubling the reach per pass."""
 
-    def add_earlier(totals: Column, step: Column) -> Column:
+    def widen(totals: Column, step: Column) -> Column:
         reach = F.pow(F.lit(2), step).cast("int")
-        return F.transform(totals, lambda own, at: own + F.zeroifnull(F.get(totals, at - reach)))
+        return F.transform(
+            totals, lambda own, at: combine(own, F.zeroifnull(F.get(totals, at - reach)))
+        )
 
     def total(items: Column) -> Column:
         steps = F.sequence(F.lit(0), F.log2(F.size(items) + 1).cast("int"))
-        return F.aggregate(steps, items, add_earlier)
+        return F.aggregate(steps, items, widen)
 
     return bind(numbers, total)
 
@@ -75,7 +78,7 @@ def find_matches(text: Column, pattern: str) -> Column:
 
     def describe_all(pieces: Column) -> Column:
         places = F.sequence(F.lit(1), F.size(pieces) - 3, F.lit(2))
-        ends = running_totals(F.transform(pieces, lambda piece: F.length(piece)))
+        ends = running(F.transform(pieces, lambda piece: F.length(piece)), operator.add)
         return bind(ends, lambda ends: F.transform(places, lambda at: describe(pieces, ends, at)))
 
     def locate(values: Column) -> Column:

@@ -14,7 +14,7 @@ from operator import attrgetter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipkeep.llm.expressions import bind, find_matches, mentions
+from clipkeep.llm.expressions import bind, find_matches, mentions, running
 
 MIN_SCORE = 0.5
 SUPPORT_BONUS = 0.3
@@ -139,6 +139,35 @@ def find_personal_data(
     return docs.select("doc_id", spans.alias("spans"))
 
 
+def mask_personal_data(
+    docs: DataFrame, recognisers: Sequence[Recogniser] = RECOGNISERS, min_score: float = MIN_SCORE
+) -> DataFrame:
+    """All rows and columns, with a marker such as '[EMAIL]' for each of the ``personal_spans``.
+
+    Spans that overlap become one marker, that of the first. Texts without spans stay as they are.
+    """
+    text = F.col("text")
+    spans = personal_spans(text, recognisers, min_score)
+    names = ("start", "end", "kind")
+    places = F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in names)))
+    masked = bind(F.sort_array(places), lambda own: F.when(F.size(own) > 0, _masked(text, own)))
+    return docs.withColumn("text", F.coalesce(masked, text))
+
+
+def _masked(text: Column, spans: Column) -> Column:
+    def join(characters: Column, reached: Column) -> Column:
+        def up_to(span: Column, at: Column) -> Column:
+            done = F.zeroifnull(F.get(reached, at - 1))
+            gap = F.concat_ws("", F.slice(characters, done + 1, span["start"] - done))
+            return F.when(span["start"] >= done, F.format_string("%s[%S]", gap, span["kind"]))
+
+        rest = F.substr(text, F.element_at(reached, -1) + 1)
+        return F.concat_ws("", F.transform(spans, up_to), rest)
+
+    ends = running(spans["end"], F.greatest)
+    return bind(F.split(text, ""), lambda own: bind(ends, lambda reached: join(own, reached)))
+
+
 def _valid_spans(text: Column, recogniser: Recogniser) -> Column:
     def scored(match: Column) -> Column:
         nearby = F.concat_ws(" ", match["before"], match["after"])

@@ -3,8 +3,9 @@
 import random
 import re
 
-from clipkeep.llm.personal_data import BASE_RECOGNISERS, find_personal_data
+from clipkeep.llm.personal_data import BASE_RECOGNISERS, find_personal_data, mask_personal_data
 from tests.llm.corpus import documents, odd_rows, physical_plan, runs_python
+from tests.support import assert_rows
 
 
 def digits(value):
@@ -77,3 +78,13 @@ def test_odd_rows_have_no_spans(spark):
     found = find_personal_data(documents(spark, odd_rows(0))).collect()
     assert found == [(row[0], []) for row in odd_rows(0)]
     assert find_personal_data(documents(spark, [])).count() == 0
+
+
+def test_masking_replaces_overlapping_spans_once_and_nothing_else(spark):
+    texts = {
+        "🎬 10.0.0.1, é a@b.example": "🎬 [IP], é [EMAIL]",
+        "x10.0.0.1@b.example or +1 10.0.0.1 2345 6789!": "[EMAIL] or [PHONE]!",
+        "100% of 4111 1111 1111 1112": "100% of 4111 1111 1111 1112",
+    }
+    given, expected = ([*odd_rows(10), *enumerate(own)] for own in (texts, texts.values()))
+    assert_rows(mask_personal_data(documents(spark, given)), documents(spark, expected).collect())
