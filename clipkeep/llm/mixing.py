@@ -130,7 +130,8 @@ def deal_blocks(
                 yield pa.record_batch(columns, names=["source_no", "block", "shard"])
 
     shards = spark.range(shard_count, numPartitions=max(1, min(shard_count, task_count(spark))))
-    return shards.mapInArrow(blocks, "source_no bigint, block bigint, shard bigint")
+    # Spark takes this table to be as small as the list of shards, and would broadcast it.
+    return shards.mapInArrow(blocks, "source_no bigint, block bigint, shard bigint").hint("merge")
 
 
 def _slots_of_shard(
