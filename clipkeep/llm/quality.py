@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clipkeep.llm.expressions import constant
 from clipkeep.llm.learning import fit_isotonic, labelled_sample
+from clipkeep.llm.tasks import map_texts
 from clipkeep.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -66,14 +67,12 @@ class QualityModel:
 
         Null and empty texts save nothing with either dictionary and get the score of that tie.
         """
+        return map_texts(self._scores, text.cast("binary"), pa.float64())
 
-        @F.arrow_udf("double")
-        def chances(texts: pa.Array) -> pa.Array:
-            own = self.dictionaries.savings(text.as_py() for text in texts)
-            calibrated = np.interp(own, self.savings, self.chances)
-            return pa.array(calibrated + _TIE_BREAK * ((1 + np.tanh(own)) / 2 - calibrated))
-
-        return chances(text.cast("binary"))
+    def _scores(self, texts: list[bytes | None]) -> np.ndarray:
+        own = self.dictionaries.savings(texts)
+        calibrated = np.interp(own, self.savings, self.chances)
+        return calibrated + _TIE_BREAK * ((1 + np.tanh(own)) / 2 - calibrated)
 
 
 def train_quality_model(

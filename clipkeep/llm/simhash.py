@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from clipkeep.llm.expressions import bind, bit_ranges, constant, signed
 from clipkeep.llm.frames import one_row_per_id, without
+from clipkeep.llm.tasks import map_texts
 from clipkeep.operators.graphs import connected_groups
 from clipkeep.operators.joins import large_groups, lookup
 from clipkeep.session import checkpoint, ship_with_tasks, task_count
@@ -38,12 +39,10 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     is its own only shingle. A null or blank text has fingerprint zero.
     """
 
-    @F.arrow_udf("bigint")
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        found = [_simhash(text.as_py() or b"", shingle_words) for text in texts]
-        return pa.array(found, pa.int64())
+    def fingerprints(texts: list[bytes | None]) -> list[int]:
+        return [_simhash(text or b"", shingle_words) for text in texts]
 
-    return fingerprints(text.cast("binary"))
+    return map_texts(fingerprints, text.cast("binary"), pa.int64())
 
 
 def near_duplicate_groups(

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipkeep.llm.learning import fit_logistic, labelled_sample, probability
+from clipkeep.llm.tasks import map_texts
 from clipkeep.llm.toxicity_grammar import (
     PRIOR_BIAS,
     PRIOR_WEIGHTS,
@@ -49,13 +51,8 @@ class ToxicityModel:
 
     def patterns(self, text: Column) -> Column:
         """A map from each pattern that the whole text matches to its number of matches."""
-
-        @F.arrow_udf("map<string, int>")
-        def matched(texts: pa.Array) -> pa.Array:
-            found = match_patterns((text.as_py() for text in texts), self.lexicon)
-            return pa.array(list(map(dict, found)), pa.map_(pa.string(), pa.int32()))
-
-        return matched(text)
+        match = partial(match_patterns, lexicon=self.lexicon)
+        return map_texts(match, text, pa.map_(pa.string(), pa.int32()))
 
     def score(self, patterns: Column) -> Column:
         """The probability that a text with these ``patterns`` is toxic."""
@@ -96,21 +93,26 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, min_score: float = TOXIC_S
     return docs.where(model.score(model.patterns(F.col("text"))) < min_score)
 
 
-def _without_copies(sample: DataFrame) -> DataFrame:
-    """The rows that share no MinHash band with an earlier drawn row of the same label."""
+def _bands(texts: list[str]) -> Iterator[np.ndarray]:
+    """The MinHash bands of each text's set of words."""
+    factors = np.random.default_rng(0).integers(2**63, size=(_BANDS, _HASHES_PER_BAND, 1)) | 1
+    for text in texts:
+        words = map(str.encode, set(text.split()) or {text})
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64).view(np.int64)
+        yield np.array([(band * hashes).min(axis=1) for band in factors]).sum(axis=1)
 
-    @F.arrow_udf("array<bigint>")
-    def bands(texts: pa.Array) -> pa.Array:
-        factors = np.random.default_rng(0).integers(2**63, size=(_BANDS, _HASHES_PER_BAND, 1)) | 1
 
-        def sketch(text: str) -> np.ndarray:
-            words = map(str.encode, set(text.split()) or {text})
-            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64).view(np.int64)
-            return np.array([(band * hashes).min(axis=1) for band in factors]).sum(axis=1)
+def _terms(texts: list[str]) -> Iterator[set[str]]:
+    """The distinct words and stems of each text."""
+    for text in texts:
+        words = set(filter(str.isalpha, tokens(text)))
+        yield words | stems(words)
 
-        return pa.array([sketch(text.as_py()) for text in texts], pa.list_(pa.int64()))
 
-    banded = sample.select("draw", "label", F.posexplode(bands("text")).alias("band", "value"))
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """The rows that share no MinHash band with an earlier drawn row of the same label."""
+    bands = map_texts(_bands, F.col("text"), pa.list_(pa.int64()))
+    banded = sample.select("draw", "label", F.posexplode(bands).alias("band", "value"))
     firsts = banded.groupBy("label", "band", "value").agg(F.min("draw").alias("draw"))
     originals = firsts.groupBy("draw").count().where(F.col("count") == _BANDS)
     return sample.join(F.broadcast(originals), "draw", "left_semi")
@@ -119,11 +121,6 @@ def _without_copies(sample: DataFrame) -> DataFrame:
 def _learn_insults(sample: DataFrame) -> list[frozenset[str]]:
     """The words and stems that mark toxic texts: in all rows, and in those that do not tune."""
 
-    @F.arrow_udf("array<string>")
-    def terms(texts: pa.Array) -> pa.Array:
-        words = ({word for word in tokens(text.as_py()) if word.isalpha()} for text in texts)
-        return pa.array([own.union(*map(stems, own)) for own in words], pa.list_(pa.string()))
-
     def tally(counts: Column) -> Column:
         toxic = F.count_if(counts & (F.col("label") == 1))
         return F.struct(toxic.alias("toxic"), F.count_if(counts).alias("total"))
@@ -134,7 +131,8 @@ def _learn_insults(sample: DataFrame) -> list[frozenset[str]]:
 
     tallies = [tally(F.lit(True)).alias("whole"), tally(~F.col("tunes")).alias("rest")]
     sizes = sample.agg(*tallies).first()
-    uses = sample.select("label", "tunes", F.explode(terms("text")).alias("term"))
+    terms = map_texts(_terms, F.col("text"), pa.list_(pa.string()))
+    uses = sample.select("label", "tunes", F.explode(terms).alias("term"))
     counted = uses.groupBy("term").agg(*tallies)
     candidates = counted.where(is_mostly_toxic("whole") | is_mostly_toxic("rest")).collect()
     return [
@@ -163,7 +161,7 @@ def _telling_terms(
     }
     best_longer = defaultdict(int)
     for term, toxic in telling.items():
-        for stem in set(stems(term.rstrip("*"))) - {term}:
+        for stem in stems([term.rstrip("*")]) - {term}:
             best_longer[stem] = max(best_longer[stem], toxic)
     return frozenset(t for t, toxic in telling.items() if best_longer[t] < toxic * _COVERED_SHARE)
 

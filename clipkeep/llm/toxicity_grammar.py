@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import reduce
 
 from clipkeep.llm.transducers import ANY, Rule, Transducer
 from clipkeep.session import ship_with_tasks
@@ -60,22 +60,16 @@ class Lexicon:
     report: frozenset[str] = _words("alleged called claimed quoted reported said says told wrote")
     stop: frozenset[str] = _words("although but however")
 
-    def symbol(self, token: str) -> str:
-        """The class of a word or mark."""
-        for name, words in vars(self).items():
-            if token in words:
-                return name
-        return _MARKS.get(token, "word") if self.insult.isdisjoint(stems(token)) else "insult"
-
 
 def tokens(text: str | None) -> list[str]:
     """The lower-cased words of a text, and the marks that end a clause or set off a quotation."""
     return _TOKEN.findall((text or "").lower().replace("’", "'"))
 
 
-def stems(word: str) -> list[str]:
-    """The starts of a word that may stand for it in a lexicon."""
-    return [f"{word[:length]}*" for length in STEM_LENGTHS if length <= len(word)]
+def stems(words: Collection[str]) -> set[str]:
+    """The starts of words that may stand for them in a lexicon."""
+    starts = {word[:length] for length in STEM_LENGTHS for word in words if len(word) >= length}
+    return {f"{start}*" for start in starts}
 
 
 def _transducer(start: str, *rules: Rule) -> Transducer:
@@ -148,5 +142,16 @@ GRAMMAR = reduce(Transducer.compose, (REPORTED_SPEECH, NEGATION, THREAT, INSULT,
 
 def match_patterns(texts: Iterable[str | None], lexicon: Lexicon) -> Iterator[Counter[str]]:
     """For each whole text, how often its clauses match each pattern of ``PRIOR_WEIGHTS``."""
-    symbol = cache(lexicon.symbol)
-    return (GRAMMAR.weigh(map(symbol, tokens(text))) for text in texts)
+    classes = {word: name for name, words in reversed(vars(lexicon).items()) for word in words}
+    classes |= _MARKS
+    shortest = STEM_LENGTHS[0]
+    openings = {term[:shortest] for term in lexicon.insult if term.endswith("*")}
+
+    def by_stem(token: str) -> str:
+        return classes.get(token, "word" if lexicon.insult.isdisjoint(stems([token])) else "insult")
+
+    for text in texts:
+        yield GRAMMAR.weigh(
+            by_stem(token) if token[:shortest] in openings else classes.get(token, "word")
+            for token in tokens(text)
+        )
