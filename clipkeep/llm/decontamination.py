@@ -110,37 +110,29 @@ def within_radius(windows: DataFrame, items: DataFrame, radius: int, blocks: int
 def _matches(texts: DataFrame, items: DataFrame, width: int, rules: LeakRules) -> DataFrame:
     """The verified windows for items whose shingles have ``width`` words."""
     items = _named(items.withColumn("size", _shingle_count(width)))
-    item_shingles = _shingles(items, width)
+    item_shingles = checkpoint(_shingles(items, width))
     item_count = items.select("passage").distinct().count()
     weights = broadcast_if_small(
         item_shingles.groupBy("shingle").agg(_rarity(item_count, F.count("*")).alias("rarity"))
     )
 
-    def weighted(shingles: DataFrame) -> DataFrame:
-        rarity = F.coalesce("rarity", _rarity(item_count, F.lit(1)))
-        return checkpoint(
-            shingles.join(weights, "shingle", "left").select(
-                "passage", "size", "shingle", (F.col("count") * rarity).alias("weight")
-            )
-        )
+    def sketches(shingles: DataFrame) -> DataFrame:
+        weight = F.col("count") * F.coalesce("rarity", _rarity(item_count, F.lit(1)))
+        return _sketches(shingles.join(weights, "shingle", "left").withColumn("weight", weight))
 
     windows = checkpoint(_named(_windows(texts, item_shingles, width, rules.min_similarity)))
-    window_bags, item_bags = weighted(_shingles(windows, width)), weighted(item_shingles)
-    window_prints, item_prints = _fingerprints(window_bags), _fingerprints(item_bags)
-    near = within_radius(window_prints, item_prints, rules.radius, rules.blocks)
-
-    item_side = {"passage": "item", "weight": "item_weight", "total": "item_total"}
-    compared = lookup(near, window_bags.drop("size"), ["passage"])
-    shared = (
-        lookup(compared, item_bags.withColumnsRenamed(item_side), ["item", "shingle"])
-        .groupBy("passage", "item", "distance")
-        .agg(F.sum(F.least("weight", "item_weight")).alias("shared"))
-        .join(window_prints.select("passage", "total"), "passage")
+    of_windows, of_items = sketches(_shingles(windows, width)), sketches(item_shingles)
+    near = within_radius(of_windows, of_items, rules.radius, rules.blocks)
+
+    item_bags = of_items.join(items, "passage").select("passage", "item_id", "bag", "total")
+    pairs = lookup(near, item_bags.toDF("item", "item_id", "item_bag", "item_total"), ["item"])
+    common = F.map_zip_with(
+        "bag", "item_bag", lambda _, own, other: F.least(F.zeroifnull(own), F.zeroifnull(other))
     )
-    item_totals = item_prints.join(items, "passage").select("passage", "total", "item_id")
+    shared = F.aggregate(F.map_values(common), F.lit(0).cast("bigint"), lambda a, b: a + b)
     verified = (
-        lookup(shared, item_totals.withColumnsRenamed(item_side), ["item"])
-        .withColumn("similarity", F.col("shared") / F.greatest("total", "item_total"))
+        pairs.join(of_windows, "passage")
+        .withColumn("similarity", shared / F.greatest("total", "item_total"))
         .where(F.col("similarity") >= rules.min_similarity - _ROUNDING)
     )
     return lookup(windows, verified, ["passage"]).select(
@@ -184,12 +176,14 @@ def _windows(texts: DataFrame, item_shingles: DataFrame, width: int, min_share:
     )
 
 
-def _fingerprints(bags: DataFrame) -> DataFrame:
-    """Each passage's ``total`` weight, and the bits that are set in over half of that weight."""
+def _sketches(shingles: DataFrame) -> DataFrame:
+    """Each passage's ``bag`` of weights, their ``total``, and the bits set in over half of it."""
+    bag = F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("bag")
     votes = (F.expr(f"sum(weight * getbit(shingle, {bit})) AS bit{bit}") for bit in range(64))
-    counted = bags.groupBy("passage", "size").agg(F.sum("weight").alias("total"), *votes)
+    counted = shingles.groupBy("passage", "size").agg(bag, F.sum("weight").alias("total"), *votes)
     bits = " | ".join(f"if(2 * bit{bit} > total, shiftleft(1L, {bit}), 0L)" for bit in range(64))
-    return checkpoint(counted.select("passage", "size", "total", F.expr(bits).alias("fingerprint")))
+    fingerprint = F.expr(bits).alias("fingerprint")
+    return checkpoint(counted.select("passage", "size", "bag", "total", fingerprint))
 
 
 def _words(text: Column) -> Column:
@@ -212,7 +206,7 @@ def _with_shingles(rows: DataFrame, width: int) -> DataFrame:
 
 def _shingles(passages: DataFrame, width: int) -> DataFrame:
     """How often each distinct passage holds each shingle."""
-    distinct = passages.select("passage", "size", "words").distinct()
+    distinct = passages.select("passage", "size", "words").repartition("passage").distinct()
     return _with_shingles(distinct, width).groupBy("passage", "size", "shingle").count()
 
 
