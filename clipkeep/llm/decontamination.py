@@ -35,12 +35,12 @@ class LeakRules:
     A shingle weighs its count times its inverse frequency among the items, so that a template
     which many items share counts little. The similarity is the weight that both have in common,
     over the weight of the heavier. An unchanged copy has distance 0 and similarity 1. At similarity
-    0.9 the default radius admits about 97 in 100 windows, and at 0.8 about two in three.
+    0.9 the default radius admits over 999 in 1,000 windows, and at 0.8 over 97 in 100.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 14
+    radius: int = 19
     blocks: int = 5
 
     def __post_init__(self) -> None:

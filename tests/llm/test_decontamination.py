@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from clipkeep.llm import frames
-from clipkeep.llm.decontamination import drop_contaminated, find_leaks, within_radius
+from clipkeep.llm.decontamination import LeakRules, drop_contaminated, find_leaks, within_radius
 from clipkeep.llm.expressions import signed
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 from tests.support import assert_rows
@@ -37,7 +37,7 @@ def slow_fingerprint(bag):
     return sum(1 << bit for bit, vote in votes.items() if 2 * vote > bag.total())
 
 
-def slow_leaks(doc_id, text):
+def slow_leaks(doc_id, text, radius=LeakRules.radius):
     holders = Counter(shingle for item in ITEMS for shingle in set(shingles(item)))
 
     def weighted(some):
@@ -52,7 +52,7 @@ def slow_leaks(doc_id, text):
             similarity = (window & wanted).total() / max(window.total(), wanted.total())
             if similarity >= 0.8:
                 distance = (slow_fingerprint(window) ^ slow_fingerprint(wanted)).bit_count()
-                found += [(-similarity, start, distance)] * (distance <= 14)
+                found += [(-similarity, start, distance)] * (distance <= radius)
         if found:
             yield doc_id, item_id, *min(found)[1:], -min(found)[0]
 
@@ -77,6 +77,20 @@ def test_leaks_agree_with_brute_force(spark, monkeypatch, broadcast_rows):
     assert_rows(find_leaks(documents(spark, rows), benchmark(spark, enumerate(ITEMS))), expected)
 
 
+def test_copies_that_are_barely_similar_enough_are_found(spark):
+    def retold(number):
+        """An item with other words in place of its last fifth."""
+        words = ITEMS[2 * (number % 4)].split()
+        changed = (len(words) - 4) // 5
+        return f"{' '.join(words[:-changed])} {prose(1_000 + number, changed)}"
+
+    rows = [(n, retold(n)) for n in range(400)]
+    similar = {leak[:2]: leak[4] for row in rows for leak in slow_leaks(*row, radius=64)}
+    assert sum(similarity < 0.83 for similarity in similar.values()) >= 390
+    found = find_leaks(documents(spark, rows), benchmark(spark, enumerate(ITEMS))).collect()
+    assert {leak[:2] for leak in found} <= set(similar) and len(found) >= 0.97 * len(similar)
+
+
 def test_clean_and_odd_rows_stay(spark):
     items = [*enumerate(ITEMS), (None, ITEMS[0]), (20, None), (21, "?!"), (22, "Rare short item")]
     clean = [*odd_rows(0), (10, f"{TEMPLATE} {prose(0, 40)}"), (11, "a rare short story")]
@@ -90,7 +104,7 @@ def test_nothing_leaks_with_an_empty_table(spark, rows, items):
     assert find_leaks(documents(spark, rows), benchmark(spark, items)).count() == 0
 
 
-@pytest.mark.parametrize(("radius", "blocks"), [(14, 5), (3, 4)])
+@pytest.mark.parametrize(("radius", "blocks"), [(19, 5), (14, 5), (3, 4)])
 def test_the_index_finds_every_fingerprint_within_the_radius(spark, radius, blocks):
     rng = random.Random(radius)
     items = [rng.getrandbits(64) for _ in range(30)]
