@@ -23,6 +23,28 @@ DOUBT_PENALTY = 0.2
 # Words that mark a nearby value as made up, or as the number of a thing rather than a person.
 DOUBTING_WORDS = ("dummy", "example", "invoice", "isbn", "order", "sample", "serial", "version")
 
+# The countries that issue international bank account numbers, by the length of those numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 
 @dataclass(frozen=True)
 class Recogniser:
@@ -78,6 +100,15 @@ def _is_issued_ssn(value: Column) -> Column:
     return ~value.rlike("^(?:000|666|9)|-00-|-0000$")
 
 
+def _iban_pattern() -> str:
+    """An account number ends where its country says, also if a word in capitals follows it."""
+    shapes = (
+        rf"(?:{'|'.join(countries.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    )
+    return rf"(?=[A-Z]{{2}}[0-9])\b(?:{'|'.join(shapes)})\b"
+
+
 # Possessive repeats and look-behinds change no match here. They keep the search linear, and off the
 # stack, on very long runs of digits or letters.
 _MAILBOX = "[A-Za-z0-9._%+-]"
@@ -85,7 +116,6 @@ _EMAIL = rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++
 _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"[0-9](?:[ -]?[0-9])++"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-_IBAN = r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"
 _SSN = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 _LOCAL_PHONE = (
     r"(?=[(0-9])(?<![0-9+(])(?<![0-9][ .-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
@@ -105,7 +135,7 @@ BASE_RECOGNISERS = (
 )
 RECOGNISERS = (
     *BASE_RECOGNISERS,
-    Recogniser("iban", _IBAN, passes_mod_97, 0.8, _BANK_WORDS),
+    Recogniser("iban", _iban_pattern(), passes_mod_97, 0.8, _BANK_WORDS),
     Recogniser("short_card", _CARD, _is_card("^(?:3[0-9]{13,14}|4[0-9]{12})$"), 0.5, _CARD_WORDS),
     Recogniser("ssn", _SSN, _is_issued_ssn, 0.3, ("social security", "ssn", "taxpayer")),
     Recogniser("local_phone", _LOCAL_PHONE, lambda v: v.rlike(r"^\(?[2-9]"), 0.3, _PHONE_WORDS),

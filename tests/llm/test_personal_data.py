@@ -56,6 +56,9 @@ def test_checksums_confirm_and_neighbours_adjust(spark):
         "card 4111 1111 1111 1112": [],
         "to GB82 WEST 1234 5698 7654 32.": [("iban", 0.8)],
         "IBAN GB83WEST12345698765432": [],
+        "IBAN BE68 5390 0754 7034 BIC TESTBEBB": [("iban", 1.0)],
+        "NL91ABNA0417164300 BE68539007547034 EUR": [("iban", 0.8), ("iban", 0.8)],
+        "BE685390075470341": [],
         "amex 3782 822463 10005": [("short_card", 0.8)],
         "SSN: 123-45-6789": [("ssn", 0.6)],
         "part 123-45-6789": [],
