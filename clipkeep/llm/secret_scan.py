@@ -20,11 +20,12 @@ from clipkeep.llm.forest import Forest, train_forest
 MIN_SCORE = 0.5
 MARKER = "[SECRET]"
 
-_ASSIGNED = r"""(?:(?<=[=:]["'])|(?<=[=:] ["']))[^\s"']{8,200}+(?=["'])"""
-_URL_PASSWORD = r"(?<=:)(?<=://[\w.-]{1,32}:)[^\s/@:]{6,200}+(?=@)"
+_ASSIGNED = r"""(?:(?<=[=:]["'])|(?<=[=:] ["']))[^\s"']{8,}+(?=["'])"""
+_URL_PASSWORD = r"(?<=:)(?<=://[\w.-]{0,32}:)[^\s/@:]{6,}+(?=@)"
+_BARE_PASSWORD = r"""(?<=PASSWORD=|PASSWD=)(?![$<%{])[^\s"']{8,}+"""
 _WEB_TOKEN = r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"
 _LONG_TOKEN = r"[\w+/-]{16,}+={0,2}"
-_DELIMITED = rf"""(?<=["':])(?:{_ASSIGNED}|{_URL_PASSWORD})"""
+_DELIMITED = rf"""(?<=["':=])(?:{_ASSIGNED}|{_URL_PASSWORD}|{_BARE_PASSWORD})"""
 # The first look-behind rules out most places at once: no candidate starts inside a word.
 CANDIDATE = rf"(?<![\w+/-])(?:{_DELIMITED}|{_WEB_TOKEN}|{_LONG_TOKEN})"
 
@@ -157,7 +158,7 @@ def _features(finding: Column, path: Column, dictionary: Sequence[str]) -> Colum
         "known_prefix": value.rlike(_KNOWN_PREFIX),
         "in_sample_file": path.rlike(_SAMPLE_PATH),
         "in_settings_file": path.rlike(_SETTINGS_PATH),
-        "after_secret_word": mentions(name, SECRET_WORDS) | before.rlike(r"://[\w.-]+:$"),
+        "after_secret_word": mentions(name, SECRET_WORDS) | before.rlike(r"://[\w.-]*:$"),
         "after_harmless_word": mentions(name, HARMLESS_WORDS),
         "before_secret_word": mentions(after, SECRET_WORDS),
         "is_assigned": before.rlike(r"""[=:]\s*["']?$"""),
