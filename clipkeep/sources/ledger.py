@@ -69,7 +69,7 @@ class StoredLedger:
         lines = collected.where(~is_blank("line")).withColumn("text", strip("line"))
         missing = least_row(lookup(lines, known, text, "left_anti"), text, ["line_no"])
         if not missing.isEmpty():
-            ledger._extend(missing, ["line_no"])
+            ledger._extend(missing, ["line_no"], ledger.lines())
         return ledger
 
     def lines(self) -> DataFrame:
@@ -82,16 +82,21 @@ class StoredLedger:
 
     def append(self, pairs: DataFrame, order: Sequence[str], label: str = "") -> DataFrame:
         """Append a line for each pair, in ``order``, and return the new rows."""
-        return self._extend(pairs.withColumn("line", format_line("url", "file_name")), order, label)
+        lines = pairs.withColumn("line", format_line("url", "file_name"))
+        return self._extend(lines, order, self.table.read_near(pairs), label)
 
     def append_missing(self, pairs: DataFrame, order: Sequence[str]) -> DataFrame:
         """Like :meth:`append`, but each line only once and only if the ledger lacks it."""
-        lines = least_row(unnoted(pairs, self.lines()), [*ACCOUNT, "line"], order)
-        return self._extend(lines, order)
-
-    def _extend(self, lines: DataFrame, order: Sequence[str], label: str = "") -> DataFrame:
+        stored = self.lines()
+        lines = least_row(unnoted(pairs, stored), [*ACCOUNT, "line"], order)
+        return self._extend(lines, order, stored)
+
+    def _extend(
+        self, lines: DataFrame, order: Sequence[str], stored: DataFrame, label: str = ""
+    ) -> DataFrame:
+        """Number ``lines`` on from ``stored``, which has all earlier lines of their accounts."""
         new = number_rows(lines, ACCOUNT, order, "new_no")
-        ends = self.table.read_near(new).groupBy(*ACCOUNT).agg(F.max("line_no").alias("last_no"))
+        ends = stored.groupBy(*ACCOUNT).agg(F.max("line_no").alias("last_no"))
         numbered = lookup(new, ends, ACCOUNT, "left")
         line_no = F.coalesce("last_no", F.lit(0)) + F.col("new_no")
         return self._store(numbered.withColumn("line_no", line_no), label)
