@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from clipkeep.operators.scans import after_run, media_totals
 from clipkeep.operators.videos import outcome, outcome_totals, saved_videos
 from clipkeep.plans.backups import Backups
 from clipkeep.rules import DEFAULT_RULES, Rules
-from clipkeep.session import output_folder
+from clipkeep.session import alongside, output_folder
 from clipkeep.sources.ledger import StoredLedger
 from clipkeep.sources.store import KeyedTable
 from clipkeep.sources.tables import read_pages, read_table
@@ -35,30 +37,33 @@ def sync_saved_runs(
     listing_pages = read_pages(spark, data_dir, "listing_pages")
     video_pages = read_pages(spark, data_dir, "video_pages")
     downloads = downloaded_pairs(read_table(spark, data_dir, "download_requests"), backups.entries)
-    ledger = StoredLedger.open(backups.lines, out)
-
-    choices, candidates = discover(listing_pages, rules)
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         return KeyedTable(spark, f"{out}/{name}", RUN).upsert(rows, clear=choices)
 
-    rejected = store("rejected_urls", candidates.where(~F.col("is_valid")).select(*RUN_VIDEO))
+    # Videos are judged by the ledger as it was given, so its copy can be extended meanwhile.
+    with alongside(spark, partial(_note_downloads, downloads, backups.lines, out)) as added:
+        choices, candidates = discover(listing_pages, rules)
+        rejected = store("rejected_urls", candidates.where(~F.col("is_valid")).select(*RUN_VIDEO))
 
-    videos = candidates.where("is_valid").select(*RUN_VIDEO)
-    read = videos.join(saved_videos(video_pages, rules), list(RUN_VIDEO), "left")
-    matches = backups.match_in_runs(read)
-    outcomes = store("video_outcomes", matches.withColumn("outcome", outcome(F.col("has_control"))))
-
-    ledger.append_missing(downloads, ["request_id"])
-    # Counted from the stored ledger, so lines that were appended before a stop are included.
-    added = ledger.appended_pairs().groupBy(*RUN).agg(F.count("request_id").alias("ledger_added"))
+        videos = candidates.where("is_valid").select(*RUN_VIDEO)
+        read = videos.join(saved_videos(video_pages, rules), list(RUN_VIDEO), "left")
+        judged = backups.match_in_runs(read).withColumn("outcome", outcome(F.col("has_control")))
+        outcomes = store("video_outcomes", judged)
 
     report = choices.select(*RUN, "status")
     for totals in (
         rejected.groupBy(*RUN).agg(F.count("*").alias("rejected")),
         outcome_totals(outcomes),
-        added,
+        added.result(),
         media_totals(after_run(backups.entries), RUN, rules.names),
     ):
         report = report.join(totals, list(RUN), "left")
     return store("sync_report", report.fillna(0))
+
+
+def _note_downloads(downloads: DataFrame, collected: DataFrame, out_dir: str) -> DataFrame:
+    """Extend the stored ledger, and count each run's lines in it, also those from before a stop."""
+    ledger = StoredLedger.open(collected, out_dir)
+    ledger.append_missing(downloads, ["request_id"])
+    return ledger.appended_pairs().groupBy(*RUN).agg(F.count("request_id").alias("ledger_added"))

@@ -5,10 +5,11 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -71,6 +72,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def alongside(spark: SparkSession, work: Callable[[], object]) -> Iterator[Future]:
+    """Run the Spark jobs of ``work`` beside those of a block, so that each fills the other's gaps.
+
+    They belong to the caller's job group. The block ends only once ``work`` has, also after an
+    error, so no write outlasts it; it fails if ``work`` did.
+    """
+    shared_folder(spark)
+    with ThreadPoolExecutor(1) as pool:
+        outcome = pool.submit(inheritable_thread_target(spark)(work))
+        yield outcome
+    outcome.result()
+
+
 def task_count(spark: SparkSession) -> int:
     """Over how many tasks to spread work whose cost does not show in the size of its rows."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
