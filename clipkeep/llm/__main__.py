@@ -8,11 +8,14 @@ REPORTS = (
     queries.quality_scores,
     queries.simhash_groups,
     queries.repeat_removal,
+    queries.shared_line_removal,
     queries.benchmark_leaks,
     queries.secret_findings,
     queries.personal_data_findings,
     queries.source_mix,
     queries.embedding_neighbours,
+    queries.whitened_embeddings,
+    queries.top_collocations,
     queries.warc_round_trip,
 )
 

@@ -8,9 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipkeep.llm.collocations import Mining, collocations
 from clipkeep.llm.decontamination import find_leaks
+from clipkeep.llm.expressions import constant
 from clipkeep.llm.frames import read_corpus_table, spread
 from clipkeep.llm.learning import is_held_out, training_labels
+from clipkeep.llm.line_dedup import drop_shared_lines
 from clipkeep.llm.mixing import Recipe, plan_mix
 from clipkeep.llm.neighbours import nearest_neighbours
 from clipkeep.llm.page_archive import archive_pages, base32_sha1, read_responses, read_revisits
@@ -21,9 +24,66 @@ from clipkeep.llm.secret_examples import starter_findings
 from clipkeep.llm.secret_scan import scan_secrets, train_secret_model
 from clipkeep.llm.simhash import near_duplicate_groups
 from clipkeep.llm.toxicity import TOXIC_SCORE, score_toxicity, train_toxicity_model
+from clipkeep.llm.whitening import fit_whitening, whiten
 from clipkeep.session import output_folder
 
 RECIPE = Recipe(weights=(5, 2, 1), share=1.0, max_repeats=3)
+PHRASES_SHOWN = 2_000
+
+# What two of the reports return, as plain DuckDB SQL.
+SHARED_LINE_REMOVAL_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
+), keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines
+), judged AS (
+    SELECT *, length(key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY key) AS goes FROM keyed
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT goes), ''))
+           AS kept_sha256
+FROM judged
+GROUP BY doc_id
+"""
+TOP_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           regexp_extract_all(unnest(regexp_split_to_array(
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[.,;:!?\n-\r]')), '[^ \t]+') AS words
+    FROM documents
+), uses AS (
+    SELECT lang, words, size, unnest(range(1, len(words) - size + 2)) AS start
+    FROM pieces, range(1, 6) AS sizes(size)
+), counts AS (
+    SELECT lang, size, array_to_string(words[start:start + size - 1], ' ') AS phrase, count(*) AS a
+    FROM uses GROUP BY ALL HAVING a >= 100
+), cuts AS (
+    SELECT *, string_split(phrase, ' ') AS words, unnest(range(1, size)) AS cut
+    FROM counts AS own
+    WHERE NOT EXISTS (
+        SELECT 1 FROM counts AS longer
+        WHERE longer.lang = own.lang AND longer.size > own.size AND longer.a >= own.a
+          AND contains(' ' || longer.phrase || ' ', ' ' || own.phrase || ' '))
+), scored AS (
+    SELECT cuts.lang, cuts.phrase, cuts.a, head.a AS l, tail.a AS r, n,
+           (1000::HUGEINT * cuts.a * n // (head.a::HUGEINT * tail.a))::BIGINT AS score
+    FROM cuts
+    JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+    JOIN counts AS head
+      ON head.lang = cuts.lang AND head.phrase = array_to_string(words[1:cut], ' ')
+    JOIN counts AS tail
+      ON tail.lang = cuts.lang AND tail.phrase = array_to_string(words[cut + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored
+QUALIFY rank <= 2000
+"""
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +197,54 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(score_toxicity(docs, train_toxicity_model(docs, labels)), TOXIC_SCORE)
 
 
+def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the lines that one with a smaller id has too."""
+    cleaned = drop_shared_lines(_documents(spark, data_dir), min_chars=10, min_docs=2)
+    digest = F.sha2("kept", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's whitened coordinate on the first four components, with figures of the fit.
+
+    ``deviation`` is the squared distance of the vector's grid point from the mean of the ``n``
+    distinct points, times n². It is exact, or null if it does not fit 64 bits.
+    """
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    fit = fit_whitening(vectors, components=4, scale=256)
+    count = F.lit(fit.count).cast("decimal(18,0)")
+
+    def offset(entry: Column, total: Column) -> Column:
+        return (F.zeroifnull(entry).cast("decimal(19,0)") * count - total).try_cast("bigint")
+
+    deviation = F.aggregate(
+        F.zip_with("point", constant(fit.sums, "array<decimal(38,0)>"), offset),
+        F.lit(0).cast("bigint"),
+        lambda total, own: F.try_add(total, F.try_multiply(own, own)),
+    )
+    measured = whiten(vectors, fit).select("vec_id", "whitened", deviation.alias("deviation"))
+    return measured.select("*", F.posexplode("whitened").alias("place", "coordinate")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        count.cast("bigint").alias("n"),
+        "deviation",
+        F.col("coordinate").alias("whitened"),
+        constant(fit.explained, "array<double>")[F.col("place")].alias("explained"),
+        F.lit(fit.identity_error).alias("identity_error"),
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's firmest phrases of 2 to 5 words that occur at least 100 times.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the sides of its weakest cut, and ``n`` all words.
+    """
+    ranked = collocations(_documents(spark, data_dir), Mining(min_count=100, max_words=5))
+    counts = {"count": "a", "left_count": "l", "right_count": "r", "word_count": "n"}
+    shown = ranked.where(F.col("rank") <= PHRASES_SHOWN).withColumnsRenamed(counts)
+    return shown.select("lang", "rank", "phrase", *counts.values(), "score")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents"))
 

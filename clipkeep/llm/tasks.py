@@ -1,15 +1,19 @@
-"""Python functions of whole texts as columns, with a bound on what a task holds at once."""
+"""What Python tasks on whole texts share: a bound on their batches, and tables that they read."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from clipkeep.session import ship_with_tasks
+from clipkeep.sources.files import open_folder
 
 ship_with_tasks(__name__)
 
@@ -20,11 +24,15 @@ BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 _TEXTS_AT_ONCE = 128
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Give ``BATCH_SETTING`` a value if it has none. It must last, as plans are run later."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_SIZE)
+
+
 def map_texts(function: Callable[[list], Iterable], text: Column, result: pa.DataType) -> Column:
     """What ``function`` gives for each text. It gets a few at a time, as strings or as bytes."""
-    settings = SparkSession.active().conf
-    if settings.get(BATCH_SETTING, None) is None:
-        settings.set(BATCH_SETTING, BATCH_SIZE)
+    bound_batches(SparkSession.active())
 
     @F.arrow_udf(from_arrow_type(result))
     def mapped(texts: pa.Array) -> pa.Array:
@@ -33,3 +41,19 @@ def map_texts(function: Callable[[list], Iterable], text: Column, result: pa.Dat
         return pa.chunked_array(parts, result).combine_chunks()
 
     return mapped(text)
+
+
+def read_in_task(folder: str) -> Iterable[pa.RecordBatch]:
+    """The rows of a Parquet folder that Spark wrote to shared storage; none if it is missing."""
+    system, path = open_folder(folder)
+    for file in system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+        if file.extension == "parquet":
+            with pq.ParquetFile(file.path, filesystem=system) as opened:
+                yield from opened.iter_batches(use_threads=False)
+
+
+def scramble(numbers: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers mixed one to one, by the finaliser of SplitMix64."""
+    numbers = (numbers ^ numbers >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    numbers = (numbers ^ numbers >> 27) * np.uint64(0x94D049BB133111EB)
+    return numbers ^ numbers >> 31

@@ -3,6 +3,8 @@
 import base64
 import hashlib
 
+import duckdb
+import numpy as np
 import pytest
 import xxhash
 
@@ -73,3 +75,35 @@ def test_personal_data_findings(spark, corpus_dir):
         queries.personal_data_findings(spark, corpus_dir).where("doc_id != 2"),
         [(1, 1, 1, 0, 0, sha256(base), f"{base},iban:23:45"), (3, 0, 0, 0, 0, sha256(""), "")],
     )
+
+
+def test_whitened_embeddings(spark, corpus_dir):
+    rows = queries.whitened_embeddings(spark, corpus_dir).orderBy("vec_id", "component").collect()
+    deviations = {50: 37, 51: 61, 52: 16}
+    assert [row[:4] for row in rows] == [
+        (vec_id, component, 3, 256**2 * own)
+        for vec_id, own in deviations.items()
+        for component in (1, 2)
+    ]
+    whitened = np.reshape([row.whitened for row in rows], (3, 2))
+    assert np.allclose(np.cov(whitened.T, bias=True), np.eye(2))
+    assert rows[0].explained == pytest.approx(1 - rows[1].explained) and rows[0].explained > 0.5
+    assert all(row.identity_error < 1e-12 for row in rows)
+
+
+@pytest.mark.parametrize(
+    ("report", "statement"),
+    [
+        (queries.shared_line_removal, queries.SHARED_LINE_REMOVAL_SQL),
+        (queries.top_collocations, queries.TOP_COLLOCATIONS_SQL),
+    ],
+    ids=["lines", "collocations"],
+)
+def test_report_agrees_with_its_statement(spark, sample_dir, report, statement):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        stated = connection.sql(statement)
+        columns, rows = stated.columns, stated.fetchall()
+    result = report(spark, sample_dir)
+    assert result.columns == columns and rows
+    assert_rows(result, rows)

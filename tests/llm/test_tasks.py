@@ -5,14 +5,27 @@ import sys
 
 from pyspark import cloudpickle
 
-from clipkeep.llm import neighbours, quality, repeat_pieces, toxicity_grammar, warc
+from clipkeep.llm import (
+    line_dedup,
+    neighbours,
+    phrase_counts,
+    quality,
+    repeat_pieces,
+    spectrum,
+    toxicity_grammar,
+    warc,
+)
 
 
 def test_task_code_loads_where_the_library_is_not_installed():
     sent = [
+        line_dedup.LineIndex,
         neighbours.PrefixForest,
+        phrase_counts.Proposals,
+        phrase_counts.Words,
         quality.QualityModel,
         repeat_pieces.repeated_runs,
+        spectrum.polynomial_modulo,
         toxicity_grammar.match_patterns,
         warc.WarcSource,
     ]
