@@ -153,3 +153,10 @@ def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             elements, page_text = _parse(pages["html"].to_pylist())
             parsed = pages.append_column("elements", elements).append_column("page_text", page_text)
             yield parsed.drop_columns("html")
+
+
+def style_sheets(page: bytes) -> tuple[str, ...]:
+    """The content of each of a page's style elements."""
+    tags = (_TAG.match(markup) for markup in _MARKUP.findall(page) if markup[1] in b"sS")
+    styles = (tag for tag in tags if tag and tag[2].lower() == b"style")
+    return tuple(tag.string[tag.end() :].decode() for tag in styles)

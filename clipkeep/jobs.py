@@ -15,10 +15,12 @@ from clipkeep.plans import (
     ledger,
     library,
     links,
+    logs,
     merges,
     pages,
     reconcile,
     recovery,
+    repair,
     reports,
     reviews,
     selectors,
@@ -26,6 +28,7 @@ from clipkeep.plans import (
 )
 from clipkeep.streaming import arrivals, sessions
 from clipkeep.streaming.downloads import stream_download_rate, stream_pair_downloads
+from clipkeep.streaming.folders import stream_watch_folders
 from clipkeep.streaming.reconcile import stream_reconcile
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -39,6 +42,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         pages.page_flags,
         pages.video_titles,
         pages.download_controls,
+        pages.rendered_page_readings,
         pages.confirmation_controls,
         pages.sign_in_controls,
         pages.empty_listing_diagnostics,
@@ -46,6 +50,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         selectors.page_selector_hits,
         selectors.selector_yield,
         selectors.custom_selector_hits,
+        selectors.path_selector_hits,
         selectors.learn_title_selectors,
         layouts.page_layout_drift,
         layouts.page_layout_clusters,
@@ -76,14 +81,17 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         ledger.import_ledger_files,
         ledger.load_ledger_files,
         ledger.update_ledger,
+        ledger.pair_downloads_one_to_one,
         ledger.backfill_ledger,
         ledger.audit_ledger,
         ledger.misnoted_ledger_pairs,
         ledger.compact_ledger,
+        repair.repair_ledger,
         ledger.follow_renamed_files,
         ledger.ledger_link_groups,
         ledger.ledger_membership_filter,
         folder_ledgers.extend_folder_ledgers,
+        logs.load_run_logs,
         folders.scan_media_folders,
         folders.snapshot_folders,
         folders.folder_diff,
@@ -102,6 +110,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         merges.merge_file_history,
         arrivals.stream_discover_links,
         arrivals.stream_new_files,
+        stream_watch_folders,
         stream_pair_downloads,
         stream_download_rate,
         sessions.stream_visit_sessions,

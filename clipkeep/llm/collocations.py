@@ -3,7 +3,7 @@
 A sample, mined at a lowered threshold, proposes phrases. One pass over all texts then counts them
 together with their negative border: the phrases that were not proposed though all their parts were.
 If none of the border is frequent, no phrase beyond it can be. Any that is gets proposed, and a
-further pass counts only the border that this opens (Toivonen, "Sampling Large Databases for
+further pass counts only it and the border that it opens (Toivonen, "Sampling Large Databases for
 Association Rules", 1996). The sample decides how much is counted, and never what is found.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipkeep.llm.frames import scratch_folder, stage
-from clipkeep.llm.phrase_counts import BIT_SHIFTS, Proposals, Words, phrase_hashes
+from clipkeep.llm.phrase_counts import BIT_SHIFTS, Proposals, Words
 from clipkeep.llm.tasks import bound_batches
 from clipkeep.operators.joins import lookup
 from clipkeep.operators.ranking import number_rows
@@ -71,13 +71,23 @@ def frequent_phrases(docs: DataFrame, mining: Mining = Mining()) -> DataFrame:
         new = stage(_propose(_texts(docs.where(draw < mining.sample_share)), mining), folder)
         wanted_words = max(1 << new.count().bit_length(), _MIN_FILTER_WORDS)
         proposals, earlier, found = Proposals(min(wanted_words, MAX_FILTER_WORDS), ()), None, None
-        # A phrase that a pass finds is longer than the failure that led to it, so this ends.
+        texts = _texts(docs)
+        # A failure is longer than the one that led to it, so this ends.
         while found is None or not new.isEmpty():
             proposals = _extended(proposals, new, folder)
-            counted = stage(_count(_texts(docs), mining, proposals, earlier), folder)
-            numbered = counted.drop("hash").withColumn("pass_no", F.lit(len(proposals.layers)))
+            if earlier:
+                texts = stage(_with_new_proposals(texts, mining, proposals, earlier), folder)
+            counted = stage(_count(texts, mining, proposals, earlier), folder)
+            phrase = F.col("phrase").cast("string")
+            numbered = counted.where(phrase.isNotNull()).select(
+                "lang",
+                phrase,
+                F.regexp_count(phrase, F.lit("[^ ]+")).alias("words"),
+                "count",
+                F.lit(len(proposals.layers)).alias("pass_no"),
+            )
             found = numbered if found is None else found.union(numbered)
-            new, earlier = stage(_failures(counted, mining, proposals), folder), proposals
+            new, earlier = counted.where(phrase.isNull()), proposals
         return checkpoint(found.hint("rebalance"))
 
 
@@ -135,11 +145,11 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _propose(sample: DataFrame, mining: Mining) -> DataFrame:
-    """The ``hash`` of each proposal. The longest phrases are parts of none, so they need none."""
+    """The ``hash`` of each phrase that is frequent enough in the sample."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for level in Words(batch).levels(mining.max_words - 1):
+        for words in map(Words, batches):
+            for level in words.levels(mining.max_words, lambda own: np.ones(len(own), bool), None):
                 yield pa.record_batch({"hash": level.hashes.view(np.int64), "count": level.counts})
 
     least = mining.min_count * mining.sample_share * mining.slack
@@ -155,43 +165,43 @@ def _extended(proposals: Proposals, hashes: DataFrame, folder: str) -> Proposals
     return replace(proposals, layers=(*proposals.layers, f"{folder}/{name}"))
 
 
+def _with_new_proposals(
+    texts: DataFrame, mining: Mining, proposals: Proposals, earlier: Proposals
+) -> DataFrame:
+    """The pieces of text that hold a phrase which has just been proposed.
+
+    Every frequent phrase that is still to be found holds such a one, so no later pass needs more.
+    """
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tests = proposals.open(), earlier.open()
+        for words in map(Words, batches):
+            yield words.pieces_with(words.levels(mining.max_words, *tests))
+
+    return texts.mapInArrow(narrow, "lang string, text binary")
+
+
 def _count(
     texts: DataFrame, mining: Mining, proposals: Proposals, earlier: Proposals | None
 ) -> DataFrame:
-    """The frequent ones among the proposals and their border, less those of ``earlier``."""
+    """The frequent ones among the proposals and their border, less those of ``earlier``.
+
+    The border is by far the larger set, and travels as hashes with a null ``phrase``. Two of them
+    that collide can only be proposed needlessly, and proposals are counted by their words.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tests = proposals.open(), earlier and earlier.open()
         for words in map(Words, batches):
-            yield from map(words.spell, words.levels(mining.max_words, *tests))
+            for level in words.levels(mining.max_words, *tests):
+                yield from words.counts(level)
 
-    def add_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("hash", pa.array(phrase_hashes(batch).view(np.int64)))
-
-    schema = "lang string, phrase binary, count bigint"
-    frequent = (
-        texts.mapInArrow(count, schema)
-        .groupBy(_PHRASE)
+    return (
+        texts.mapInArrow(count, "hash bigint, count bigint, lang string, phrase binary")
+        .groupBy("hash", *_PHRASE)
         .agg(F.sum("count").alias("count"))
         .where(F.col("count") >= mining.min_count)
-        .mapInArrow(add_hashes, f"{schema}, hash bigint")
     )
-    phrase = F.col("phrase").cast("string")
-    words = F.regexp_count(phrase, F.lit("[^ ]+")).alias("words")
-    return frequent.select("lang", phrase, words, "count", "hash")
-
-
-def _failures(frequent: DataFrame, mining: Mining, proposals: Proposals) -> DataFrame:
-    """The hashes of the frequent phrases that were not proposed, and could be part of another."""
-
-    def unproposed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holds = proposals.open()
-        for batch in batches:
-            yield batch.filter(~holds(batch["hash"].to_numpy().view(np.uint64)))
-
-    parts = frequent.where(F.col("words").between(1, mining.max_words - 1))
-    return parts.select("hash").mapInArrow(unproposed, "hash bigint")
 
 
 def _first_words(count: Column) -> Column:

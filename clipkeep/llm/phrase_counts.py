@@ -1,14 +1,13 @@
-"""Count, in one task, the phrases whose shorter parts have been proposed.
+"""Count, in one task, the phrases that have been proposed and those on their border.
 
 Texts have A-Z lower-cased, and are cut at punctuation and line ends into pieces and at blanks and
 tabs into words. A phrase is a run of words within a piece. Its two *parts* are the phrase without
-its last word and without its first. Phrases are told apart by their words; their hashes only serve
-to ask whether they were proposed.
+its last word and without its first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -57,12 +56,20 @@ class Proposals:
 
 
 class Level(NamedTuple):
-    """Distinct phrases of one ``length``: where one use of each starts, its count and its hash."""
+    """The distinct phrases of one ``length`` whose parts are proposed.
+
+    Each has a place where it ``starts``, a count and a hash. It ``is_new`` if it has just been
+    proposed itself, and ``is_border`` if it has not and its parts just have. ``new_starts`` has
+    every use of a new one.
+    """
 
     length: int
     starts: np.ndarray
     counts: np.ndarray
     hashes: np.ndarray
+    is_new: np.ndarray
+    is_border: np.ndarray
+    new_starts: np.ndarray
 
 
 class Words:
@@ -80,58 +87,57 @@ class Words:
         self._is_word = self._numbers != self._spellings.index(b"\n").as_py()
         self._langs = langs.indices.to_numpy().repeat(tokens.value_lengths().to_numpy())[is_token]
 
-    def levels(
-        self, max_words: int, proposed: Test | None = None, earlier: Test | None = None
-    ) -> Iterator[Level]:
-        """By length, the phrases whose parts are ``proposed``, unless they were so ``earlier``.
+    def levels(self, max_words: int, proposed: Test, earlier: Test | None) -> Iterator[Level]:
+        """The phrases by length, given which are ``proposed`` and which were so ``earlier``.
 
-        The phrase of no words comes first, and occurs once per word. A part counts as proposed only
-        if its own parts do.
+        The phrase of no words comes first, occurs once per word and is always proposed. Any other
+        counts as proposed only if its parts do.
         """
         word_hashes = _hashes(self._spellings)
         starts = np.flatnonzero(self._is_word)
         numbers, uses = _distinct(self._langs[starts])
         hashes = _hashes(self._lang_names)[self._langs[starts[uses]]]
-        was_counted = np.full(len(starts), earlier is not None)
+        had_parts = np.full(len(starts), earlier is not None)
         if earlier is None:
-            yield Level(0, starts[uses], np.bincount(numbers), hashes)
+            every = np.ones(len(uses), bool)
+            yield Level(0, starts[uses], np.bincount(numbers), hashes, every, ~every, starts)
 
         for length in range(1, max_words + 1):
             shorter, last_words = numbers.astype(np.int64), self._numbers[starts + length - 1]
             numbers, uses = _distinct(shorter * len(word_hashes) + last_words)
             hashes = scramble(hashes[shorter[uses]]) ^ word_hashes[last_words[uses]]
-            is_new = ~was_counted[uses]
-            yield Level(length, starts[uses[is_new]], np.bincount(numbers)[is_new], hashes[is_new])
-
-            extends = np.diff(starts) == 1
-            if proposed:
-                extends &= _with_next(proposed(hashes)[numbers])
-            if earlier:
-                was_counted &= earlier(hashes)[numbers]
+            is_proposed = proposed(hashes)
+            was_proposed = had_parts[uses] & (earlier(hashes) if earlier else False)
+            is_new, is_border = is_proposed & ~was_proposed, ~is_proposed & ~had_parts[uses]
+            distinct = starts[uses], np.bincount(numbers), hashes
+            yield Level(length, *distinct, is_new, is_border, starts[is_new[numbers]])
+
+            extends = (np.diff(starts) == 1) & _with_next(is_proposed[numbers])
+            had_parts = _with_next(was_proposed[numbers])[extends]
             starts, numbers = starts[:-1][extends], numbers[:-1][extends]
-            was_counted = _with_next(was_counted)[extends]
-
-    def spell(self, level: Level) -> pa.RecordBatch:
-        """``lang``, the ``phrase`` as words joined by blanks, and ``count``."""
-        words = (self._spellings.take(self._numbers[level.starts + n]) for n in range(level.length))
-        phrases = (
-            pc.binary_join_element_wise(*words, b" ")
-            if level.length
-            else pa.repeat(b"", len(level.starts))
-        )
-        langs = self._lang_names.take(self._langs[level.starts])
-        return pa.record_batch({"lang": langs, "phrase": phrases, "count": level.counts})
-
-
-def phrase_hashes(batch: pa.RecordBatch) -> np.ndarray:
-    """The hash that ``Words.levels`` gives each ``lang`` and non-empty binary ``phrase``."""
-    words = pc.split_pattern(batch["phrase"], b" ")
-    word_hashes, lengths = _hashes(words.flatten()), words.value_lengths().to_numpy()
-    hashes, firsts = _hashes(batch["lang"]), lengths.cumsum() - lengths
-    for at in range(lengths.max(initial=0)):
-        rows = np.flatnonzero(lengths > at)
-        hashes[rows] = scramble(hashes[rows]) ^ word_hashes[firsts[rows] + at]
-    return hashes
+
+    def counts(self, level: Level) -> Iterator[pa.RecordBatch]:
+        """``hash`` and ``count`` of the border, and of new phrases with ``lang`` and words too."""
+        starts, size = level.starts[level.is_new], level.is_border.sum()
+        words = [self._spellings.take(self._numbers[starts + at]) for at in range(level.length)]
+        phrases = pc.binary_join_element_wise(*words or [pa.repeat(b"", len(starts))], b" ")
+        for wanted, *names in (
+            (level.is_new, self._lang_names.take(self._langs[starts]), phrases),
+            (level.is_border, pa.nulls(size, self._lang_names.type), pa.nulls(size, pa.binary())),
+        ):
+            columns = [level.hashes[wanted].view(np.int64), level.counts[wanted], *names]
+            yield pa.record_batch(columns, names=["hash", "count", "lang", "phrase"])
+
+    def pieces_with(self, levels: Iterable[Level]) -> pa.RecordBatch:
+        """``lang`` and ``text`` of each piece that holds a new phrase of ``levels``."""
+        ends = np.flatnonzero(~self._is_word)
+        numbers = np.unique(ends.searchsorted(np.concatenate([own.new_starts for own in levels])))
+        lengths = np.diff(ends, prepend=-1)[numbers] - 1
+        offsets = np.append(0, lengths.cumsum())
+        places = np.arange(offsets[-1]) + (ends[numbers] - offsets[1:]).repeat(lengths)
+        words = pa.ListArray.from_arrays(offsets, self._spellings.take(self._numbers[places]))
+        langs = self._lang_names.take(self._langs[ends[numbers]])
+        return pa.record_batch({"lang": langs, "text": pc.binary_join(words, b" ")})
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -11,6 +11,7 @@ from clipkeep.functions.units import micros
 from clipkeep.keys import ACCOUNT, PAIR, RUN, RUN_VIDEO
 from clipkeep.operators.intervals import least_in_interval
 from clipkeep.operators.joins import lookup
+from clipkeep.operators.pairing import pair_one_to_one
 from clipkeep.operators.scans import new_files
 
 
@@ -41,3 +42,22 @@ def downloaded_pairs(requests: DataFrame, entries: DataFrame) -> DataFrame:
     )
     files = new_files(entries).withColumn("at", micros("modified_at"))
     return least_in_interval(waits, files, RUN, "file_name").drop("start", "end")
+
+
+def exclusive_pairs(requests: DataFrame, files: DataFrame) -> DataFrame:
+    """Each distinct request with its ``fit_count`` and at most one ``file_name`` of its own.
+
+    A request fits the ``files`` of its run that were modified during its wait.
+    """
+    distinct = requests.select("request_id", *RUN_VIDEO, "clicked_at", "checked_at").distinct()
+    waits = distinct.select(
+        *RUN,
+        F.col("request_id").alias("id"),
+        micros("clicked_at").alias("start"),
+        micros("checked_at").alias("end"),
+    )
+    points = files.select(*RUN, F.col("file_name").alias("name"), micros("modified_at").alias("at"))
+    paired = pair_one_to_one(waits, points, RUN).toDF("request_id", "fit_count", "file_name")
+    return distinct.join(paired, "request_id", "left").select(
+        "request_id", *RUN_VIDEO, F.zeroifnull("fit_count").alias("fit_count"), "file_name"
+    )

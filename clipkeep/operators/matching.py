@@ -117,6 +117,12 @@ class Matcher:
         claimants = self._claimants(_with_id_key_only(videos), files)
         return claimants.groupBy(*self.scope, "file_name").agg(F.min("url").alias("owner_url"))
 
+    def claimant_ranges(self, videos: DataFrame, files: DataFrame) -> DataFrame:
+        """The files that a name rule accepts for some video: ``least_url`` and ``greatest_url``."""
+        claimants = self._claimants(self._with_keys(videos), files)
+        ends = F.min("url").alias("least_url"), F.max("url").alias("greatest_url")
+        return claimants.groupBy(*self.scope, "file_name").agg(*ends)
+
     def claimed_files(self, videos: DataFrame, files: DataFrame, ledger: DataFrame) -> DataFrame:
         """The distinct scope and ``file_name`` of the files that any rule accepts for any video."""
         file = (*self.scope, "file_name")
@@ -221,12 +227,12 @@ class Matcher:
         return self._by_size(keyed, files, direct, indexed)
 
     def _claimants(self, keyed: DataFrame, files: DataFrame) -> DataFrame:
-        """Files with urls that a name rule accepts for them, always including the least one."""
+        """Files with urls that a name rule accepts for them, among them the least and greatest."""
         columns = (*self.scope, "file_name", "url")
 
         def indexed(keyed: DataFrame, stems: DataFrame) -> DataFrame:
-            least_url = F.min("url").alias("url")
-            claims = _name_claims(keyed).groupBy(*self._key, "title_length").agg(least_url)
+            ends = F.explode(F.array_distinct(F.array(F.min("url"), F.max("url")))).alias("url")
+            claims = _name_claims(keyed).groupBy(*self._key, "title_length").agg(ends)
             offers = lookup(self._indexed_offers(keyed, stems), claims, self._key)
             return offers.where(_fits()).select(*columns)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clipkeep.functions import selectors
+from clipkeep.functions import paths, selectors, styles
 from clipkeep.functions.markup import PARSED_SCHEMA, parse_batches
 from clipkeep.functions.text import contains_any, strip
 from clipkeep.functions.urls import resolve
@@ -70,6 +70,40 @@ def read_video_pages(pages: DataFrame, rules: Rules) -> DataFrame:
     return titled.withColumn("has_control", control_hit(rules.pages).isNotNull())
 
 
+def read_as_shown(pages: DataFrame, rules: Rules) -> DataFrame:
+    """Per ``page_id``, the hidden elements, title and download control of the ``html`` as shown."""
+    hidden, title = F.col("hidden"), F.col("title")
+
+    def is_usable(element: Column) -> Column:
+        is_disabled = (element["tag"] == "button") & element["attrs"]["disabled"].isNotNull()
+        return element.isNotNull() & styles.is_shown(element, hidden) & ~is_disabled
+
+    def shows_title(element: Column) -> Column:
+        text = styles.shown_text(element, hidden)
+        return element.isNotNull() & selectors.let(text, lambda own: is_title(own, rules))
+
+    steps = {
+        "styled_away": paths.find(F.from_json("hiding", paths.PATHS_TYPE)),
+        "hidden": styles.hidden_branches(F.col("styled_away")),
+        "title": selectors.select_best(rules.pages.title_selectors, shows_title),
+        "control": selectors.select_best(rules.pages.control_selectors, is_usable),
+    }
+    hiding = styles.hiding_rules(F.col("html")).alias("hiding")
+    read = parse_pages(pages.select("page_id", "html", hiding))
+    for name, value in steps.items():
+        # Unlike a projection, a generator is never merged into the lambdas that use its result.
+        read = read.withColumn(name, F.explode_outer(F.array(value)))
+    sizes = F.transform(hidden, lambda branch: branch["last_no"] - branch["node_no"] + 1)
+    return read.select(
+        "page_id",
+        F.aggregate(sizes, F.lit(0).cast("long"), lambda a, b: a + b).alias("hidden_count"),
+        F.when(title.isNotNull(), styles.shown_text(title["element"], hidden)).alias("title"),
+        title["rank"].alias("title_rank"),
+        F.col("control.rank").alias("control_rank"),
+        F.col("control.element.node_no").alias("control_node_no"),
+    )
+
+
 def read_listing_pages(pages: DataFrame, rules: PageRules) -> DataFrame:
     """Parse listing pages and add ``page_title`` and the ``FLAGS``, none of them null."""
     source_says_error = contains_any(F.lower(F.nvl("html", F.lit(""))), rules.error_source_words)

@@ -1,8 +1,8 @@
-"""Numbering and top-n within groups of any size."""
+"""Numbering, running totals and top-n within groups of any size."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,6 +46,29 @@ def number_rows(
     )
 
 
+def running_totals(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    amounts: Mapping[str, Column],
+) -> DataFrame:
+    """Add each of ``amounts``, numbers or conditions, summed over its group up to and with the row.
+
+    Groups are cut into slices as by :func:`number_rows`, and the same is asked of their columns.
+    """
+    own = {name: F.zeroifnull(amount.cast("long")) for name, amount in amounts.items()}
+    ranged = rows.withColumns(own).repartitionByRange(*group, *order)
+    placed = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
+    key, first = [*group, "_slice"], Window.unboundedPreceding
+    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(first, -1)
+    starts = placed.groupBy(key).agg(
+        *(F.sum(F.sum(name)).over(earlier).alias(f"_{name}_before") for name in amounts)
+    )
+    within = Window.partitionBy(key).orderBy(*order).rowsBetween(first, 0)
+    totals = {name: F.zeroifnull(f"_{name}_before") + F.sum(name).over(within) for name in amounts}
+    return placed.join(starts, key).withColumns(totals).select(*rows.columns, *amounts)
+
+
 def first_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:

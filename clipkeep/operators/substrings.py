@@ -2,21 +2,32 @@
 
 Comparing every key with every text of its group is quadratic in the size of a library. Here each
 text instead yields the few substrings that could be a key, and the caller joins on equality.
+
+A key is filed under an *anchor*: of the short substrings in its first *span* of characters, the one
+with the least hash (Roberts et al., "Reducing Storage Requirements for Biological Sequence
+Comparison", 2004). A text that holds the key has the same anchor in that span, and neighbouring
+spans mostly share theirs. So a text asks for a handful of anchors however many keys there are, and
+the index is an ordinary table that partitions with its keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipkeep.operators.bloom import keep_possible
+from clipkeep.functions.selectors import let
 from clipkeep.operators.joins import lookup
 from clipkeep.session import checkpoint
 
-# A key's anchor is its first characters, up to this many.
-ANCHOR_WIDTH = 5
+# The width of the anchors of each span. A key has the longest span that it fills.
+ANCHOR_WIDTHS = {1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 8: 5, 12: 7, 16: 8}
+# A key that must stand at the start is anchored there, by up to this many characters.
+START_SPAN = 5
+MAX_BROADCAST_ANCHORS = 500_000
+
+_PLACE_MASK = 2**31 - 1
 
 
 def possible_keys(texts: DataFrame, text: str, keys: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -26,36 +37,74 @@ def possible_keys(texts: DataFrame, text: str, keys: DataFrame, scope: Sequence[
     which is false for keys that must stand at the start. Every occurrence of a key of the same
     scope is returned, along with some substrings that share only its anchor and length.
 
-    A Bloom filter, sized by the number of anchors, discards nearly all other positions before they
-    are shuffled; the anchors themselves then tell which lengths to cut. Keys with equal anchor and
-    length are one row in that, so any number of similar keys and texts costs no more than distinct
-    ones.
+    Keys with equal anchor and length are one row of the index, so any number of similar keys and
+    texts costs no more than distinct ones.
     """
-    anchor = [*scope, "anywhere", "_anchor"]
-    anchors = checkpoint(
-        keys.withColumn("_anchor", F.substring("key", 1, ANCHOR_WIDTH))
-        .select(*anchor, "rule", F.length("key").alias("_length"))
+    kind = [*scope, "anywhere", "_span"]
+    length = F.length("key")
+    longest = F.when(F.col("anywhere"), length).otherwise(F.least(length, F.lit(START_SPAN)))
+    span = F.greatest(*(F.when(longest >= own, own) for own in ANCHOR_WIDTHS))
+    index = checkpoint(
+        _with_anchors(keys.withColumn("_span", span), "key", F.lit(1), kind)
+        .select(*kind, "_anchor", "rule", F.col("_place").alias("_offset"), length.alias("_length"))
         .distinct()
     )
-    summaries = anchors.groupBy(*scope, "anywhere", F.length("_anchor").alias("_width")).agg(
-        F.min("_length").alias("_shortest")
-    )
+    kinds = index.groupBy(*kind).agg(F.min("_length").alias("_shortest"))
     if scope:
-        probes = lookup(texts, summaries, scope)
+        probes = lookup(texts, kinds, scope)
     else:
-        # Without a scope there are at most 2 * ANCHOR_WIDTH summaries.
-        listed = summaries.agg(F.collect_list(F.struct(*summaries.columns))).scalar()
-        probes = texts.withColumn("_summaries", listed).select("*", F.inline("_summaries"))
-
-    last_start = F.length(text) - F.col("_shortest") + 1
-    starts = F.sequence(F.lit(1), F.when(F.col("anywhere"), last_start).otherwise(1))
-    positions = (
-        probes.where(last_start >= 1)
-        .withColumn("_start", F.explode(starts))
-        .withColumn("_anchor", F.substr(text, "_start", "_width"))
+        # Without a scope there are at most two kinds per span.
+        listed = kinds.agg(F.collect_list(F.struct(*kinds.columns))).scalar()
+        probes = texts.withColumn("_kinds", listed).select("*", F.inline("_kinds"))
+
+    room = F.length(text) - F.col("_shortest") + 1
+    last_start = F.when(F.col("anywhere"), room).otherwise(1)
+    asked = _screened(_with_anchors(probes.where(room >= 1), text, last_start, kind), index)
+    start = F.col("_place") - F.col("_offset") + 1
+    return (
+        lookup(asked.select(*texts.columns, "_anchor", "_place"), index.drop(*kind), ["_anchor"])
+        .where(start.between(1, F.length(text) - F.col("_length") + 1))
+        .select(*texts.columns, "rule", F.substr(text, start, "_length").alias("key"))
     )
+
+
+def _with_anchors(rows: DataFrame, text: str, last_start: Column, kind: Sequence[str]) -> DataFrame:
+    """One row per distinct anchor of the spans that start up to ``last_start``.
+
+    Adds its ``_place`` and, as ``_anchor``, a hash of its characters and of ``kind``.
+    """
+    span, width = F.col("_span"), F.col("_width")
+    starts = F.sequence(F.lit(1), last_start)
+
+    def mark(place: Column) -> Column:
+        """Sorts by the hash, and equal substrings from left to right."""
+        return F.xxhash64(F.substr(text, place, width)).bitwiseAND(~_PLACE_MASK).bitwiseOR(place)
+
+    def least_places(marks: Column) -> Column:
+        least = F.transform(starts, lambda at: F.array_min(F.slice(marks, at, span - width + 1)))
+        return F.transform(F.array_distinct(least), lambda own: own.bitwiseAND(_PLACE_MASK))
+
+    marks = F.transform(F.sequence(F.lit(1), last_start + span - width), mark)
+    places = F.when(span == width, starts).otherwise(let(marks, least_places).cast("array<int>"))
+    widths = (F.when(span == own, its_width) for own, its_width in ANCHOR_WIDTHS.items())
     return (
-        lookup(keep_possible(positions, anchors.select(*anchor)), anchors, anchor)
-        .where(F.col("_start") + F.col("_length") - 1 <= F.length(text))
-        .select(*texts.columns, "rule", F.substr(text, "_start", "_length").alias("key"))
+        rows.withColumn("_width", F.coalesce(*widths))
+        .withColumn("_place", F.explode(places))
+        .withColumn("_anchor", F.xxhash64(*kind, F.substr(text, "_place", width)))
     )
+
+
+def _screened(asked: DataFrame, index: DataFrame) -> DataFrame:
+    """Drop, ahead of the shuffle, unknown anchors of the spans that have few by a count.
+
+    Short spans come first: they make a text ask at nearly every place, and few keys have them.
+    """
+    spans, room = [], MAX_BROADCAST_ANCHORS
+    for span, count in sorted(index.groupBy("_span").count().collect()):
+        if count <= room:
+            spans.append(span)
+            room -= count
+    is_screened = F.col("_span").isin(spans)
+    known = index.where(is_screened).select("_anchor", F.lit(True).alias("_is_known")).distinct()
+    marked = asked.join(F.broadcast(known), "_anchor", "left")
+    return marked.where(~is_screened | F.col("_is_known"))

@@ -16,14 +16,14 @@ from clipkeep.operators.bloom import ask_filter, build_filter
 from clipkeep.operators.graphs import connected_groups
 from clipkeep.operators.history import trace_renames
 from clipkeep.operators.joins import lookup
-from clipkeep.operators.ledger import downloaded_pairs, ledger_pairs, unnoted
+from clipkeep.operators.ledger import downloaded_pairs, exclusive_pairs, ledger_pairs, unnoted
 from clipkeep.operators.matching import Matcher
 from clipkeep.operators.ranking import least_row, number_rows
 from clipkeep.operators.scans import new_files, scanned
 from clipkeep.operators.videos import valid_links
 from clipkeep.plans.backups import Backups
 from clipkeep.rules import DEFAULT_RULES, Rules
-from clipkeep.session import checkpoint, output_folder
+from clipkeep.session import alongside, checkpoint, output_folder
 from clipkeep.sources.ledger import StoredLedger, read_ledger_files, write_ledger_files
 from clipkeep.sources.store import publish
 from clipkeep.sources.tables import read_table
@@ -64,6 +64,28 @@ def update_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
+def pair_downloads_one_to_one(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Give each download at most one new file and each new file at most one download.
+
+    Where waits overlap, ``update_ledger`` may note one file for several videos and so hide all but
+    one of them. Here each run gets as many separate pairs as its waits allow, ``run_pair_count``;
+    ``fit_count`` tells among how many files a request had the choice. Appends the lines that are
+    missing to ``ledger``, and writes the new files that no request got as ``unpaired_files``.
+    """
+    out, backups = output_folder(spark, out_dir), Backups(spark, data_dir)
+    with alongside(spark, lambda: StoredLedger.open(backups.lines, out)) as ledger:
+        files = checkpoint(new_files(backups.entries))
+        requests = read_table(spark, data_dir, "download_requests")
+        judged = checkpoint(exclusive_pairs(requests, files))
+    pairs = judged.where(F.isnotnull("file_name"))
+    publish(files.join(pairs, list(RUN_FILE), "left_anti"), f"{out}/unpaired_files")
+    ledger.result().append_missing(pairs, ["request_id"])
+    totals = judged.groupBy(*RUN).agg(F.count("file_name").alias("run_pair_count"))
+    return lookup(judged, totals, RUN).select(*judged.columns, "run_pair_count")
+
+
 def backfill_ledger(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

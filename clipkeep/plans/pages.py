@@ -76,6 +76,19 @@ def download_controls(
     return _controls(read_pages(spark, data_dir, "video_pages"), rules.pages.control_selectors)
 
 
+def rendered_page_readings(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Each video page's title and download control as a browser shows them.
+
+    An element is hidden by the attribute ``hidden``, or by ``display: none`` or ``visibility:
+    hidden`` in its style attribute or a style element, and so is all inside it. Selectors still
+    find hidden elements, but hidden text is no part of a title, and a selector whose first element
+    is hidden or a disabled button offers no control.
+    """
+    return pages.read_as_shown(read_pages(spark, data_dir, "video_pages"), rules)
+
+
 def confirmation_controls(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from clipkeep.functions import selectors
+from clipkeep.functions import paths, selectors
+from clipkeep.functions.path_syntax import RuleError, read_rule
 from clipkeep.functions.units import month_start, total
 from clipkeep.operators import pages, selector_learning
 from clipkeep.operators.ranking import least_row
@@ -116,6 +117,42 @@ def custom_selector_hits(
     ).drop("rule_rank")
 
 
+def path_selector_hits(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Every element that each CSS or XPath rule in ``rules.pages.path_rules`` finds on any page.
+
+    A rule may have any number of child, descendant, parent, ancestor and sibling steps. ``hit_no``
+    numbers its elements on a page in source order. A rule that cannot be read finds nothing, and is
+    written with the reason to ``skipped_rules``.
+    """
+    usable, skipped = [], []
+    for rank, rule in enumerate(rules.pages.path_rules, 1):
+        try:
+            usable.append({"rule_rank": rank, "paths": read_rule(rule)})
+        except RuleError as error:
+            skipped.append({"rule_rank": rank, "rule": rule, "reason": str(error)})
+    report = selectors.constant_array(skipped, "struct<rule_rank:int,rule:string,reason:string>")
+    publish(spark.tvf.inline(report), f"{output_folder(spark, out_dir)}/skipped_rules")
+
+    def hits(rule: Column) -> Column:
+        def describe(node_no: Column, place: Column) -> Column:
+            element = paths.element(node_no)
+            return F.struct(
+                rule["rule_rank"].alias("rule_rank"),
+                node_no.alias("node_no"),
+                (place + 1).alias("hit_no"),
+                element["tag"].alias("tag"),
+                selectors.full_text(element).alias("full_text"),
+            )
+
+        return F.transform(paths.find(rule["paths"]), describe)
+
+    ranked = selectors.constant_array(usable, f"struct<rule_rank:int,paths:{paths.PATHS_TYPE}>")
+    parsed = pages.parse_pages(read_all_pages(spark, data_dir).drop("fetched_at"))
+    return parsed.select("page_kind", "page_id", F.inline(F.flatten(F.transform(ranked, hits))))
+
+
 def learn_title_selectors(
     spark: SparkSession,
     data_dir: str,

@@ -227,6 +227,21 @@ CONFIRMATION_SELECTORS = (
     Selector(8, saying("Download", "button"), attr_is("class", "dialog", "div")),
 )
 
+# Rules in CSS or XPath to try on all pages, best first. The fourth and the last are not valid, and
+# show how such rules are reported.
+PATH_RULES = (
+    "main > section > h1",
+    "div.grid article > header > a[href*='/video/']",
+    "div.meta + div.actions ~ div p",
+    "a[href*='/video/'][href!='/video/mine']",
+    ".video-card > a:not([href^='/'])",
+    "//span[contains(text(),'Download')]/../preceding-sibling::*//*[string-length(text()) > 3]",
+    "//span[contains(text(),'Download')]/../..//h2",
+    "//div[@class='actions']/following-sibling::*[1]",
+    "//a/img/ancestor::figure/figcaption",
+    "//a[contains(@href",
+)
+
 
 @dataclass(frozen=True)
 class PageRules:
@@ -257,6 +272,7 @@ class PageRules:
     control_selectors: tuple[Selector, ...] = CONTROL_SELECTORS
     confirmation_selectors: tuple[Selector, ...] = CONFIRMATION_SELECTORS
     sign_in_selectors: tuple[Selector, ...] = SIGN_IN_SELECTORS
+    path_rules: tuple[str, ...] = PATH_RULES
     video_signs: tuple[Match, ...] = VIDEO_SIGNS
     signed_in_signs: tuple[Match, ...] = SIGNED_IN_SIGNS
 

@@ -24,7 +24,7 @@ from clipkeep.session import checkpoint, ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
 
-_DETAILS = "is_file boolean, size_bytes bigint, modified_at timestamp_ntz"
+DETAILS = "is_file boolean, size_bytes bigint, modified_at timestamp_ntz"
 
 
 def list_folders(folders: DataFrame, wanted: Column | None = None) -> DataFrame:
@@ -36,13 +36,18 @@ def list_folders(folders: DataFrame, wanted: Column | None = None) -> DataFrame:
     over all tasks, so their look-up is shared out even if one folder holds most files.
     """
     tasks = task_count(folders.sparkSession)
-    schema = StructType([*folders.schema, *StructType.fromDDL(f"file_name string, {_DETAILS}")])
-    listed = folders.repartition(tasks, "folder").mapInArrow(_add_entries, schema)
+    schema = StructType([*folders.schema, *StructType.fromDDL(f"file_name string, {DETAILS}")])
+    listed = folders.repartition(tasks, "folder").mapInArrow(add_entries, schema)
     spread = listed.where(F.lit(True) if wanted is None else wanted).repartition(
         tasks, "folder", "file_name"
     )
     # Folders change, so the listing is taken once and not again when an executor is lost.
-    return checkpoint(spread.mapInArrow(_complete_details, schema))
+    return checkpoint(with_details(spread))
+
+
+def with_details(entries: DataFrame) -> DataFrame:
+    """Look up the details that :func:`add_entries` left null, which must be the last columns."""
+    return entries.mapInArrow(_complete_details, entries.schema)
 
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
@@ -64,7 +69,7 @@ def _entries(folder: str) -> Iterator[tuple[str, fs.FileInfo | None]]:
         yield from ((own.base_name, own) for own in system.get_file_info(fs.FileSelector(path)))
 
 
-def _with_details(rows: pa.RecordBatch, infos: Sequence[fs.FileInfo | None]) -> pa.RecordBatch:
+def _append_details(rows: pa.RecordBatch, infos: Sequence[fs.FileInfo | None]) -> pa.RecordBatch:
     is_file = [info and info.type != fs.FileType.Directory for info in infos]
     times = [info and info.mtime_ns and info.mtime_ns // 1000 for info in infos]
     return (
@@ -74,14 +79,15 @@ def _with_details(rows: pa.RecordBatch, infos: Sequence[fs.FileInfo | None]) ->
     )
 
 
-def _add_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def add_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In a task: one row per entry of each ``folder``, with the details that its listing brings."""
     for batch in batches:
         folders = enumerate(batch["folder"].to_pylist())
         entries = ((row, *entry) for row, folder in folders for entry in _entries(folder))
         while found := list(islice(entries, ROWS_PER_BATCH)):
             rows, names, infos = zip(*found)
             named = batch.take(list(rows)).append_column("file_name", pa.array(names))
-            yield _with_details(named, infos)
+            yield _append_details(named, infos)
 
 
 def _complete_details(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,4 +97,4 @@ def _complete_details(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         mounts = {own: open_folder(own)[1] for own in bare["folder"].unique().to_pylist()}
         places = zip(bare["folder"].to_pylist(), bare["file_name"].to_pylist())
         paths = [f"{mounts[folder]}/{name}" for folder, name in places]
-        yield _with_details(bare, fs.LocalFileSystem().get_file_info(paths))
+        yield _append_details(bare, fs.LocalFileSystem().get_file_info(paths))

@@ -13,15 +13,18 @@ from clipkeep.keys import ACCOUNT
 from clipkeep.operators.joins import lookup
 from clipkeep.operators.ledger import unnoted
 from clipkeep.operators.ranking import least_row, number_rows
-from clipkeep.sources.paths import SharedPath
+from clipkeep.sources.account_files import read_account_files
 from clipkeep.sources.store import MAX_PARTS, StoredTable, publish_folder
-from clipkeep.sources.tables import schema_of
 from clipkeep.sources.text_files import TextFiles
 
-_FILE_NAME = r"^(-?[0-9]+)\.txt\z"
-
 # Why a line was appended. All of these are null for lines that were collected from a ledger file.
-_ORIGIN = {"url": "string", "file_name": "string", "run_no": "bigint", "request_id": "bigint"}
+_ORIGIN = {
+    "url": "string",
+    "file_name": "string",
+    "run_no": "bigint",
+    "request_id": "bigint",
+    "basis": "string",
+}
 
 
 def write_ledger_files(lines: DataFrame, path: str) -> str:
@@ -36,19 +39,9 @@ def write_ledger_files(lines: DataFrame, path: str) -> str:
 def read_ledger_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the files in ``folder`` that are named as by :func:`write_ledger_files`.
 
-    LF, CR and CRLF end a line. ``line_no`` is a struct that sorts in file order, also where a large
-    file is read in many splits. Missing and unreadable files count as empty.
+    LF, CR and CRLF end a line. Missing and unreadable files count as empty.
     """
-    if not SharedPath(spark, folder).exists():
-        return spark.createDataFrame([], schema_of("ledger_lines"))
-    text = spark.read.options(ignoreMissingFiles=True, ignoreCorruptFiles=True).text(folder)
-    account_id = F.regexp_extract("_metadata.file_name", _FILE_NAME, 1).try_cast("long")
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    return text.select(
-        account_id.alias("account_id"),
-        place.alias("line_no"),
-        F.make_valid_utf8("value").alias("line"),
-    ).where(F.isnotnull("account_id"))
+    return read_account_files(spark, folder, "txt")
 
 
 class StoredLedger:

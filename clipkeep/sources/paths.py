@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# Arguments of Linux's renameat2: paths count from the working folder, and are to be swapped.
+_AT_FDCWD, _RENAME_EXCHANGE = -100, 2
+
 
 class SharedPath:
     """A file or folder, reached through the session's Hadoop settings.
@@ -63,6 +68,14 @@ class SharedPath:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"cannot move {self.uri} to {target.uri}")
 
+    def swap_with(self, other: SharedPath) -> bool:
+        """Exchange two paths in one step, and tell whether the file system was able to."""
+        if sys.platform != "linux" or not self.is_mounted():
+            return False
+        rename = getattr(ctypes.CDLL(None), "renameat2", None)
+        own, others = (path.uri.removeprefix("file:").encode() for path in (self, other))
+        return bool(rename) and rename(_AT_FDCWD, own, _AT_FDCWD, others, _RENAME_EXCHANGE) == 0
+
     def remove(self) -> None:
         """Delete it with all that it holds. Only for what the caller has itself just made."""
         self._files.delete(self._path, True)

@@ -60,23 +60,52 @@ def publish_folder(spark: SparkSession, writer: Savable, path: str) -> str:
     """Let ``writer`` fill a draft, name it ``path`` once it is whole, and return its URI.
 
     What was published there before is kept in ``<path>.earlier``. Any other folder that is not
-    empty stays where it is, and the call fails.
+    empty stays where it is, and the call fails. Where the file system can swap two folders,
+    ``path`` holds the old or the new output at every moment. Elsewhere the draft waits as
+    ``<path>.next`` while the old one is moved away; after a stop just then, :func:`published` finds
+    it there.
     """
     target = SharedPath(spark, path)
     if not (target / _PUBLISHED).exists() and target.names():
         raise FileExistsError(f"{target.uri} holds something that was not published by a job")
-    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    draft = SharedPath(spark, f"{target.uri}.draft-{stamp}")
+    draft, waiting, earlier = (
+        SharedPath(spark, f"{target.uri}.{own}") for own in (f"draft-{_stamp()}", "next", "earlier")
+    )
+
+    def retire(old: SharedPath) -> None:
+        if old.exists():
+            earlier.make_folder()
+            old.move_to(earlier / f"until-{_stamp()}")
+
+    def finish_waiting() -> None:
+        if waiting.exists():
+            retire(target)
+            waiting.move_to(target)
+
     writer.save(draft.uri)
     (draft / _PUBLISHED).touch()
-    if target.exists():
-        earlier = SharedPath(spark, f"{target.uri}.earlier")
-        earlier.make_folder()
-        target.move_to(earlier / f"until-{stamp}")
-    draft.move_to(target)
+    finish_waiting()
+    if not target.exists():
+        draft.move_to(target)
+    elif draft.swap_with(target):
+        retire(draft)
+    else:
+        draft.move_to(waiting)
+        finish_waiting()
     return target.uri
 
 
+def published(spark: SparkSession, path: str) -> SharedPath:
+    """Where the output that was published as ``path`` lies."""
+    target = SharedPath(spark, path)
+    waiting = SharedPath(spark, f"{target.uri}.next")
+    return waiting if not target.exists() and waiting.exists() else target
+
+
+def _stamp() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 class _Entry(NamedTuple):
     """A finished write: its part, and the number of the first write that still counts with it."""
 
@@ -274,6 +303,7 @@ def read_output(spark: SparkSession, path: str, file_format: str = "parquet") ->
     """The present rows of any table that a job wrote: published, stored or appended by a stream."""
     table = StoredTable(spark, path)
     if not (SharedPath(spark, path) / "_layout").exists():
-        return spark.read.load(path, file_format, **FORMAT_OPTIONS[file_format])
+        uri = published(spark, path).uri
+        return spark.read.load(uri, file_format, **FORMAT_OPTIONS[file_format])
     key = table._layout().key
     return (KeyedTable(spark, path, key) if key else table).read()

@@ -9,12 +9,12 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipkeep.functions.batches import batches_of, rows_of
 from clipkeep.session import checkpoint, ship_with_tasks, task_count
+from clipkeep.sources.appends import append_once, file_size
 from clipkeep.sources.files import open_folder
 
 ship_with_tasks(__name__)
@@ -46,7 +46,7 @@ def measure_files(paths: DataFrame) -> DataFrame:
 
     def measure(path: str) -> tuple[str, int, str]:
         try:
-            return path, _size(*open_folder(path)), ""
+            return path, file_size(*open_folder(path)), ""
         except (OSError, pa.ArrowInvalid) as error:
             return path, 0, repr(error)
 
@@ -88,15 +88,15 @@ def append_lines(lines: DataFrame) -> DataFrame:
     """Add each ``line``, by ``line_no``, to its ``path``, which was ``size`` bytes long when read.
 
     Returns ``path`` and ``error`` of the files that could not be written. A last line without an
-    ending gets one first. A retried task writes only what is still missing beyond ``size``, and a
-    file that holds anything else there is left alone.
+    ending gets one first. Retried and overlapping attempts at a task add each line once (see
+    :mod:`clipkeep.sources.appends`).
     """
 
     def append(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
         for (path, size), rows in groupby(rows_of(batches), itemgetter(0, 1)):
             try:
-                _append(path, size, (f"{line}\n".encode() for _, _, line in rows))
-            except (OSError, NotImplementedError) as error:
+                append_once(*open_folder(path), size, (f"{row[2]}\n".encode() for row in rows))
+            except OSError as error:
                 yield path, repr(error)
 
     in_order = _by_file(lines, "path").select("path", "size", "line")
@@ -113,13 +113,6 @@ def _by_file(lines: DataFrame, file: str) -> DataFrame:
     return spread.sortWithinPartitions(file, "line_no")
 
 
-def _size(system: fs.FileSystem, path: str) -> int:
-    if system.get_file_info(path).type == fs.FileType.NotFound:
-        return 0
-    with system.open_input_file(path) as file:
-        return file.size()
-
-
 def _lines_of_split(location: str, start: int, end: int, size: int) -> Iterator[tuple[int, bytes]]:
     """The lines that start in a range. The byte before it tells whether one starts right there."""
     system, path = open_folder(location)
@@ -136,26 +129,6 @@ def _lines_of_split(location: str, start: int, end: int, size: int) -> Iterator[
         offset += len(line)
 
 
-def _append(location: str, size: int, lines: Iterator[bytes]) -> None:
-    system, path = open_folder(location)
-    with (
-        system.open_append_stream(path, compression=None, buffer_size=_BUFFER_BYTES) as target,
-        system.open_input_file(path) as present,
-    ):
-        unchecked = present.size() - size
-        if unchecked < 0:
-            raise OSError("the file was cut after it was read")
-        ending = b"" if not size or present.read_at(1, size - 1) in b"\r\n" else b"\n"
-        present.seek(size)
-        for line in lines:
-            line, ending = ending + line, b""
-            written = present.read(min(len(line), unchecked))
-            if not line.startswith(written):
-                raise OSError("the file was changed after it was read")
-            unchecked -= len(written)
-            target.write(line[len(written) :])
-
-
 def _write(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, path = open_folder(folder)
     system.create_dir(path)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipkeep.functions.units import micros
-from clipkeep.keys import FILE
-from clipkeep.plans.folders import account_folders, take_scan
+from clipkeep.plans.folders import account_folders
 from clipkeep.session import checkpoint
 from clipkeep.sources.deliveries import equal_ranges
+from clipkeep.sources.files import with_details
+from clipkeep.sources.folder_stream import read_folder_stream
 from clipkeep.sources.paths import SharedPath
-from clipkeep.sources.tables import read_table, schema_of
+from clipkeep.sources.tables import check_schema, read_table, schema_of
 
 BATCH_COUNT = 3
 
@@ -34,16 +35,14 @@ def read_stream(
 
 
 def watch_folders(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """What appears in the folders ``root/<account_id>``, as a stream of folder entries of no run.
+    """The folders ``root/<account_id>`` as a stream of folder entries of no run.
 
-    Every call lists the folders and delivers the names that are new to ``<out_dir>/incoming``, from
-    where a running stream picks them up. Every entry counts, whatever its name and size.
+    Every batch lists them anew and brings all their entries, whatever their names and sizes.
     """
-    inbox = f"{out_dir}/incoming/watched_folders"
-    entries = take_scan(account_folders(spark, root).withColumn("run_no", F.lit(0)), "watch")
-    known = _delivered(spark, inbox, "folder_entries")
-    entries.join(known, list(FILE), "left_anti").write.parquet(inbox, mode="append")
-    return read_stream(spark, inbox, "folder_entries")
+    looks = read_folder_stream(account_folders(spark, root), out_dir)
+    entries = with_details(looks.where(F.isnotnull("file_name")))
+    scan = {"run_no": F.lit(0), "phase": F.lit("watch")}
+    return check_schema(entries.withColumns(scan), "folder_entries")
 
 
 def replay(

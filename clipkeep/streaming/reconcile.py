@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,7 @@ from clipkeep.operators.matching import Matcher
 from clipkeep.operators.ranking import least_row
 from clipkeep.operators.scans import current_folders
 from clipkeep.rules import DEFAULT_RULES, Rules
-from clipkeep.session import checkpoint, output_folder
+from clipkeep.session import alongside, checkpoint, output_folder
 from clipkeep.sources.ledger import StoredLedger
 from clipkeep.sources.store import KeyedTable, StoredTable, read_output
 from clipkeep.sources.tables import read_table
@@ -31,10 +33,12 @@ def start_reconcile(
 ) -> list[StreamingQuery]:
     """Keep ``video_states`` current, and append each video's first unnoted match to ``ledger``.
 
-    Every batch sees the folders and ledgers in ``data_dir`` as they then stand, but reads only
-    their new files and the stored buckets of its own accounts. It stores the videos' states first
-    and derives the ledger lines from what was stored, each under the batch's label, so a batch that
-    is retried at any point neither decides nor appends anything twice.
+    What a video's earlier visits leave behind, their ids and their number, is kept in Spark's state
+    store; ``video_states`` is only written. Every batch sees the folders and ledgers in
+    ``data_dir`` as they then stand, but reads only their new files and what is stored on its own
+    accounts. It stores the videos' states first and derives the ledger lines from what was stored,
+    each under the batch's label, so a batch that is retried at any point neither decides nor
+    appends anything twice.
     """
     spark = visits.sparkSession
     ledger = StoredLedger.open(read_table(spark, data_dir, "ledger_lines"), out_dir)
@@ -48,18 +52,15 @@ def start_reconcile(
     )
 
     def reconcile(batch: DataFrame, label: str) -> None:
-        titled = batch.groupBy(*VIDEO, strip("title").alias("title"))
-        videos = arrived.replace(titled.agg(F.count("*").alias("visit_count")), label)
-        own_lines = ledger.table.rows_for(videos.select(*VIDEO)).select(*PAIR, "line_no")
-        pairs = ledger_pairs(collected.rows_for(videos)).select(*PAIR, "line_no").union(own_lines)
-        files = folders.rows_for(videos).select(*FILE)
-        found = _find_files(videos, checkpoint(files), checkpoint(pairs), rules)
-        earlier = states.rows_for(videos.select(*VIDEO)) if states.has_writes() else None
-        stored = states.upsert(_next_states(found, earlier, label), label)
-        ledger.append(stored.where(F.col("appended.batch") == label).select(*PAIR), ["url"], label)
-
-    distinct = visits.where(F.isnotnull("url")).dropDuplicates(["visit_id"])
-    writer = to_batches(distinct, arrived, reconcile)
+        videos = arrived.replace(batch, label)
+        with alongside(spark, lambda: checkpoint(folders.rows_for(videos).select(*FILE))) as files:
+            noted = ledger_pairs(collected.rows_for(videos)).select(*PAIR, "line_no")
+            added = ledger.table.rows_for(videos.select(*VIDEO)).select(*PAIR, "line_no", "basis")
+            pairs = checkpoint(noted.unionByName(added, allowMissingColumns=True))
+        stored = states.upsert(_next_states(videos, files.result(), pairs, rules), label)
+        ledger.append(stored.where("is_new_line").select(*PAIR, "basis"), ["url"], label)
+
+    writer = to_batches(_running_counts(visits), arrived, reconcile)
     return [start(spark, writer, out_dir, "video_states", interval)]
 
 
@@ -79,50 +80,60 @@ def stream_reconcile(
     out = output_folder(spark, out_dir)
     visits = replay(spark, data_dir, "video_visits", out, batch_count)
     await_all(start_reconcile(visits, data_dir, out, rules))
-    was_appended = F.isnotnull("appended").alias("was_appended")
     states = read_output(spark, f"{out}/video_states")
-    return states.select(*VIDEO, "basis", "file_name", was_appended, "visit_count")
+    return states.select(*VIDEO, "basis", "file_name", "was_appended", "visit_count")
 
 
 def _first_lines(lines: DataFrame) -> DataFrame:
     return least_row(lines, [*ACCOUNT, "line"], ["line_no"])
 
 
-def _find_files(videos: DataFrame, files: DataFrame, pairs: DataFrame, rules: Rules) -> DataFrame:
-    """One row per video of a batch: a match of any of its titles, and whether that ``is_noted``."""
-    match = F.when(F.isnotnull("method"), F.struct("file_name", "method"))
+def _running_counts(visits: DataFrame) -> DataFrame:
+    """The distinct visits so far per video and ``title``, and per video as a row that ``is_total``.
+
+    A batch yields the rows that it changes: its own titles, and the totals of its videos. Unlike a
+    state function, an aggregation reduces the visits of a hot video before they are shuffled.
+    """
+    is_total = F.col("is_total")
     return (
-        Matcher(ACCOUNT, rules.names)
-        .best_files(videos, files, pairs)
-        .groupBy(*VIDEO)
-        .agg(F.min(match).alias("match"), F.sum("visit_count").alias("visit_count"))
-        .select(*VIDEO, "match.*", "visit_count")
-        .join(pairs.select(*PAIR, F.lit(True).alias("is_noted")).distinct(), list(PAIR), "left")
+        visits.where(F.isnotnull("url"))
+        .dropDuplicates(["visit_id"])
+        .withColumn("is_total", F.explode(F.lit([False, True])))
+        .groupBy(*VIDEO, is_total, F.when(~is_total, strip("title")).alias("title"))
+        .agg(F.count("*").alias("visit_count"))
     )
 
 
-def _next_states(found: DataFrame, earlier: DataFrame | None, label: str) -> DataFrame:
-    """Merge a batch's findings into the states. ``appended`` names a line's file and batch."""
-    if earlier is None:
-        nothing = F.lit(None).cast("struct<file_name:string,batch:string>")
-        videos = found.withColumns({"appended": nothing, "earlier_visits": F.lit(0)})
-    else:
-        known = earlier.select(*VIDEO, "appended", F.col("visit_count").alias("earlier_visits"))
-        videos = found.join(known, list(VIDEO), "left")
-
-    method = F.col("method")
-    by_own_line = F.col("file_name").eqNullSafe(F.col("appended.file_name"))
+def _next_states(videos: DataFrame, files: DataFrame, pairs: DataFrame, rules: Rules) -> DataFrame:
+    """One row per video of a batch. Among ``pairs``, those with a ``basis`` are this job's own."""
+    titles = videos.where("NOT is_total").select(*VIDEO, "title")
+    matches = Matcher(ACCOUNT, rules.names).best_files(titles, files, pairs.drop("basis"))
+    noted = pairs.select(*PAIR, F.lit(True).alias("is_noted")).distinct()
+    match = F.struct("file_name", "method", "is_noted").alias("match")
+    facts = (
+        videos.where("is_total").select(*VIDEO, "visit_count"),
+        matches.where(F.isnotnull("method")).join(noted, list(PAIR), "left").select(*VIDEO, match),
+        pairs.where(F.isnotnull("basis")).select(*VIDEO, F.col("file_name").alias("own_file")),
+    )
+    method = F.col("match.method")
+    by_own_line = F.col("match.file_name").eqNullSafe(F.col("own_file"))
     basis = (
         F.when(method.isNull(), "pending")
         .when((method == "id") | ((method == "ledger") & ~by_own_line), method)
         .otherwise("title")
     )
-    needs_line = method.isNotNull() & F.isnull("is_noted")
-    new_line = F.when(needs_line, F.struct("file_name", F.lit(label).alias("batch")))
-    return videos.select(
-        *VIDEO,
-        basis.alias("basis"),
-        "file_name",
-        F.coalesce("appended", new_line).alias("appended"),
-        (F.col("visit_count") + F.coalesce("earlier_visits", F.lit(0))).alias("visit_count"),
+    is_new_line = method.isNotNull() & F.isnull("match.is_noted") & F.isnull("own_file")
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
+        .groupBy(*VIDEO)
+        .agg(*(F.min(name).alias(name) for name in ("visit_count", "match", "own_file")))
+        .where(F.isnotnull("visit_count"))
+        .select(
+            *VIDEO,
+            basis.alias("basis"),
+            "match.file_name",
+            (is_new_line | F.isnotnull("own_file")).alias("was_appended"),
+            "visit_count",
+            is_new_line.alias("is_new_line"),
+        )
     )

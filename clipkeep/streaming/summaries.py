@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clipkeep.keys import ACCOUNT
-from clipkeep.sources.store import KeyedTable
+from clipkeep.sources.store import KeyedTable, StoredTable
 from clipkeep.sources.tables import check_schema
 
 
@@ -15,8 +16,9 @@ class AccountSummary:
     """The rows of an input table that ``keep`` picks, stored by account and kept current.
 
     ``keep`` works account by account, and must pick the same from a table as from its own earlier
-    pick plus the rows that were added since. Added files are then all that has to be read. The
-    summary is built anew at its first use, and when a file was changed or removed.
+    pick plus the rows that were added since, and any others. The files that have been read are a
+    stored table too, ``<path>_files``, so after a restart as after a batch only the added ones are.
+    The summary is built anew only when a file was changed or removed.
     """
 
     def __init__(
@@ -30,20 +32,34 @@ class AccountSummary:
         self._spark, self._table, self._keep = spark, table, keep
         self._source = f"{data_dir}/{table}.parquet"
         self._stored = KeyedTable(spark, path, ACCOUNT, by_account=True)
-        self._files: set[Row] = set()
+        self._files = StoredTable(spark, f"{path}_files")
 
     def rows_for(self, accounts: DataFrame) -> DataFrame:
         """The picked rows of these accounts, as the input table stands now."""
+        self._catch_up()
+        return self._stored.rows_for(accounts.select(*ACCOUNT))
+
+    def _catch_up(self) -> None:
         listing = self._spark.read.format("binaryFile").load(self._source)
-        files = set(listing.select("path", "length", "modificationTime").collect())
-        if not self._files or not self._files <= files:
-            self._stored.replace(self._keep(self._read([self._source])))
-        elif new := [file.path for file in files - self._files]:
-            added = self._read(new, basePath=self._source)
+        files = listing.select("path", "length", F.unix_micros("modificationTime").alias("at"))
+        is_stale, oldest_added = self._compare(files) if self._files.has_writes() else (True, None)
+        if is_stale:
+            self._stored.replace(self._keep(self._read(F.lit(True))))
+        elif oldest_added is not None:
+            since = F.timestamp_micros(F.lit(oldest_added))
+            added = self._read(F.col("_metadata.file_modification_time") >= since)
             earlier = self._stored.rows_for(added.select(*ACCOUNT))
-            self._stored.upsert(self._keep(added.unionByName(earlier)))
-        self._files = files
-        return self._stored.rows_for(accounts.select(*ACCOUNT))
+            self._stored.upsert(self._keep(added.unionByName(earlier).distinct()))
+        else:
+            return
+        self._files.replace(files)
+
+    def _compare(self, files: DataFrame) -> tuple[bool, int | None]:
+        """Whether a file that was read is gone, and the time of the oldest that was not read."""
+        read = self._files.read().withColumn("was_read", F.lit(True))
+        both = files.withColumn("is_there", F.lit(True)).join(read, files.columns, "full")
+        oldest_added = F.min(F.when(F.isnull("was_read"), F.col("at")))
+        return both.agg(F.bool_or(F.isnull("is_there")), oldest_added).first()
 
-    def _read(self, paths: list[str], **options: str) -> DataFrame:
-        return check_schema(self._spark.read.load(paths, "parquet", **options), self._table)
+    def _read(self, of_files: Column) -> DataFrame:
+        return check_schema(self._spark.read.parquet(self._source).where(of_files), self._table)

@@ -20,7 +20,7 @@ class Node:
         self.number, self.tag, self.parent = number, tag, parent
         self.attrs = {name: value or "" for name, value in reversed(attrs)}
         self.ancestors = [parent, *parent.ancestors] if parent else []
-        self.raw_text, self.stretches = "", []
+        self.raw_text, self.stretches, self.pieces = "", [], []
 
     @property
     def text(self):
@@ -69,6 +69,7 @@ class _TreeBuilder(HTMLParser):
             return
         for node in self.open:
             node.raw_text += data
+            node.pieces.append((self.open[-1], data))
         if not self.in_stretch:
             self.open[-1].stretches.append("")
         self.open[-1].stretches[-1] += data
@@ -249,7 +250,7 @@ def title(nodes):
     return None, None
 
 
-def control(nodes):
+def control(nodes, is_usable=bool):
     """The rank of the rule that finds the download control, and its node."""
 
     def ranks(node):
@@ -265,7 +266,29 @@ def control(nodes):
             *map(node.of_class, ("download-btn", "download-button")),
         ]
 
-    return next(_first_of_each_rule(nodes, ranks), (None, None))
+    offers = (offer for offer in _first_of_each_rule(nodes, ranks) if is_usable(offer[1]))
+    return next(offers, (None, None))
+
+
+def shown_reading(html, is_styled_away=None):
+    """The number of hidden nodes, the shown title, and the usable control's rank and number."""
+    nodes = nodes_of(html)
+    marked = {
+        node
+        for node in nodes
+        if "hidden" in node.attrs
+        or node.attrs.get("style") in ("display:none", "visibility:hidden")
+        or (is_styled_away and is_styled_away(node))
+    }
+    hidden = {node for node in nodes if marked.intersection([node, *node.ancestors])}
+    for node in nodes:
+        node.raw_text = "".join(text for owner, text in node.pieces if owner not in hidden)
+
+    def is_usable(node):
+        return node not in hidden and not (node.tag == "button" and "disabled" in node.attrs)
+
+    rank, node = control(nodes, is_usable)
+    return len(hidden), *title(nodes), rank, node and node.number
 
 
 def sign_in_control(nodes):

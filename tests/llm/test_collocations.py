@@ -62,7 +62,7 @@ def slow_ranking(rows, least, percent):
 
 
 @pytest.mark.parametrize(
-    ("sample_share", "slack", "passes"), [(1, 1, {1}), (0.3, 1.2, {2, 3, 4, 5}), (0, 1, {5})]
+    ("sample_share", "slack", "passes"), [(1, 1, {1}), (0.3, 1.2, range(2, 7)), (0, 1, {6})]
 )
 def test_the_sample_changes_the_passes_and_not_the_counts(spark, sample_share, slack, passes):
     found = frequent_phrases(table(spark, ROWS), Mining(10, 5, sample_share, slack))

@@ -92,12 +92,17 @@ def test_a_retried_stream_batch_appends_no_line_twice(spark, tmp_path, out_dir,
         video_visits=[{"url": video("abcde"), "title": "Trip"}],
         folder_entries=[{"file_name": "Trip.mp4"}],
     )
-    states = with_stops(lambda: JOBS["stream_reconcile"](spark, folder, out_dir, batch_count=1), 6)
+    # These writes are the videos' states and the new ledger lines.
+    job, stops = JOBS["stream_reconcile"], (7, 9)
+    states = with_stops(lambda: job(spark, folder, out_dir, batch_count=1), *stops)
     assert_rows(states, [(1, video("abcde"), "title", "Trip.mp4", True, 1)])
     assert_rows(ledger_rows(spark, out_dir), [(1, 1, f"{video('abcde')}|Trip.mp4")])
 
 
-@pytest.mark.parametrize("name", ["update_ledger", "backfill_ledger", "follow_renamed_files"])
+@pytest.mark.parametrize(
+    "name",
+    ["update_ledger", "pair_downloads_one_to_one", "backfill_ledger", "follow_renamed_files"],
+)
 def test_ledger_jobs_append_once_and_after_the_old_lines(spark, awkward_dir, out_dir, name):
     old = [(r.account_id, r.line_no, r.line) for r in read_rows(awkward_dir, "ledger_lines")]
     noted = {(account, (line or "").strip()) for account, _, line in old}

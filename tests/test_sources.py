@@ -14,7 +14,7 @@ from clipkeep.plans import folders, ledger, merges, reports
 from clipkeep.rules import NameRules, Rules
 from clipkeep.session import shared_folder
 from clipkeep.sources import store
-from clipkeep.sources.ledger import write_ledger_files
+from clipkeep.sources.ledger import read_ledger_files, write_ledger_files
 from clipkeep.sources.paths import SharedPath
 from clipkeep.sources.store import KeyedTable, StoredFolder, StoredTable, publish, read_output
 from clipkeep.sources.tables import SchemaError, check_schema, schema_of
@@ -127,6 +127,35 @@ def test_a_failed_publication_leaves_the_table_whole(spark, out_dir):
     assert_rows(spark.read.parquet(out_dir), [(1, "old")])
 
 
+@pytest.mark.parametrize(
+    ("can_swap", "moves", "found"),
+    [(True, 0, "new"), (False, 0, "old"), (False, 1, "old"), (False, 2, "new")],
+)
+def test_a_stop_between_two_renames_leaves_one_whole_output(
+    spark, out_dir, monkeypatch, can_swap, moves, found
+):
+    def ledger_of(line):
+        return spark.sql(f"SELECT 1L AS account_id, 1L AS line_no, '{line}' AS line")
+
+    def move_or_stop(path, target):
+        if next(allowed, None) is None:
+            raise KeyboardInterrupt
+        move(path, target)
+
+    write_ledger_files(ledger_of("old"), out_dir)
+    move, allowed = SharedPath.move_to, iter(range(moves))
+    if not can_swap:
+        monkeypatch.setattr(SharedPath, "swap_with", lambda *_: False)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(SharedPath, "move_to", move_or_stop)
+        write_ledger_files(ledger_of("new"), out_dir)
+    assert_rows(read_ledger_files(spark, out_dir).select("line"), [(found,)])
+    assert not can_swap or Path(out_dir, "1.txt").read_text() == "new\n"
+
+    write_ledger_files(ledger_of("newer"), out_dir)
+    assert Path(out_dir, "1.txt").read_text() == "newer\n" and not Path(f"{out_dir}.next").exists()
+
+
 def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     with pytest.raises(FileExistsError):

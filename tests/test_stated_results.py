@@ -14,6 +14,7 @@ MATCHING = (
     "match_by_title",
     "orphan_files",
     "misnoted_ledger_pairs",
+    "repair_ledger",
 )
 
 

@@ -1,13 +1,15 @@
 """Streams that are fed by hand and restarted for every delivery."""
 
+import os
 from itertools import count
+from pathlib import Path
 
 import pytest
 
 from clipkeep.keys import PAIR
 from clipkeep.operators.scans import current_folders
 from clipkeep.sources.ledger import StoredLedger
-from clipkeep.sources.store import read_output
+from clipkeep.sources.store import StoredFolder, read_output
 from clipkeep.streaming import arrivals, downloads, reconcile, sessions
 from clipkeep.streaming.inputs import read_stream, watch_folders
 from clipkeep.streaming.runtime import STATE_SETTINGS, await_all
@@ -30,6 +32,13 @@ def deliver(spark, tmp_path):
     return add
 
 
+def make_unreadable(file):
+    """Deliberately corrupt a file, leaving its size and time as they are."""
+    before = file.stat()
+    file.write_bytes(bytes(before.st_size))
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def test_a_video_is_queued_once_per_account(spark, deliver, out_dir):
     link = {"url": video("abcde")}
     late, elsewhere = {**link, "seen_at": at(-90 * DAY)}, {**link, "account_id": 2}
@@ -62,23 +71,25 @@ def test_real_folders_can_be_watched(spark, tmp_path, out_dir):
     assert_rows(announced, [(7, name) for name in (*names, "old")])
 
 
-def test_a_summary_reads_only_the_files_that_were_added(spark, tmp_path, out_dir):
+def test_a_summary_reads_only_added_files_also_after_a_restart(spark, tmp_path, out_dir):
     def add(number, *rows):
         path = tmp_path / "folder_entries.parquet" / f"{number}.parquet"
         write_table(path, "folder_entries", rows)
+        return path
 
-    def keep(rows):
-        read.append({file.rpartition("/")[2] for file in rows.inputFiles() if "entries" in file})
-        return current_folders(rows)
+    def names():
+        summary = AccountSummary(spark, str(tmp_path), "folder_entries", out_dir, current_folders)
+        return summary.rows_for(spark.range(3).toDF("account_id")).select("file_name")
 
-    read, accounts = [], spark.range(3).toDF("account_id")
-    summary = AccountSummary(spark, str(tmp_path), "folder_entries", out_dir, keep)
-    add(1, {"file_name": "old"}, {"account_id": 2, "file_name": "other"})
-    summary.rows_for(accounts)
-    add(2, {"run_no": 2, "file_name": "new"}, {"account_id": 2, "run_no": 0, "file_name": "late"})
+    first = add(2, {"file_name": "old"}, {"account_id": 2, "file_name": "other"})
+    assert_rows(names(), [("old",), ("other",)])
+    make_unreadable(first)
+    add(1, {"run_no": 2, "file_name": "new"}, {"account_id": 2, "run_no": 0, "file_name": "late"})
     for _ in range(2):
-        assert_rows(summary.rows_for(accounts).select("file_name"), [("new",), ("other",)])
-    assert read == [{"1.parquet"}, {"2.parquet"}]
+        assert_rows(names(), [("new",), ("other",)])
+    assert len(StoredFolder(spark, out_dir).live_parts()) == 2
+    first.unlink()
+    assert_rows(names(), [("new",), ("late",)])
 
 
 def test_requests_and_files_pair_whichever_comes_first(spark, deliver, out_dir):
@@ -137,6 +148,22 @@ def test_each_batch_sees_the_folder_and_ledger_as_they_stand(spark, deliver, tmp
     assert_rows(StoredLedger(spark, out_dir).lines().select("line"), [(f"{trip}|Trip.mp4",)])
 
 
+def test_a_restart_goes_on_from_the_state_store_alone(spark, deliver, tmp_path, out_dir):
+    folder = write_tables(tmp_path / "data", folder_entries=[{"file_name": "Trip|1.mp4"}])
+    first = {"visit_id": 1, "url": video("a|b"), "title": "Trip"}
+    await_all(reconcile.start_reconcile(deliver("video_visits", first), folder, out_dir))
+    states = Path(out_dir, "video_states")
+    for file in (*states.rglob("*.parquet"), Path(folder, "folder_entries.parquet")):
+        make_unreadable(file)
+
+    visits = deliver("video_visits", first, {**first, "visit_id": 2, "title": None})
+    await_all(reconcile.start_reconcile(visits, folder, out_dir))
+    newest = spark.read.parquet(StoredFolder(spark, str(states)).live_parts()[-1])
+    state = newest.select("basis", "file_name", "was_appended", "visit_count")
+    assert_rows(state, [("title", "Trip|1.mp4", True, 2)])
+    assert StoredLedger(spark, out_dir).lines().count() == 1
+
+
 def test_stream_reconcile_agrees_with_brute_force(spark, data_dir, out_dir):
     folders = slow.Folders(data_dir)
     scans = [key for key in folders.scans if key[2] in ("before", "after")]
