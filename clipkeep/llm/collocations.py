@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from clipkeep.llm.frames import scratch_folder, stage
 from clipkeep.llm.phrase_counts import BIT_SHIFTS, Proposals, Words
+from clipkeep.llm.tallies import Counting, totals
 from clipkeep.llm.tasks import bound_batches
 from clipkeep.operators.joins import lookup
 from clipkeep.operators.ranking import number_rows
-from clipkeep.session import checkpoint, ship_with_tasks
+from clipkeep.session import checkpoint, ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
 
@@ -32,6 +33,8 @@ UNKNOWN_LANGUAGE = "und"
 MAX_FILTER_WORDS = 2**24
 
 _MIN_FILTER_WORDS = 2**16
+# One task adds up about as many counts as this much text gives.
+_BYTES_PER_RANGE = 2**22
 _PHRASE = ["lang", "phrase"]
 
 
@@ -78,7 +81,7 @@ def frequent_phrases(docs: DataFrame, mining: Mining = Mining()) -> DataFrame:
             if earlier:
                 texts = stage(_with_new_proposals(texts, mining, proposals, earlier), folder)
             counted = stage(_count(texts, mining, proposals, earlier), folder)
-            phrase = F.col("phrase").cast("string")
+            phrase = F.col("phrase")
             numbered = counted.where(phrase.isNotNull()).select(
                 "lang",
                 phrase,
@@ -125,13 +128,13 @@ def collocations(
     for name, side in sides.items():
         counts = frequent.select(*_PHRASE, "count").toDF("lang", "side", name)
         cuts = lookup(cuts.withColumn("side", side), counts, ["lang", "side"])
-    totals = frequent.where(F.col("words") == 0).select("lang", F.col("count").alias("word_count"))
+    sizes = frequent.where(F.col("words") == 0).select("lang", F.col("count").alias("word_count"))
 
     together = _exact(F.col("count")) * _exact(F.col("word_count")) * 1000
     apart = _exact(F.col("left_count")) * _exact(F.col("right_count"))
     weakest = F.min(F.struct(F.call_function("div", together, apart).alias("score"), "cut", *sides))
     scored = checkpoint(
-        lookup(cuts, totals, ["lang"])
+        lookup(cuts, sizes, ["lang"])
         .groupBy(*_PHRASE, "count", "word_count")
         .agg(weakest.alias("weakest"))
         .select(*_PHRASE, "count", "word_count", "weakest.*")
@@ -150,11 +153,10 @@ def _propose(sample: DataFrame, mining: Mining) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in map(Words, batches):
             for level in words.levels(mining.max_words, lambda own: np.ones(len(own), bool), None):
-                yield pa.record_batch({"hash": level.hashes.view(np.int64), "count": level.counts})
+                yield level.tallies(level.is_new)
 
     least = mining.min_count * mining.sample_share * mining.slack
-    counts = sample.mapInArrow(count, "hash bigint, count bigint").groupBy("hash").sum("count")
-    return counts.where(F.col("sum(count)") >= least).select("hash")
+    return _totals(sample, count, least).select("hash")
 
 
 def _extended(proposals: Proposals, hashes: DataFrame, folder: str) -> Proposals:
@@ -194,16 +196,24 @@ def _count(
         tests = proposals.open(), earlier and earlier.open()
         for words in map(Words, batches):
             for level in words.levels(mining.max_words, *tests):
-                yield from words.counts(level)
-
-    return (
-        texts.mapInArrow(count, "hash bigint, count bigint, lang string, phrase binary")
-        .groupBy("hash", *_PHRASE)
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= mining.min_count)
+                yield level.tallies(level.is_new, words.new_names(level))
+                yield level.tallies(level.is_border)
+
+    name = F.split(F.col("name").cast("string"), " ", 2)
+    return _totals(texts, count, mining.min_count).select(
+        "hash",
+        F.unhex(name[0]).cast("string").alias("lang"),
+        F.array_join(F.slice(name, 2, 1), "").alias("phrase"),
+        "count",
     )
 
 
+def _totals(texts: DataFrame, count: Counting, least: float) -> DataFrame:
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    range_count = max(size // _BYTES_PER_RANGE, task_count(texts.sparkSession))
+    return totals(texts, count, range_count, least)
+
+
 def _first_words(count: Column) -> Column:
     """The phrase's first words, or for a negative count its last."""
     return F.call_function("substring_index", F.col("phrase"), F.lit(" "), count)

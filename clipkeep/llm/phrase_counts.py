@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from clipkeep.llm.tallies import TALLY
 from clipkeep.llm.tasks import read_in_task, scramble
 from clipkeep.session import ship_with_tasks
 
@@ -71,6 +72,12 @@ class Level(NamedTuple):
     is_border: np.ndarray
     new_starts: np.ndarray
 
+    def tallies(self, wanted: np.ndarray, names: pa.Array | None = None) -> pa.RecordBatch:
+        """The counts of the ``wanted`` phrases, under their ``names`` or only their hashes."""
+        names = pa.nulls(wanted.sum(), pa.binary()) if names is None else names
+        columns = [self.hashes[wanted].view(np.int64), self.counts[wanted], names]
+        return pa.record_batch(columns, schema=TALLY)
+
 
 class Words:
     """The words of a batch of ``lang`` and binary ``text``, numbered by their spelling."""
@@ -116,17 +123,13 @@ class Words:
             had_parts = _with_next(was_proposed[numbers])[extends]
             starts, numbers = starts[:-1][extends], numbers[:-1][extends]
 
-    def counts(self, level: Level) -> Iterator[pa.RecordBatch]:
-        """``hash`` and ``count`` of the border, and of new phrases with ``lang`` and words too."""
-        starts, size = level.starts[level.is_new], level.is_border.sum()
-        words = [self._spellings.take(self._numbers[starts + at]) for at in range(level.length)]
-        phrases = pc.binary_join_element_wise(*words or [pa.repeat(b"", len(starts))], b" ")
-        for wanted, *names in (
-            (level.is_new, self._lang_names.take(self._langs[starts]), phrases),
-            (level.is_border, pa.nulls(size, self._lang_names.type), pa.nulls(size, pa.binary())),
-        ):
-            columns = [level.hashes[wanted].view(np.int64), level.counts[wanted], *names]
-            yield pa.record_batch(columns, names=["hash", "count", "lang", "phrase"])
+    def new_names(self, level: Level) -> pa.Array:
+        """Each new phrase as its language in hexadecimal digits and its words, joined by blanks."""
+        starts = level.starts[level.is_new]
+        langs = [lang.encode().hex() for lang in self._lang_names.to_pylist()]
+        words = (self._spellings.take(self._numbers[starts + at]) for at in range(level.length))
+        own_langs = pa.array(langs, pa.binary()).take(self._langs[starts])
+        return pc.binary_join_element_wise(own_langs, *words, b" ")
 
     def pieces_with(self, levels: Iterable[Level]) -> pa.RecordBatch:
         """``lang`` and ``text`` of each piece that holds a new phrase of ``levels``."""

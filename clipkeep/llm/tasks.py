@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +43,19 @@ def map_texts(function: Callable[[list], Iterable], text: Column, result: pa.Dat
     return mapped(text)
 
 
+def bundles(items: Iterable, size_of: Callable[..., int], size: int) -> Iterator[list]:
+    """Lists of consecutive items, each ended by the item that brings it to ``size``."""
+    bundle, held = [], 0
+    for item in items:
+        bundle.append(item)
+        held += size_of(item)
+        if held >= size:
+            yield bundle
+            bundle, held = [], 0
+    if bundle:
+        yield bundle
+
+
 def read_in_task(folder: str) -> Iterable[pa.RecordBatch]:
     """The rows of a Parquet folder that Spark wrote to shared storage; none if it is missing."""
     system, path = open_folder(folder)
