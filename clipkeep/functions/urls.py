@@ -12,6 +12,9 @@ _SCHEME = "[A-Za-z][A-Za-z0-9+.-]*:"
 # Groups: scheme with authority, path, query with fragment (RFC 3986, appendix B).
 _URL_PARTS = f"(?s)^((?:{_SCHEME})?(?://[^/?#]*)?)([^?#]*)(.*)"
 
+# The verdicts on a link that is no video.
+FAULTS = ("empty", "not_video", "listing", "no_id", "rejected")
+
 
 def video_id(url: Column | str) -> Column:
     """The text after the last '/', query and fragment included; all of a url without one."""

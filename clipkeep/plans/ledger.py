@@ -38,7 +38,7 @@ def import_ledger_files(spark: SparkSession, folder: str, out_dir: str | None =
     out = output_folder(spark, out_dir)
     lines = checkpoint(read_ledger_files(spark, folder).hint("rebalance"))
     malformed = lines.where(~gives_pair("line") & ~is_blank("line")).select(*ACCOUNT, "line")
-    publish(malformed, f"{out}/malformed_lines")
+    publish(malformed, f"{out}/malformed_lines", totals={"malformed": F.lit(1)})
     pairs = number_rows(ledger_pairs(lines), ACCOUNT, ["line_no"], "pair_no")
     return publish(pairs.select(*PAIR, "pair_no", "line_count"), f"{out}/ledger_pairs")
 

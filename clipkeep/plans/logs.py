@@ -32,7 +32,7 @@ def load_run_logs(spark: SparkSession, folder: str, out_dir: str | None = None)
     """
     out = output_folder(spark, out_dir)
     records, stray = read_logs(spark, folder)
-    publish(stray, f"{out}/stray_log_lines")
+    publish(stray, f"{out}/stray_log_lines", totals={"stray": F.lit(1)})
     return publish(logged_visits(publish(records, f"{out}/log_records")), f"{out}/logged_visits")
 
 

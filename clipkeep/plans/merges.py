@@ -1,7 +1,7 @@
 """Stored tables that are kept up to date batch by batch.
 
 Each table has a function that merges one batch, and a job that feeds a whole input table through it
-in several batches. A batch reads only the buckets of its accounts and writes only the keys that it
+in several batches. A batch skips what is stored on other accounts and writes only the keys that it
 touches. Merging the same rows twice changes nothing, and a batch whose label is already stored is
 passed over, so a label must stand for one set of rows.
 """
@@ -17,39 +17,45 @@ from clipkeep.functions.urls import video_id
 from clipkeep.keys import ACCOUNT, FILE, SCAN, VIDEO
 from clipkeep.operators.history import changed_stays, overtaken
 from clipkeep.operators.joins import lookup
+from clipkeep.operators.pages import read_video_pages
 from clipkeep.operators.scans import scanned
+from clipkeep.rules import DEFAULT_RULES, Rules
 from clipkeep.session import checkpoint, output_folder
 from clipkeep.sources.deliveries import (
     UNPARSABLE,
     cut_into_batches,
+    labelled,
     read_json_delivery,
     write_json_delivery,
 )
-from clipkeep.sources.store import MAX_PARTS, KeyedTable, StoredFolder, StoredTable
+from clipkeep.sources.store import MAX_PARTS, BucketedTable, KeyedTable, StoredFolder, StoredTable
 from clipkeep.sources.tables import read_table
+from clipkeep.sources.totals import totals_by
 
 
 def merge_page_delivery(spark: SparkSession, path: str, out_dir: str, label: str) -> KeyedTable:
     """Merge a delivery of video pages in JSON lines into ``newest_pages``, html included.
 
     Returns ``page_index``, which has all of those pages but their html, and from which the newest
-    are chosen; stored html is never read. Unusable records go to ``quarantined_pages`` with a
-    reason.
+    are chosen; stored html is read only to compact it. Unusable records go to ``quarantined_pages``
+    with a reason.
     """
     index = KeyedTable(spark, f"{out_dir}/page_index", VIDEO, by_account=True)
     if index.find(label):
         return index
-    reason = (
-        F.when(F.isnotnull(UNPARSABLE), "unparsable")
-        .when(F.isnull("page_id") | F.isnull("account_id") | F.isnull("run_no"), "no_key")
-        .when(is_blank("url"), "no_url")
-        .when(is_blank("html"), "no_html")
-        .when(F.isnull("fetched_at"), "no_time")
-    )
+    faults = {
+        "unparsable": F.isnotnull(UNPARSABLE),
+        "no_key": F.isnull("page_id") | F.isnull("account_id") | F.isnull("run_no"),
+        "no_url": is_blank("url"),
+        "no_html": is_blank("html"),
+        "no_time": F.isnull("fetched_at"),
+    }
+    reason = F.coalesce(*(F.when(fault, name) for name, fault in faults.items()))
     delivered = read_json_delivery(spark, path, "video_pages")
     records = checkpoint(delivered.withColumn("reason", reason))
     bad, good = records.where(F.isnotnull("reason")), records.where(F.isnull("reason"))
-    StoredTable(spark, f"{out_dir}/quarantined_pages").append_new(bad, label)
+    by_reason = totals_by("reason", faults)
+    StoredTable(spark, f"{out_dir}/quarantined_pages", totals=by_reason).append_new(bad, label)
 
     measures = {"html_length": F.length("html").cast("long"), "html_sha256": F.sha2("html", 256)}
     page = ("fetched_at", "page_id", "run_no", *measures)
@@ -63,7 +69,7 @@ def merge_page_delivery(spark: SparkSession, path: str, out_dir: str, label: str
         .select(*VIDEO, "page.*", F.col("first").alias("first_fetched_at"))
     )
     winners = pages.join(newest, [*VIDEO, *page], "left_semi").dropDuplicates([*VIDEO, *page])
-    KeyedTable(spark, f"{out_dir}/newest_pages", VIDEO).append(winners, label)
+    BucketedTable(spark, f"{out_dir}/newest_pages", VIDEO).upsert(winners, label)
     index.upsert(newest, label)
     return index
 
@@ -87,6 +93,21 @@ def ingest_page_snapshots(
     )
 
 
+def current_video_pages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """What each video is called now and whether it can still be downloaded, by its newest page.
+
+    Brings ``newest_pages`` up to date as :func:`ingest_page_snapshots` does. Superseded pages are
+    then left out, and the others parsed, in the tasks that read them.
+    """
+    out = output_folder(spark, out_dir)
+    ingest_page_snapshots(spark, data_dir, out)
+    pages = BucketedTable(spark, f"{out}/newest_pages", VIDEO).read()
+    kept = (*VIDEO, "page_id", "run_no")
+    return read_video_pages(pages.select(*kept, "html"), rules).select(*kept, "title", "has_control")
+
+
 def merge_visits(visits: DataFrame, out_dir: str, label: str) -> KeyedTable:
     """Merge a batch of visits into ``video_catalog``; those without a url go to quarantine.
 
@@ -97,7 +118,7 @@ def merge_visits(visits: DataFrame, out_dir: str, label: str) -> KeyedTable:
     catalog = KeyedTable(spark, f"{out_dir}/video_catalog", VIDEO, by_account=True)
     if catalog.find(label):
         return catalog
-    quarantine = StoredTable(spark, f"{out_dir}/quarantined_visits")
+    quarantine = StoredTable(spark, f"{out_dir}/quarantined_visits", totals={"no_url": F.lit(1)})
     quarantine.append_new(visits.where(F.isnull("url")), label)
     visits = visits.where(F.isnotnull("url"))
     counted = StoredTable(spark, f"{out_dir}/counted_visits", by_account=True)
@@ -139,7 +160,28 @@ def merge_video_catalog(
     visits = read_table(spark, data_dir, "video_visits")
     for batch in cut_into_batches(visits, micros("received_at"), batch_count):
         catalog = merge_visits(batch.rows, out, batch.label)
-    return catalog.read().select(
+    return _entries_of(catalog.read())
+
+
+def refresh_video_catalog(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Merge the last day's visits into the catalog, and return the entries of their videos.
+
+    The days before are merged as one batch, unless the catalog holds just that batch already. A day
+    touches few accounts, and its merge reads little else. Writes as :func:`merge_video_catalog`.
+    """
+    out = output_folder(spark, out_dir)
+    visits, day = read_table(spark, data_dir, "video_visits"), F.to_date("received_at")
+    (last_day,) = visits.where(F.isnotnull("url")).agg(F.max(day)).first()
+    is_recent = day.eqNullSafe(last_day)
+    for batch in labelled(visits, [~is_recent, is_recent]):
+        catalog = merge_visits(batch.rows, out, batch.label)
+    return _entries_of(catalog.rows_for(visits.where(is_recent).select(*VIDEO)))
+
+
+def _entries_of(catalog: DataFrame) -> DataFrame:
+    return catalog.select(
         *VIDEO,
         video_id("url").alias("video_id"),
         "last_titled.title",
@@ -167,7 +209,8 @@ def merge_scans(entries: DataFrame, out_dir: str, label: str) -> KeyedTable:
         history = checkpoint(table.rows_for(scans.select(*ACCOUNT)))
         unseen = scans.join(received.read_near(scans), list(SCAN), "left_anti")
         late = lookup(entries, overtaken(unseen, history), SCAN, "left_semi")
-    StoredTable(spark, f"{out_dir}/late_entries").append(late.select(entries.columns), label)
+    set_aside = StoredTable(spark, f"{out_dir}/late_entries", totals={"late": F.lit(1)})
+    set_aside.append(late.select(entries.columns), label)
     received.append(scans, label)
     received.compact(MAX_PARTS)
     table.upsert(changed_stays(history, entries), label)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipkeep.functions.names import is_generic
+from clipkeep.functions.names import METHODS, is_generic
 from clipkeep.functions.text import is_blank, strip
 from clipkeep.functions.urls import video_id
 from clipkeep.keys import ACCOUNT, RUN, RUN_VIDEO, VIDEO
@@ -13,12 +13,13 @@ from clipkeep.operators.assignment import assign
 from clipkeep.operators.joins import lookup
 from clipkeep.operators.matching import Matcher
 from clipkeep.operators.ranking import number_rows
-from clipkeep.operators.videos import outcome, saved_videos, valid_links
+from clipkeep.operators.videos import OUTCOMES, outcome, saved_videos, valid_links
 from clipkeep.plans.backups import Backups
 from clipkeep.rules import DEFAULT_RULES, Rules
 from clipkeep.session import checkpoint, output_folder
 from clipkeep.sources.store import KeyedTable, publish
 from clipkeep.sources.tables import read_pages, read_table
+from clipkeep.sources.totals import totals_by
 
 
 def reconcile_library(
@@ -35,8 +36,11 @@ def reconcile_library(
     columns = (*RUN_VIDEO, video_id("url").alias("video_id"), "title", "method", "file_name")
     videos = checkpoint(matches.select(*columns))
     matched, pending = videos.where(F.isnotnull("method")), videos.where(F.isnull("method"))
-    KeyedTable(spark, f"{out}/matched_videos", RUN).upsert(matched, clear=videos)
-    KeyedTable(spark, f"{out}/pending_videos", RUN).upsert(pending, clear=videos)
+    for name, rows, totals in (
+        ("matched_videos", matched, totals_by("method", METHODS)),
+        ("pending_videos", pending, {"pending": F.isnotnull("url")}),
+    ):
+        KeyedTable(spark, f"{out}/{name}", RUN, totals=totals).upsert(rows, clear=videos)
     return videos
 
 
@@ -52,7 +56,7 @@ def reconcile_saved_pages(
     videos = saved_videos(read_pages(spark, data_dir, "video_pages"), rules)
     matches = Backups(spark, data_dir, rules).match_in_runs(videos)
     judged = matches.withColumn("outcome", outcome(F.col("has_control"))).drop("has_control")
-    outcomes = publish(judged, f"{out}/page_outcomes")
+    outcomes = publish(judged, f"{out}/page_outcomes", totals=totals_by("outcome", OUTCOMES))
     publish(outcomes.where(F.col("outcome") == "failed"), f"{out}/failed_videos")
     return outcomes
 

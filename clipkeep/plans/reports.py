@@ -57,7 +57,8 @@ def run_report(
             gib(F.col("media_bytes")).alias("media_gib"),
         )
     )
-    return publish(report, f"{output_folder(spark, out_dir)}/run_report", file_format)
+    totals = {name: F.col(name) for name in OUTCOMES}
+    return publish(report, f"{output_folder(spark, out_dir)}/run_report", file_format, totals)
 
 
 def backup_coverage(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

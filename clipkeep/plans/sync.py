@@ -11,13 +11,14 @@ from clipkeep.keys import RUN, RUN_VIDEO
 from clipkeep.operators.discovery import discover
 from clipkeep.operators.ledger import downloaded_pairs
 from clipkeep.operators.scans import after_run, media_totals
-from clipkeep.operators.videos import outcome, outcome_totals, saved_videos
+from clipkeep.operators.videos import OUTCOMES, outcome, outcome_totals, saved_videos
 from clipkeep.plans.backups import Backups
 from clipkeep.rules import DEFAULT_RULES, Rules
 from clipkeep.session import alongside, output_folder
 from clipkeep.sources.ledger import StoredLedger
 from clipkeep.sources.store import KeyedTable
 from clipkeep.sources.tables import read_pages, read_table
+from clipkeep.sources.totals import Totals, totals_by
 
 
 def sync_saved_runs(
@@ -38,18 +39,19 @@ def sync_saved_runs(
     video_pages = read_pages(spark, data_dir, "video_pages")
     downloads = downloaded_pairs(read_table(spark, data_dir, "download_requests"), backups.entries)
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        return KeyedTable(spark, f"{out}/{name}", RUN).upsert(rows, clear=choices)
+    def store(name: str, rows: DataFrame, counters: Totals | None = None) -> DataFrame:
+        return KeyedTable(spark, f"{out}/{name}", RUN, totals=counters).upsert(rows, clear=choices)
 
     # Videos are judged by the ledger as it was given, so its copy can be extended meanwhile.
     with alongside(spark, partial(_note_downloads, downloads, backups.lines, out)) as added:
         choices, candidates = discover(listing_pages, rules)
-        rejected = store("rejected_urls", candidates.where(~F.col("is_valid")).select(*RUN_VIDEO))
+        invalid = candidates.where(~F.col("is_valid")).select(*RUN_VIDEO)
+        rejected = store("rejected_urls", invalid, {"rejected": F.isnotnull("url")})
 
         videos = candidates.where("is_valid").select(*RUN_VIDEO)
         read = videos.join(saved_videos(video_pages, rules), list(RUN_VIDEO), "left")
         judged = backups.match_in_runs(read).withColumn("outcome", outcome(F.col("has_control")))
-        outcomes = store("video_outcomes", judged)
+        outcomes = store("video_outcomes", judged, totals_by("outcome", OUTCOMES))
 
     report = choices.select(*RUN, "status")
     for totals in (

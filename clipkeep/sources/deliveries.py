@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -33,7 +34,11 @@ def equal_ranges(rows: DataFrame, position: Column, batch_count: int) -> list[Co
 
 def cut_into_batches(rows: DataFrame, position: Column, batch_count: int) -> list[Batch]:
     """The rows of each of the :func:`equal_ranges`, with their labels."""
-    ranges = equal_ranges(rows, position, batch_count)
+    return labelled(rows, equal_ranges(rows, position, batch_count))
+
+
+def labelled(rows: DataFrame, ranges: Sequence[Column]) -> list[Batch]:
+    """The rows that meet each of some conditions, with their labels."""
     # The hash passes over nulls, so it is also told where they are.
     row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28,0)")
     hashes = [F.when(is_inside, row_hash) for is_inside in ranges]

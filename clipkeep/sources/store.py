@@ -15,15 +15,18 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import reduce
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clipkeep.keys import ACCOUNT
 from clipkeep.operators.joins import lookup
+from clipkeep.sources import skipping
+from clipkeep.sources.buckets import Buckets
 from clipkeep.sources.paths import SharedPath
+from clipkeep.sources.totals import CountedWrite, Totals, note_totals
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -34,7 +37,7 @@ FORMAT_OPTIONS = {
 # Tables that are read for every batch are compacted once they have more parts than this.
 MAX_PARTS = 32
 
-# Into how many buckets of accounts a new table is cut, if it is kept by account.
+# Into how many buckets a new table of heavy rows is cut.
 BUCKETS_SETTING = "spark.clipkeep.stateBuckets"
 DEFAULT_BUCKETS = 8
 
@@ -44,15 +47,19 @@ _PUBLISHED = "_PUBLISHED"
 class Savable(Protocol):
     """Anything that writes itself to a new folder, such as a DataFrameWriter or an ML model."""
 
-    def save(self, path: str) -> None: ...
+    def save(self, path: str) -> dict[str, int] | None:
+        """Write, and return the totals of what was written, if it was counted."""
 
 
-def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+def publish(
+    rows: DataFrame, path: str, file_format: str = "parquet", totals: Totals | None = None
+) -> DataFrame:
     """Make ``rows`` the table at ``path``, by :func:`publish_folder`, and read them back."""
     if file_format not in FORMAT_OPTIONS:
         raise ValueError(f"format must be one of {sorted(FORMAT_OPTIONS)}, not {file_format!r}")
     spark, options = rows.sparkSession, FORMAT_OPTIONS[file_format]
-    uri = publish_folder(spark, rows.write.format(file_format).options(**options), path)
+    write = CountedWrite(rows, lambda own, to: own.write.save(to, file_format, **options), totals)
+    uri = publish_folder(spark, write, path)
     return spark.read.load(uri, file_format, rows.schema, **options)
 
 
@@ -82,7 +89,8 @@ def publish_folder(spark: SparkSession, writer: Savable, path: str) -> str:
             retire(target)
             waiting.move_to(target)
 
-    writer.save(draft.uri)
+    if totals := writer.save(draft.uri):
+        note_totals(draft, 1, totals)
     (draft / _PUBLISHED).touch()
     finish_waiting()
     if not target.exists():
@@ -111,6 +119,7 @@ class _Entry(NamedTuple):
 
     name: str
     first_live: int
+    totals: dict[str, int] | None = None
 
 
 class StoredFolder:
@@ -148,10 +157,10 @@ class StoredFolder:
             return done
         live = self._live_numbers()
         name = f"{live.stop:06d}-{uuid.uuid4().hex[:8]}"
-        writer.save(f"{self.path}/{name}")
+        totals = writer.save(f"{self.path}/{name}")
         if label:
             (self._root / f"_labels/{label}/{name}").touch()
-        entry = _Entry(name, live.stop if is_full else live.start)
+        entry = _Entry(name, live.stop if is_full else live.start, totals)
         (self._root / f"_log/{live.stop:06d}").write_text(json.dumps(entry._asdict()))
         return f"{self.path}/{name}"
 
@@ -171,37 +180,36 @@ class StoredFolder:
 
 
 class _Layout(NamedTuple):
-    """What a table's first write fixes. Without buckets, ``buckets`` is 0."""
+    """What a table's first write fixes."""
 
     schema: dict
-    buckets: int
     key: list[str]
+    key_buckets: int = 0
 
 
 class StoredTable(StoredFolder):
     """A Parquet table that is appended to or replaced.
 
-    If kept ``by_account``, its parts are partitioned into buckets of accounts, and a batch reads
-    only the buckets that it touches.
+    If kept ``by_account``, its parts are sorted by account, and a batch reads little more than the
+    pages that hold its own. Every append notes its ``totals`` in the log.
     """
 
     key: Sequence[str] = ()
 
-    def __init__(self, spark: SparkSession, path: str, by_account: bool = False) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, by_account: bool = False, totals: Totals | None = None
+    ) -> None:
         super().__init__(spark, path)
-        self._by_account = by_account
+        self._by_account, self._totals = by_account, totals
         self._known_layout: _Layout | None = None
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned rows."""
-        return self._load(self.live_parts())
+        return self._load(self._parts(), F.lit(True))
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """Some of the table that includes all it has on the accounts of ``rows``."""
-        if not self._layout().buckets:
-            return self.read()
-        touched = [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
-        return self._load(self.live_parts(), touched)
+        return self._load(self._parts(), skipping.near_accounts(rows))
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The stored rows that agree with some row of ``keys`` in all of that one's columns."""
@@ -226,34 +234,36 @@ class StoredTable(StoredFolder):
         if len(self._live_numbers()) > beyond_parts:
             self.replace(self.read())
 
+    def _parts(self) -> list[str]:
+        if not (parts := self.live_parts()):
+            raise FileNotFoundError(f"no finished write in {self.path}")
+        return parts
+
     def _layout(self) -> _Layout:
         if self._known_layout is None:
             if not (self._root / "_layout").exists():
                 raise FileNotFoundError(f"no table is stored in {self.path}")
-            self._known_layout = _Layout(**json.loads((self._root / "_layout").read_text()))
+            noted = json.loads((self._root / "_layout").read_text())
+            self._known_layout = _Layout(*(noted[own] for own in _Layout._fields if own in noted))
         return self._known_layout
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*ACCOUNT), self._layout().buckets).cast("int").alias("_bucket")
+    def _first_layout(self, rows: DataFrame) -> _Layout:
+        return _Layout(rows.schema.jsonValue(), list(self.key))
 
     def _write(self, rows: DataFrame, is_full: bool, label: str = "") -> DataFrame:
         if self._known_layout is None and not (self._root / "_layout").exists():
-            wanted = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-            layout = _Layout(rows.schema.jsonValue(), wanted * self._by_account, list(self.key))
-            (self._root / "_layout").write_text(json.dumps(layout._asdict()))
-        writer = rows.write
-        if self._layout().buckets:
-            bucketed = rows.select("*", self._bucket()).hint("rebalance", "_bucket")
-            writer = bucketed.write.partitionBy("_bucket")
-        return self._load([self.save(writer.format("parquet"), is_full, label)])
-
-    def _load(self, parts: Sequence[str], buckets: Sequence[int] | None = None) -> DataFrame:
-        if not parts:
-            raise FileNotFoundError(f"no finished write in {self.path}")
-        schema = StructType.fromJson(self._layout().schema).add("_bucket", "integer")
-        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
-        rows = reader.parquet(*parts)
-        return (rows if buckets is None else rows.where(rows._bucket.isin(buckets))).drop("_bucket")
+            (self._root / "_layout").write_text(json.dumps(self._first_layout(rows)._asdict()))
+        writer = self._writer(rows, None if is_full else self._totals)
+        return self._load([self.save(writer, is_full, label)], F.lit(True))
+
+    def _writer(self, rows: DataFrame, totals: Totals | None) -> Savable:
+        options = skipping.WRITE_OPTIONS if self._by_account else {}
+        placed = skipping.sorted_by_account(rows) if self._by_account else rows
+        return CountedWrite(placed, lambda own, to: own.write.options(**options).parquet(to), totals)
+
+    def _load(self, parts: Sequence[str], wanted: Column) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(self._layout().schema))
+        return reader.parquet(*parts, recursiveFileLookup=True).where(wanted)
 
 
 class KeyedTable(StoredTable):
@@ -264,9 +274,14 @@ class KeyedTable(StoredTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], by_account: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        by_account: bool = False,
+        totals: Totals | None = None,
     ) -> None:
-        super().__init__(spark, path, by_account)
+        super().__init__(spark, path, by_account, totals)
         self.key = list(key)
 
     def upsert(self, rows: DataFrame, label: str = "", clear: DataFrame | None = None) -> DataFrame:
@@ -287,16 +302,42 @@ class KeyedTable(StoredTable):
         numbered = rows.withColumn("_part", F.lit(self._live_numbers().stop))
         return super()._write(numbered, is_full, label)
 
-    def _load(self, parts: Sequence[str], buckets: Sequence[int] | None = None) -> DataFrame:
-        rows = super()._load(parts, buckets)
-        columns = [name for name in rows.columns if name not in ("_cleared", "_part")]
-        if len(parts) > 1:
-            later = super()._load(parts[1:], buckets)
-            newest = later.groupBy(self.key).agg(F.max("_part").alias("_newest"))
-            rows = lookup(rows, newest, self.key, "left").where(
-                F.col("_part") == F.coalesce("_newest", "_part")
-            )
-        return rows.where(F.isnull("_cleared")).select(columns)
+    def _load(self, parts: Sequence[str], wanted: Column) -> DataFrame:
+        rows = self._with_newest_part(parts, wanted)
+        is_live = F.isnull("_cleared") & (F.col("_part") == F.coalesce("_newest", "_part"))
+        columns = StructType.fromJson(self._layout().schema).names
+        return rows.where(is_live).select(columns).drop("_cleared", "_part")
+
+    def _with_newest_part(self, parts: Sequence[str], wanted: Column) -> DataFrame:
+        """All rows, with the last part after the first that has their key as ``_newest``."""
+        rows = super()._load(parts, wanted)
+        if len(parts) == 1:
+            return rows.withColumn("_newest", F.lit(None))
+        return lookup(rows, self._newest(super()._load(parts[1:], wanted)), self.key, "left")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.key).agg(F.max("_part").alias("_newest"))
+
+
+class BucketedTable(KeyedTable):
+    """A keyed table of heavy rows, such as pages. Reading it shuffles their keys at most."""
+
+    def _first_layout(self, rows: DataFrame) -> _Layout:
+        count = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        return super()._first_layout(rows)._replace(key_buckets=count)
+
+    def _writer(self, rows: DataFrame, totals: Totals | None) -> Savable:
+        buckets = Buckets(self.key, self._layout().key_buckets)
+        return CountedWrite(buckets.deal(rows), buckets.write, totals)
+
+    def _with_newest_part(self, parts: Sequence[str], wanted: Column) -> DataFrame:
+        layout = self._layout()
+        buckets, schema = Buckets(self.key, layout.key_buckets), StructType.fromJson(layout.schema)
+        *earlier, last = (buckets.read(self.spark, part, schema).where(wanted) for part in parts)
+        later = reduce(DataFrame.union, earlier[1:], last).select(*self.key, "_part")
+        newest = self._newest(buckets.deal(later)).hint("shuffle_hash")
+        joined = (rows.join(newest, self.key, "left") for rows in earlier)
+        return reduce(DataFrame.unionByName, joined, last.withColumn("_newest", F.lit(None)))
 
 
 def read_output(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
@@ -305,5 +346,6 @@ def read_output(spark: SparkSession, path: str, file_format: str = "parquet") ->
     if not (SharedPath(spark, path) / "_layout").exists():
         uri = published(spark, path).uri
         return spark.read.load(uri, file_format, **FORMAT_OPTIONS[file_format])
-    key = table._layout().key
-    return (KeyedTable(spark, path, key) if key else table).read()
+    _, key, key_buckets = table._layout()
+    keyed = BucketedTable if key_buckets else KeyedTable
+    return (keyed(spark, path, key) if key else table).read()

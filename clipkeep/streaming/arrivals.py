@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clipkeep.functions.names import is_hidden, is_media
-from clipkeep.functions.urls import is_valid, link_verdict, video_id
+from clipkeep.functions.urls import FAULTS, is_valid, link_verdict, video_id
 from clipkeep.keys import FILE, VIDEO
 from clipkeep.rules import DEFAULT_RULES, Rules
 from clipkeep.session import output_folder
 from clipkeep.sources.store import read_output
+from clipkeep.sources.totals import totals_by
 from clipkeep.streaming.inputs import BATCH_COUNT, replay
 from clipkeep.streaming.runtime import await_all, start, to_files, to_keyed_table
 
@@ -23,10 +24,14 @@ def start_discover_links(
     judged = links.withColumn("verdict", link_verdict("url", rules.urls))
     passed = is_valid(F.col("verdict"))
     queue = judged.where(passed).select(*VIDEO).distinct().withColumn("video_id", video_id("url"))
-    outputs = {"video_queue": queue, "quarantined_links": judged.where(~passed)}
+    outputs = (
+        ("video_queue", queue, {"queued": F.lit(1)}),
+        ("quarantined_links", judged.where(~passed), totals_by("verdict", FAULTS)),
+    )
+    spark = links.sparkSession
     return [
-        start(links.sparkSession, to_files(rows, f"{out_dir}/{name}"), out_dir, name, interval)
-        for name, rows in outputs.items()
+        start(spark, to_files(rows, f"{out_dir}/{name}", totals), out_dir, name, interval)
+        for name, rows, totals in outputs
     ]
 
 

@@ -19,6 +19,7 @@ from clipkeep.session import alongside, checkpoint, output_folder
 from clipkeep.sources.ledger import StoredLedger
 from clipkeep.sources.store import KeyedTable, StoredTable, read_output
 from clipkeep.sources.tables import read_table
+from clipkeep.sources.totals import totals_by
 from clipkeep.streaming.inputs import BATCH_COUNT, replay
 from clipkeep.streaming.runtime import await_all, start, to_batches
 from clipkeep.streaming.summaries import AccountSummary
@@ -43,7 +44,9 @@ def start_reconcile(
     spark = visits.sparkSession
     ledger = StoredLedger.open(read_table(spark, data_dir, "ledger_lines"), out_dir)
     arrived = StoredTable(spark, f"{out_dir}/arrived_visits")
-    states = KeyedTable(spark, f"{out_dir}/video_states", VIDEO, by_account=True)
+    totals = totals_by("basis", ("id", "ledger", "title", "pending"))
+    totals["new_lines"] = F.col("is_new_line")
+    states = KeyedTable(spark, f"{out_dir}/video_states", VIDEO, by_account=True, totals=totals)
     folders = AccountSummary(
         spark, data_dir, "folder_entries", f"{out_dir}/current_folders", current_folders
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clipkeep.sources.paths import SharedPath
 from clipkeep.sources.store import KeyedTable, StoredTable
+from clipkeep.sources.totals import Totals, note_totals, observed
 
 # Used for a query unless the session has a value of its own.
 STATE_SETTINGS = {
@@ -31,11 +33,18 @@ MOUNTED_SETTINGS = {
     ),
 }
 _STARTING = Lock()
+# Starts the name of an observation, which goes on with the folder that it belongs to.
+_TOTALS_OF = "totals of "
 
 
-def to_files(stream: DataFrame, path: str) -> DataStreamWriter:
-    """Append to a Parquet folder. Spark's file sink writes each batch exactly once."""
-    return stream.writeStream.format("parquet").option("path", path)
+def to_files(stream: DataFrame, path: str, totals: Totals | None = None) -> DataStreamWriter:
+    """Append to a Parquet folder. Spark's file sink writes each batch exactly once.
+
+    :func:`await_all` stores each batch's ``totals`` within seconds of its end. A process that is
+    killed just then loses those, though not the rows.
+    """
+    counted = observed(stream, _TOTALS_OF + path, totals) if totals else stream
+    return counted.writeStream.format("parquet").option("path", path)
 
 
 def to_batches(
@@ -75,14 +84,31 @@ def start(
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait until the queries end. If one fails, the others are stopped and its error is raised."""
-    queries = list(queries)
+    queries = dict.fromkeys(queries, "")
     try:
         while running := [query for query in queries if query.isActive or query.exception()]:
             for query in running:
                 query.awaitTermination(timeout=1)
+                queries[query] = _store_totals(query, queries[query])
     finally:
         for query in queries:
             query.stop()
+        for query, stored_until in queries.items():
+            _store_totals(query, stored_until)
+
+
+def _store_totals(query: StreamingQuery, stored_until: str) -> str:
+    """Store what was observed in the batches after a time, and return the time of the last."""
+    if not (last := query.lastProgress) or last.timestamp == stored_until:
+        return stored_until
+    for progress in (json.loads(own.json) for own in query.recentProgress):
+        had_input = any(source["numInputRows"] for source in progress["sources"])
+        if had_input and progress["timestamp"] > stored_until:
+            for name, totals in progress.get("observedMetrics", {}).items():
+                if name.startswith(_TOTALS_OF):
+                    output = SharedPath(SparkSession.active(), name.removeprefix(_TOTALS_OF))
+                    note_totals(output, progress["batchId"] + 1, totals)
+    return last.timestamp
 
 
 @contextmanager

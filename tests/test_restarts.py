@@ -37,10 +37,11 @@ def with_stops(monkeypatch):
                 self.writer = writer
 
             def save(self, path):
-                self.writer.save(path)
+                totals = self.writer.save(path)
                 writes.append(path)
                 if len(writes) in stops:
                     raise Stopped
+                return totals
 
         def interrupted_save(folder, writer, *arguments, **options):
             return save(folder, Interrupted(writer), *arguments, **options)

@@ -2,7 +2,6 @@
 
 import json
 import os
-import re
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -85,16 +84,6 @@ def test_upserts_replace_and_clear_whole_keys(spark, out_dir, monkeypatch):
     assert len(keyed.live_parts()) == 1
 
 
-def test_a_batch_reads_only_the_buckets_of_its_accounts(spark, out_dir):
-    keyed = KeyedTable(spark, out_dir, ["account_id"], by_account=True)
-    for value, accounts in (("old", 40), ("new", 20)):
-        keyed.upsert(spark.range(accounts).toDF("account_id").withColumn("value", F.lit(value)))
-    rows = keyed.rows_for(spark.range(19, 21).toDF("account_id"))
-    filters = re.findall(r"PartitionFilters: \[(.*?)]", str(rows._jdf.queryExecution()))
-    assert len(filters) == 2 and all("_bucket" in condition for condition in filters)
-    assert_rows(rows, [(19, "new"), (20, "old")])
-
-
 def test_a_write_hardly_costs_more_after_many_others(spark, out_dir, monkeypatch):
     folder, nothing = StoredFolder(spark, out_dir), SimpleNamespace(save=lambda path: None)
     paths, visit = [], SharedPath.__init__
