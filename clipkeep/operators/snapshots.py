@@ -37,21 +37,27 @@ def in_sequence(rows: DataFrame, snapshot: Sequence[str], order: Sequence[Column
 
 
 def compare_with_previous(
-    rows: DataFrame, sequence: DataFrame, item: str, values: Sequence[str]
+    rows: DataFrame,
+    sequence: DataFrame,
+    item: str,
+    values: Sequence[str],
+    counts_as: tuple[Column, Column] | None = None,
 ) -> DataFrame:
     """One row per snapshot and ``item`` that is in it or in the snapshot before.
 
     Columns: the snapshot's, ``previous``, ``item``, ``was_there``, ``is_there``, and for each of
     ``values`` an ``old_`` and a ``new_`` one. Every row counts as new in its own snapshot and as
     old in the next, and one aggregation brings the two together; repeated rows merge on the way.
+    ``counts_as`` may limit that to the rows that meet a condition, one for old and one for new.
     """
     snapshot = sequence.schema["next"].dataType.names
     this, is_old = F.struct(*snapshot), F.col("is_old")
     sides = {"old": is_old, "new": ~is_old}
+    as_old, as_new = counts_as or (F.lit(True), F.lit(True))
     return (
         lookup(rows, sequence, [*ACCOUNT, *snapshot])
         .withColumn("is_old", F.explode(F.lit([False, True])))
-        .where(~is_old | F.isnotnull("next"))
+        .where(F.when(is_old, as_old & F.isnotnull("next")).otherwise(as_new))
         .groupBy(
             *ACCOUNT,
             F.when(is_old, F.col("next")).otherwise(this).alias("this"),

@@ -9,8 +9,8 @@ from clipkeep.functions import names
 from clipkeep.functions.units import gib, in_utc, month_start, total
 from clipkeep.keys import ACCOUNT, FILE, RUN, RUN_FILE, SCAN
 from clipkeep.operators import scans
+from clipkeep.operators.digests import DigestTree
 from clipkeep.operators.joins import lookup
-from clipkeep.operators.snapshots import compare_with_previous
 from clipkeep.rules import DEFAULT_RULES, Rules
 from clipkeep.session import checkpoint, output_folder
 from clipkeep.sources.files import list_folders
@@ -91,14 +91,38 @@ def folder_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     empty folder leaves no scan, so a first scan that is an 'after' scan has added all it holds.
     Hidden names are ignored, and an unreadable size or time is no change.
     """
-    entries = read_table(spark, data_dir, "folder_entries")
-    compared = compare_with_previous(
-        entries.where(~names.is_hidden("file_name")),
-        scans.scan_sequence(entries),
-        "file_name",
-        ["size_bytes", "modified_at"],
+    has_baseline = F.isnotnull("previous") | (F.col("phase") == "after")
+    return scan_changes(read_table(spark, data_dir, "folder_entries"), has_baseline)
+
+
+def folder_drift(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The runs that did not find their folder as it was left, because someone else touched it.
+
+    Counts the names that were ``added``, ``removed`` or ``changed`` since the scan before, as
+    :func:`folder_diff` finds them, and the number and size of the removed videos. A folder that
+    nobody touched is settled by one digest.
+    """
+    between_runs = F.isnotnull("previous") & (F.col("phase") == "before")
+    changes = scan_changes(read_table(spark, data_dir, "folder_entries"), between_runs)
+    kind = F.col("change_kind")
+    is_lost = (kind == "removed") & names.is_media("file_name", rules.names.media_extensions)
+    return changes.groupBy(*RUN).agg(
+        *(F.count_if(kind == own).alias(own) for own in ("added", "removed", "changed")),
+        F.count_if(is_lost).alias("lost_videos"),
+        total(F.when(is_lost, F.col("old_bytes"))).alias("lost_bytes"),
     )
 
+
+def scan_tree() -> DigestTree:
+    """How folder scans are digested."""
+    values = ["size_bytes", "modified_at"]
+    return DigestTree(["run_no", "phase"], scans.scan_order(), "file_name", values)
+
+
+def scan_changes(entries: DataFrame, is_wanted: Column) -> DataFrame:
+    """The rows of :func:`folder_diff` for some scans, picked as by :meth:`DigestTree.compare`."""
+    compared = scan_tree().compare(scans.scanned(entries), is_wanted)
+
     def differs(value: str) -> Column:
         return F.col(f"old_{value}") != F.col(f"new_{value}")
 
@@ -107,8 +131,7 @@ def folder_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(~F.col("is_there"), "removed")
         .when(differs("size_bytes") | differs("modified_at"), "changed")
     )
-    has_baseline = F.isnotnull("previous") | (F.col("phase") == "after")
-    return compared.where(has_baseline & change_kind.isNotNull()).select(
+    return compared.where(~names.is_hidden("file_name") & change_kind.isNotNull()).select(
         *SCAN,
         "file_name",
         change_kind.alias("change_kind"),
