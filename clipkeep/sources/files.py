@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator, Sequence
+import sys
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, partial, reduce
 from itertools import islice
+from typing import Any
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -21,28 +24,44 @@ from pyspark.sql.types import StructType
 
 from clipkeep.functions.batches import ROWS_PER_BATCH
 from clipkeep.session import checkpoint, ship_with_tasks, task_count
+from clipkeep.sources.folder_ranges import Entry, Range, by_name, by_position, entry_name, s3_client
 
 ship_with_tasks(__name__)
 
 DETAILS = "is_file boolean, size_bytes bigint, modified_at timestamp_ntz"
 
+# A task lists about so many entries of a folder before it hands on the rest, if the store lets it.
+ENTRIES_PER_RANGE = 10_000
 
-def list_folders(folders: DataFrame, wanted: Column | None = None) -> DataFrame:
+_ENDS = ("_after", "_until")
+
+
+def list_folders(
+    folders: DataFrame, wanted: Column | None = None, connect: Callable[[], Any] = s3_client
+) -> DataFrame:
     """One row per entry directly in each ``folder``. No file is opened.
 
     Adds ``file_name``, ``is_file``, ``size_bytes`` and ``modified_at``. A missing folder counts as
     empty. Where a listing brings sizes and times along, as on HDFS and object stores, they are
     kept. A mounted folder gives only names. These are streamed, filtered by ``wanted`` and spread
     over all tasks, so their look-up is shared out even if one folder holds most files.
+
+    A large folder is itself listed by many tasks if its store allows that (see ``folder_ranges``).
+    ``connect`` makes a task's client for S3.
     """
     tasks = task_count(folders.sparkSession)
-    schema = StructType([*folders.schema, *StructType.fromDDL(f"file_name string, {DETAILS}")])
-    listed = folders.repartition(tasks, "folder").mapInArrow(add_entries, schema)
-    spread = listed.where(F.lit(True) if wanted is None else wanted).repartition(
-        tasks, "folder", "file_name"
-    )
-    # Folders change, so the listing is taken once and not again when an executor is lost.
-    return checkpoint(with_details(spread))
+    due = folders.withColumns(dict.fromkeys(_ENDS, F.lit(None).cast("string")))
+    schema = StructType([*due.schema, *StructType.fromDDL(f"file_name string, {DETAILS}")])
+    read, is_range = partial(_list_ranges, connect, ENTRIES_PER_RANGE), F.isnull("file_name")
+    rounds: list[DataFrame] = []
+    while not rounds or not due.isEmpty():
+        listed = due.repartition(tasks, "folder", *_ENDS).mapInArrow(read, schema)
+        # Folders change, so a listing is taken once and not again when an executor is lost.
+        kept = checkpoint(listed if wanted is None else listed.where(is_range | wanted))
+        rounds.append(kept.where(~is_range).drop(*_ENDS))
+        due = kept.where(is_range).select(due.columns)
+    spread = reduce(DataFrame.union, rounds).repartition(tasks, "folder", "file_name")
+    return checkpoint(with_details(spread.dropDuplicates([*folders.columns, "file_name"])))
 
 
 def with_details(entries: DataFrame) -> DataFrame:
@@ -58,13 +77,13 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.LocalFileSystem(), os.path.abspath(folder)
 
 
-def _entries(folder: str) -> Iterator[tuple[str, fs.FileInfo | None]]:
+def _entries(folder: str) -> Iterator[Entry]:
     system, path = open_folder(folder)
     if system.get_file_info(path).type != fs.FileType.Directory:
         return
     if isinstance(system, fs.LocalFileSystem):
         with os.scandir(path) as entries:
-            yield from ((os.fsencode(own.name).decode(errors="replace"), None) for own in entries)
+            yield from ((entry_name(own), None) for own in entries)
     else:
         yield from ((own.base_name, own) for own in system.get_file_info(fs.FileSelector(path)))
 
@@ -90,6 +109,35 @@ def add_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _append_details(named, infos)
 
 
+def _list_ranges(
+    connect: Callable[[], Any], limit: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Like :func:`add_entries` for ranges. One that is still to be listed comes without a name."""
+    client = cache(connect)
+
+    def read(folder: str, part: Range) -> Iterator[Entry | Range]:
+        if re.match("s3a?://", folder) and client():
+            return by_name(client(), folder, part, limit)
+        system, path = open_folder(folder)
+        if isinstance(system, fs.LocalFileSystem) and sys.platform == "linux":
+            return by_position(path, part, limit) if os.path.isdir(path) else _entries(folder)
+        return _entries(folder)
+
+    for batch in batches:
+        parts = zip(*(batch[name].to_pylist() for name in ("folder", *_ENDS)))
+        items = (
+            (row, *own, None, None) if isinstance(own, Range) else (row, None, None, *own)
+            for row, (folder, *ends) in enumerate(parts)
+            for own in read(folder, Range(*ends))
+        )
+        while found := list(islice(items, ROWS_PER_BATCH)):
+            rows, *texts, infos = zip(*found)
+            listed = batch.drop_columns(_ENDS).take(list(rows))
+            for name, values in zip((*_ENDS, "file_name"), texts):
+                listed = listed.append_column(name, pa.array(values, pa.string()))
+            yield _append_details(listed, infos)
+
+
 def _complete_details(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield batch.filter(batch["is_file"].is_valid())
