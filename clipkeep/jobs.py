@@ -23,12 +23,14 @@ from clipkeep.plans import (
     repair,
     reports,
     reviews,
+    roots,
     selectors,
     sync,
 )
 from clipkeep.streaming import arrivals, sessions
 from clipkeep.streaming.downloads import stream_download_rate, stream_pair_downloads
 from clipkeep.streaming.folders import stream_watch_folders
+from clipkeep.streaming.intake import intake_totals
 from clipkeep.streaming.reconcile import stream_reconcile
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -94,7 +96,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         logs.load_run_logs,
         folders.scan_media_folders,
         folders.snapshot_folders,
+        roots.audit_download_roots,
         folders.folder_diff,
+        folders.folder_drift,
         folders.folder_totals,
         folders.duplicate_media_files,
         folders.unfinished_downloads,
@@ -106,7 +110,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         library.frequent_titles,
         library.approx_distinct_videos,
         merges.ingest_page_snapshots,
+        merges.current_video_pages,
         merges.merge_video_catalog,
+        merges.refresh_video_catalog,
         merges.merge_file_history,
         arrivals.stream_discover_links,
         arrivals.stream_new_files,
@@ -115,5 +121,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         stream_download_rate,
         sessions.stream_visit_sessions,
         stream_reconcile,
+        intake_totals,
     )
 }
