@@ -32,10 +32,10 @@ def spread(rows: DataFrame, key: str = "doc_id") -> DataFrame:
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute a table of narrow rows once, and mark it for broadcast if a count finds it small.
 
-    A larger one is joined by a shuffle, in which adaptive execution splits hot keys.
+    A larger one is marked for a shuffle, since Spark's own estimate of it may be far too low.
     """
     stored = checkpoint(table)
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored.hint("merge")
 
 
 def having(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -51,13 +51,13 @@ def without(rows: DataFrame, ids: DataFrame) -> DataFrame:
 def one_row_per_id(rows: DataFrame, key: str, *order: str) -> DataFrame:
     """Leave out rows with a null ``key``, and keep the first in ``order`` of those that share one.
 
-    Only the rows of repeated ids are shuffled.
+    Remaining ties are settled by all other columns. Only the rows of repeated ids are shuffled.
     """
     named = rows.where(F.col(key).isNotNull())
     repeated = named.groupBy(key).count().where(F.col("count") > 1).select(key)
     if repeated.isEmpty():
         return named
-    first = F.min_by(F.struct("*"), F.struct(*order)).alias("first")
+    first = F.min_by(F.struct("*"), F.struct(*order, F.to_json(F.struct("*")))).alias("first")
     firsts = having(named, repeated).groupBy(key).agg(first).select("first.*")
     return without(named, repeated).union(firsts)
 

@@ -4,7 +4,7 @@ The documents of a source stand in a seeded random order, which repeats as often
 target needs, and that stream is cut into blocks of equally many words. A binary tree over the
 shards splits the sources' exact numbers of blocks by multivariate hypergeometric draws. Each shard
 thereby gets the make-up that a shuffle of all blocks would give it, and can work out its own blocks
-without hearing from any other.
+without hearing from any other. The mix takes the words that lie in the drawn blocks.
 """
 
 from __future__ import annotations
@@ -13,23 +13,27 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import count, cycle, islice
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clipkeep.functions.units import total
+from clipkeep.llm.expressions import constant
 from clipkeep.llm.frames import broadcast_if_small, one_row_per_id
+from clipkeep.operators.joins import lookup
+from clipkeep.operators.ranking import number_rows
 from clipkeep.session import checkpoint, ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
 
-MAX_SOURCES = 100_000
+# The tree draws from an urn with one colour per source, up to this many. Further sources share the
+# colours; each still gets its exact quota, as its part of the colour's permuted blocks.
+COLOURS = 4_096
 
-_WORD = r"[^\x20\x09-\x0D]+"
-# numpy draws from urns of fewer than a billion items.
-_MAX_BLOCKS = 500_000_000
+_WORD, _SPACE = r"[^\x20\x09-\x0D]++", r"[\x20\x09-\x0D]*+"
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -40,8 +44,7 @@ class Recipe:
 
     ``weights`` maps sources to weights, with 0 for those that it lacks. A sequence of weights is
     instead repeated over the sources in code point order, null last. The mix has ``share`` times
-    the words of the corpus, and holds no document more than ``max_repeats`` times. Blocks grow
-    beyond ``block_words`` only where there would be over half a billion of them.
+    the words of the corpus, and holds no document more than ``max_repeats`` times.
     """
 
     weights: Weights
@@ -58,22 +61,27 @@ class Recipe:
         if min(self.max_repeats, self.block_words, self.blocks_per_shard) < 1:
             raise ValueError("max_repeats, block_words and blocks_per_shard must be positive")
 
-    def weights_of(self, sources: Sequence[str | None]) -> list[float]:
-        """The weight of each of the sorted ``sources``."""
-        if isinstance(self.weights, Mapping):
-            return [self.weights.get(source, 0) for source in sources]
-        return list(islice(cycle(self.weights), len(sources)))
+    def weight(self, source: Column, source_no: Column) -> Column:
+        """The weight of a source, which has the number ``source_no`` from 0 in their order."""
+        if not isinstance(self.weights, Mapping):
+            place = (source_no % len(self.weights)).cast("int")
+            return constant(list(self.weights), "array<double>")[place]
+        named = {name: weight for name, weight in self.weights.items() if name is not None}
+        found = F.zeroifnull(constant(named, "map<string, double>")[source])
+        return F.when(source.isNull(), float(self.weights.get(None, 0))).otherwise(found)
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Where the mix puts each document, without moving any text.
 
-    Gives ``doc_id``, ``source``, ``size`` in words, ``source_size``, the source's ``target``, and
-    ``shards``, with one entry per copy. Documents are taken whole, so a source misses its target by
-    at most half of one. The result depends only on the rows and the recipe.
+    Gives ``doc_id``, ``source``, ``size`` in words, ``source_size``, the source's ``target``, the
+    words ``taken`` in all copies, and ``shards``, with one entry per copy. A source's last copy is
+    cut short, so that it meets its target to half a word, however long its texts are. The result
+    depends only on the rows and the recipe.
 
     Null is a source like any other. Null and blank texts have size 0 and are never taken. Rows
-    without an id are left out; of rows that share one, the least text counts.
+    without an id are left out; of rows that share one, the least text counts. Other columns are
+    ignored, and an empty table gives an empty one.
     """
     return _plan(one_row_per_id(docs, "doc_id", "text", "source"), recipe)
 
@@ -81,38 +89,46 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """One row per copy that ``plan_mix`` takes, with each shard shuffled inside one partition.
 
-    Adds ``copy`` (from 0), ``shard`` and ``position`` in the shard (from 1), which replace any
-    columns of those names.
+    Adds ``copy`` (from 0), ``shard``, ``position`` in the shard (from 1) and, for a text that was
+    cut, the number of words it was ``cut_after``. These replace any columns of the same names.
     """
     distinct = one_row_per_id(docs, "doc_id", "text", "source")
-    taken = _plan(distinct, recipe).select(
-        "doc_id", F.posexplode("shards").alias("copy", "shard")
+    left, cut_after = F.col("taken") - F.col("copy") * F.col("size"), F.col("cut_after")
+    taken = (
+        _plan(distinct, recipe)
+        .select("*", F.posexplode("shards").alias("copy", "shard"))
+        .select("doc_id", "copy", "shard", F.when(left < F.col("size"), left).alias("cut_after"))
     )
-    copies = distinct.drop("copy", "shard", "position").join(broadcast_if_small(taken), "doc_id")
+    own = distinct.drop("copy", "shard", "cut_after", "position")
+    first_words = F.format_string(f"^(?:{_SPACE}{_WORD}){{%d}}+", cut_after)
+    text = F.when(cut_after.isNull(), F.col("text")).otherwise(F.regexp_substr("text", first_words))
     order = F.xxhash64("doc_id", "copy", F.lit(recipe.seed)), "doc_id", "copy"
     position = F.row_number().over(Window.partitionBy("shard").orderBy(*order))
-    return copies.withColumn("position", position)
+    copies = own.join(broadcast_if_small(taken), "doc_id")
+    return copies.withColumn("text", text).withColumn("position", position)
 
 
-def capped_targets(
-    sizes: Sequence[int], weights: Sequence[float], share: float, max_repeats: int
-) -> list[float]:
-    """Share out words by weight; what a source cannot supply goes to the others, by weight too."""
-    targets = [0.0] * len(sizes)
-    open_sources = {at: Fraction(weight) for at, weight in enumerate(weights) if weight > 0}
-    words_left, weight_left = Fraction(share) * sum(sizes), sum(open_sources.values())
-    for at in sorted(open_sources, key=lambda at: sizes[at] / open_sources[at]):
-        target = min(words_left * open_sources[at] / weight_left, max_repeats * sizes[at])
-        targets[at] = float(target)
-        words_left -= target
-        weight_left -= open_sources[at]
-    return targets
+def with_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFrame:
+    """Add each source's ``target``, given its ``source_size`` and its ``weight``, one of a few.
+
+    Words are shared out by weight. What a source cannot supply goes to the others, by weight too.
+    """
+    supply, fair, earlier_weight = F.col("source_size") * max_repeats, F.lit(0.0), math.inf
+    while True:
+        is_short = supply < fair
+        sums = F.count_if(~is_short), F.sum("source_size"), total(F.when(is_short, supply))
+        classes = sources.groupBy("weight").agg(*sums).collect()
+        weight_left = sum(Fraction(weight) * still_open for weight, still_open, _, _ in classes)
+        if not 0 < weight_left < earlier_weight:
+            return sources.withColumn("target", F.least(supply.cast("double"), fair))
+        words_left = sum(Fraction(share) * words - supplied for _, _, words, supplied in classes)
+        fair, earlier_weight = float(words_left) * F.col("weight") / float(weight_left), weight_left
 
 
 def deal_blocks(
     spark: SparkSession, quotas: Sequence[int], shard_count: int, seed: int
 ) -> DataFrame:
-    """The ``shard`` of each ``block`` of each ``source_no``, which has ``quotas[source_no]``.
+    """The ``shard`` of each ``block`` of each ``colour``, which has ``quotas[colour]``.
 
     Shards differ in size by at most one block.
     """
@@ -122,31 +138,32 @@ def deal_blocks(
         strides, shifts = _permutations(quotas, seed)
         for batch in batches:
             for shard in batch["id"].to_pylist():
-                firsts, counts = _slots_of_shard(totals, shard, shard_count, seed)
-                sources = np.repeat(np.arange(len(totals)), counts)
-                slots = np.arange(len(sources)) + (firsts - (counts.cumsum() - counts))[sources]
-                drawn = (slots * strides[sources] + shifts[sources]) % totals[sources]
-                columns = [sources, drawn, np.full(len(sources), shard)]
-                yield pa.record_batch(columns, names=["source_no", "block", "shard"])
+                firsts, counts = slots_of_shard(totals, shard, shard_count, seed)
+                colours = np.repeat(np.arange(len(totals)), counts)
+                slots = np.arange(len(colours)) + (firsts - (counts.cumsum() - counts))[colours]
+                # The product may pass 64 bits.
+                drawn = (slots.astype(object) * strides[colours] + shifts[colours]) % totals[colours]
+                columns = [colours, drawn.astype(np.int64), np.full(len(colours), shard)]
+                yield pa.record_batch(columns, names=["colour", "block", "shard"])
 
     shards = spark.range(shard_count, numPartitions=max(1, min(shard_count, task_count(spark))))
     # Spark takes this table to be as small as the list of shards, and would broadcast it.
-    return shards.mapInArrow(blocks, "source_no bigint, block bigint, shard bigint").hint("merge")
+    return shards.mapInArrow(blocks, "colour bigint, block bigint, shard bigint").hint("merge")
 
 
-def _slots_of_shard(
+def slots_of_shard(
     quotas: np.ndarray, shard: int, shard_count: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Walk from the root to a shard: where its slots of each source start, and how many they are.
+    """Walk from the root to a shard: where its slots of each colour start, and how many they are.
 
     A node's draw is seeded by the node, so all shards below it see the same split.
     """
-    total = int(quotas.sum())
+    blocks = int(quotas.sum())
     low, high, firsts, counts = 0, shard_count, np.zeros_like(quotas), quotas
     while high - low > 1:
         middle = (low + high) // 2
-        room = total * middle // shard_count - total * low // shard_count
-        left = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(counts, room)
+        room = blocks * middle // shard_count - blocks * low // shard_count
+        left = _hypergeometric(np.random.default_rng([seed, low, high]), counts, room)
         if shard < middle:
             high, counts = middle, left
         else:
@@ -154,9 +171,23 @@ def _slots_of_shard(
     return firsts, counts
 
 
+def _hypergeometric(rng: np.random.Generator, counts: np.ndarray, size: int) -> np.ndarray:
+    """The colours of ``size`` items from an urn. numpy's own draw ends at a billion items.
+
+    Tossing a coin for each item picks a uniform subset of nearly that size, and it stays uniform
+    when the few that it lacks or has too many are picked at random.
+    """
+    drawn = rng.binomial(counts, size / max(counts.sum(), 1))
+    lacking = size - int(drawn.sum())
+    pool = counts - drawn if lacking > 0 else drawn
+    picks = rng.choice(int(pool.sum()), abs(lacking), replace=False)
+    moved = np.bincount(pool.cumsum().searchsorted(picks, side="right"), minlength=len(counts))
+    return drawn + np.sign(lacking) * moved
+
+
 def _permutations(quotas: Sequence[int], seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per source, a stride and a shift that map its slots one to one to its blocks."""
-    starts, shifts = np.random.default_rng(seed).integers(1, 2**31, (2, len(quotas)))
+    """Per colour, a stride and a shift that map its slots one to one to its blocks."""
+    starts, shifts = np.random.default_rng(seed).integers(1, 2**62, (2, len(quotas)))
     strides = [
         next(stride for stride in count(start) if math.gcd(stride, max(quota, 1)) == 1)
         for start, quota in zip(starts.tolist(), quotas)
@@ -165,54 +196,70 @@ def _permutations(quotas: Sequence[int], seed: int) -> tuple[np.ndarray, np.ndar
 
 
 def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    spark = docs.sparkSession
     size = F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("bigint")
     sized = checkpoint(docs.select("doc_id", F.col("source").cast("string"), size.alias("size")))
-    sources = _source_table(sized, recipe)
-    targets = sources["target"].to_pylist()
-    block_words = max(recipe.block_words, math.ceil(sum(targets) / _MAX_BLOCKS))
-    quotas = [math.ceil(target / block_words) for target in targets]
-    shard_count = math.ceil(sum(quotas) / recipe.blocks_per_shard)
-
-    known = F.broadcast(spark.createDataFrame(sources))
-    described = sized.join(known, F.col("source").eqNullSafe(F.col("name")))
-    # A copy is taken if its middle lies before the target, and is in the block that holds that.
-    middle = F.col("epoch") * F.col("source_size") + F.col("end") - F.col("size") / 2
-    shards = (
-        _with_stream_ends(described.where(F.col("size") > 0), recipe.seed)
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(recipe.max_repeats - 1))))
-        .where(middle < F.col("target"))
-        .select("doc_id", "source_no", F.floor(middle / block_words).alias("block"))
-        .join(deal_blocks(spark, quotas, shard_count, recipe.seed), ["source_no", "block"])
+    # As text, the null source joins like any other.
+    name = F.to_json(F.array("source"))
+    sources = checkpoint(_sources(sized, recipe).withColumn("name", name).drop("source"))
+    quotas = [blocks for _, blocks in sorted(sources.groupBy("colour").sum("blocks").collect())]
+    shard_count = -(-sum(quotas) // recipe.blocks_per_shard)
+
+    described = lookup(sized.withColumn("name", name), broadcast_if_small(sources), ["name"])
+    # A copy lies in the shard that drew the block with its first word.
+    copies = F.collect_list(F.when(F.col("is_first"), F.struct("copy", "shard")))
+    drawn = (
+        _overlaps(_with_stream_ends(described.where(F.col("size") > 0), recipe.seed), recipe)
+        .join(deal_blocks(docs.sparkSession, quotas, shard_count, recipe.seed), ["colour", "block"])
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list("shard")).alias("shards"))
+        .agg(F.sum("words").alias("taken"), F.sort_array(copies)["shard"].alias("shards"))
     )
-    return described.join(shards, "doc_id", "left").select(
+    return described.join(drawn, "doc_id", "left").select(
         "doc_id",
         "source",
         "size",
         "source_size",
         "target",
+        F.zeroifnull("taken").alias("taken"),
         F.coalesce("shards", F.array()).alias("shards"),
     )
 
 
-def _source_table(sized: DataFrame, recipe: Recipe) -> pa.Table:
-    totals = sized.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("rows"))
-    found = totals.orderBy(F.asc_nulls_last("source")).limit(MAX_SOURCES + 1).collect()
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"a mix has at most {MAX_SOURCES} sources; group them more coarsely")
-    names, sizes = [row.source for row in found], [row.words for row in found]
-    targets = capped_targets(sizes, recipe.weights_of(names), recipe.share, recipe.max_repeats)
-    return pa.table(
-        {
-            "name": pa.array(names, pa.string()),
-            "source_no": pa.array(range(len(found)), pa.int64()),
-            "source_size": pa.array(sizes, pa.int64()),
-            "target": pa.array(targets, pa.float64()),
-            "stretches": pa.array([math.isqrt(row.rows) for row in found], pa.int64()),
-        }
+def _sources(sized: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each source's target, its ``quota`` in words and ``blocks``, and its place in its colour."""
+    totals = sized.groupBy(F.lit(True).alias("corpus"), "source").agg(
+        F.sum("size").alias("source_size"), F.floor(F.sqrt(F.count("*"))).alias("stretches")
     )
+    numbered = number_rows(totals, ["corpus"], [F.isnull("source"), "source"], "source_no")
+    place = F.col("source_no") - 1
+    own = {"weight": recipe.weight(F.col("source"), place), "colour": place % COLOURS}
+    so_far = F.sum("blocks").over(Window.partitionBy("colour").orderBy("source_no"))
+    return (
+        with_targets(checkpoint(numbered.withColumns(own)), recipe.share, recipe.max_repeats)
+        .withColumn("quota", F.round("target").cast("bigint"))
+        .withColumn("blocks", _div(F.col("quota") + recipe.block_words - 1, recipe.block_words))
+        .withColumn("first_block", so_far - F.col("blocks"))
+    )
+
+
+def _overlaps(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """How many ``words`` each ``copy`` of a document has in each ``block`` of its ``colour``."""
+    width, block = recipe.block_words, F.col("block")
+    end = F.col("copy") * F.col("source_size") + F.col("end")
+    start = end - F.col("size")
+    words = F.least(end, (block + 1) * width, "quota") - F.greatest(start, block * width)
+    last_copy = _div(F.greatest(F.col("quota") - 1, F.lit(0)), F.col("source_size"))
+    return (
+        docs.withColumn("copy", F.explode(F.sequence(F.lit(0), last_copy)))
+        .withColumn("block", F.explode(F.sequence(_div(start, width), _div(end - 1, width))))
+        .withColumns({"words": words, "is_first": start >= block * width})
+        .where(F.col("words") > 0)
+        .withColumn("block", F.col("first_block") + block)
+        .select("doc_id", "copy", "colour", "block", "words", "is_first")
+    )
+
+
+def _div(number: Column, divisor: Column | int) -> Column:
+    return F.call_function("div", number, F.lit(divisor))
 
 
 def _with_stream_ends(docs: DataFrame, seed: int) -> DataFrame:

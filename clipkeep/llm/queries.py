@@ -93,7 +93,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "size",
         "source_size",
         "target",
-        (F.col("size") * F.size("shards")).alias("taken"),
+        "taken",
         "source",
         F.concat_ws(",", F.col("shards").cast("array<string>")).alias("shards"),
     )

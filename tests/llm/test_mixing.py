@@ -1,11 +1,13 @@
 """Mixing sources: targets, the splitting tree and the shuffled result."""
 
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
 
-from clipkeep.llm.mixing import Recipe, capped_targets, deal_blocks, mix_documents, plan_mix
+from clipkeep.llm import frames, mixing
+from clipkeep.llm.mixing import Recipe, deal_blocks, mix_documents, plan_mix, with_targets
 from tests.llm.corpus import documents, named, odd_rows, prose
 from tests.support import assert_rows
 
@@ -24,8 +26,23 @@ ROWS = [(n, prose(n, 5 + n % 30), SOURCES[n % 10]) for n in range(400)]
         ([], [], 1, []),
     ],
 )
-def test_what_a_source_cannot_supply_goes_to_the_others(sizes, weights, share, expected):
-    assert capped_targets(sizes, weights, share, max_repeats=3) == expected
+def test_what_a_source_cannot_supply_goes_to_the_others(spark, sizes, weights, share, expected):
+    sources = spark.createDataFrame(zip(sizes, weights), "source_size long, weight long")
+    assert_rows(with_targets(sources, share, max_repeats=3), zip(sizes, weights, expected))
+
+
+def slow_targets(rows):
+    sizes = Counter()
+    for _, text, source in rows:
+        sizes[source] += len((text or "").split())
+    order = sorted(sizes, key=lambda source: (source is None, source))
+    weights, targets = {own: (5, 2, 1)[place % 3] for place, own in enumerate(order)}, {}
+    while True:
+        rate = Fraction(sizes.total() - sum(targets.values()), sum(weights.values()))
+        if not (short := [own for own in weights if rate * weights[own] > 3 * sizes[own]]):
+            return sizes, targets | {own: float(rate * weight) for own, weight in weights.items()}
+        for source in short:
+            targets[source], _ = 3 * sizes[source], weights.pop(source)
 
 
 def test_every_block_lands_in_one_shard_as_if_all_were_shuffled(spark):
@@ -34,22 +51,50 @@ def test_every_block_lands_in_one_shard_as_if_all_were_shuffled(spark):
     blocks = [(source, block) for source, quota in enumerate(quotas) for block in range(quota)]
     assert sorted(row[:2] for row in rows) == blocks
     assert set(Counter(row.shard for row in rows).values()) == {100, 101}
-    of_first = np.bincount([row.shard for row in rows if row.source_no == 0])
+    of_first = np.bincount([row.shard for row in rows if row.colour == 0])
     assert of_first.var() == pytest.approx(100 * 0.3 * 0.7, rel=0.3)
 
 
-def test_sources_come_within_half_a_document_of_their_targets(spark):
-    rows = plan_mix(documents(spark, ROWS), RECIPE).collect()
-    order = ["Zed", "b", "hot", "é", None]
-    sizes = [sum(len(row[1].split()) for row in ROWS if row[2] == source) for source in order]
-    targets = capped_targets(sizes, [5, 2, 1, 5, 2], 1, 3)
-    assert len(rows) == len(ROWS) and targets[0] == 3 * sizes[0]
-    for source, size, target in zip(order, sizes, targets):
-        own = [row for row in rows if row.source == source]
+def test_shards_share_out_more_blocks_than_64_bit_products_allow():
+    quotas, next_firsts = np.array([3 * 10**11, 7, 10**11]), np.zeros(3, np.int64)
+    for shard in range(5):
+        firsts, counts = mixing.slots_of_shard(quotas, shard, 5, seed=1)
+        assert (firsts == next_firsts).all() and abs(counts.sum() - quotas.sum() / 5) < 1
+        assert counts[0] == pytest.approx(3 * counts[2], rel=1e-3)
+        next_firsts = firsts + counts
+    assert (next_firsts == quotas).all()
+
+
+def assert_on_target(spark, rows):
+    planned = plan_mix(documents(spark, rows), RECIPE).collect()
+    sizes, targets = slow_targets(rows)
+    assert len(planned) == len(rows) and any(targets[own] == 3 * sizes[own] for own in sizes)
+    for source, target in targets.items():
+        own, size = [row for row in planned if row.source == source], sizes[source]
         assert {(row.source_size, row.target) for row in own} == {(size, target)}
-        assert abs(sum(row.size * len(row.shards) for row in own) - target) <= 17
+        assert abs(sum(row.taken for row in own) - target) <= 0.5
         assert {len(row.shards) for row in own} <= {target // size, -(-target // size)}
-    assert_rows(plan_mix(documents(spark, ROWS[::-1]).repartition(3), RECIPE), rows)
+        assert all(len(row.shards) == -(-row.taken // row.size) <= 3 for row in own)
+    return planned
+
+
+def test_sources_meet_their_targets_to_the_word_in_every_run(spark):
+    rows = [*ROWS, (400, prose(0, 20_000), "one huge text")]
+    planned = assert_on_target(spark, rows)
+    assert_rows(plan_mix(documents(spark, rows[::-1]).repartition(3), RECIPE), planned)
+
+
+def test_sources_may_outnumber_the_colours_and_any_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "COLOURS", 4)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 10)
+    assert_on_target(spark, [(n, text, f"site {n % 150}") for n, text, _ in ROWS])
+
+
+def test_rows_that_share_an_id_are_settled_by_all_their_columns(spark):
+    rows = [(1, "b", "web", "en"), (1, "a", "web", "fr"), (1, "a", "web", "de")]
+    for order in (rows, rows[::-1]):
+        docs = spark.createDataFrame(order, "doc_id long, text string, source string, lang string")
+        assert_rows(frames.one_row_per_id(docs.coalesce(1), "doc_id", "text"), rows[2:])
 
 
 def test_the_mix_holds_each_planned_copy_at_a_place_of_its_own(spark):
@@ -64,12 +109,23 @@ def test_the_mix_holds_each_planned_copy_at_a_place_of_its_own(spark):
     mixed = mix_documents(documents(spark, rows), recipe).collect()
     planned = [(doc_id, *copy) for doc_id, row in plan.items() for copy in enumerate(row.shards)]
     assert sorted((row.doc_id, row["copy"], row.shard) for row in mixed) == sorted(planned)
-    assert all(row.text == named(rows)[row.doc_id] and row.size == "mine" for row in mixed)
+    texts, taken = named(rows), Counter()
+    for row in mixed:
+        assert row.text == " ".join(texts[row.doc_id].split()[: row.cut_after])
+        taken[row.doc_id] += len(row.text.split())
+    assert taken == Counter({doc_id: row.taken for doc_id, row in plan.items()})
+    assert all(row.size == "mine" for row in mixed)
     shard = max(Counter(row.shard for row in mixed).items(), key=lambda item: item[1])[0]
     places, ids = zip(*sorted((row.position, row.doc_id) for row in mixed if row.shard == shard))
     assert places == tuple(range(1, len(ids) + 1)) and list(ids) != sorted(ids)
 
 
+def test_a_very_long_text_is_cut_after_the_right_word(spark):
+    text = " \n" + prose(0, 70_000).replace(" ", "\t ")
+    (row,) = mix_documents(documents(spark, [(1, text)]), Recipe([1], share=0.9)).collect()
+    assert text.startswith(row.text) and row.text.split() == text.split()[:63_000]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_a_corpus_without_words_gives_an_empty_mix(spark, rows):
     assert mix_documents(documents(spark, rows), RECIPE).count() == 0
