@@ -26,6 +26,9 @@ _SURROUNDINGS = {
         "log in with the token {} and",
         "password: '{}'",
         "postgres://admin:{}@db.example/app",
+        "Server=db;Uid=app;Pwd={};",
+        "passphrase: {}",
+        "https://api.example/v2/items?token={}",
     ),
     "identifier": (
         'checksum = "{}"',
@@ -37,8 +40,17 @@ _SURROUNDINGS = {
     ),
     "setting": ('"name": "{}",', "class={}", "target = '{}'", 'title: "{}"'),
     "prose": ("{}", "as we saw, {} was there", "| {} |", "see ({}).", "and {} holds the key"),
+    "link": (
+        "https://files.example/s/{}/view",
+        "at www.shop.example/item/{} today",
+        '<a href="http://cdn.example/app.{}.js">',
+        "https://tube.example/play?list={}&t=5",
+        "(https://wiki.example/{})",
+        '<img src="data:image/gif;base64,{}">',
+    ),
+    "address": ("mailto:{}@mail.example", "write to sip:{}@voice.example"),
 }
-_EVERYWHERE = tuple(_SURROUNDINGS)
+_EVERYWHERE = ("credential", "identifier", "setting", "prose")
 
 # The label of each kind of value in each kind of surroundings.
 _CASES = (
@@ -50,6 +62,11 @@ _CASES = (
     (0, ("camel_case", "joined_words", "placeholder", "long_word"), _EVERYWHERE),
     (0, ("number",), ("identifier", "setting", "prose")),
     (0, ("long_word",), ("prose",) * 2),
+    (1, ("password",), ("credential",) * 2),
+    (1, ("service_key",), ("link",)),
+    (0, ("base64", "base64", "base64", "hex", "uuid", "joined_words"), ("link",)),
+    (0, ("word", "password"), ("address",)),
+    (0, ("word", "code"), ("credential", "credential", "setting")),
 )
 # Credentials lean to settings files and false alarms to samples, but both occur anywhere.
 _ANY_PATHS = ("", "", "src/client.py", "notes.txt", "docs/setup.md", "config/app.yaml")
@@ -99,10 +116,12 @@ def _values() -> dict[str, Column]:
         "base64": F.left(noise, 20 + _draw("length", 50)),
         "uuid": F.regexp_replace(digits, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"),
         "password": F.concat(
-            _element(F.array(F.left(letters, F.lit(8)), F.initcap(words[0])), "start"),
+            _element(F.array(F.left(letters, F.lit(8)), F.initcap(words[0]), words[0]), "start"),
             _draw("number", 1000).cast("string"),
-            _pick("!#$%&*", "symbol"),
+            _pick([*"!#$%&*", "", ""], "symbol"),
         ),
+        "word": _element(F.array(F.left(syllables, 6 + _draw("length", 9)), words[0]), "origin"),
+        "code": F.concat(words[0], _pick("._", "joint"), words[1], _pick(["", "()", "(", "["], "end")),
         "service_key": F.concat(
             _pick(_KEY_PREFIXES, "prefix"), _element(F.array(key, F.upper(key)), "letter case")
         ),

@@ -14,20 +14,23 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipkeep.llm.expressions import bind, find_matches, mentions, replace_matches
+from clipkeep.llm.expressions import CONTEXT_CHARS, bind, find_matches, mentions, replace_matches
 from clipkeep.llm.forest import Forest, train_forest
 
 MIN_SCORE = 0.5
 MARKER = "[SECRET]"
 
 _ASSIGNED = r"""(?:(?<=[=:]["'])|(?<=[=:] ["']))[^\s"']{8,}+(?=["'])"""
-_URL_PASSWORD = r"(?<=:)(?<=://[\w.-]{0,32}:)[^\s/@:]{6,}+(?=@)"
-_BARE_PASSWORD = r"""(?<=PASSWORD=|PASSWD=)(?![$<%{])[^\s"']{8,}+"""
+_URL_PASSWORD = r"(?<=:)[^\s/@:]{6,}+(?=@)"
+_PASSWORD_NAME = r"(?i:password|passwd|passphrase|pwd|secret)"
+_BARE_PASSWORD = rf"""(?<={_PASSWORD_NAME} ?[=:] ?)(?![$<%{{])[^\s"';]{{8,}}+"""
+_DELIMITED = rf"""(?<=["':=]|[:=] )(?:{_ASSIGNED}|{_URL_PASSWORD}|{_BARE_PASSWORD})"""
 _WEB_TOKEN = r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"
-_LONG_TOKEN = r"[\w+/-]{16,}+={0,2}"
-_DELIMITED = rf"""(?<=["':=])(?:{_ASSIGNED}|{_URL_PASSWORD}|{_BARE_PASSWORD})"""
+# A token may hold slashes, unless it would start in a link's host. Links are judged part by part.
+_LONG_TOKEN = r"(?<![./])(?!//|[0-9]{2,5}/)[\w+/-]{16,}+={0,2}"
+_LINK_PART = r"(?<=[./])[\w+-]{16,}+={0,2}"
 # The first look-behind rules out most places at once: no candidate starts inside a word.
-CANDIDATE = rf"(?<![\w+/-])(?:{_DELIMITED}|{_WEB_TOKEN}|{_LONG_TOKEN})"
+CANDIDATE = rf"(?<![\w+-])(?:{_DELIMITED}|{_WEB_TOKEN}|{_LONG_TOKEN}|{_LINK_PART})"
 
 # Words that identifiers, paths and placeholders are commonly made of.
 DICTIONARY = """
@@ -45,13 +48,18 @@ DICTIONARY = """
 """.split()
 
 # Words that announce a credential, and words that announce a harmless value of the same look.
-SECRET_WORDS = "apikey auth bearer credential key passwd password pwd secret token".split()
+SECRET_WORDS = "apikey auth bearer credential key passphrase passwd password pwd secret token".split()
 HARMLESS_WORDS = "checksum commit digest etag hash id integrity md revision sha trace uuid".split()
 
 # How the keys of widely used services begin.
 _KNOWN_PREFIX = r"^(?:A[KS]IA|AIza|eyJ|gh[pousr]_|github_pat_|glpat-|[sr]k_live_|sk-|xox[abprs]-)"
 _SAMPLE_PATH = r"(?i)(?<![a-z])(?:docs?|examples?|fixtures?|lock|readme|samples?|tests?)(?![a-z])"
 _SETTINGS_PATH = r"(?i)(?<![a-z])(?:conf|config|credentials|deploy|env|secrets|settings)(?![a-z])"
+# What stands before a value in a link, and before a link's password. The link's start may be too
+# far away to be seen.
+_UNSEEN = CONTEXT_CHARS - len("://")
+_IN_LINK = rf"""(?:://|www\.)[^\s"'<>]*$|^(?=.*[/&])[^\s"'<>]{{{_UNSEEN},}}$"""
+_AFTER_USER = rf"(?:://[^\s/:@]*|[^\s/:@]{{{_UNSEEN}}}):$"
 
 
 @dataclass(frozen=True)
@@ -101,8 +109,9 @@ def scan_secrets(
 
     ``path`` names the column that tells where a text came from, if there is one. A secret has
     ``start`` and ``end`` (code points from 0, end exclusive) and ``score``; its value is not
-    repeated. Null and empty texts have no secrets and stay as they are. Repeated rows and null ids
-    are scanned like any other, and a null path counts as empty.
+    repeated. Null and empty texts have no secrets and stay as they are, and a text of any length is
+    scanned whole. Repeated rows and null ids are scanned like any other, and a null path counts as
+    empty. Other columns are ignored, and an empty table gives an empty one.
     """
     scanned = docs.select("doc_id", "text", _candidates(model, path).alias("candidates"))
     secrets = F.transform(
@@ -143,6 +152,7 @@ def _features(finding: Column, path: Column, dictionary: Sequence[str]) -> Colum
     after = F.substring_index(finding["after"], "\n", 1)
     name = F.regexp_replace(F.right(before, F.lit(24)), "(?<=[a-z])(?=[A-Z])", " ")
     words = "|".join(map(re.escape, sorted(dictionary, key=len, reverse=True)))
+    is_login = before.rlike(_AFTER_USER) & after.startswith("@")
 
     def rate(pattern: str) -> Column:
         return F.regexp_count(value, F.lit(pattern)) / length
@@ -158,9 +168,12 @@ def _features(finding: Column, path: Column, dictionary: Sequence[str]) -> Colum
         "known_prefix": value.rlike(_KNOWN_PREFIX),
         "in_sample_file": path.rlike(_SAMPLE_PATH),
         "in_settings_file": path.rlike(_SETTINGS_PATH),
-        "after_secret_word": mentions(name, SECRET_WORDS) | before.rlike(r"://[\w.-]*:$"),
+        "after_secret_word": mentions(name, SECRET_WORDS) | is_login,
         "after_harmless_word": mentions(name, HARMLESS_WORDS),
         "before_secret_word": mentions(after, SECRET_WORDS),
+        "in_link_or_data": before.rlike(_IN_LINK) & ~is_login | before.endswith(";base64,"),
+        "in_address": after.startswith("@") & ~is_login,
+        "is_code": value.rlike(r"^[A-Za-z_.]+[(\[]"),
         "is_assigned": before.rlike(r"""[=:]\s*["']?$"""),
     }
     return F.array(*(F.zeroifnull(feature.cast("double")) for feature in features.values()))
