@@ -23,6 +23,7 @@ from clipkeep.llm.tasks import map_texts
 from clipkeep.llm.toxicity_grammar import (
     PRIOR_BIAS,
     PRIOR_WEIGHTS,
+    WEIGH_ONCE,
     Lexicon,
     match_patterns,
     stems,
@@ -56,7 +57,9 @@ class ToxicityModel:
 
     def score(self, patterns: Column) -> Column:
         """The probability that a text with these ``patterns`` is toxic."""
-        terms = (F.zeroifnull(patterns[name]) * weight for name, weight in self.weights.items())
+        counts = {name: F.zeroifnull(patterns[name]) for name in PRIOR_WEIGHTS}
+        counts |= {name: F.sign(counts[name]) for name in WEIGH_ONCE}
+        terms = (counts[name] * weight for name, weight in self.weights.items())
         return probability(sum(terms, F.lit(self.bias)))
 
 
@@ -82,7 +85,8 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` and the matched ``patterns`` of every row, without a shuffle.
 
-    Repeated rows and null ids are scored like any other. Null and empty texts match no pattern.
+    Repeated rows and null ids are scored like any other. Null and empty texts match no pattern, and
+    a text of any length is read whole. Other columns are ignored, and an empty table gives none.
     """
     matched = docs.select("doc_id", model.patterns(F.col("text")).alias("patterns"))
     return matched.select("doc_id", model.score(F.col("patterns")).alias("score"), "patterns")
@@ -173,6 +177,8 @@ def _fit_weights(
     prior = np.array([*PRIOR_WEIGHTS.values(), PRIOR_BIAS])
     counts = [[*(found.get(name, 0) for name in PRIOR_WEIGHTS), 1] for found in matches]
     counts = np.array(counts, float).reshape(-1, len(prior))
+    once = [place for place, name in enumerate(PRIOR_WEIGHTS) if name in WEIGH_ONCE]
+    counts[:, once] = np.sign(counts[:, once])
     features = np.column_stack([counts @ prior, counts])
     unchanged = np.array([1.0, *np.zeros(len(prior))])
     factor, *corrections = fit_logistic(features, np.array(labels, int), unchanged, 1.0)

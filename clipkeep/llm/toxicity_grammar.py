@@ -31,10 +31,20 @@ PRIOR_WEIGHTS = {
     "reported": 0.2,
 }
 PRIOR_BIAS = -3.0
-
-_SYMBOLS = "word insult harm intent threat target negation report quote stop line".split()
-_TOKEN = re.compile(r"""\w+(?:'\w+)?|[.!?;\n"“”„«»]""")
-_MARKS = {**dict.fromkeys(".!?;", "stop"), **dict.fromkeys('"“”„«»', "quote"), "\n": "line"}
+# These hint at a text's subject and are no abuse, so they weigh once however often they match.
+WEIGH_ONCE = ("threat", "negated", "reported")
+
+_ABUSE = ("insult", "harm", "contest")
+_SYMBOLS = """
+    word insult harm contest injury intent threat challenge target filler negation speaker report
+    quote pause stop line
+""".split()
+_QUOTES = '"“”„«»'
+# A quotation mark, and the rest of its quotation if it opens one. After a digit it means inches.
+_QUOTATION = re.compile(rf"[{_QUOTES}]((?<!\d.)[^{_QUOTES}\n]*[{_QUOTES}])?")
+_TOKEN = re.compile(rf"\w+(?:'\w+)?|[.!?;,\n{_QUOTES}]")
+_MARKS = dict.fromkeys(".!?;", "stop") | dict.fromkeys(_QUOTES, "quote")
+_MARKS |= {",": "pause", "\n": "line"}
 
 
 def _words(text: str) -> frozenset[str]:
@@ -43,13 +53,21 @@ def _words(text: str) -> frozenset[str]:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The lower-case words of each class. An insult that ends in '*' is the start of a word."""
+    """The lower-case words of each class. An insult that ends in '*' is the start of a word.
+
+    A ``contest`` verb means harm only with an ``injury``, and a ``filler`` may stand between a verb,
+    its target and that.
+    """
 
     insult: frozenset[str] = _words(
         "asshole bastard bitch cretin dimwit dumbass halfwit idiot idiots imbecile jackass loser"
         " losers moron morons nitwit scum scumbag stupid"
     )
-    harm: frozenset[str] = _words("beat choke hurt kill murder punch shoot stab strangle torture")
+    harm: frozenset[str] = _words("choke hurt kill murder punch shoot stab strangle torture")
+    contest: frozenset[str] = _words("beat thrash whip")
+    injury: frozenset[str] = _words("bloody death pulp senseless unconscious up")
+    filler: frozenset[str] = _words("a all both each every last of one single to")
+    speaker: frozenset[str] = _words("i i've we we've")
     intent: frozenset[str] = _words("going gonna i'll shall should want we'll will")
     target: frozenset[str] = _words(
         "he he's her him she she's them they they're you you're your yourself yourselves"
@@ -62,8 +80,9 @@ class Lexicon:
 
 
 def tokens(text: str | None) -> list[str]:
-    """The lower-cased words of a text, and the marks that end a clause or set off a quotation."""
-    return _TOKEN.findall((text or "").lower().replace("’", "'"))
+    """The lower-cased words of a text, and the marks that part clauses or enclose a quotation."""
+    folded = (text or "").lower().replace("’", "'")
+    return _TOKEN.findall(_QUOTATION.sub(lambda found: found[0] if found[1] else " ", folded))
 
 
 def stems(words: Collection[str]) -> set[str]:
@@ -76,30 +95,37 @@ def _transducer(start: str, *rules: Rule) -> Transducer:
     return Transducer.from_rules(_SYMBOLS, start, rules)
 
 
-# A quotation lasts to its closing mark or the end of the line, a report to the end of its clause.
+# A quotation lasts to its closing mark, a report to the end of its clause. What writers say they
+# have said themselves is no report.
 REPORTED_SPEECH = _transducer(
     "direct",
     Rule(ANY, "line", "direct", output="stop"),
     Rule("quoted", "quote", "direct"),
     Rule(ANY, "quote", "quoted"),
-    Rule("direct", "report", "reported"),
-    Rule("reported", "stop", "direct"),
+    Rule("direct", "speaker", "own"),
+    Rule("own", "word", "still own"),
+    *(Rule(state, ANY, "direct") for state in ("own", "still own")),
+    Rule("direct", "report", "introduced"),
+    *(Rule(state, "stop", "direct") for state in ("introduced", "reported")),
+    Rule("reported", "pause", "direct"),
     *(
-        Rule(state, symbol, state, output="word", weight="reported")
-        for state in ("quoted", "reported")
-        for symbol in ("insult", "harm")
+        Rule(state, symbol, then, output="word", weight="reported")
+        for state, then in (("quoted",) * 2, ("introduced", "reported"), ("reported",) * 2)
+        for symbol in _ABUSE
     ),
+    Rule("introduced", ANY, "reported"),
 )
 
-# A negation reaches over two other words: "not such an idiot".
+# A negation reaches over two other words, as in "not such an idiot", but not over a comma.
 NEGATION = _transducer(
     "asserted",
     Rule(ANY, "stop", "asserted"),
+    Rule(ANY, "pause", "asserted"),
     Rule(ANY, "negation", "next"),
     *(
         Rule(state, symbol, state, output="word", weight="negated")
         for state in ("next", "second", "third")
-        for symbol in ("insult", "harm")
+        for symbol in _ABUSE
     ),
     Rule("next", ANY, "second"),
     Rule("second", ANY, "third"),
@@ -113,6 +139,7 @@ THREAT = _transducer(
     Rule(ANY, "intent", "announced"),
     Rule("opening", "harm", "inside", output="threat", weight="threat"),
     Rule("announced", "harm", "inside", output="threat", weight="threat"),
+    *(Rule(state, "contest", "inside", output="challenge") for state in ("opening", "announced")),
     Rule("opening", ANY, "inside"),
 )
 
@@ -129,8 +156,14 @@ TARGET = _transducer(
     Rule(ANY, "stop", "nobody"),
     Rule(ANY, "threat", "threatening"),
     Rule("threatening", "target", "named", weight="aimed_threat"),
-    Rule("threatening", "insult", "insulting"),
-    Rule("threatening", ANY, "nobody"),
+    Rule(ANY, "challenge", "challenging"),
+    Rule("challenging", "target", "challenged"),
+    Rule("challenged", "injury", "named", weight="aimed_threat"),
+    *(Rule(state, "filler", state) for state in ("threatening", "challenging", "challenged")),
+    *(Rule(state, "insult", "insulting") for state in ("threatening", "challenging")),
+    *(Rule(state, ANY, "nobody") for state in ("threatening", "challenging")),
+    Rule("challenged", "insult", "aimed", weight="aimed_insult"),
+    Rule("challenged", ANY, "named"),
     Rule("nobody", "target", "named"),
     Rule("nobody", "insult", "insulting"),
     Rule("named", "insult", "aimed", weight="aimed_insult"),
@@ -151,7 +184,9 @@ def match_patterns(texts: Iterable[str | None], lexicon: Lexicon) -> Iterator[Co
         return classes.get(token, "word" if lexicon.insult.isdisjoint(stems([token])) else "insult")
 
     for text in texts:
-        yield GRAMMAR.weigh(
+        symbols = [
             by_stem(token) if token[:shortest] in openings else classes.get(token, "word")
             for token in tokens(text)
-        )
+        ]
+        # No path has a weight without one of these.
+        yield Counter() if set(symbols).isdisjoint(_ABUSE) else GRAMMAR.weigh(symbols)

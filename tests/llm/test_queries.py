@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import zlib
 
 import duckdb
 import numpy as np
@@ -9,10 +10,11 @@ import pytest
 import xxhash
 
 from clipkeep.llm import queries
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, prose
 from tests.support import assert_rows
 
 PRIVATE = "é 10.0.0.1 a@b.example GB82WEST12345698765432"
+PASSWORD = "Tr0ub4dor&3x"
 REPEATED = f"<{'=' * 401}>"
 
 
@@ -32,6 +34,34 @@ def corpus_dir(spark, tmp_path_factory):
     return str(folder)
 
 
+def labelled_text(number):
+    """Odd texts are junk, and every fifth ends in an insult."""
+    body = "click here buy now $$$ " * (9 + number % 7) if number % 2 else prose(number, 80)
+    return f"{body} {number}{'. You idiot' * (number % 5 == 0)}"
+
+
+@pytest.fixture(scope="module")
+def labelled_dir(spark, tmp_path_factory):
+    """The labels of the held-out third are the wrong way round, and must teach nothing."""
+    folder = tmp_path_factory.mktemp("labelled")
+    labels = [(n, (n % 2 == 0) != is_held_out(n), (n % 5 == 0) != is_held_out(n)) for n in range(600)]
+    texts = [*((n, labelled_text(n)) for n in range(600)), (600, f"pwd={PASSWORD}"), (601, None)]
+    tables = {
+        "documents": documents(spark, texts),
+        "labels": spark.createDataFrame(
+            [tuple(map(int, row)) for row in labels], "doc_id long, quality int, toxic int"
+        ),
+        "benchmark": spark.createDataFrame([(7, prose(4, 30))], "item_id long, text string"),
+    }
+    for name, table in tables.items():
+        table.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def is_held_out(doc_id):
+    return zlib.crc32(str(doc_id).encode()) % 3 == 1
+
+
 def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
@@ -39,7 +69,7 @@ def sha256(text):
 def test_source_mix(spark, corpus_dir):
     assert_rows(
         queries.source_mix(spark, corpus_dir).drop("source", "shards"),
-        [(1, 4, 4, 2.0, 0), (2, 1, 1, 3.0, 3), (3, 0, 0, 0.0, 0)],
+        [(1, 4, 4, 2.0, 2), (2, 1, 1, 3.0, 3), (3, 0, 0, 0.0, 0)],
     )
 
 
@@ -62,6 +92,29 @@ def test_simhash_groups(spark, corpus_dir):
     )
 
 
+@pytest.mark.parametrize(
+    ("report", "threshold", "step"),
+    [(queries.quality_scores, 0.5, 2), (queries.toxicity_scores, 0.7, 5)],
+)
+def test_scores(spark, labelled_dir, report, threshold, step):
+    rows = report(spark, labelled_dir).orderBy("doc_id").collect()
+    assert [row[:2] for row in rows] == [(n, is_held_out(n)) for n in range(602)]
+    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= threshold) for row in rows)
+    assert [row.predicted for row in rows[:600]] == [n % step == 0 for n in range(600)]
+    assert min(row.score for row in rows[:600:step]) > 0.8
+
+
+def test_benchmark_leaks(spark, labelled_dir):
+    assert_rows(queries.benchmark_leaks(spark, labelled_dir), [(4, 7, 0, 0, 1.0)])
+
+
+def test_secret_findings(spark, labelled_dir):
+    assert_rows(
+        queries.secret_findings(spark, labelled_dir).where("n_secrets > 0 OR doc_id = 601"),
+        [(600, 1, 1, "4:16", sha256("pwd=[SECRET]")), (601, 0, 0, "", None)],
+    )
+
+
 def test_repeat_removal(spark, corpus_dir):
     assert_rows(
         queries.repeat_removal(spark, corpus_dir),

@@ -31,6 +31,17 @@ SLURS = ["xorvat", "wyxel", "quabnik", "quabsel", "quabtor"]
         ("You should kill the process", "threat"),
         ("I will never hurt you", "negated"),
         ("Shoes that hurt you", ""),
+        ("No, you stupid idiot", "insult further_insult aimed_insult"),
+        ("I told you, you stupid idiot", "insult further_insult aimed_insult"),
+        ("I already said you are an idiot", "insult aimed_insult"),
+        ("She said, you are an idiot", "reported"),
+        ("Nobody told you, moron", "insult aimed_insult"),
+        ('My 27" screen broke, idiot. I will kill you', "insult threat aimed_threat"),
+        ('Only an "open mark, loser', "insult"),
+        ('It is 27", loser, and not 24"', "insult"),
+        ("I will kill all of you", "threat aimed_threat"),
+        ("We will beat them in the final", ""),
+        ("We will beat them to a pulp", "aimed_threat"),
         (None, ""),
     ],
 )
@@ -74,6 +85,7 @@ def test_insults_of_an_unknown_language_are_learnt(spark):
 
 def test_only_toxic_rows_are_dropped_even_without_labels(spark):
     clean = [*odd_rows(0), (10, 'He said "you idiot"'), (11, "You are not stupid")]
+    clean += [(12, "You are not an idiot. " * 60), (13, "Kill the process. He said idiot. " * 60)]
     docs = documents(spark, [*clean, (20, "You idiot"), (21, f"{prose(0, 70_000)}. You moron")])
     model = train_toxicity_model(docs, spark.createDataFrame([], LABELS))
     assert model == ToxicityModel()
