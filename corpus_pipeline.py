@@ -1,7 +1,8 @@
 """From raw documents to a mixed and shuffled training corpus.
 
 Each stage takes the session, the documents that the stage before kept, and the corpus folder. All
-but the last return the columns that they were given. An empty table gives an empty table.
+but the last return the columns that they were given. Texts of any length are read whole, and an
+empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -40,13 +41,17 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with a marker in place of each credential and ``n_chars`` counted anew."""
     model = train_secret_model(starter_findings(spark))
-    redacted = redact_secrets(spread(docs), model, path="source")
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
+    return _recounted(redact_secrets(spread(docs), model, path="source"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per copy in the mix, with its shard and position. Texts without words go."""
-    return mix_documents(spread(docs), RECIPE)
+    return _recounted(mix_documents(spread(docs), RECIPE))
+
+
+def _recounted(docs: DataFrame) -> DataFrame:
+    length = F.length("text").cast("bigint")
+    return docs.withColumn("n_chars", length) if "n_chars" in docs.columns else docs
 
 
 STAGES = [
