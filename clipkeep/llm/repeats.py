@@ -9,7 +9,7 @@ pieces share a core, tasks build their suffix array and read the repeats off its
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -22,6 +22,7 @@ from clipkeep.functions.batches import rows_of
 from clipkeep.llm.expressions import bind
 from clipkeep.llm.frames import one_row_per_id, scratch_folder, stage
 from clipkeep.llm.repeat_pieces import MAX_WINDOW_BYTES, Cutter, repeated_runs
+from clipkeep.llm.tasks import bundles
 from clipkeep.operators.joins import large_groups, lookup
 from clipkeep.session import checkpoint, ship_with_tasks, task_count
 
@@ -29,6 +30,8 @@ ship_with_tasks(__name__)
 
 # No core brings more different pieces than this into one suffix array.
 PIECES_PER_INDEX = 4_096
+# Nor more than a task's even share of all pieces, if that is above this.
+_FEW_PIECES = 256
 
 # A core is shorter than a window by this. More gives fewer pieces, and more passes over each.
 _FLANK_BYTES = 128
@@ -55,8 +58,10 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
 def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     """``doc_id``, ``n_bytes``, the ``repeated_spans`` as ``spans``, and the ``kept`` bytes.
 
-    ``kept`` is binary, since a span may end inside a character. A null text is empty. Rows without
-    an id are left out; of rows that share one, the least text counts, and is no repeat of itself.
+    ``kept`` is binary, since a span may end inside a character. A null text is empty, and a text of
+    any length is taken whole. Rows without an id are left out; of rows that share one, the least
+    text counts, and is no repeat of itself. Other columns are ignored, and an empty table gives an
+    empty one.
     """
     distinct = one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text")
     text = F.coalesce("text", F.lit("")).cast("binary")
@@ -79,6 +84,11 @@ def _covered(texts: DataFrame, window: int, flank: int, folder: str) -> DataFram
     )
     shared = stage(pieces.join(stage(cores.drop("uses"), folder), "core"), folder)
 
+    start = F.col("start")
+    whole = shared.where("NOT varies").select("id", start, (start + F.col("length")).alias("end"))
+    if not flank:
+        return whole
+
     # All copies of a piece have the same bytes, so any one can stand for them.
     example = (F.first(name).alias(name) for name in ("id", "start", "length", "core_offset"))
     variants = shared.where("varies").groupBy(_PIECE).agg(F.count("*").alias("copies"), *example)
@@ -86,13 +96,8 @@ def _covered(texts: DataFrame, window: int, flank: int, folder: str) -> DataFram
     copied = variants.where(F.col("copies") > 1).select(*_PIECE, F.lit(0), F.octet_length("bytes"))
     runs = _runs_in_variants(variants, window, flank, folder).union(copied)
 
-    start = F.col("start")
     in_variants = lookup(shared.where("varies"), runs.toDF(*_PIECE, "low", "high"), _PIECE)
-    return (
-        in_variants.select("id", start + F.col("low"), start + F.col("high"))
-        .union(shared.where("NOT varies").select("id", start, start + F.col("length")))
-        .toDF("id", "start", "end")
-    )
+    return whole.union(in_variants.select("id", start + F.col("low"), start + F.col("high")))
 
 
 def _runs_in_variants(variants: DataFrame, window: int, flank: int, folder: str) -> DataFrame:
@@ -101,12 +106,13 @@ def _runs_in_variants(variants: DataFrame, window: int, flank: int, folder: str)
     The pieces of a core with too many are cut again, with longer cores. That ends at the latest
     when a core is a whole window, and so has a single variant.
     """
-    crowded = large_groups(variants, ["core"], PIECES_PER_INDEX) if flank else None
+    share = max(variants.count() // task_count(variants.sparkSession), _FEW_PIECES)
+    crowded = large_groups(variants, ["core"], min(share, PIECES_PER_INDEX))
     if crowded is None:
         return _indexed_runs(variants, window, window - flank, folder)
     again = crowded.inside(variants).select(F.struct(*_PIECE).alias("id"), "bytes")
     return _indexed_runs(crowded.outside(variants), window, window - flank, folder).union(
-        _covered(again, window, flank // 4, folder).select("id.*", "start", "end")
+        _covered(again, window, flank // 16, folder).select("id.*", "start", "end")
     )
 
 
@@ -121,7 +127,7 @@ def _pieces(texts: DataFrame, window: int, core: int) -> DataFrame:
                 for row, text in enumerate(batch["bytes"])
                 for part in cutter.cut(text.as_py())
             )
-            for some in _bundles(parts, lambda own: own[1].shape[1], _PIECES_PER_BATCH):
+            for some in bundles(parts, lambda own: own[1].shape[1], _PIECES_PER_BATCH):
                 rows, matrices = zip(*some)
                 ids = batch["id"].take(np.repeat(rows, [matrix.shape[1] for matrix in matrices]))
                 yield pa.record_batch([ids, *np.hstack(matrices)], names=["id", *columns])
@@ -139,7 +145,7 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
 def _indexed_runs(variants: DataFrame, window: int, core: int, folder: str) -> DataFrame:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = (list(group) for _, group in groupby(rows_of(batches), itemgetter(0)))
-        for some in _bundles(groups, len, PIECES_PER_INDEX):
+        for some in bundles(groups, len, PIECES_PER_INDEX):
             cores, digests, offsets, pieces = zip(*(piece for group in some for piece in group))
             numbers, starts, ends = repeated_runs(pieces, offsets, window, core, folder)
             columns = [np.take(cores, numbers), np.take(digests, numbers), starts, ends]
@@ -153,19 +159,6 @@ def _indexed_runs(variants: DataFrame, window: int, core: int, folder: str) -> D
     )
 
 
-def _bundles(items: Iterable, size_of: Callable[..., int], size: int) -> Iterator[list]:
-    """Lists of consecutive items, each ended by the item that brings it to ``size``."""
-    bundle, held = [], 0
-    for item in items:
-        bundle.append(item)
-        held += size_of(item)
-        if held >= size:
-            yield bundle
-            bundle, held = [], 0
-    if bundle:
-        yield bundle
-
-
 def _merged(stretches: DataFrame) -> DataFrame:
     """Per ``id``, the sorted ``spans`` that its overlapping or touching stretches form."""
     in_order = Window.partitionBy("id").orderBy("start")
