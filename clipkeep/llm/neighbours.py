@@ -5,46 +5,104 @@ that a prefix is a range (Bawa et al., "LSH Forest", 2005). A search descends to
 that any tree matches, and then shortens it in all trees together. It stops once a vector nearer
 than those found would very likely have turned up (Aumüller et al., "PUFFINN", 2019), so recall
 holds at any size and on any data; hard data cost more candidates instead.
+
+All trees begin with the same bits, the *trunk*, by which the vectors are sorted into shards. A query
+first descends into the few shards nearest to its own string. What it finds there bounds the angle to
+its neighbours, and so tells in which other shards they may lie (Lv et al., "Multi-Probe LSH", 2007).
+It ascends only to those.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipkeep.llm.frames import one_row_per_id
-from clipkeep.session import ship_with_tasks, task_count
+from clipkeep.operators.joins import lookup
+from clipkeep.operators.ranking import first_rows, number_rows
+from clipkeep.session import checkpoint, ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
 
 _HASH_BITS = 32
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+# A query starts where a neighbour of this cosine would most likely lie.
+_NEAR = 0.9
+_SHARD = ["length", "shard"]
+_FOUND = pa.schema(
+    {"query_id": pa.int64(), "scored": pa.int64()}
+    | {"vec_id": pa.list_(pa.int64()), "score": pa.list_(pa.float64())}
+)
 
 
 @dataclass(frozen=True)
 class SearchPlan:
     """How to search.
 
-    Each true neighbour is found with a probability of at least ``recall``. The vectors are dealt by
-    id into shards of about ``shard_rows``, each with a forest of its own, and one task searches one
-    shard for a block of about ``block_rows`` queries.
+    Each true neighbour is found with a probability of about ``recall`` or more. A shard has at most
+    ``shard_rows`` vectors and a forest of its own. Several tasks share its queries if those are
+    more than ``block_rows``.
     """
 
     recall: float = 0.95
     trees: int = 128
     shard_rows: int = 16_384
-    block_rows: int = 8_192
+    block_rows: int = 16_384
     seed: int = 0
 
     def __post_init__(self) -> None:
         if not 0 < self.recall <= 1 or min(self.trees, self.shard_rows, self.block_rows) < 1:
             raise ValueError("recall must be in (0, 1], and trees and row counts positive")
 
+    @property
+    def risk(self) -> float:
+        """How often a neighbour may be missed by the choice of shards, and again within one."""
+        return (1 - self.recall) / 2
+
+    def trunk_margins(self, vectors: pa.Array) -> np.ndarray:
+        """How far each vector, at length 1, lies above each of the trunk's hyperplanes."""
+        lengths = vectors.value_lengths().to_numpy()
+        margins = np.empty((len(vectors), _HASH_BITS))
+        for length in np.unique(lengths):
+            planes = np.random.default_rng([self.seed, 1]).standard_normal((length, _HASH_BITS))
+            matrix = _matrix(vectors.filter(lengths == length))
+            units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+            # With einsum a vector's margins do not depend on the batch in which it comes.
+            margins[lengths == length] = np.einsum("ij,jk->ik", units, planes)
+        return margins
+
+
+@dataclass(frozen=True)
+class Shards:
+    """The first and the last trunk string of each shard, for the vectors of one length."""
+
+    firsts: np.ndarray
+    lasts: np.ndarray
+
+    def nearest(self, margins: np.ndarray) -> np.ndarray:
+        """The shards in which a query starts: about half the square root of all."""
+        return (-self._shares(margins, _NEAR)).argsort()[: (math.isqrt(len(self.lasts)) + 1) // 2]
+
+    def likely(self, margins: np.ndarray, cosine: float, risk: float) -> np.ndarray:
+        """All shards but those in which a neighbour of this cosine lies with a total of ``risk``."""
+        if cosine <= 0:
+            return np.arange(len(self.lasts))
+        shares = self._shares(margins, cosine)
+        order = shares.argsort()
+        return order[shares[order].cumsum() >= risk]
+
+    def _shares(self, margins: np.ndarray, cosine: float) -> np.ndarray:
+        """Given the query's margin, a neighbour's is normal around ``cosine`` times that."""
+        spread = math.sqrt(2 * max(1 - cosine**2, 1e-12))
+        ones = np.array([math.erfc(-margin * cosine / spread) / 2 for margin in margins])
+        return (sum(_chances(self.lasts, ones)) - _chances(self.firsts, ones)[0]).clip(min=0)
+
 
 class PrefixForest:
     """The sorted hash strings of some vectors. A tree's number leads its strings in one array."""
@@ -61,14 +119,22 @@ class PrefixForest:
 
     def hash(self, vectors: np.ndarray) -> np.ndarray:
         """The hash strings of vectors, with one row per tree."""
-        bits = (np.packbits(vectors @ planes > 0, axis=1) for planes in self._planes)
-        strings = np.array([packed.view(">u4")[:, 0] for packed in bits], np.int64)
+        strings = np.array([_strings(vectors @ planes) for planes in self._planes])
         return strings | np.arange(len(strings))[:, None] << _HASH_BITS
 
     def search(
-        self, query: np.ndarray, strings: np.ndarray, barred: np.ndarray, k: int, recall: float
+        self,
+        query: np.ndarray,
+        strings: np.ndarray,
+        barred: np.ndarray,
+        k: int,
+        recall: float,
+        floor: float = -1.0,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The rows met on the way up from the longest match of ``strings``, and their cosines."""
+        """The rows met on the way up from the longest match of ``strings``, and their cosines.
+
+        ``floor`` is a cosine that ``k`` vectors elsewhere are known to reach.
+        """
         seen, norm = barred.copy(), np.linalg.norm(query)
         rows, scores = np.empty(0, np.int64), np.empty(0)
         low = high = self._strings.searchsorted(strings)
@@ -84,9 +150,10 @@ class PrefixForest:
             cosines = np.einsum("ij,j->i", self._vectors[new], query) / (self._norms[new] * norm)
             rows, scores = np.append(rows, new), np.append(scores, cosines)
             if len(rows) >= k:
-                agreement = 1 - math.acos(np.clip(np.partition(scores, -k)[-k], -1, 1)) / math.pi
-                if (1 - agreement**depth) ** len(strings) <= 1 - recall:
-                    break
+                floor = max(floor, np.partition(scores, -k)[-k])
+            agreement = 1 - math.acos(min(max(floor, -1), 1)) / math.pi
+            if (1 - agreement**depth) ** len(strings) <= 1 - recall:
+                break
         return rows, scores
 
     def _longest_match(self, strings: np.ndarray, places: np.ndarray) -> int:
@@ -103,73 +170,130 @@ def nearest_neighbours(
     precision, with ties to the smaller id. A query meets all vectors of its own length but the one
     with its own id, and gets fewer rows only if there are fewer. Rows without an id, and vectors
     that are null, empty, zero or hold a null or non-finite component, take no part. Of rows that
-    share an id, the least vector counts.
+    share an id, the least vector counts. Other columns are ignored, and if either table is empty,
+    so is the result.
     """
-    if k < 1:
-        raise ValueError(f"k must be positive, not {k}")
-    shards = max(1, math.ceil(vectors.count() / plan.shard_rows))
-    blocks = max(1, math.ceil(queries.count() / plan.block_rows))
-    tasks = min(4 * shards * blocks, task_count(vectors.sparkSession))
+    return _ranked(search_shards(queries, vectors, k, plan), k)
 
-    def cells(rows: DataFrame, shard: Column, block: Column):
-        placed = _usable(rows).select(
-            "*", F.size("embedding").alias("length"), shard.alias("shard"), block.alias("block")
-        )
-        cell = ["length", "shard", "block"]
-        return placed.repartition(tasks, *cell).groupBy(cell)
 
-    found = (
-        cells(queries, _every(shards), _one_of(blocks))
-        .cogroup(cells(vectors, _one_of(shards), _every(blocks)))
+def search_shards(queries: DataFrame, vectors: DataFrame, k: int, plan: SearchPlan) -> DataFrame:
+    """Per ``query_id`` and shard that it met: how many vectors were ``scored``, and the best ``k``."""
+    if k < 1:
+        raise ValueError(f"k must be positive, not {k}")
+    indexed = _in_shards(_usable(vectors), k, plan)
+    bounds = indexed.groupBy(_SHARD).agg(F.min("trunk"), F.max("trunk")).orderBy(_SHARD).toArrow()
+    lengths, _, firsts, lasts = (column.to_numpy() for column in bounds.columns)
+    shards = {own: Shards(firsts[lengths == own], lasts[lengths == own]) for own in set(lengths)}
+
+    @F.arrow_udf("array<bigint>")
+    def route(embeddings: pa.Array, floors: pa.Array) -> pa.Array:
+        """A query's nearest shards, or once it has a floor the likely others."""
+
+        def routes() -> Iterator[list[int]]:
+            sizes, margins = embeddings.value_lengths().to_pylist(), plan.trunk_margins(embeddings)
+            for size, own, floor in zip(sizes, margins, floors.to_pylist()):
+                due = shards[size].nearest(own)
+                if floor is not None:
+                    due = np.setdiff1d(shards[size].likely(own, floor, plan.risk), due)
+                yield due.tolist()
+
+        return pa.array(routes(), pa.list_(pa.int64()))
+
+    def search(asked: DataFrame) -> DataFrame:
+        routed = checkpoint(asked.withColumn("shard", route("embedding", "floor")))
+        return _searched(routed.withColumn("shard", F.explode("shard")), indexed, k, plan)
+
+    usable = _usable(queries).where(F.col("length").isin(list(map(int, shards))))
+    nearby = checkpoint(search(usable.withColumn("floor", F.lit(None).cast("double"))))
+    floors = _ranked(nearby, k).where(F.col("rank") == k).select("query_id", "score")
+    bounded = usable.join(floors.toDF("vec_id", "floor"), "vec_id", "left").fillna(-1.0, "floor")
+    return nearby.union(search(bounded))
+
+
+def _in_shards(vectors: DataFrame, k: int, plan: SearchPlan) -> DataFrame:
+    """Add ``trunk`` and ``shard``. Of equal vectors, only the first ``k + 1`` can ever be found."""
+
+    @F.arrow_udf("bigint")
+    def trunk(embeddings: pa.Array) -> pa.Array:
+        return pa.array(_strings(plan.trunk_margins(embeddings)))
+
+    findable = first_rows(vectors, ["embedding"], ["vec_id"], k + 1)
+    hashed = findable.withColumn("trunk", trunk("embedding"))
+    shard = F.floor((F.col("shard") - 1) / plan.shard_rows)
+    numbered = number_rows(hashed, ["length"], ["trunk", "vec_id"], "shard")
+    return checkpoint(numbered.withColumn("shard", shard))
+
+
+def _searched(queries: DataFrame, vectors: DataFrame, k: int, plan: SearchPlan) -> DataFrame:
+    blocks = queries.groupBy(_SHARD).agg(F.ceil(F.count("*") / plan.block_rows).alias("blocks"))
+    blocks, cell = checkpoint(blocks), [*_SHARD, "block"]
+
+    def cells(rows: DataFrame, block: Column):
+        placed = lookup(rows, blocks, _SHARD).withColumn("block", block)
+        # Both sides stem from ``blocks``, and Spark must tell their columns apart.
+        renamed = placed.toDF(*placed.columns)
+        return renamed.repartition(task_count(rows.sparkSession), *cell).groupBy(cell)
+
+    return (
+        cells(queries, F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
+        .cogroup(cells(vectors, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
         .applyInArrow(
             lambda block, shard: _search_shard(block, shard, k, plan),
-            "query_id bigint, vec_id bigint, score double",
+            "query_id bigint, scored bigint, vec_id array<bigint>, score array<double>",
         )
     )
+
+
+def _ranked(searches: DataFrame, k: int) -> DataFrame:
+    found = searches.select("query_id", F.inline(F.arrays_zip("vec_id", "score")))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    # Queries are often rows of the searched table, and Spark must tell the two sides apart.
-    named = rows.select(F.col("vec_id").cast("bigint"), "embedding").toDF("vec_id", "embedding")
+    length = F.size("embedding").alias("length")
+    named = rows.select(F.col("vec_id").cast("bigint"), "embedding", length)
     return one_row_per_id(named, "vec_id", "embedding").where(
         F.forall("embedding", lambda value: F.abs(value) < math.inf)
         & F.exists("embedding", lambda value: value != 0)
     )
 
 
-def _one_of(count: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
-
-
-def _every(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-
 def _search_shard(queries: pa.Table, shard: pa.Table, k: int, plan: SearchPlan) -> pa.Table:
     if not queries.num_rows or not shard.num_rows:
         return _FOUND.empty_table()
-    ids, asked = shard["vec_id"].to_numpy(), _matrix(queries)
-    forest = PrefixForest(_matrix(shard), plan.trees, plan.seed)
-    found = []
-    for query_id, query, strings in zip(queries["vec_id"].to_numpy(), asked, forest.hash(asked).T):
-        rows, scores = forest.search(query, strings, ids == query_id, k, plan.recall)
-        if len(rows) > k:
+    ids, asked = shard["vec_id"].to_numpy(), _matrix(queries["embedding"])
+    forest = PrefixForest(_matrix(shard["embedding"]), plan.trees, plan.seed)
+    query_ids, floors, found = queries["vec_id"].to_pylist(), queries["floor"].to_pylist(), []
+    for query_id, floor, query, strings in zip(query_ids, floors, asked, forest.hash(asked).T):
+        limits = k, 1 - plan.risk, -1.0 if floor is None else floor
+        rows, scores = forest.search(query, strings, ids == query_id, *limits)
+        scored = len(rows)
+        if scored > k:
             leading = scores >= np.partition(scores, -k)[-k]
             rows, scores = rows[leading], scores[leading]
         best = np.lexsort((ids[rows], -scores))[:k]
-        found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-    return pa.table(list(map(np.concatenate, zip(*found))), schema=_FOUND)
+        found.append((query_id, scored, ids[rows[best]], scores[best]))
+    return pa.table(list(map(list, zip(*found))), schema=_FOUND)
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The vectors as doubles, scaled by powers of two: cosines stay, and no square overflows."""
-    values = rows["embedding"].combine_chunks().flatten().to_numpy()
-    matrix = values.astype(float).reshape(rows.num_rows, -1)
+    matrix = pc.list_flatten(vectors).to_numpy().astype(float).reshape(len(vectors), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _strings(margins: np.ndarray) -> np.ndarray:
+    return np.packbits(margins > 0, axis=1).view(">u4")[:, 0].astype(np.int64)
+
+
+def _chances(strings: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How likely a string whose bits are 1 with these chances is less than, and equal to, each."""
+    bits = (strings[:, None] >> np.arange(_HASH_BITS)[::-1] & 1).astype(bool)
+    alike = np.insert(np.where(bits, ones, 1 - ones), 0, 1, axis=1).cumprod(axis=1)
+    return (alike[:, :-1] * bits) @ (1 - ones), alike[:, -1]
+
+
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """All numbers from each start up to its end."""
     lengths = ends - starts

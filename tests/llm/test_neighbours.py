@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from clipkeep.llm.neighbours import PrefixForest, SearchPlan, nearest_neighbours
+from clipkeep.llm.neighbours import PrefixForest, SearchPlan, nearest_neighbours, search_shards
 from tests.llm.corpus import with_clashes
 from tests.support import assert_rows
 
@@ -37,6 +37,19 @@ def test_a_search_among_clusters_meets_few_vectors():
     assert 5 <= (rows < 20).sum() and len(rows) < 100 and 0 not in rows
 
 
+def test_a_query_among_clusters_meets_few_shards(spark):
+    rng = np.random.default_rng(2)
+    matrix = rng.standard_normal((400, 32)).repeat(20, axis=0) + rng.normal(0, 0.2, (8_000, 32))
+    vectors = table(spark, list(enumerate(matrix.tolist())))
+    plan = SearchPlan(trees=16, shard_rows=125)
+    searches = search_shards(vectors.where("vec_id % 40 = 0"), vectors, 5, plan).collect()
+    assert len(searches) < 200 * 64 / 4
+
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    true = {(q, int(n)) for q in range(0, 8_000, 40) for n in np.argsort(-units @ units[q])[1:6]}
+    assert len(true & {(row.query_id, n) for row in searches for n in row.vec_id}) >= 0.95 * 1_000
+
+
 def test_ties_among_many_copies_go_to_the_smaller_id(spark):
     rows = [(n, [0.1, 0.7, 0.3] if n % 3 else [n + 1.0, -1.0, 0.0]) for n in range(900)]
     vectors = table(spark, rows)
