@@ -142,8 +142,9 @@ def deal_blocks(
                 colours = np.repeat(np.arange(len(totals)), counts)
                 slots = np.arange(len(colours)) + (firsts - (counts.cumsum() - counts))[colours]
                 # The product may pass 64 bits.
-                drawn = (slots.astype(object) * strides[colours] + shifts[colours]) % totals[colours]
-                columns = [colours, drawn.astype(np.int64), np.full(len(colours), shard)]
+                moved = slots.astype(object) * strides[colours] + shifts[colours]
+                drawn = (moved % totals[colours]).astype(np.int64)
+                columns = [colours, drawn, np.full(len(colours), shard)]
                 yield pa.record_batch(columns, names=["colour", "block", "shard"])
 
     shards = spark.range(shard_count, numPartitions=max(1, min(shard_count, task_count(spark))))

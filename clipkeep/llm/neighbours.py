@@ -6,10 +6,10 @@ that any tree matches, and then shortens it in all trees together. It stops once
 than those found would very likely have turned up (Aumüller et al., "PUFFINN", 2019), so recall
 holds at any size and on any data; hard data cost more candidates instead.
 
-All trees begin with the same bits, the *trunk*, by which the vectors are sorted into shards. A query
-first descends into the few shards nearest to its own string. What it finds there bounds the angle to
-its neighbours, and so tells in which other shards they may lie (Lv et al., "Multi-Probe LSH", 2007).
-It ascends only to those.
+All trees begin with the same bits, the *trunk*, by which the vectors are sorted into shards. A
+query first descends into the few shards nearest to its own string. What it finds there bounds the
+angle to its neighbours, and so tells in which other shards they may lie (Lv et al., "Multi-Probe
+LSH", 2007). It ascends only to those.
 """
 
 from __future__ import annotations
@@ -90,7 +90,7 @@ class Shards:
         return (-self._shares(margins, _NEAR)).argsort()[: (math.isqrt(len(self.lasts)) + 1) // 2]
 
     def likely(self, margins: np.ndarray, cosine: float, risk: float) -> np.ndarray:
-        """All shards but those in which a neighbour of this cosine lies with a total of ``risk``."""
+        """All shards but those in which a neighbour of this cosine lies, together, at ``risk``."""
         if cosine <= 0:
             return np.arange(len(self.lasts))
         shares = self._shares(margins, cosine)
@@ -177,7 +177,7 @@ def nearest_neighbours(
 
 
 def search_shards(queries: DataFrame, vectors: DataFrame, k: int, plan: SearchPlan) -> DataFrame:
-    """Per ``query_id`` and shard that it met: how many vectors were ``scored``, and the best ``k``."""
+    """Per ``query_id`` and shard that it met: how many vectors were ``scored``, and the best."""
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
     indexed = _in_shards(_usable(vectors), k, plan)

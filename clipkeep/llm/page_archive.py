@@ -38,7 +38,8 @@ def archive_pages(
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is a
     response and the others are revisits that refer to it. Null html is an empty payload, and a null
     url is 'about:blank'. Rows without an id are left out; of rows that share one, the least html
-    counts. ``captured_at`` is now unless given.
+    counts. A page of any length is one record, other columns are ignored, and an empty table gives
+    an empty archive. ``captured_at`` is now unless given.
     """
     date = F.lit(f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}")
     payload = F.coalesce("html", F.lit("")).cast("binary")

@@ -164,7 +164,11 @@ def personal_spans(
 def find_personal_data(
     docs: DataFrame, recognisers: Sequence[Recogniser] = RECOGNISERS, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """``doc_id`` and the ``personal_spans`` of every row, repeated ones and null ids too."""
+    """``doc_id`` and the ``personal_spans`` of every row, repeated ones and null ids too.
+
+    Null and empty texts have no spans, and a text of any length is searched whole. Other columns
+    are ignored, and an empty table gives an empty one.
+    """
     spans = personal_spans(F.col("text"), recognisers, min_score)
     return docs.select("doc_id", spans.alias("spans"))
 

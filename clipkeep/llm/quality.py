@@ -101,7 +101,11 @@ def train_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id`` and ``score`` of every row, repeated ones and null ids too, without a shuffle."""
+    """``doc_id`` and ``score`` of every row, repeated ones and null ids too, without a shuffle.
+
+    Null and empty texts get the score of a tie, and a text of any length is packed whole. Other
+    columns are ignored, and an empty table gives an empty one.
+    """
     return docs.select("doc_id", model.score(F.col("text")).alias("score"))
 
 

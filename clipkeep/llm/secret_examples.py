@@ -121,7 +121,9 @@ def _values() -> dict[str, Column]:
             _pick([*"!#$%&*", "", ""], "symbol"),
         ),
         "word": _element(F.array(F.left(syllables, 6 + _draw("length", 9)), words[0]), "origin"),
-        "code": F.concat(words[0], _pick("._", "joint"), words[1], _pick(["", "()", "(", "["], "end")),
+        "code": F.concat(
+            words[0], _pick("._", "joint"), words[1], _pick(["", "()", "(", "["], "end")
+        ),
         "service_key": F.concat(
             _pick(_KEY_PREFIXES, "prefix"), _element(F.array(key, F.upper(key)), "letter case")
         ),

@@ -48,7 +48,9 @@ DICTIONARY = """
 """.split()
 
 # Words that announce a credential, and words that announce a harmless value of the same look.
-SECRET_WORDS = "apikey auth bearer credential key passphrase passwd password pwd secret token".split()
+SECRET_WORDS = """
+    apikey auth bearer credential key passphrase passwd password pwd secret token
+""".split()
 HARMLESS_WORDS = "checksum commit digest etag hash id integrity md revision sha trace uuid".split()
 
 # How the keys of widely used services begin.

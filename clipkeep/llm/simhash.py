@@ -52,7 +52,8 @@ def near_duplicate_groups(
 
     Documents link if their fingerprints differ in at most ``max_distance`` bits. Equal fingerprints
     are merged before any comparison, so copies never turn into pairs. Null and blank texts form one
-    group. Rows without an id are left out; of rows that share one, the least text counts.
+    group. Rows without an id are left out; of rows that share one, the least text counts. A text of
+    any length is read whole, other columns are ignored, and an empty table gives an empty one.
     """
     return _groups(one_row_per_id(docs, "doc_id", "text"), shingle_words, max_distance)
 

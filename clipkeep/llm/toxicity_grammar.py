@@ -55,8 +55,8 @@ def _words(text: str) -> frozenset[str]:
 class Lexicon:
     """The lower-case words of each class. An insult that ends in '*' is the start of a word.
 
-    A ``contest`` verb means harm only with an ``injury``, and a ``filler`` may stand between a verb,
-    its target and that.
+    A ``contest`` verb means harm only if an ``injury`` follows its target. A ``filler`` may stand
+    before either.
     """
 
     insult: frozenset[str] = _words(

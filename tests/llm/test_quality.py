@@ -2,9 +2,11 @@
 
 import zlib
 
+import numpy as np
 import pytest
+import zstandard
 
-from clipkeep.llm.learning import labelled_sample, training_labels
+from clipkeep.llm.learning import fit_isotonic, labelled_sample, training_labels
 from clipkeep.llm.quality import score_quality, train_quality_model
 from tests.llm.corpus import documents, odd_rows, physical_plan, prose
 from tests.support import assert_rows
@@ -32,6 +34,31 @@ def test_held_out_texts_are_told_apart_with_calibrated_scores(spark, model):
     assert "Exchange" not in physical_plan(scores)
 
 
+def test_scores_agree_with_packing_each_text_by_hand(spark, model):
+    def packed(text, dictionary):
+        known = zstandard.ZstdCompressionDict(dictionary)
+        packer = zstandard.ZstdCompressor(dict_data=known, write_dict_id=False)
+        return sum(len(packer.compress(text[at : at + 4096])) for at in range(0, len(text), 4096))
+
+    texts, both = [text_of(n) * (1 + n % 9) for n in range(700, 760)], model.dictionaries
+    for number, score in score_quality(documents(spark, enumerate(texts)), model).collect():
+        text = texts[number].encode()
+        saved = (packed(text, both.bad) - packed(text, both.good)) / len(text)
+        assert score == pytest.approx(np.interp(saved, model.savings, model.chances), abs=0.001)
+
+
+def test_calibration_agrees_with_the_best_mean_of_all_stretches():
+    values, rng = np.arange(60) / 60, np.random.default_rng(0)
+    labels = (rng.random(60) < values).astype(int)
+    best = [
+        max(min(labels[low : high + 1].mean() for high in range(at, 60)) for low in range(at + 1))
+        for at in range(60)
+    ]
+    lowest, highest = 1 / (62 - labels.sum()), 1 - 1 / (labels.sum() + 2)
+    fitted = np.interp(values, *fit_isotonic(values, labels))
+    assert np.allclose(fitted, lowest + (highest - lowest) * np.array(best))
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     start = prose(1, 2_000)
     rows = [(1, start), (2, start + " | ".join(prose(2, 60_000).split()))]

@@ -44,7 +44,7 @@ def labelled_text(number):
 def labelled_dir(spark, tmp_path_factory):
     """The labels of the held-out third are the wrong way round, and must teach nothing."""
     folder = tmp_path_factory.mktemp("labelled")
-    labels = [(n, (n % 2 == 0) != is_held_out(n), (n % 5 == 0) != is_held_out(n)) for n in range(600)]
+    labels = [(n, *((n % step == 0) != is_held_out(n) for step in (2, 5))) for n in range(600)]
     texts = [*((n, labelled_text(n)) for n in range(600)), (600, f"pwd={PASSWORD}"), (601, None)]
     tables = {
         "documents": documents(spark, texts),

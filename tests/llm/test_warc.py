@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,3 +97,28 @@ def test_equal_payloads_are_stored_once_and_restored(spark, out_dir, min_bytes,
 def test_no_pages_give_an_empty_archive(spark, out_dir):
     archive_pages(spark.createDataFrame([], PAGES), out_dir)
     assert read_warc(spark, out_dir).count() == 0
+
+
+def test_a_plain_reader_finds_each_payload_once_and_revisits_for_its_copies(spark, out_dir):
+    pages = [(n, f"https://a.example/{n}", prose(n % 7, 9 * (n % 7)) or None) for n in range(40)]
+    archive_pages(spark.createDataFrame(pages, PAGES), out_dir)
+    records = {}
+    for file in Path(out_dir).glob("*.warc.gz"):
+        rest = gzip.decompress(file.read_bytes())
+        while rest:
+            head, _, rest = rest.partition(b"\r\n\r\n")
+            headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+            size = int(headers["Content-Length"])
+            records[headers["WARC-Target-URI"]], rest = (headers, rest[:size]), rest[size + 4 :]
+
+    assert len(records) == len(pages)
+    last_urls = {html: url for _, url, html in pages}
+    for _, url, html in pages:
+        (headers, block), payload = records[url], (html or "").encode()
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        assert headers["WARC-Payload-Digest"] == f"sha1:{digest}"
+        if url == last_urls[html]:
+            assert headers["WARC-Type"] == "response" and block.endswith(payload)
+        else:
+            assert headers["WARC-Type"] == "revisit" and not (payload and payload in block)
+            assert headers["WARC-Refers-To"] == records[last_urls[html]][0]["WARC-Record-ID"]
