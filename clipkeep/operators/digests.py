@@ -90,7 +90,7 @@ class DigestTree:
         return verdicts.unionByName(lasts, allowMissingColumns=True)
 
     def _verdicts(self, digests: DataFrame, sequence: DataFrame, is_wanted: Column) -> DataFrame:
-        """The ranges that are settled between an ``old`` and a ``new`` snapshot, or to be opened."""
+        """The ranges of an ``old`` and a ``new`` snapshot that are settled, or to be opened."""
         sizes = F.zeroifnull("old_size"), F.zeroifnull("new_size")
         is_settled = F.col("old_digest").eqNullSafe(F.col("new_digest")) | ~is_wanted
         return (

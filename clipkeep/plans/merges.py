@@ -105,7 +105,8 @@ def current_video_pages(
     ingest_page_snapshots(spark, data_dir, out)
     pages = BucketedTable(spark, f"{out}/newest_pages", VIDEO).read()
     kept = (*VIDEO, "page_id", "run_no")
-    return read_video_pages(pages.select(*kept, "html"), rules).select(*kept, "title", "has_control")
+    read = read_video_pages(pages.select(*kept, "html"), rules)
+    return read.select(*kept, "title", "has_control")
 
 
 def merge_visits(visits: DataFrame, out_dir: str, label: str) -> KeyedTable:

@@ -37,7 +37,8 @@ class Buckets:
         with _external_table(spark) as name:
             spark.sql(
                 f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet"
-                f" CLUSTERED BY ({', '.join(self.key)}) INTO {self.count} BUCKETS LOCATION {{path}}",
+                f" CLUSTERED BY ({', '.join(self.key)}) INTO {self.count} BUCKETS"
+                " LOCATION {path}",
                 path=path,
             )
             return spark.table(name)

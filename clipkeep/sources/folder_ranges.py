@@ -63,7 +63,7 @@ def is_hash_ordered(path: str) -> bool:
 
 
 def by_position(path: str, part: Range, limit: int) -> Iterator[Entry | Range]:
-    """About ``limit`` entries of a mounted folder and ranges for the rest; all if it has no order."""
+    """About ``limit`` entries of a mounted folder and ranges for the rest, or else all."""
     start, end = int(part.after or 0), int(part.until or _END)
     handle = os.open(path, os.O_RDONLY)
     try:

@@ -40,7 +40,7 @@ def sorted_by_account(rows: DataFrame) -> DataFrame:
 
 
 def near_accounts(rows: DataFrame) -> Column:
-    """A condition for Parquet's statistics that holds for the accounts of ``rows``, and some more."""
+    """A condition that Parquet can use, true of the accounts of ``rows`` and perhaps more."""
     found = rows.select(*ACCOUNT).dropna().distinct().limit(MAX_ACCOUNTS + 1).toArrow()
     ids = sorted(found["account_id"].to_pylist())
     if not 0 < len(ids) <= MAX_ACCOUNTS:

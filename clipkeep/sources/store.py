@@ -259,7 +259,9 @@ class StoredTable(StoredFolder):
     def _writer(self, rows: DataFrame, totals: Totals | None) -> Savable:
         options = skipping.WRITE_OPTIONS if self._by_account else {}
         placed = skipping.sorted_by_account(rows) if self._by_account else rows
-        return CountedWrite(placed, lambda own, to: own.write.options(**options).parquet(to), totals)
+        return CountedWrite(
+            placed, lambda own, path: own.write.save(path, "parquet", **options), totals
+        )
 
     def _load(self, parts: Sequence[str], wanted: Column) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(self._layout().schema))

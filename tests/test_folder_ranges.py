@@ -44,7 +44,8 @@ def in_rounds(read):
     while due:
         found = [list(read(part)) for part in due]
         listed += ([own[0] for own in items if not isinstance(own, Range)] for items in found)
-        due, rounds = [own for items in found for own in items if isinstance(own, Range)], rounds + 1
+        due = [own for items in found for own in items if isinstance(own, Range)]
+        rounds += 1
     return listed, rounds
 
 
@@ -98,7 +99,7 @@ def test_roots_are_held_against_the_accounts(spark, tmp_path):
         (root / name).mkdir(parents=True)
     for name in ("file", "notes"):
         (root / name).touch()
-    places = [f"{root}/own/", f"{root}/both", f"{root}/both", f"{root}/file", f"{root}/gone", "D:\\v"]
+    places = [*(f"{root}/{name}" for name in ("own/", "both", "both", "file", "gone")), "D:\\v"]
     accounts = [{"account_id": n, "download_dir": place} for n, place in enumerate(places)]
     assert_rows(
         audit_download_roots(spark, write_tables(tmp_path / "in", accounts=accounts)).drop("root"),

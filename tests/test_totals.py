@@ -1,5 +1,6 @@
 """Totals that are observed while outputs are written."""
 
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -55,7 +56,8 @@ def test_a_restarted_stream_counts_each_link_once(spark, tmp_path, out_dir):
     urls = [video("abcde"), None, video("abcde"), video("abcd"), video("fghij"), ""]
     links = [{"url": url, "seen_at": at(number)} for number, url in enumerate(urls)]
     for count in (3, 6, 6):
-        stream_discover_links(spark, write_tables(tmp_path / "in", found_links=links[:count]), out_dir)
+        folder = write_tables(tmp_path / "in", found_links=links[:count])
+        stream_discover_links(spark, folder, out_dir)
     quarantined = [("quarantined_links", "empty", 2), ("quarantined_links", "rejected", 1)]
     assert_rows(sums(spark, out_dir), [("video_queue", "queued", 2), *quarantined])
 
@@ -69,7 +71,7 @@ def test_batch_and_stream_note_their_outcomes(spark, tmp_path, out_dir):
     )
     reconcile_library(spark, folder, out_dir)
     stream_reconcile(spark, folder, out_dir, batch_count=1)
-    by_batch = [("matched_videos", "id"), ("matched_videos", "exact"), ("pending_videos", "pending")]
+    by_batch = [("pending_videos", "pending"), *product(["matched_videos"], ["id", "exact"])]
     by_stream = [("video_states", basis) for basis in ("id", "title", "pending")]
     new_lines = "video_states", "new_lines", read_output(spark, f"{out_dir}/ledger").count()
     assert_rows(sums(spark, out_dir), [*((*own, 1) for own in by_batch + by_stream), new_lines])
