@@ -6,7 +6,8 @@ radius (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing",
 exact similarity of their weighted shingles decides.
 
 Windows start at every word. To make that affordable, a window is fingerprinted only if enough of
-its shingles occur in the benchmark at all; no other could pass the exact test.
+its shingles occur in the benchmark at all, and an item is indexed only if enough of its own occur
+in those windows. No other could pass the exact test.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clipkeep.llm import frames
 from clipkeep.llm.expressions import bit_ranges, constant, signed
 from clipkeep.llm.frames import broadcast_if_small, having, without
+from clipkeep.operators.bloom import keep_possible
 from clipkeep.operators.joins import lookup
 from clipkeep.operators.ranking import least_row
 from clipkeep.session import checkpoint
@@ -36,16 +39,19 @@ class LeakRules:
     which many items share counts little. The similarity is the weight that both have in common,
     over the weight of the heavier. An unchanged copy has distance 0 and similarity 1. At similarity
     0.9 the default radius admits over 999 in 1,000 windows, and at 0.8 over 97 in 100.
+
+    An item of fewer than ``min_item_words`` turns up in innocent texts too, and is not sought.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 19
     blocks: int = 5
+    min_item_words: int = 3
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.min_similarity <= 1:
-            raise ValueError("shingle_words must be positive and min_similarity in (0, 1]")
+        if min(self.shingle_words, self.min_item_words) < 1 or not 0 < self.min_similarity <= 1:
+            raise ValueError("numbers of words must be positive and min_similarity in (0, 1]")
         if self.radius < 0 or not 1 <= self.blocks <= 64:
             raise ValueError("radius must not be negative, and blocks be from 1 to 64")
 
@@ -56,12 +62,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     ``start_word`` counts from 0, with ties to the earliest; ``distance`` and ``similarity`` are
     that window's. Case, punctuation and spacing play no role. An item with fewer words than a
     shingle must occur as it is, and a document shorter than an item is its own only window. Texts
-    without words, null ones too, match nothing. Rows that share an id, or have none, are all
-    searched and reported together.
+    without words, null ones too, match nothing, nor do the :func:`unusable_items`. Texts of any
+    length are searched whole. Rows that share an id, or have none, are searched apart and reported
+    together. Other columns are ignored, and if either table is empty, so is the result.
     """
     items = checkpoint(
         benchmark.select("item_id", _words(F.col("text")).alias("words"))
-        .where(F.size("words") > 0)
+        .where(F.size("words") >= rules.min_item_words)
         .withColumn("width", F.least(F.size("words"), F.lit(rules.shingle_words)))
     )
     widths = [row.width for row in items.select("width").distinct().collect()]
@@ -74,6 +81,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     return least_row(reduce(DataFrame.union, matches), ["doc_id", "item_id"], order)
 
 
+def unusable_items(benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """``item_id`` and ``word_count`` of the items that are too short to be sought."""
+    word_count = F.size(_words(F.nvl("text", F.lit("")))).alias("word_count")
+    counted = benchmark.select("item_id", word_count)
+    return counted.where(F.col("word_count") < rules.min_item_words)
+
+
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
@@ -118,13 +132,17 @@ def _matches(texts: DataFrame, items: DataFrame, width: int, rules: LeakRules) -
 
     def sketches(shingles: DataFrame) -> DataFrame:
         weight = F.col("count") * F.coalesce("rarity", _rarity(item_count, F.lit(1)))
-        return _sketches(shingles.join(weights, "shingle", "left").withColumn("weight", weight))
+        weighted = lookup(shingles, weights, ["shingle"], "left").withColumn("weight", weight)
+        return _sketches(weighted)
 
     windows = checkpoint(_named(_windows(texts, item_shingles, width, rules.min_similarity)))
-    of_windows, of_items = sketches(_shingles(windows, width)), sketches(item_shingles)
+    of_windows = sketches(_shingles(windows, width))
+    of_items = _reachable(sketches(item_shingles), of_windows, rules.min_similarity)
     near = within_radius(of_windows, of_items, rules.radius, rules.blocks)
 
-    item_bags = of_items.join(items, "passage").select("passage", "item_id", "bag", "total")
+    # Spark estimates these tables by the benchmark's file, which is far smaller.
+    named = of_items.join(items.hint("merge"), "passage")
+    item_bags = named.select("passage", "item_id", "bag", "total").hint("merge")
     pairs = lookup(near, item_bags.toDF("item", "item_id", "item_bag", "item_total"), ["item"])
     common = F.map_zip_with(
         "bag", "item_bag", lambda _, own, other: F.least(F.zeroifnull(own), F.zeroifnull(other))
@@ -140,18 +158,31 @@ def _matches(texts: DataFrame, items: DataFrame, width: int, rules: LeakRules) -
     )
 
 
+def _reachable(items: DataFrame, windows: DataFrame, min_share: float) -> DataFrame:
+    """The sketches of the items with ``min_share`` of their weight in the windows' shingles."""
+    seen = windows.select(F.explode(F.map_keys("bag")).alias("shingle")).distinct()
+    own = items.select("passage", "total", F.explode("bag").alias("shingle", "weight"))
+    enough = (
+        lookup(own, seen, ["shingle"], "left_semi")
+        .groupBy("passage", "total")
+        .agg(F.sum("weight").alias("seen"))
+        .where(F.col("seen") / F.col("total") >= min_share - _ROUNDING)
+    )
+    return having(items, enough.select("passage"))
+
+
 def _windows(texts: DataFrame, item_shingles: DataFrame, width: int, min_share: float) -> DataFrame:
     """The windows in which ``min_share`` of the shingles occur in items of the window's size.
 
     Unknown shingles have the highest weight, so a window's similarity never exceeds that share.
     """
-    words = _words(F.col("text")).alias("words")
-    known = broadcast_if_small(item_shingles.select("shingle", "size").distinct())
+    words, row = _words(F.col("text")).alias("words"), F.xxhash64("doc_id", "text").alias("row")
+    shingles = _with_shingles(texts.select("doc_id", row, words), width).select(
+        "doc_id", "row", "place", "shingle", _shingle_count(width).alias("shingle_count")
+    )
     places = (
-        _with_shingles(texts.select("doc_id", words), width)
-        .select("doc_id", "place", "shingle", _shingle_count(width).alias("shingle_count"))
-        .join(known, "shingle")
-        .groupBy("doc_id", "size", "shingle_count")
+        _known(shingles, item_shingles.select("shingle", "size").distinct())
+        .groupBy("doc_id", "row", "size", "shingle_count")
         .agg(F.sort_array(F.collect_set("place")).alias("places"))
     )
     length = F.least("size", "shingle_count")
@@ -166,16 +197,26 @@ def _windows(texts: DataFrame, item_shingles: DataFrame, width: int, min_share:
         return F.when(fits, F.sequence(earliest, latest)).otherwise(F.array())
 
     starts = F.flatten(F.transform("places", starts_up_to)).alias("starts")
-    suspects = checkpoint(places.select("doc_id", "size", starts).where(F.size("starts") > 0))
-    suspect_words = having(texts, suspects.select("doc_id")).select("doc_id", words)
+    with_starts = places.select("doc_id", "row", "size", starts)
+    suspects = checkpoint(with_starts.where(F.size("starts") > 0))
     return (
-        suspect_words.toDF("suspect", "words")
-        .join(suspects, F.col("suspect").eqNullSafe(F.col("doc_id")))
+        having(texts.select(row, "text"), suspects.select("row"))
+        .select("row", words)
+        .join(suspects, "row")
         .select("doc_id", "size", "words", F.explode("starts").alias("start_word"))
         .withColumn("words", F.slice("words", F.col("start_word") + 1, F.col("size") + width - 1))
     )
 
 
+def _known(shingles: DataFrame, of_items: DataFrame) -> DataFrame:
+    """Join the corpus's shingles to the items', behind a Bloom filter if those are many."""
+    known = checkpoint(of_items)
+    if known.count() <= frames.MAX_BROADCAST_ROWS:
+        return shingles.join(F.broadcast(known), "shingle")
+    possible = keep_possible(shingles, known.select("shingle"))
+    return lookup(possible, known.hint("merge"), ["shingle"])
+
+
 def _sketches(shingles: DataFrame) -> DataFrame:
     """Each passage's ``bag`` of weights, their ``total``, and the bits set in over half of it."""
     bag = F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("bag")

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 import xxhash
 
-from clipkeep.llm import frames
+from clipkeep.llm import decontamination, frames
 from clipkeep.llm.decontamination import LeakRules, drop_contaminated, find_leaks, within_radius
 from clipkeep.llm.expressions import signed
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
@@ -93,12 +93,35 @@ def test_copies_that_are_barely_similar_enough_are_found(spark):
 
 def test_clean_and_odd_rows_stay(spark):
     items = [*enumerate(ITEMS), (None, ITEMS[0]), (20, None), (21, "?!"), (22, "Rare short item")]
+    items.append((23, "A"))
+    unusable = decontamination.unusable_items(benchmark(spark, items))
+    assert_rows(unusable, [(20, 0), (21, 0), (23, 1)])
     clean = [*odd_rows(0), (10, f"{TEMPLATE} {prose(0, 40)}"), (11, "a rare short story")]
     leaking = [(20, f"{prose(1, 70_000)} {ITEMS[0]}"), *[(21, "One RARE, short item.")] * 2]
     kept = drop_contaminated(documents(spark, clean + leaking), benchmark(spark, items))
     assert_rows(kept, documents(spark, clean).collect())
 
 
+def test_a_large_benchmark_lets_few_of_the_corpus_s_shingles_into_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 100)
+    passed, indexed, keep_possible = [], [], decontamination.keep_possible
+
+    def counting_filter(shingles, known):
+        passed.append(keep_possible(shingles, known).count())
+        return keep_possible(shingles, known)
+
+    def counting_index(windows, items, *rules):
+        indexed.append(items.count())
+        return within_radius(windows, items, *rules)
+
+    monkeypatch.setattr(decontamination, "keep_possible", counting_filter)
+    monkeypatch.setattr(decontamination, "within_radius", counting_index)
+    items = benchmark(spark, [(n, prose(n, 30)) for n in range(2_000)])
+    docs = documents(spark, [(None, prose(5_000, 100_000)), (None, prose(7, 50)), (None, "x")])
+    assert_rows(find_leaks(docs, items), [(None, 7, 0, 0, 1.0)])
+    assert passed[0] < 500 and indexed == [1]
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, ITEMS[0])]), ([(1, ITEMS[0])], [])])
 def test_nothing_leaks_with_an_empty_table(spark, rows, items):
     assert find_leaks(documents(spark, rows), benchmark(spark, items)).count() == 0
