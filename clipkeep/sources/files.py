@@ -64,6 +64,25 @@ def list_folders(
     return checkpoint(with_details(spread.dropDuplicates([*folders.columns, "file_name"])))
 
 
+def split_folders(folders: DataFrame, connect: Callable[[], Any] = s3_client) -> DataFrame:
+    """One row per range of each ``folder``, with its ``entry_count``, for :func:`add_entries`.
+
+    The ranges are those in which :func:`list_folders` would list the folder now. They leave no gap,
+    so they also hold every later entry, and can be listed again and again side by side. A small or
+    missing folder is one range.
+    """
+    tasks = task_count(folders.sparkSession)
+    due = folders.withColumns(dict.fromkeys(_ENDS, F.lit(None).cast("string")))
+    schema = StructType([*due.schema, *StructType.fromDDL("entry_count bigint")])
+    measure, is_due = partial(_measure_ranges, connect, ENTRIES_PER_RANGE), F.isnull("entry_count")
+    rounds: list[DataFrame] = []
+    while not rounds or not due.isEmpty():
+        ranges = checkpoint(due.repartition(tasks, "folder", *_ENDS).mapInArrow(measure, schema))
+        rounds.append(ranges.where(~is_due))
+        due = ranges.where(is_due).select(due.columns)
+    return reduce(DataFrame.union, rounds).repartition(tasks, "folder", *_ENDS)
+
+
 def with_details(entries: DataFrame) -> DataFrame:
     """Look up the details that :func:`add_entries` left null, which must be the last columns."""
     return entries.mapInArrow(_complete_details, entries.schema)
@@ -98,37 +117,70 @@ def _append_details(rows: pa.RecordBatch, infos: Sequence[fs.FileInfo | None]) -
     )
 
 
-def add_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In a task: one row per entry of each ``folder``, with the details that its listing brings."""
+def add_entries(
+    batches: Iterator[pa.RecordBatch], connect: Callable[[], Any] = s3_client
+) -> Iterator[pa.RecordBatch]:
+    """In a task: one row per entry of each range, with the details that its listing brings.
+
+    The ranges are rows of :func:`split_folders`. An entry near the end of one may come twice.
+    """
+    client = cache(connect)
     for batch in batches:
-        folders = enumerate(batch["folder"].to_pylist())
-        entries = ((row, *entry) for row, folder in folders for entry in _entries(folder))
+        listings = enumerate(_listings(client, sys.maxsize, batch))
+        entries = ((row, *entry) for row, listing in listings for entry in listing)
+        folders = batch.drop_columns([*_ENDS, "entry_count"])
         while found := list(islice(entries, ROWS_PER_BATCH)):
             rows, names, infos = zip(*found)
-            named = batch.take(list(rows)).append_column("file_name", pa.array(names))
+            named = folders.take(list(rows)).append_column("file_name", pa.array(names))
             yield _append_details(named, infos)
 
 
-def _list_ranges(
+def _listings(
+    client: Callable[[], Any], limit: int, batch: pa.RecordBatch
+) -> Iterator[Iterator[Entry | Range]]:
+    """For each row: about ``limit`` entries of its range, then ranges for the rest, in order."""
+    for folder, *ends in zip(*(batch[name].to_pylist() for name in ("folder", *_ENDS))):
+        if re.match("s3a?://", folder) and client():
+            yield by_name(client(), folder, Range(*ends), limit)
+            continue
+        system, path = open_folder(folder)
+        can_seek = isinstance(system, fs.LocalFileSystem) and sys.platform == "linux"
+        if can_seek and os.path.isdir(path):
+            yield by_position(path, Range(*ends), limit)
+        else:
+            yield _entries(folder)
+
+
+def _measure_ranges(
     connect: Callable[[], Any], limit: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Like :func:`add_entries` for ranges. One that is still to be listed comes without a name."""
+    """Each range, cut short where its task stops counting, and uncounted ranges for the rest."""
     client = cache(connect)
+    for batch in batches:
+        ranges = []
+        for row, listing in zip(batch.to_pylist(), _listings(client, limit, batch)):
+            count, rest = 0, []
+            for own in listing:
+                if isinstance(own, Range):
+                    rest.append(row | dict(zip(_ENDS, own)))
+                else:
+                    count += 1
+            until = rest[0]["_after"] if rest else row["_until"]
+            ranges += [row | {"_until": until, "entry_count": count}, *rest]
+        schema = batch.schema.append(pa.field("entry_count", pa.int64()))
+        yield pa.RecordBatch.from_pylist(ranges, schema)
 
-    def read(folder: str, part: Range) -> Iterator[Entry | Range]:
-        if re.match("s3a?://", folder) and client():
-            return by_name(client(), folder, part, limit)
-        system, path = open_folder(folder)
-        if isinstance(system, fs.LocalFileSystem) and sys.platform == "linux":
-            return by_position(path, part, limit) if os.path.isdir(path) else _entries(folder)
-        return _entries(folder)
 
+def _list_ranges(
+    connect: Callable[[], Any], limit: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Like :func:`add_entries` up to a ``limit``. A range still to be listed has no name."""
+    client = cache(connect)
     for batch in batches:
-        parts = zip(*(batch[name].to_pylist() for name in ("folder", *_ENDS)))
         items = (
             (row, *own, None, None) if isinstance(own, Range) else (row, None, None, *own)
-            for row, (folder, *ends) in enumerate(parts)
-            for own in read(folder, Range(*ends))
+            for row, listing in enumerate(_listings(client, limit, batch))
+            for own in listing
         )
         while found := list(islice(items, ROWS_PER_BATCH)):
             rows, *texts, infos = zip(*found)

@@ -16,15 +16,15 @@ from datetime import datetime, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from clipkeep.session import ship_with_tasks, task_count
-from clipkeep.sources.files import DETAILS, add_entries, open_folder
+from clipkeep.session import ship_with_tasks
+from clipkeep.sources.files import DETAILS, add_entries, open_folder, split_folders
 from clipkeep.sources.store import StoredFolder
 
 ship_with_tasks(__name__)
@@ -32,25 +32,38 @@ ship_with_tasks(__name__)
 _POLL_SECONDS = 0.1
 
 
-def read_folder_stream(accounts: DataFrame, out_dir: str) -> DataFrame:
-    """In every batch, all entries directly in the ``download_dir`` of each ``account_id``.
+@dataclass(frozen=True)
+class WatchedFolders:
+    """The stored ranges in which tasks list some folders. A large folder has many."""
 
-    Rows have the look's ``listed_at``, ``account_id``, ``folder`` and ``file_name``, and the
-    details as ``add_entries`` gives them. A missing folder is empty. Each look also brings one row
-    without a name, so that it shows even if all folders are empty. The list of folders is stored in
-    ``<out_dir>/watched_folders`` and holds until the stream is restarted.
-    """
-    spark = accounts.sparkSession
-    folders = (
-        accounts.select(F.col("account_id").cast("long"), F.col("download_dir").alias("folder"))
-        .dropna()
-        .repartition(task_count(spark), "folder")
-        .distinct()
-    )
-    stored = StoredFolder(spark, f"{out_dir}/watched_folders")
-    spark.dataSource.register(FolderSource)
-    reader = spark.readStream.format(FolderSource.name())
-    return reader.load(stored.save(folders.write.format("parquet"), is_full=True))
+    spark: SparkSession
+    table: str
+
+    @classmethod
+    def plan(cls, accounts: DataFrame, out_dir: str) -> WatchedFolders:
+        """Split the ``download_dir`` of each ``account_id`` into ``<out_dir>/watched_folders``.
+
+        A stream keeps its ranges until it is restarted, and misses nothing if a folder grows.
+        """
+        spark, folder = accounts.sparkSession, F.col("download_dir").alias("folder")
+        folders = accounts.select(F.col("account_id").cast("long"), folder).dropna().distinct()
+        writer = split_folders(folders).write.format("parquet")
+        stored = StoredFolder(spark, f"{out_dir}/watched_folders")
+        return cls(spark, stored.save(writer, is_full=True))
+
+    def entry_count(self) -> int:
+        """About how many entries the folders held when they were split."""
+        return self.spark.read.parquet(self.table).agg(F.sum("entry_count")).first()[0] or 0
+
+    def looks(self) -> DataFrame:
+        """In every batch, all entries directly in the folders. Those of a large one may repeat.
+
+        Rows have the look's ``listed_at``, ``account_id``, ``folder`` and ``file_name``, and the
+        details as ``add_entries`` gives them. A missing folder is empty. Each look also brings one
+        row without a name, so that it shows even if all folders are empty.
+        """
+        self.spark.dataSource.register(FolderSource)
+        return self.spark.readStream.format(FolderSource.name()).load(self.table)
 
 
 def await_look(query: StreamingQuery) -> datetime:
@@ -64,7 +77,7 @@ def await_look(query: StreamingQuery) -> datetime:
 
 
 class FolderSource(DataSource):
-    """Its path is a Parquet table of ``account_id`` and ``folder``; a task lists one file of it."""
+    """Its path is the table of :class:`WatchedFolders`; a task lists the ranges in one file."""
 
     @classmethod
     def name(cls) -> str:
@@ -80,7 +93,7 @@ class FolderSource(DataSource):
 
 @dataclass
 class _Share(InputPartition):
-    """What one task does for a look: list the folders named in ``file``, or mark the look."""
+    """What one task does for a look: list the ranges named in ``file``, or mark the look."""
 
     at: int
     file: str | None

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from clipkeep.keys import FILE
 from clipkeep.session import output_folder, ship_with_tasks, task_count
 from clipkeep.sources.files import DETAILS, with_details
-from clipkeep.sources.folder_stream import await_look, read_folder_stream
+from clipkeep.sources.folder_stream import WatchedFolders, await_look
 from clipkeep.sources.paths import SharedPath
 from clipkeep.sources.tables import read_table
 from clipkeep.streaming.runtime import start, to_files
@@ -23,6 +23,8 @@ from clipkeep.streaming.runtime import start, to_files
 ship_with_tasks(__name__)
 
 SLICES_PER_TASK = 4
+# A slice starts with at most about so many names, which leaves it room to grow a hundredfold.
+NAMES_PER_SLICE = 10_000
 
 _OUTPUT = "appeared_files"
 _APPEARED = f"account_id bigint, file_name string, {DETAILS}, listed_at timestamp_ntz"
@@ -38,8 +40,8 @@ def start_watch_folders(
     state, which is committed together with the announcements, so neither a restart nor a retried
     batch announces a file twice or misses one that is still there.
     """
-    spark = accounts.sparkSession
-    appeared = _appeared(read_folder_stream(accounts, out_dir), _slice_count(spark, out_dir))
+    spark, watched = accounts.sparkSession, WatchedFolders.plan(accounts, out_dir)
+    appeared = _appeared(watched.looks(), _slice_count(watched, out_dir))
     # On a mounted disk sizes and times cost a call each, which only the new names are worth.
     rows = with_details(appeared).select(*StructType.fromDDL(_APPEARED).names)
     return [start(spark, to_files(rows, f"{out_dir}/{_OUTPUT}"), out_dir, _OUTPUT, interval)]
@@ -72,11 +74,12 @@ def stream_watch_folders(
     return read_appeared_files(spark, out)
 
 
-def _slice_count(spark: SparkSession, out_dir: str) -> int:
+def _slice_count(watched: WatchedFolders, out_dir: str) -> int:
     """Like Spark's own number of state partitions, this is fixed by the first start."""
-    noted = SharedPath(spark, f"{out_dir}/progress/{_OUTPUT}_slices")
+    noted = SharedPath(watched.spark, f"{out_dir}/progress/{_OUTPUT}_slices")
     if not noted.exists():
-        noted.write_text(str(SLICES_PER_TASK * task_count(spark)))
+        by_tasks = SLICES_PER_TASK * task_count(watched.spark)
+        noted.write_text(str(max(by_tasks, watched.entry_count() // NAMES_PER_SLICE)))
     return int(noted.read_text())
 
 

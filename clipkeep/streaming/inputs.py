@@ -10,7 +10,7 @@ from clipkeep.plans.folders import account_folders
 from clipkeep.session import checkpoint
 from clipkeep.sources.deliveries import equal_ranges
 from clipkeep.sources.files import with_details
-from clipkeep.sources.folder_stream import read_folder_stream
+from clipkeep.sources.folder_stream import WatchedFolders
 from clipkeep.sources.paths import SharedPath
 from clipkeep.sources.tables import check_schema, read_table, schema_of
 
@@ -37,9 +37,10 @@ def read_stream(
 def watch_folders(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """The folders ``root/<account_id>`` as a stream of folder entries of no run.
 
-    Every batch lists them anew and brings all their entries, whatever their names and sizes.
+    Every batch lists them anew and brings all their entries, whatever their names and sizes. As in
+    any scan, a row may be repeated.
     """
-    looks = read_folder_stream(account_folders(spark, root), out_dir)
+    looks = WatchedFolders.plan(account_folders(spark, root), out_dir).looks()
     entries = with_details(looks.where(F.isnotnull("file_name")))
     scan = {"run_no": F.lit(0), "phase": F.lit("watch")}
     return check_schema(entries.withColumns(scan), "folder_entries")

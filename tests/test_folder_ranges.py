@@ -114,3 +114,16 @@ def test_roots_are_held_against_the_accounts(spark, tmp_path):
             ("notes", None, "stray_file"),
         ],
     )
+
+
+def test_the_ranges_of_a_folder_also_hold_what_comes_later(spark, monkeypatch):
+    monkeypatch.setattr(files, "ENTRIES_PER_RANGE", 100)
+    names = [f"{number}.mp4" for number in range(400)]
+    later = [*names[::2], "!first", "17.mp4.crdownload", "zz", "é", *map(str, range(400))]
+    at_first, by_now = (partial(MadeUpBucket, [f"a/{n}" for n in own]) for own in (names, later))
+    folders = spark.createDataFrame([("s3://made-up/a",)], "folder string")
+    ranges = files.split_folders(folders, at_first).toArrow()
+    counts = ranges["entry_count"].to_pylist()
+    assert sum(counts) == 400 and max(counts) == 100
+    listed = files.add_entries(ranges.to_batches(), by_now)
+    assert sorted(n for batch in listed for n in batch["file_name"].to_pylist()) == sorted(later)

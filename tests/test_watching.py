@@ -2,8 +2,11 @@
 
 from pathlib import Path
 
-from clipkeep.sources.folder_stream import await_look
+from clipkeep.sources import files
+from clipkeep.sources.folder_ranges import is_hash_ordered
+from clipkeep.sources.folder_stream import WatchedFolders, await_look
 from clipkeep.sources.tables import read_table
+from clipkeep.streaming import folders as watching
 from clipkeep.streaming.folders import (
     read_appeared_files,
     start_watch_folders,
@@ -59,3 +62,28 @@ def test_a_look_that_is_run_again_repeats_and_loses_nothing(spark, tmp_path, out
     configure({"spark.sql.shuffle.partitions": "50"})
     appeared = stream_watch_folders(spark, data_dir, out_dir, interval="0 seconds")
     assert_rows(appeared.select("file_name"), [("a.mp4",), ("b.mp4",)])
+
+
+def test_a_large_folder_is_watched_in_ranges_and_slices(spark, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr(files, "ENTRIES_PER_RANGE", 1_000)
+    monkeypatch.setattr(watching, "NAMES_PER_SLICE", 50)
+    own, names = tmp_path / "videos", [f"{number}.mp4" for number in range(8_000)]
+    own.mkdir()
+    for name in names[:6_000]:
+        (own / name).touch()
+    data_dir = write_tables(tmp_path / "data", accounts=[{"download_dir": str(own)}])
+    accounts = read_table(spark, data_dir, "accounts")
+
+    (query,) = start_watch_folders(accounts, out_dir, "0 seconds")
+    try:
+        await_look(query)
+        for name in names[6_000:]:
+            (own / name).touch()
+        await_look(query)
+    finally:
+        query.stop()
+    assert_rows(read_appeared_files(spark, out_dir).select("file_name"), list(zip(names)))
+    assert int(Path(out_dir, "progress/appeared_files_slices").read_text()) >= 6_000 // 50
+    if is_hash_ordered(str(own)):
+        ranges = spark.read.parquet(WatchedFolders.plan(accounts, out_dir).table)
+        assert len(ranges.inputFiles()) > 1 and ranges.where("entry_count > 3000").isEmpty()
