@@ -36,11 +36,15 @@ class DigestTree:
     item: str
     values: Sequence[str]
 
-    def compare(self, rows: DataFrame, is_wanted: Column) -> DataFrame:
+    def compare(self, rows: DataFrame, is_wanted: Column, min_rows: int = 0) -> DataFrame:
         """The rows of :func:`compare_with_previous`, less most of those that show no change.
 
-        ``is_wanted`` picks the snapshots to compare, by their own columns and by ``previous``.
+        ``is_wanted`` picks the snapshots to compare, by their own columns and by ``previous``. If a
+        count finds fewer than ``min_rows`` rows, all of them are compared without digests.
         """
+        if min_rows and rows.count() < min_rows:
+            sequence = in_sequence(rows, self.snapshot, self.order)
+            return compare_with_previous(rows, sequence, self.item, self.values).where(is_wanted)
         unsettled, sequence = self.unsettled(rows, is_wanted)
         sides = F.col("_as_old"), F.col("_as_new")
         compared = compare_with_previous(unsettled, sequence, self.item, self.values, sides)

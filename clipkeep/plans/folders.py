@@ -19,6 +19,8 @@ from clipkeep.sources.store import StoredTable, publish
 from clipkeep.sources.tables import check_schema, read_table
 
 QUANTILES = {"p50_bytes": 0.5, "p90_bytes": 0.9, "p99_bytes": 0.99}
+# Most runs change their folder, so in a smaller table digests spare less than their passes cost.
+MIN_DIGESTED_ENTRIES = 1_000_000
 
 
 def scan_media_folders(
@@ -92,7 +94,8 @@ def folder_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     Hidden names are ignored, and an unreadable size or time is no change.
     """
     has_baseline = F.isnotnull("previous") | (F.col("phase") == "after")
-    return scan_changes(read_table(spark, data_dir, "folder_entries"), has_baseline)
+    entries = read_table(spark, data_dir, "folder_entries")
+    return scan_changes(entries, has_baseline, MIN_DIGESTED_ENTRIES)
 
 
 def folder_drift(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -119,9 +122,9 @@ def scan_tree() -> DigestTree:
     return DigestTree(["run_no", "phase"], scans.scan_order(), "file_name", values)
 
 
-def scan_changes(entries: DataFrame, is_wanted: Column) -> DataFrame:
+def scan_changes(entries: DataFrame, is_wanted: Column, min_rows: int = 0) -> DataFrame:
     """The rows of :func:`folder_diff` for some scans, picked as by :meth:`DigestTree.compare`."""
-    compared = scan_tree().compare(scans.scanned(entries), is_wanted)
+    compared = scan_tree().compare(scans.scanned(entries), is_wanted, min_rows)
 
     def differs(value: str) -> Column:
         return F.col(f"old_{value}") != F.col(f"new_{value}")

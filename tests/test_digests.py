@@ -32,10 +32,11 @@ def test_only_the_ranges_that_differ_reach_a_shuffle(spark, large_folder, like_a
     assert_rows(folders.folder_drift(spark, large_folder), [(1, 2, 1, 1, 1, 1, 9)])
 
 
-@pytest.mark.parametrize(("leaf_rows", "ranges"), [(4, 250_000), (4, 40), (64, 0)])
+@pytest.mark.parametrize(("leaf_rows", "ranges"), [(64, 250_000), (4, 250_000), (4, 40), (64, 0)])
 def test_neither_depth_nor_the_bound_on_broadcasts_changes_the_rows(
     spark, data_dir, monkeypatch, leaf_rows, ranges
 ):
+    monkeypatch.setattr(folders, "MIN_DIGESTED_ENTRIES", 0)
     monkeypatch.setattr(digests, "LEAF_ROWS", leaf_rows)
     monkeypatch.setattr(digests, "MAX_BROADCAST_RANGES", ranges)
     assert_as_stated(folders.folder_diff(spark, data_dir), data_dir, "folder_diff")
