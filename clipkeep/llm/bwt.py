@@ -4,7 +4,8 @@ Each pass puts one more symbol of every string, from its end, into the Burrows-W
 the collection, and updates the longest common prefixes of neighbouring suffixes (Bauer, Cox, Rosone
 and Sciortino, "Lightweight LCP Construction for Next-Generation Sequencing Datasets", 2012). A pass
 reads the previous file and writes the next from start to end, one chunk at a time. There are as
-many passes as the longest string has symbols, so the method suits many short strings.
+many passes as the longest string has symbols, so the method suits many short strings. A shorter
+string joins as late as it can, so that fewer passes have to copy its rows.
 """
 
 from __future__ import annotations
@@ -51,8 +52,8 @@ def sorted_suffixes(
         return
     text = np.concatenate([part for string in strings for part in (string, [0])]).astype(np.uint16)
     ends = np.flatnonzero(text == 0)
-    nothing = np.zeros(len(ends), np.uint16)
-    column = _Column(np.arange(len(ends)), _rows(text, ends, nothing), nothing)
+    lengths = np.diff(ends, prepend=-1) - 1
+    column = _Column(np.empty(0, np.int64), np.empty(0, ROW), np.empty(0, np.int64))
     alphabet, size = int(text.max()) + 1, 0
 
     system, parent = open_folder(folder)
@@ -60,9 +61,11 @@ def sorted_suffixes(
     system.create_dir(work)
     try:
         system.open_output_stream(f"{work}/0").close()
-        while len(column.places):
+        for symbols_left in range(lengths.max(), -1, -1):
+            begun = lengths >= symbols_left
+            column = _with_ends(column, text, ends[begun], lengths[begun] == symbols_left)
             earlier, size = f"{work}/{size}", size + len(column.places)
-            tally = _Tally(alphabet, column)
+            tally = _Tally(alphabet, column, size)
             with (
                 system.open_input_stream(earlier) as source,
                 system.open_output_stream(f"{work}/{size}") as target,
@@ -71,7 +74,7 @@ def sorted_suffixes(
                     tally.add(chunk, inserted)
                     target.write(chunk.view(np.uint8))
             system.delete_file(earlier)
-            column = tally.next_column(text, len(ends))
+            column = tally.next_column(text)
         with system.open_input_stream(f"{work}/{size}") as source:
             while data := source.read(chunk_rows * ROW.itemsize):
                 yield np.frombuffer(data, ROW)
@@ -85,6 +88,16 @@ def _rows(text: np.ndarray, suffixes: np.ndarray, common: np.ndarray) -> np.ndar
     return rows
 
 
+def _with_ends(column: _Column, text: np.ndarray, ends: np.ndarray, is_new: np.ndarray) -> _Column:
+    """Empty suffixes sort first. Make room for those at ``ends``, and insert the new ones."""
+    places = np.flatnonzero(is_new)
+    nothing = np.zeros_like(places)
+    new = _rows(text, ends[places], nothing)
+    rows = np.append(new.view(np.uint64), column.rows.view(np.uint64))
+    below = np.append(nothing, column.common_below)
+    return _Column(np.append(places, column.places + len(ends)), rows.view(ROW), below)
+
+
 def _merge(
     source: pa.NativeFile, column: _Column, size: int, chunk_rows: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -113,9 +126,9 @@ class _Tally:
     rows, and it shares with them one symbol more than the least common prefix on the way there.
     """
 
-    def __init__(self, alphabet: int, column: _Column) -> None:
+    def __init__(self, alphabet: int, column: _Column, size: int) -> None:
         self._column = column
-        self._done = 0
+        self._done, self._seen, self._size = 0, 0, size
         self._ranks, self._above, self._below = np.zeros((3, len(column.places)), np.int64)
         # Per symbol: its rows so far, the least common prefix since the last of them, and that
         # row's number in the column if it is a new one.
@@ -126,22 +139,19 @@ class _Tally:
     def add(self, chunk: np.ndarray, inserted: np.ndarray) -> None:
         symbols, common = chunk["symbol"].copy(), np.append(chunk["common"], np.uint16(_UNBOUNDED))
         by_symbol = symbols.argsort(kind="stable")
-        bounds = np.append(
-            symbols.searchsorted(np.arange(len(self._counts), dtype=np.uint16), sorter=by_symbol),
-            len(chunk),
-        )
-        present = np.flatnonzero(np.diff(bounds))
-        firsts, lasts = by_symbol[bounds[present]], by_symbol[bounds[present + 1] - 1]
+        counts = np.bincount(symbols, minlength=len(self._counts))
+        bounds, present = np.append(0, counts.cumsum()), np.flatnonzero(counts)
 
         # From each symbol's last row in earlier chunks to its first row in this one.
         across = np.zeros_like(self._counts)
-        up_to_first = _least_before(common, firsts + 1)
-        across[present] = np.minimum(self._least_since[present], up_to_first) + 1
-        across[self._counts == 0] = 0
-        awaited = present[self._waiting[present] >= 0]
-        self._below[self._waiting[awaited]] = across[awaited]
-
-        slots = np.flatnonzero(inserted[by_symbol])
+        if self._seen:
+            up_to_first = _least_before(common, by_symbol[bounds[present]] + 1)
+            across[present] = np.minimum(self._least_since[present], up_to_first) + 1
+            across[self._counts == 0] = 0
+            awaited = present[self._waiting[present] >= 0]
+            self._below[self._waiting[awaited]] = across[awaited]
+
+        slots = np.flatnonzero(inserted.take(by_symbol))
         slots = slots[by_symbol[slots].argsort()]
         rows = by_symbol[slots]
         own = symbols[rows].astype(np.int64)
@@ -153,15 +163,19 @@ class _Tally:
         self._below[numbers] = np.where(is_last, 0, _least(common, rows, following) + 1)
 
         self._done += len(rows)
-        self._counts += np.diff(bounds)
-        self._least_since = np.minimum(self._least_since, common.min())
-        self._least_since[present] = _least_from(common, lasts + 1)
-        self._waiting[present] = -1
-        self._waiting[own[is_last]] = numbers[is_last]
-
-    def next_column(self, text: np.ndarray, string_count: int) -> _Column:
+        self._seen += len(chunk)
+        self._counts += counts
+        if self._seen < self._size:
+            lasts = by_symbol[bounds[present + 1] - 1]
+            self._least_since = np.minimum(self._least_since, common.min())
+            self._least_since[present] = _least_from(common, lasts + 1)
+            self._waiting[present] = -1
+            self._waiting[own[is_last]] = numbers[is_last]
+
+    def next_column(self, text: np.ndarray) -> _Column:
+        """The extended suffixes, with their places among those that are not empty."""
         symbols = self._column.rows["symbol"]
-        first_places = self._counts.cumsum() - self._counts + string_count - self._counts[0]
+        first_places = self._counts.cumsum() - self._counts - self._counts[0]
         places = first_places[symbols] + self._ranks
         unfinished = np.flatnonzero(symbols)
         order = unfinished[places[unfinished].argsort()]
