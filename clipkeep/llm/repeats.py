@@ -31,7 +31,7 @@ ship_with_tasks(__name__)
 # No core brings more different pieces than this into one suffix array.
 PIECES_PER_INDEX = 4_096
 # Nor more than a task's even share of all pieces, if that is above this.
-_FEW_PIECES = 256
+_FEW_PIECES = 64
 
 # A core is shorter than a window by this. More gives fewer pieces, and more passes over each.
 _FLANK_BYTES = 128
@@ -153,7 +153,7 @@ def _indexed_runs(variants: DataFrame, window: int, core: int, folder: str) -> D
 
     return (
         variants.select(*_PIECE, "core_offset", "bytes")
-        .repartition(task_count(variants.sparkSession), "core")
+        .repartitionByRange(task_count(variants.sparkSession), "core")
         .sortWithinPartitions("core")
         .mapInArrow(index, "core bigint, digest bigint, start bigint, end bigint")
     )
