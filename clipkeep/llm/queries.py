@@ -19,7 +19,7 @@ from clipkeep.llm.neighbours import nearest_neighbours
 from clipkeep.llm.page_archive import archive_pages, base32_sha1, read_responses, read_revisits
 from clipkeep.llm.personal_data import BASE_RECOGNISERS, find_personal_data
 from clipkeep.llm.quality import score_quality, train_quality_model
-from clipkeep.llm.repeats import remove_repeats
+from clipkeep.llm.repeats import remove_repeats, repeated_passages
 from clipkeep.llm.secret_examples import starter_findings
 from clipkeep.llm.secret_scan import scan_secrets, train_secret_model
 from clipkeep.llm.simhash import near_duplicate_groups
@@ -158,17 +158,25 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the 400-byte strings that occur twice in the corpus."""
-    removed = F.aggregate(
+    """What is left of each document without the 400-byte strings that occur twice in the corpus.
+
+    ``n_passage_bytes`` tells how much of it lies in passages of over 50 words that occur twice.
+    Such a passage is only reported, and stays as far as it holds no repeat of 400 bytes.
+    """
+    docs = _documents(spark, data_dir)
+    covered = F.aggregate(
         "spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"]
     )
-    return remove_repeats(_documents(spark, data_dir), min_bytes=400).select(
+    cleaned = remove_repeats(docs, min_bytes=400).select(
         "doc_id",
         "n_bytes",
-        removed.alias("n_removed"),
+        covered.alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    passages = repeated_passages(docs, min_words=51)
+    reported = passages.select("doc_id", covered.alias("n_passage_bytes")).hint("shuffle_hash")
+    return cleaned.join(reported, "doc_id", "left").fillna(0, "n_passage_bytes")
 
 
 def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:

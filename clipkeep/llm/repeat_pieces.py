@@ -1,60 +1,76 @@
 """Cut texts into pieces so that equal windows meet, and find those windows in a suffix array.
 
-A window's *core* is its substring of a fixed length with the least hash, a minimizer, so equal
-windows have equal cores wherever they stand. A *piece* is the stretch of text that the consecutive
-windows with one core cover. Every window lies in exactly one piece, and only pieces with the same
-core need to be indexed together.
+A text is a string of symbols, its bytes or its words. A window's *core* is its substring of a fixed
+length with the least hash, a minimizer, so equal windows have equal cores wherever they stand. A
+*piece* is the stretch of text that the consecutive windows with one core cover. Every window lies
+in exactly one piece, and only pieces with the same core need to be indexed together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import xxhash
 
 from clipkeep.llm.bwt import sorted_suffixes
+from clipkeep.llm.tasks import scramble
 from clipkeep.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_WINDOW_BYTES = 16_384
+MAX_WINDOW = 16_384
 
 # Long texts are hashed in overlapping stretches, in which a place fits into 16 bits.
-_STRETCH_BYTES = 2**16
+_STRETCH = 2**16
 _BASE = 0x9E3779B1
-_FIRST_CORE_SYMBOL = 257
+_FIRST_CORE_SYMBOL, _LAST_SYMBOL = 257, 2**16 - 1
+_IS_IN_WORD = bytes(not bytes([byte]).isspace() for byte in range(256))
+
+# Piece number, start and end of each run of repeated windows.
+Runs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class Cutter:
-    """Cuts texts for windows of ``window`` bytes with cores of ``core`` bytes."""
+    """Cuts strings for windows of ``window`` symbols with cores of ``core`` symbols."""
 
     def __init__(self, window: int, core: int) -> None:
         self._window, self._core = window, core
-        self._places = np.arange(_STRETCH_BYTES, dtype=np.uint32)
+        self._places = np.arange(_STRETCH, dtype=np.uint32)
         self._powers, self._inverse_powers = (
-            np.full(_STRETCH_BYTES + 1, base, np.uint32).cumprod(dtype=np.uint32)
+            np.full(_STRETCH + 1, base, np.uint32).cumprod(dtype=np.uint32)
             for base in (_BASE, pow(_BASE, -1, 2**32))
         )
 
-    def cut(self, text: bytes) -> Iterator[np.ndarray]:
-        """Matrices whose rows give the pieces' start, length, core offset, core hash and digest."""
-        digest, step = xxhash.xxh3_64_digest, _STRETCH_BYTES - self._window + 1
-        for offset in range(0, len(text) - self._window + 1, step):
-            part = text[offset : offset + _STRETCH_BYTES]
+    def cut(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """The pieces of the strings that lie between consecutive ``bounds`` in ``symbols``.
+
+        They come as matrices, whose rows give the string's number, the start in ``symbols``, the
+        length, the core's offset, the core's hash and the digest.
+        """
+        digest, step = xxhash.xxh3_64_digest, _STRETCH - self._window + 1
+        stops = np.maximum(bounds[1:] - (self._window - 1), bounds[:-1])
+        for offset in range(0, len(symbols) - self._window + 1, step):
+            part = symbols[offset : offset + _STRETCH]
             chosen = self._core_places(part)
-            starts = np.append(0, np.flatnonzero(chosen[1:] != chosen[:-1]) + 1)
-            ends = np.append(starts[1:], len(chosen)) + (self._window - 1)
-            cores = chosen[starts].astype(np.int64)
-            hashes = [digest(part[at : at + self._core]) for at in cores.tolist()]
-            hashes += [digest(part[at:end]) for at, end in zip(starts.tolist(), ends.tolist())]
+            is_edge = np.concatenate([[True], chosen[1:] != chosen[:-1], [True]])
+            is_edge[(np.append(bounds, stops) - offset).clip(0, len(chosen))] = True
+            edges = np.flatnonzero(is_edge)
+            numbers = bounds.searchsorted(edges[:-1] + offset, side="right") - 1
+            inside = np.flatnonzero(edges[:-1] + offset < stops[numbers])
+            starts, ends = edges[inside], edges[inside + 1] + (self._window - 1)
+            cores, data = chosen[starts].astype(np.int64), part.tobytes()
+            hashed = np.concatenate([cores, starts, cores + self._core, ends]) * part.itemsize
+            hashes = [digest(data[at:end]) for at, end in zip(*hashed.reshape(2, -1).tolist())]
             names = np.frombuffer(b"".join(hashes), "<i8").reshape(2, -1)
-            yield np.array([starts + offset, ends - starts, cores - starts, *names])
+            places = starts + offset, ends - starts, cores - starts
+            yield np.array([numbers[inside], *places, *names])
 
-    def _core_places(self, text: bytes) -> np.ndarray:
+    def _core_places(self, symbols: np.ndarray) -> np.ndarray:
         """Where the core of each window starts: at its least rolling hash, the first if tied."""
-        sums = np.zeros(len(text) + 1, np.uint32)
-        terms = np.frombuffer(text, np.uint8) * self._inverse_powers[: len(text)]
+        sums = np.zeros(len(symbols) + 1, np.uint32)
+        terms = symbols.astype(np.uint32) * self._inverse_powers[: len(symbols)]
         terms.cumsum(out=sums[1:], dtype=np.uint32)
         hashes = (sums[self._core :] - sums[: -self._core]) * self._powers[self._core : len(sums)]
         least = hashes & 0xFFFF0000 | self._places[: len(hashes)]
@@ -64,30 +80,121 @@ class Cutter:
         return least & 0xFFFF
 
 
-def repeated_runs(
-    pieces: Sequence[bytes], core_offsets: Sequence[int], window: int, core: int, folder: str
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Piece number, start and end of each run of windows that also occur in another of ``pieces``.
-
-    Each distinct core is written as one symbol of its own, which spares the passes over bytes that
-    are known to be equal. A window occurs twice if a neighbour in the suffix array shares all of
-    it.
+@dataclass(frozen=True)
+class _Windows:
+    """Windows of ``size`` symbols, whose cores are shorter by ``flank``."""
+
+    size: int
+    flank: int
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.size <= MAX_WINDOW:
+            raise ValueError(f"a repeat must be from 1 to {MAX_WINDOW} long, not {self.size}")
+
+    @property
+    def core(self) -> int:
+        return self.size - self.flank
+
+
+class ByteWindows(_Windows):
+    """Windows of bytes."""
+
+    def capacity(self) -> int:
+        """For how many pieces the symbols of one suffix array surely suffice."""
+        return _LAST_SYMBOL - _FIRST_CORE_SYMBOL
+
+    def pieces(self, cutter: Cutter, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
+        """The matrices of :meth:`Cutter.cut`, with starts counted within each text."""
+        bounds = np.cumsum([0, *map(len, texts)])
+        for matrix in cutter.cut(np.frombuffer(b"".join(texts), np.uint8), bounds):
+            matrix[1] -= bounds[matrix[0]]
+            yield matrix
+
+    def repeated_runs(self, pieces: Sequence[bytes], offsets: Sequence[int], folder: str) -> Runs:
+        """The windows that occur twice in ``pieces``, whose cores start at ``offsets``.
+
+        Each distinct core is written as one symbol of its own, which spares the passes over bytes
+        that are known to be equal.
+        """
+        symbols: dict[bytes, int] = {}
+        strings = []
+        for piece, at in zip(pieces, offsets):
+            end = at + self.core
+            string = np.frombuffer(piece[: at + 1] + piece[end:], np.uint8) + np.uint16(1)
+            string[at] = symbols.setdefault(piece[at:end], _FIRST_CORE_SYMBOL + len(symbols))
+            strings.append(string)
+        numbers, starts, lasts = _repeated_starts(strings, self.flank + 1, folder)
+        return numbers, starts, lasts + self.size
+
+
+class WordWindows(_Windows):
+    """Windows of words, whatever ASCII white space stands between them."""
+
+    def capacity(self) -> int:
+        """For how many pieces the symbols of one suffix array surely suffice."""
+        return _LAST_SYMBOL // (2 * self.flank + 1)
+
+    def pieces(self, cutter: Cutter, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
+        """The matrices of :meth:`Cutter.cut`, with starts and lengths in the bytes of each text."""
+        joined, bounds = b" ".join(texts), np.cumsum([0, *(len(text) + 1 for text in texts)])
+        starts, ends = _word_places(joined)
+        for matrix in cutter.cut(_word_hashes(joined, starts, ends), starts.searchsorted(bounds)):
+            first, last = starts[matrix[1]], ends[matrix[1] + matrix[2] - 1]
+            matrix[1:3] = first - bounds[matrix[0]], last - first
+            yield matrix
+
+    def repeated_runs(self, pieces: Sequence[bytes], offsets: Sequence[int], folder: str) -> Runs:
+        """The bytes of the windows that occur twice. Each distinct word or core is one symbol."""
+        symbols: dict[bytes, int] = {}
+        strings = []
+        for piece, at in zip(pieces, offsets):
+            words = piece.split()
+            words[at : at + self.core] = [b" ".join([b"", *words[at : at + self.core]])]
+            strings.append([symbols.setdefault(word, len(symbols) + 1) for word in words])
+        numbers, starts, lasts = _repeated_starts(strings, self.flank + 1, folder)
+
+        word_starts, word_ends = _word_places(b" ".join(pieces))
+        first_word = np.cumsum([0, *(len(own) + self.core - 1 for own in strings)])[numbers]
+        first_byte = np.cumsum([0, *(len(piece) + 1 for piece in pieces)])[numbers]
+        ends = word_ends[first_word + lasts + self.size - 1]
+        return numbers, word_starts[first_word + starts] - first_byte, ends - first_byte
+
+
+Windows = ByteWindows | WordWindows
+
+
+def _word_places(text: bytes) -> np.ndarray:
+    """Two rows: where the words start, and where they end."""
+    in_word = np.frombuffer(b"\0" + text.translate(_IS_IN_WORD) + b"\0", bool)
+    return np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T.copy()
+
+
+def _word_hashes(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Nearly every word is given by its length and its first and last eight bytes."""
+    lengths = (ends - starts).astype(np.uint64)
+    eights = np.ndarray(len(text) + 1, "<u8", text + bytes(8), strides=(1,))
+    heads = eights[starts] << 64 - 8 * np.minimum(lengths, 8)
+    hashes = scramble(scramble(heads) + lengths)
+    long = np.flatnonzero(lengths > 8)
+    hashes[long] = scramble(hashes[long] ^ eights[ends[long] - 8])
+    for at in np.flatnonzero(lengths > 16).tolist():
+        hashes[at] = xxhash.xxh3_64_intdigest(text[starts[at] : ends[at]])
+    return hashes
+
+
+def _repeated_starts(strings: Sequence[Sequence[int]], length: int, folder: str) -> Runs:
+    """String number, first and last place of each run of suffixes whose start occurs twice.
+
+    That is so if a neighbour in the suffix array shares ``length`` symbols.
     """
-    symbols: dict[bytes, int] = {}
-    strings = []
-    for piece, at in zip(pieces, core_offsets):
-        string = np.frombuffer(piece[: at + 1] + piece[at + core :], np.uint8) + np.uint16(1)
-        string[at] = symbols.setdefault(piece[at : at + core], _FIRST_CORE_SYMBOL + len(symbols))
-        strings.append(string)
     firsts = np.cumsum([0, *(len(string) + 1 for string in strings)])
-
     is_repeated, last_suffix = np.zeros(firsts[-1], np.int8), 0
     for rows in sorted_suffixes(strings, folder):
         suffixes = np.append(last_suffix, rows["suffix"])
-        above = np.flatnonzero(rows["common"] > window - core)
+        above = np.flatnonzero(rows["common"] >= length)
         is_repeated[suffixes[above]] = is_repeated[suffixes[above + 1]] = 1
         last_suffix = suffixes[-1]
 
     starts, ends = np.flatnonzero(np.diff(is_repeated, prepend=0)).reshape(-1, 2).T
     numbers = firsts.searchsorted(starts, side="right") - 1
-    return numbers, starts - firsts[numbers], ends - firsts[numbers] + window - 1
+    return numbers, starts - firsts[numbers], ends - 1 - firsts[numbers]

@@ -1,4 +1,4 @@
-"""Remove every long byte string that occurs twice in a corpus, exactly.
+"""Find and remove every long string of bytes or words that occurs twice in a corpus, exactly.
 
 One suffix array of a whole corpus fits no task, and building it column by column would take as many
 passes as the longest text has bytes. The texts are therefore cut into short overlapping pieces that
@@ -10,6 +10,7 @@ pieces share a core, tasks build their suffix array and read the repeats off its
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 from itertools import groupby
 from operator import itemgetter
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from clipkeep.functions.batches import rows_of
 from clipkeep.llm.expressions import bind
 from clipkeep.llm.frames import one_row_per_id, scratch_folder, stage
-from clipkeep.llm.repeat_pieces import MAX_WINDOW_BYTES, Cutter, repeated_runs
+from clipkeep.llm.repeat_pieces import ByteWindows, Cutter, Windows, WordWindows
 from clipkeep.llm.tasks import bundles
 from clipkeep.operators.joins import large_groups, lookup
 from clipkeep.session import checkpoint, ship_with_tasks, task_count
@@ -33,8 +34,10 @@ PIECES_PER_INDEX = 4_096
 # Nor more than a task's even share of all pieces, if that is above this.
 _FEW_PIECES = 64
 
-# A core is shorter than a window by this. More gives fewer pieces, and more passes over each.
-_FLANK_BYTES = 128
+# A core is shorter than a window by up to this. More gives fewer pieces, and more passes over each.
+_MAX_FLANK = 128
+# Short texts are cut together, which saves most of the calls into numpy.
+_BYTES_PER_CUT = 50_000
 _PIECES_PER_BATCH = 100_000
 _PIECE = ["core", "digest"]
 
@@ -47,12 +50,18 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     overlapping or not; all its occurrences count. Ids must be unique and not null. Pieces count as
     copies if two 64-bit hashes agree; all other comparisons are made on the bytes.
     """
-    if not 1 <= min_bytes <= MAX_WINDOW_BYTES:
-        raise ValueError(f"min_bytes must be from 1 to {MAX_WINDOW_BYTES}, not {min_bytes}")
-    texts = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("bytes"))
-    with scratch_folder(docs.sparkSession) as folder:
-        covered = _covered(texts, min_bytes, min(_FLANK_BYTES, min_bytes // 3), folder)
-        return checkpoint(stage(_merged(covered), folder).toDF("doc_id", "spans"))
+    return _spans(docs, ByteWindows(min_bytes, min(_MAX_FLANK, min_bytes // 3)))
+
+
+def repeated_passages(docs: DataFrame, min_words: int = 51) -> DataFrame:
+    """Like ``repeated_spans``, for runs of ``min_words`` words, whatever white space parts them.
+
+    This also finds a passage that was wrapped anew, or whose words are too short to fill a window
+    of bytes. A span reaches from the first byte of a word to the last of another. Rows are taken as
+    by ``remove_repeats``; a null or blank text has no words.
+    """
+    distinct = one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text")
+    return _spans(distinct, WordWindows(min_words, min(_MAX_FLANK, min_words // 2)))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
@@ -74,9 +83,16 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     )
 
 
-def _covered(texts: DataFrame, window: int, flank: int, folder: str) -> DataFrame:
+def _spans(docs: DataFrame, windows: Windows) -> DataFrame:
+    texts = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("bytes"))
+    with scratch_folder(docs.sparkSession) as folder:
+        spans = stage(_merged(_covered(texts, windows, folder)), folder)
+        return checkpoint(spans.toDF("doc_id", "spans"))
+
+
+def _covered(texts: DataFrame, windows: Windows, folder: str) -> DataFrame:
     """``id``, ``start`` and ``end`` of stretches, which may overlap, that cover all repeats."""
-    pieces = stage(_pieces(texts, window, window - flank), folder)
+    pieces = stage(_pieces(texts, windows), folder)
     cores = (
         pieces.groupBy("core")
         .agg(F.count("*").alias("uses"), (F.min("digest") != F.max("digest")).alias("varies"))
@@ -86,7 +102,7 @@ def _covered(texts: DataFrame, window: int, flank: int, folder: str) -> DataFram
 
     start = F.col("start")
     whole = shared.where("NOT varies").select("id", start, (start + F.col("length")).alias("end"))
-    if not flank:
+    if not windows.flank:
         return whole
 
     # All copies of a piece have the same bytes, so any one can stand for them.
@@ -94,46 +110,55 @@ def _covered(texts: DataFrame, window: int, flank: int, folder: str) -> DataFram
     variants = shared.where("varies").groupBy(_PIECE).agg(F.count("*").alias("copies"), *example)
     variants = stage(_with_bytes(variants, texts), folder)
     copied = variants.where(F.col("copies") > 1).select(*_PIECE, F.lit(0), F.octet_length("bytes"))
-    runs = _runs_in_variants(variants, window, flank, folder).union(copied)
+    runs = _runs_in_variants(variants, windows, folder).union(copied)
 
     in_variants = lookup(shared.where("varies"), runs.toDF(*_PIECE, "low", "high"), _PIECE)
     return whole.union(in_variants.select("id", start + F.col("low"), start + F.col("high")))
 
 
-def _runs_in_variants(variants: DataFrame, window: int, flank: int, folder: str) -> DataFrame:
+def _runs_in_variants(variants: DataFrame, windows: Windows, folder: str) -> DataFrame:
     """The runs that each distinct piece shares with another.
 
     The pieces of a core with too many are cut again, with longer cores. That ends at the latest
     when a core is a whole window, and so has a single variant.
     """
     share = max(variants.count() // task_count(variants.sparkSession), _FEW_PIECES)
-    crowded = large_groups(variants, ["core"], min(share, PIECES_PER_INDEX))
+    crowded = large_groups(variants, ["core"], min(share, _bundle_size(windows)))
     if crowded is None:
-        return _indexed_runs(variants, window, window - flank, folder)
+        return _indexed_runs(variants, windows, folder)
     again = crowded.inside(variants).select(F.struct(*_PIECE).alias("id"), "bytes")
-    return _indexed_runs(crowded.outside(variants), window, window - flank, folder).union(
-        _covered(again, window, flank // 16, folder).select("id.*", "start", "end")
+    narrower = replace(windows, flank=windows.flank // 16)
+    return _indexed_runs(crowded.outside(variants), windows, folder).union(
+        _covered(again, narrower, folder).select("id.*", "start", "end")
     )
 
 
-def _pieces(texts: DataFrame, window: int, core: int) -> DataFrame:
+def _bundle_size(windows: Windows) -> int:
+    """The last core of a bundle may bring as many pieces again."""
+    return min(PIECES_PER_INDEX, windows.capacity() // 2)
+
+
+def _pieces(texts: DataFrame, windows: Windows) -> DataFrame:
     columns = ["start", "length", "core_offset", *_PIECE]
 
+    def matrices(cutter: Cutter, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        first_row = 0
+        for some in bundles(batch["bytes"].to_pylist(), len, _BYTES_PER_CUT):
+            for matrix in windows.pieces(cutter, some):
+                matrix[0] += first_row
+                yield matrix
+            first_row += len(some)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cutter = Cutter(window, core)
+        cutter = Cutter(windows.size, windows.core)
         for batch in batches:
-            parts = (
-                (row, part)
-                for row, text in enumerate(batch["bytes"])
-                for part in cutter.cut(text.as_py())
-            )
-            for some in bundles(parts, lambda own: own[1].shape[1], _PIECES_PER_BATCH):
-                rows, matrices = zip(*some)
-                ids = batch["id"].take(np.repeat(rows, [matrix.shape[1] for matrix in matrices]))
-                yield pa.record_batch([ids, *np.hstack(matrices)], names=["id", *columns])
+            parts = matrices(cutter, batch)
+            for some in bundles(parts, lambda matrix: matrix.shape[1], _PIECES_PER_BATCH):
+                rows, *fields = np.hstack(some)
+                yield pa.record_batch([batch["id"].take(rows), *fields], names=["id", *columns])
 
     schema = ", ".join([f"id {dict(texts.dtypes)['id']}", *(f"{own} bigint" for own in columns)])
-    return texts.where(F.octet_length("bytes") >= window).mapInArrow(cut, schema)
+    return texts.where(F.octet_length("bytes") >= windows.size).mapInArrow(cut, schema)
 
 
 def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
@@ -142,12 +167,12 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     return found.select(*_PIECE, "copies", "core_offset", own.alias("bytes"))
 
 
-def _indexed_runs(variants: DataFrame, window: int, core: int, folder: str) -> DataFrame:
+def _indexed_runs(variants: DataFrame, windows: Windows, folder: str) -> DataFrame:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = (list(group) for _, group in groupby(rows_of(batches), itemgetter(0)))
-        for some in bundles(groups, len, PIECES_PER_INDEX):
+        for some in bundles(groups, len, _bundle_size(windows)):
             cores, digests, offsets, pieces = zip(*(piece for group in some for piece in group))
-            numbers, starts, ends = repeated_runs(pieces, offsets, window, core, folder)
+            numbers, starts, ends = windows.repeated_runs(pieces, offsets, folder)
             columns = [np.take(cores, numbers), np.take(digests, numbers), starts, ends]
             yield pa.record_batch(columns, names=[*_PIECE, "start", "end"])
 

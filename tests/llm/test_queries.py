@@ -118,7 +118,23 @@ def test_secret_findings(spark, labelled_dir):
 def test_repeat_removal(spark, corpus_dir):
     assert_rows(
         queries.repeat_removal(spark, corpus_dir),
-        [(1, 46, 0, 0, sha256(PRIVATE)), (2, 403, 401, 1, sha256("<>")), (3, 0, 0, 0, sha256(""))],
+        [
+            (1, 46, 0, 0, sha256(PRIVATE), 0),
+            (2, 403, 401, 1, sha256("<>"), 0),
+            (3, 0, 0, 0, sha256(""), 0),
+        ],
+    )
+
+
+def test_repeat_removal_reports_a_passage_that_is_too_short_to_remove(spark, tmp_path):
+    passage = " ".join(map(str, range(51)))
+    texts = [f"first {passage}", f"{passage} second", "third"]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id bigint, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    report = queries.repeat_removal(spark, str(tmp_path))
+    assert_rows(
+        report.select("doc_id", "n_removed", "n_passage_bytes"),
+        [(0, 0, len(passage)), (1, 0, len(passage)), (2, 0, 0)],
     )
 
 

@@ -1,6 +1,7 @@
 """Column-wise suffix arrays against sorting, and repeat removal against counting all windows."""
 
 import random
+import re
 from collections import Counter
 from itertools import groupby
 from os.path import commonprefix
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 
 from clipkeep.llm import repeats
 from clipkeep.llm.bwt import sorted_suffixes
-from clipkeep.llm.repeats import remove_repeats
+from clipkeep.llm.repeats import remove_repeats, repeated_passages
 from tests.llm.corpus import documents, named, odd_rows, prose
 
 COLLECTIONS = st.lists(st.lists(st.sampled_from([1, 2, 300]), max_size=9), min_size=1, max_size=6)
@@ -80,5 +81,50 @@ def test_a_passage_in_very_many_surroundings_is_split_without_loss(spark, monkey
     assert_as_counted(spark, [*enumerate(texts)], 48)
 
 
+def slow_passages(rows, size):
+    def windows(text):
+        words = list(re.finditer(rb"[^ \t-\r]+", (text or "").encode()))
+        spellings = [word[0] for word in words]
+        for at, last in enumerate(words[size - 1 :]):
+            yield b" ".join(spellings[at : at + size]), words[at].start(), last.end()
+
+    texts = named(rows)
+    counts = Counter(window for text in texts.values() for window, _, _ in windows(text))
+    for doc_id, text in texts.items():
+        spans = []
+        for window, start, end in windows(text):
+            if counts[window] > 1:
+                spans.append((spans.pop()[0] if spans and spans[-1][1] > start else start, end))
+        if spans:
+            yield doc_id, spans
+
+
+def passages_as_counted(spark, rows, size):
+    found = sorted(map(tuple, repeated_passages(documents(spark, rows), size).collect()))
+    assert found == sorted(slow_passages(rows, size))
+    return dict(found)
+
+
+def test_passages_are_found_by_their_words_however_short_or_spaced(spark):
+    enough, too_few = [f"é{n}" for n in range(51)], [f"b{n}" for n in range(50)]
+    texts = [" ".join(["one", *enough]), "\r\n\t".join([*enough, "two"])]
+    texts += [" ".join(["one", *too_few, "two"]), " ".join(["three", *too_few, "four"])]
+    texts += [f"{prose(n, n * 9)} {prose(0, 90)[n:]} {prose(-n, 40)}" for n in range(5, 25)]
+    texts += [prose(30, 300)] * 3 + ["z " * 51, "w " * 52, f"{prose(31, 60)} | {prose(31, 60)}"]
+    long_text = prose(32, 70_000)
+    texts += [long_text, " ".join(long_text.split()[65_450:65_600])]
+    found = passages_as_counted(spark, [*enumerate(texts), *odd_rows(100)], 51)
+    assert found[0] == [(4, 248)] and 1 in found and not {2, 3} & set(found)
+
+
+@pytest.mark.parametrize("size", [1, 2, 9])
+def test_passages_of_few_different_words(spark, monkeypatch, size):
+    monkeypatch.setattr(repeats, "PIECES_PER_INDEX", 8)
+    rng = random.Random(size)
+    texts = [" ".join(rng.choices(["a", "ab", "é"], k=rng.randint(0, 60))) for _ in range(60)]
+    passages_as_counted(spark, [*enumerate([*texts, "q r"])], size)
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert_as_counted(spark, [], 400)
+    assert not passages_as_counted(spark, [], 51)

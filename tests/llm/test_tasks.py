@@ -24,7 +24,8 @@ def test_task_code_loads_where_the_library_is_not_installed():
         phrase_counts.Proposals,
         phrase_counts.Words,
         quality.QualityModel,
-        repeat_pieces.repeated_runs,
+        repeat_pieces.ByteWindows,
+        repeat_pieces.WordWindows,
         spectrum.polynomial_modulo,
         toxicity_grammar.match_patterns,
         warc.WarcSource,
