@@ -134,7 +134,8 @@ def _join_buckets(left: DataFrame, right: DataFrame, max_distance: int, limit: i
     crowded = large_groups(left, _BUCKET, limit)
     others = right.withColumnsRenamed({"node": "other", "fingerprint": "other_fingerprint"})
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other_fingerprint")))
-    pairs = (crowded.outside(left) if crowded else left).join(others, _BUCKET)
+    # Spark takes the signatures for as few as their fingerprints, and would broadcast them all.
+    pairs = (crowded.outside(left) if crowded else left).join(others.hint("merge"), _BUCKET)
     links = pairs.where(distance.between(1, max_distance)).select("node", "other")
     if crowded is None:
         return links

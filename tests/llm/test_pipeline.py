@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from clipkeep.llm import queries
+from clipkeep.llm import queries, simhash
 from clipkeep.llm.secret_scan import MARKER
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -61,3 +61,18 @@ def test_held_out_accuracy_on_a_realistic_corpus(spark, sample_dir, report, colu
     judged = report(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
     is_right = (F.col("predicted") == F.col(column)).cast("int")
     assert judged.where("held_out").agg(F.avg(is_right)).first()[0] >= 0.98
+
+
+def test_near_duplicates_go_without_a_broadcast_of_signatures(spark, configure, monkeypatch):
+    def connected(links):
+        links.collect()
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return connected_groups(links)
+
+    plans, connected_groups = [], simhash.connected_groups
+    monkeypatch.setattr(simhash, "connected_groups", connected)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    docs = documents(spark, [(number, prose(number % 200, 30)) for number in range(250)])
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, "unused")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(200))
+    assert len(plans) == 1 and "BroadcastExchange" not in plans[0]
