@@ -62,5 +62,13 @@ def test_no_link_is_lost_however_crowded_a_signature_is(spark, max_distance, buc
     assert {tuple(sorted(link)) for link in links} == slow_links(prints, max_distance)
 
 
+def test_signatures_are_not_broadcast_because_their_fingerprints_are_few(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "200k"})
+    nodes = spark.range(2_000).selectExpr("id AS node", "xxhash64(id) AS fingerprint")
+    links = hamming_links(nodes, 2)
+    assert links.collect() == []
+    assert "BroadcastExchange" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
