@@ -10,6 +10,9 @@ Three things keep crowds of look-alikes from being compared with each other:
 * Names with equal bounds under a trigram form a class, and a text first meets one name per class.
   It reads the others only if their bound beats the best that it has found by then.
 * The names that hold a common trigram are split over several join keys.
+
+Texts travel as numbers, pairs are reduced as they are met, and the count of tasks follows the count
+of trigrams. So the memory of a task does not grow with the pairs that it measures.
 """
 
 from __future__ import annotations
@@ -22,9 +25,10 @@ from pyspark.sql import functions as F
 
 from clipkeep.functions.text import trigrams
 from clipkeep.operators.joins import lookup
-from clipkeep.session import checkpoint
+from clipkeep.session import checkpoint, task_count, tasks_for
 
 NAMES_PER_KEY = 1_024
+GRAMS_PER_TASK = 500_000
 
 
 def most_similar(
@@ -38,33 +42,50 @@ def most_similar(
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
     texts = queries.select(*scope, "text").distinct()
-    best = _Search(list(scope), threshold).run(texts, names)
-    return best.select(*scope, "text", "best.label", "best.similarity")
+    return _Search(list(scope), threshold).run(texts, names)
 
 
 @dataclass(frozen=True)
 class _Search:
-    """Finds the scope, ``text`` and ``best``, a struct of similarity and label."""
+    """Finds the scope, ``text``, ``label`` and ``similarity``."""
 
     scope: list[str]
     threshold: float
 
     def run(self, queries: DataFrame, names: DataFrame) -> DataFrame:
-        profiles = checkpoint(self._profiles(queries, names))
+        texts = self._numbered(queries, names)
+        gram_count = texts.agg(F.sum("size")).first()[0] or 0
+        labels = texts.where("NOT is_query").select(F.col("number").alias("name"), "label")
+        asked = texts.where("is_query").select("number", *self.scope, "text")
+        with tasks_for(texts.sparkSession, gram_count, GRAMS_PER_TASK):
+            best = lookup(self._best_names(texts), labels, ["name"]).join(asked, "number")
+            return checkpoint(best.select(*self.scope, "text", "label", "similarity"))
+
+    def _numbered(self, queries: DataFrame, names: DataFrame) -> DataFrame:
+        """All texts with their ``grams`` and a ``number``, which for names rises with the label."""
+        columns = ("label", *self.scope, "text")
+        both = queries.unionByName(names.select(*columns).distinct(), allowMissingColumns=True)
+        ranges = both.repartitionByRange(task_count(both.sparkSession), *columns)
+        marks = {"number": F.monotonically_increasing_id(), "is_query": F.isnull("label")}
+        return checkpoint(_with_grams(ranges.sortWithinPartitions(*columns)).withColumns(marks))
+
+    def _best_names(self, texts: DataFrame) -> DataFrame:
+        """The ``number`` of each query with that of its best ``name``, and their ``similarity``."""
+        profiles = checkpoint(self._profiles(texts))
         asked = profiles.where("is_query")
-        searches = asked.select(*self._profile).distinct()
+        searches = checkpoint(asked.groupBy(*self._profile).agg(F.min("number").alias("search")))
         index = self._index(profiles.where("NOT is_query"))
         classes = checkpoint(
             index.groupBy(*self._gram, "name_size", "name_left").agg(
-                F.max(F.struct("label", "name_grams", "name_sketch")).alias("one"),
+                F.max(F.struct("name", "name_grams", "name_sketch")).alias("one"),
                 F.count("*").alias("names"),
             )
         )
         first = checkpoint(self._search_classes(searches, classes))
-        rest = self._search_names(searches.join(first, self._profile, "left"), classes, index)
-        both = first.join(rest.withColumnRenamed("best", "better"), self._profile, "full")
-        best = both.select(*self._profile, F.greatest("best", "better").alias("best"))
-        return lookup(asked, best, self._profile).select(*self.scope, "text", "best")
+        rest = self._search_names(searches.join(first, "search", "left"), classes, index)
+        best = first.union(rest).groupBy("search").agg(F.max("best").alias("best"))
+        answers = searches.join(best, "search")
+        return lookup(asked, answers, self._profile).select("number", "best.*")
 
     @property
     def _profile(self) -> list[str]:
@@ -74,21 +95,22 @@ class _Search:
     def _gram(self) -> list[str]:
         return ["gram", *self.scope]
 
-    def _profiles(self, queries: DataFrame, names: DataFrame) -> DataFrame:
+    def _profiles(self, texts: DataFrame) -> DataFrame:
         """Each text's ``size`` and the ``grams`` that both sides have, fewest ``holders`` first."""
-        both = queries.unionByName(names.distinct(), allowMissingColumns=True)
-        grams = checkpoint(_with_grams(both)).withColumns(
-            {"is_query": F.isnull("label"), "gram": F.explode("grams")}
-        )
+        text = ("number", *self.scope, "is_query", "size")
+        # Texts of one scope lie together, so that most trigrams are counted before the shuffle.
+        placed = texts.select(*text, "grams").repartitionByRange(*self.scope, "number")
+        grams = checkpoint(placed).select(*text, F.explode("grams").alias("gram"))
+        holders = F.count_if(~F.col("is_query"))
         shared = (
             grams.groupBy(*self._gram)
-            .agg(F.count("label").alias("holders"), F.bool_or("is_query").alias("is_asked"))
+            .agg(holders.alias("holders"), F.bool_or("is_query").alias("is_asked"))
             .where(F.col("is_asked") & (F.col("holders") > 0))
         )
         rarest_first = F.sort_array(F.collect_list(F.struct("holders", "gram")))
         return (
             lookup(grams, shared, self._gram)
-            .groupBy("text", *self.scope, "is_query", "label", "size")
+            .groupBy(*text)
             .agg(rarest_first["gram"].alias("grams"), rarest_first["holders"].alias("holders"))
             .where(F.size("grams") / F.col("size") >= self.threshold)
         )
@@ -105,16 +127,16 @@ class _Search:
         )
 
     def _index(self, names: DataFrame) -> DataFrame:
-        distinct = names.groupBy(*self._profile).agg(F.max("label").alias("label"))
+        distinct = names.groupBy(*self._profile).agg(F.max("number").alias("name"))
         entries = self._prefixes(distinct).withColumns(
-            {"lane": F.pmod(F.xxhash64("label"), "lanes"), "name_left": F.col("left")}
+            {"lane": F.pmod(F.xxhash64("name"), "lanes"), "name_left": F.col("left")}
         )
         return _as_names(entries, [*self._gram, "lane", "name_left"])
 
     def _search_classes(self, searches: DataFrame, classes: DataFrame) -> DataFrame:
         pairs = lookup(self._prefixes(searches), classes.select("*", "one.*"), self._gram)
         promising = pairs.where(_bound(F.col("name_size"), F.col("name_left")) >= self.threshold)
-        return self._best(promising, self._profile, F.lit(self.threshold))
+        return self._best(promising, F.lit(self.threshold))
 
     def _search_names(self, searches: DataFrame, classes: DataFrame, index: DataFrame) -> DataFrame:
         found = F.col("best.similarity")
@@ -135,19 +157,21 @@ class _Search:
         )
         pairs = probes.join(index.hint("merge"), [*self._gram, "lane"])
         promising = pairs.where(could_improve(F.col("name_size"), F.col("name_left")))
-        return self._best(promising, self._profile, F.coalesce(found, F.lit(self.threshold)))
+        return self._best(promising, F.coalesce(found, F.lit(self.threshold)))
 
-    def _best(self, pairs: DataFrame, query: Sequence[str], bar: Column) -> DataFrame:
-        """The ``best`` name of each query. Pairs that cannot reach ``bar`` are not measured."""
+    def _best(self, pairs: DataFrame, bar: Column) -> DataFrame:
+        """The ``best`` name of each ``search``. Pairs that cannot reach ``bar`` are not measured."""
         # Each bit in which the sketches differ stands for a trigram that only one side has.
         unshared = F.bit_count(F.col("sketch").bitwiseXOR(F.col("name_sketch")))
         most_shared = (F.size("grams") + F.size("name_grams") - unshared) / 2
         shared, name_size = F.size(F.array_intersect("grams", "name_grams")), F.col("name_size")
-        measured = F.struct(_similarity(shared, name_size).alias("similarity"), "label")
+        # A hash table keeps the maximum of a number. For that of a struct, Spark sorts all pairs.
         return (
             pairs.where(_similarity(most_shared, name_size) >= bar)
-            .groupBy(*query)
-            .agg(F.max(measured).alias("best"))
+            .groupBy("search", _similarity(shared, name_size).alias("similarity"))
+            .agg(F.max("name").alias("name"))
+            .groupBy("search")
+            .agg(F.max(F.struct("similarity", "name")).alias("best"))
             .where(F.col("best.similarity") >= self.threshold)
         )
 
@@ -165,7 +189,7 @@ def _with_sketch(texts: DataFrame) -> DataFrame:
 
 def _as_names(texts: DataFrame, keep: Sequence[str]) -> DataFrame:
     renamed = (F.col(column).alias(f"name_{column}") for column in ("size", "grams", "sketch"))
-    return texts.select(*keep, "label", *renamed)
+    return texts.select(*keep, "name", *renamed)
 
 
 def _similarity(shared: Column, name_size: Column) -> Column:

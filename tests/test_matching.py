@@ -169,6 +169,29 @@ def likeness(title, file_name):
     return len(left & right) / len(left | right)
 
 
+def test_the_search_for_similar_names_takes_more_tasks_for_more_trigrams(spark, monkeypatch):
+    def stored(rows):
+        kept = checkpoint(rows)
+        if "holders" in rows.columns:
+            tasks.append(kept.rdd.getNumPartitions())
+        return kept
+
+    tasks, checkpoint = [], similarity.checkpoint
+    monkeypatch.setattr(similarity, "checkpoint", stored)
+    monkeypatch.setattr(similarity, "GRAMS_PER_TASK", 100, raising=False)
+    stems = [f"holiday number {number}" for number in range(100, 200)]
+    titles = [f"holiday number {number}" for number in range(190, 220)]
+    queries = spark.createDataFrame([(1, title) for title in titles], "scope int, text string")
+    files = [(1, stem, f"{stem}.mp4") for stem in stems]
+    names = spark.createDataFrame(files, "scope int, text string, label string")
+    best = {title: max((likeness(title, name), name) for *_, name in files) for title in titles}
+    assert_rows(
+        similarity.most_similar(queries, names, ["scope"], 0.5),
+        ((1, title, name, value) for title, (value, name) in best.items()),
+    )
+    assert min(tasks) >= 20 and spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_similar_names_are_the_best(spark, data_dir, videos, folders, monkeypatch):
     monkeypatch.setattr(similarity, "NAMES_PER_KEY", 3)
     endings = tuple(f".{ending}" for ending in slow.BY_TITLE)
