@@ -145,7 +145,9 @@ def _listings(
             continue
         system, path = open_folder(folder)
         can_seek = isinstance(system, fs.LocalFileSystem) and sys.platform == "linux"
-        if can_seek and os.path.isdir(path):
+        # Following the position costs a call per entry, which a whole listing can do without.
+        is_whole = limit == sys.maxsize and not any(ends)
+        if can_seek and not is_whole and os.path.isdir(path):
             yield by_position(path, Range(*ends), limit)
         else:
             yield _entries(folder)

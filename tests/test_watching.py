@@ -1,7 +1,10 @@
 """Real folders that change while a stream watches them."""
 
+import os
 from pathlib import Path
 
+import pyarrow as pa
+
 from clipkeep.sources import files
 from clipkeep.sources.folder_ranges import is_hash_ordered
 from clipkeep.sources.folder_stream import WatchedFolders, await_look
@@ -87,3 +90,13 @@ def test_a_large_folder_is_watched_in_ranges_and_slices(spark, tmp_path, out_dir
     if is_hash_ordered(str(own)):
         ranges = spark.read.parquet(WatchedFolders.plan(accounts, out_dir).table)
         assert len(ranges.inputFiles()) > 1 and ranges.where("entry_count > 3000").isEmpty()
+
+
+def test_a_look_at_a_whole_folder_makes_no_call_per_entry(tmp_path, monkeypatch):
+    names, seeks, lseek = sorted(f"{number}.mp4" for number in range(50)), [], os.lseek
+    for name in names:
+        (tmp_path / name).touch()
+    monkeypatch.setattr(os, "lseek", lambda *args: seeks.append(args) or lseek(*args))
+    whole = {"folder": str(tmp_path), "_after": None, "_until": None, "entry_count": 50}
+    (listed,) = files.add_entries([pa.RecordBatch.from_pylist([whole])])
+    assert sorted(listed["file_name"].to_pylist()) == names and not seeks
