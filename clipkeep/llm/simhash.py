@@ -97,10 +97,12 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
     )
     nodes = checkpoint(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     roots = connected_groups(hamming_links(nodes, max_distance))
-    components = nodes.join(roots, "node", "left").select(
+    # All these tables grow with the corpus. Spark sizes fingerprints by the packed files of their
+    # texts, and would gather millions of them on the driver for a broadcast.
+    components = nodes.join(roots.hint("merge"), "node", "left").select(
         "fingerprint", F.coalesce("root", "node").alias("component_id")
     )
-    grouped = lookup(prints, components, ["fingerprint"])
+    grouped = lookup(prints, components.hint("merge"), ["fingerprint"])
     return grouped.select("doc_id", "fingerprint", "component_id")
 
 

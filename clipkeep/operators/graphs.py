@@ -60,7 +60,8 @@ def connected_groups(edges: DataFrame, nodes_in_memory: int = NODES_IN_MEMORY) -
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("least"))
+    """A row per node, marked for a shuffle join so that neither side is gathered on the driver."""
+    return links.groupBy("node").agg(F.min("root").alias("least")).hint("merge")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -70,5 +70,16 @@ def test_signatures_are_not_broadcast_because_their_fingerprints_are_few(spark,
     assert "BroadcastExchange" not in links._jdf.queryExecution().executedPlan().toString()
 
 
+def test_groups_are_found_without_memory_for_any_broadcast(spark, configure, out_dir):
+    texts = [prose(number, 30) for number in range(10)]
+    documents(spark, [(n, texts[n % 10]) for n in range(2_000)]).write.parquet(out_dir)
+    configure({"spark.sql.maxBroadcastTableSize": "1"})
+    prints = [signed(slow_fingerprint(text)) for text in texts]
+    assert_rows(
+        near_duplicate_groups(spark.read.parquet(out_dir)),
+        ((n, prints[n % 10], n % 10) for n in range(2_000)),
+    )
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
