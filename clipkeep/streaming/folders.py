@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import md5
 from itertools import count
 
 import pandas as pd
@@ -94,7 +95,6 @@ def _appeared(looks: DataFrame, slice_count: int) -> DataFrame:
     own_slice = F.array(F.pmod(F.hash(*FILE), slice_count))
     return (
         looks.where(name.isNull() | ~name.startswith("."))
-        .withColumn("digest", F.md5(F.concat(F.col("account_id").cast("string"), F.lit("/"), name)))
         .withColumn("slice", F.explode(F.when(name.isNull(), every_slice).otherwise(own_slice)))
         .groupBy("slice")
         .applyInPandasWithState(
@@ -106,10 +106,21 @@ def _appeared(looks: DataFrame, slice_count: int) -> DataFrame:
 def _new_in_slice(
     key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
+    """Digests do not compress, so they are made here and not sent through the shuffle."""
     known = state.get[0].split() if state.exists else []
-    entries = pd.concat(frames).dropna(subset="digest").drop_duplicates("digest")
+    entries = (
+        pd.concat(frames)
+        .dropna(subset="file_name")
+        .assign(digest=_digests)
+        .drop_duplicates("digest")
+    )
     new = entries[~entries["digest"].isin(known)]
     if len(new) or len(entries) != len(known):
         state.update((" ".join(entries["digest"]),))
     if len(new):
         yield new.drop(columns=["digest", "slice"])
+
+
+def _digests(entries: pd.DataFrame) -> list[str]:
+    paths = map("{}/{}".format, entries["account_id"], entries["file_name"])
+    return [md5(path.encode(), usedforsecurity=False).hexdigest() for path in paths]

@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from clipkeep.sources import files
 from clipkeep.sources.folder_ranges import is_hash_ordered
@@ -15,6 +16,7 @@ from clipkeep.streaming.folders import (
     start_watch_folders,
     stream_watch_folders,
 )
+from clipkeep.streaming.runtime import MOUNTED_SETTINGS, STATE_SETTINGS
 from tests.support import assert_rows, write_tables
 
 
@@ -100,3 +102,40 @@ def test_a_look_at_a_whole_folder_makes_no_call_per_entry(tmp_path, monkeypatch)
     whole = {"folder": str(tmp_path), "_after": None, "_until": None, "entry_count": 50}
     (listed,) = files.add_entries([pa.RecordBatch.from_pylist([whole])])
     assert sorted(listed["file_name"].to_pylist()) == names and not seeks
+
+
+def test_a_look_shuffles_only_what_was_listed(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path / "data", accounts=[{"download_dir": str(tmp_path / "data")}])
+    accounts = read_table(spark, data_dir, "accounts")
+    (query,) = start_watch_folders(accounts, out_dir, "100 days")
+    try:
+        await_look(query)
+        node = query._jsq.streamingQuery().lastExecution().executedPlan()
+    finally:
+        query.stop()
+    while node.nodeName() != "Exchange":
+        node = node.children().head()
+    listed = WatchedFolders.plan(accounts, out_dir).looks().columns
+    assert list(node.schema().fieldNames()) == [*listed, "slice"]
+
+
+def test_odd_accounts_and_names_keep_their_stored_digests(spark, tmp_path, out_dir, configure):
+    own, other, large_id = tmp_path / "videos", tmp_path / "more", 2**60 + 1
+    names = ["a b.mp4", "A b.mp4", "\u00e9.mp4", "e\u0301.mp4", "\U0001f3ac", " ", "None", "nan"]
+    for folder in (own, other):
+        folder.mkdir()
+        for name in names:
+            (folder / name).touch()
+    folders = [(-1, own), (-1, own), (-1, other), (large_id, own), (None, own), (2, None)]
+    accounts = [{"account_id": key, "download_dir": path and str(path)} for key, path in folders]
+    data_dir = write_tables(tmp_path / "data", accounts=accounts)
+
+    appeared = stream_watch_folders(spark, data_dir, out_dir, looks=2, interval="0 seconds")
+    expected = [(key, name) for key in (-1, large_id) for name in names]
+    assert_rows(appeared.select("account_id", "file_name"), expected)
+
+    configure(STATE_SETTINGS | MOUNTED_SETTINGS)
+    state = spark.read.format("statestore").load(f"{out_dir}/progress/appeared_files")
+    stored = state.select(F.explode(F.split("value.groupState.digests", " ")))
+    digest = F.md5(F.concat_ws("/", "account_id", "file_name"))
+    assert_rows(stored, appeared.select(digest).collect())
