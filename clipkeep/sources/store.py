stream_reconcile: work out a batch's titles and accounts once

Symptom: Every batch scanned its stored visits up to twelve times, five of them only to find the same accounts again.
Evidence: On 397,111 visits, 36 scans of arrived_visits made up 7.53 million of the 14.76 million rows read.
Fix: The batch's titles and accounts are checkpointed once, and the folder and ledger lookups share one account filter.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2430 -> 1692 s, shuffle 6.11 -> 5.89 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.21 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 6517 -> 5387 s, shuffle 38.22 -> 36.20 GB, spill 0.00 -> 0.00 GB, read 18.04 -> 12.32 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 422 -> 422 MB; with hot keys, at 1 GB of input CPU 2683 -> 2413 s, shuffle 6.30 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 2.25 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -207,13 +207,16 @@ class StoredTable(StoredFolder):
         """The table as it is now; later writes do not change the returned rows."""
         return self._load(self._parts(), F.lit(True))
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """Some of the table that includes all it has on the accounts of ``rows``."""
-        return self._load(self._parts(), skipping.near_accounts(rows))
+    def read_near(self, rows: DataFrame, near: Column | None = None) -> DataFrame:
+        """Some of the table that includes all it has on the accounts of ``rows``.
 
-    def rows_for(self, keys: DataFrame) -> DataFrame:
+        To read several tables for the same accounts, pass their ``near_accounts`` as ``near``.
+        """
+        return self._load(self._parts(), skipping.near_accounts(rows) if near is None else near)
+
+    def rows_for(self, keys: DataFrame, near: Column | None = None) -> DataFrame:
         """The stored rows that agree with some row of ``keys`` in all of that one's columns."""
-        return lookup(self.read_near(keys), keys.distinct(), keys.columns, "left_semi")
+        return lookup(self.read_near(keys, near), keys.distinct(), keys.columns, "left_semi")
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""

@@ -17,6 +17,7 @@ from clipkeep.operators.scans import current_folders
 from clipkeep.rules import DEFAULT_RULES, Rules
 from clipkeep.session import alongside, checkpoint, output_folder
 from clipkeep.sources.ledger import StoredLedger
+from clipkeep.sources.skipping import near_accounts
 from clipkeep.sources.store import KeyedTable, StoredTable, read_output
 from clipkeep.sources.tables import read_table
 from clipkeep.sources.totals import totals_by
@@ -56,11 +57,21 @@ def start_reconcile(
 
     def reconcile(batch: DataFrame, label: str) -> None:
         videos = arrived.replace(batch, label)
-        with alongside(spark, lambda: checkpoint(folders.rows_for(videos).select(*FILE))) as files:
-            noted = ledger_pairs(collected.rows_for(videos)).select(*PAIR, "line_no")
-            added = ledger.table.rows_for(videos.select(*VIDEO)).select(*PAIR, "line_no", "basis")
+        # The lookups and the search read these many times, and need no more of the batch.
+        titles = checkpoint(videos.where("NOT is_total").select(*VIDEO, "title"))
+        accounts = checkpoint(titles.select(*ACCOUNT).distinct())
+        near = near_accounts(accounts)
+
+        def present_files() -> DataFrame:
+            return checkpoint(folders.rows_for(accounts, near).select(*FILE))
+
+        with alongside(spark, present_files) as files:
+            noted = ledger_pairs(collected.rows_for(accounts, near)).select(*PAIR, "line_no")
+            own_lines = ledger.table.rows_for(titles.select(*VIDEO), near)
+            added = own_lines.select(*PAIR, "line_no", "basis")
             pairs = checkpoint(noted.unionByName(added, allowMissingColumns=True))
-        stored = states.upsert(_next_states(videos, files.result(), pairs, rules), label)
+        counts = videos.where("is_total").select(*VIDEO, "visit_count")
+        stored = states.upsert(_next_states(counts, titles, files.result(), pairs, rules), label)
         ledger.append(stored.where("is_new_line").select(*PAIR, "basis"), ["url"], label)
 
     writer = to_batches(_running_counts(visits), arrived, reconcile)
@@ -107,14 +118,15 @@ def _running_counts(visits: DataFrame) -> DataFrame:
     )
 
 
-def _next_states(videos: DataFrame, files: DataFrame, pairs: DataFrame, rules: Rules) -> DataFrame:
+def _next_states(
+    counts: DataFrame, titles: DataFrame, files: DataFrame, pairs: DataFrame, rules: Rules
+) -> DataFrame:
     """One row per video of a batch. Among ``pairs``, those with a ``basis`` are this job's own."""
-    titles = videos.where("NOT is_total").select(*VIDEO, "title")
     matches = Matcher(ACCOUNT, rules.names).best_files(titles, files, pairs.drop("basis"))
     noted = pairs.select(*PAIR, F.lit(True).alias("is_noted")).distinct()
     match = F.struct("file_name", "method", "is_noted").alias("match")
     facts = (
-        videos.where("is_total").select(*VIDEO, "visit_count"),
+        counts,
         matches.where(F.isnotnull("method")).join(noted, list(PAIR), "left").select(*VIDEO, match),
         pairs.where(F.isnotnull("basis")).select(*VIDEO, F.col("file_name").alias("own_file")),
     )

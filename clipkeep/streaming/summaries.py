@@ -34,10 +34,10 @@ class AccountSummary:
         self._stored = KeyedTable(spark, path, ACCOUNT, by_account=True)
         self._files = StoredTable(spark, f"{path}_files")
 
-    def rows_for(self, accounts: DataFrame) -> DataFrame:
+    def rows_for(self, accounts: DataFrame, near: Column | None = None) -> DataFrame:
         """The picked rows of these accounts, as the input table stands now."""
         self._catch_up()
-        return self._stored.rows_for(accounts.select(*ACCOUNT))
+        return self._stored.rows_for(accounts.select(*ACCOUNT), near)
 
     def _catch_up(self) -> None:
         listing = self._spark.read.format("binaryFile").load(self._source)

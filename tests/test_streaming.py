@@ -1,6 +1,7 @@
 """Streams that are fed by hand and restarted for every delivery."""
 
 import os
+import re
 from itertools import count
 from pathlib import Path
 
@@ -164,6 +165,48 @@ def test_a_restart_goes_on_from_the_state_store_alone(spark, deliver, tmp_path,
     assert StoredLedger(spark, out_dir).lines().count() == 1
 
 
+def test_a_batch_of_odd_visits_is_scanned_twice(spark, deliver, tmp_path, out_dir, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+
+    def noting_plan(action):
+        def run(rows):
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+            return action(rows)
+
+        return run
+
+    monkeypatch.setattr(frame, "checkpoint", noting_plan(frame.checkpoint))
+    monkeypatch.setattr(frame, "toArrow", noting_plan(frame.toArrow))
+    monkeypatch.setattr(frame, "write", property(noting_plan(frame.write.fget)))
+
+    trip, hike = video("11111"), video("22222")
+    entries = [{"file_name": name} for name in ("Trip.mp4", "Trip.mp4", "x.mp4")]
+    lines = [{"line": line} for line in (None, f"{hike}|x.mp4", f"{hike}|x.mp4")]
+    folder = write_tables(tmp_path / "data", folder_entries=entries, ledger_lines=lines)
+    visits = [
+        {"visit_id": 1, "url": trip, "title": " Trip "},
+        {"visit_id": 2, "url": trip, "title": ""},
+        {"visit_id": 3, "url": hike, "title": None},
+        {"visit_id": 4, "url": None, "title": "Trip"},
+        {"visit_id": 5, "url": trip, "title": "Trip", "account_id": None},
+        {"visit_id": 6, "url": "", "title": "Trip", "account_id": 2},
+    ]
+    await_all(reconcile.start_reconcile(deliver("video_visits", *visits * 2), folder, out_dir))
+    assert len(re.findall(r"is_total#.*\] parquet", "".join(plans))) == 2
+
+    # Visits that all came before leave an empty batch.
+    await_all(reconcile.start_reconcile(deliver("video_visits", *visits), folder, out_dir))
+    assert_rows(
+        read_output(spark, f"{out_dir}/video_states").drop("is_new_line"),
+        [
+            (1, trip, "title", "Trip.mp4", True, 2),
+            (1, hike, "ledger", "x.mp4", False, 1),
+            (None, trip, "pending", None, False, 1),
+            (2, "", "pending", None, False, 1),
+        ],
+    )
+
+
 def test_stream_reconcile_agrees_with_brute_force(spark, data_dir, out_dir):
     folders = slow.Folders(data_dir)
     scans = [key for key in folders.scans if key[2] in ("before", "after")]
