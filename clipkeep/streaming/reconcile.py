stream_reconcile: write video states without sorting them by account

Symptom: Every batch ran its last aggregation twice, once only to sample ranges for sorting video_states, a table that no batch looks up by account.
Evidence: Three batches that yield 18,176 videos took 191 stages, wrote 49.2 MB of shuffle and read 57.1 MB.
Fix: The states are written as the aggregation leaves them. Their rows are the same, but the files are no longer in account order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2430 -> 1692 s, shuffle 6.11 -> 5.89 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.21 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 6517 -> 5387 s, shuffle 38.22 -> 36.20 GB, spill 0.00 -> 0.00 GB, read 18.04 -> 12.32 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 422 -> 422 MB; with hot keys, at 1 GB of input CPU 2683 -> 2413 s, shuffle 6.30 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 2.25 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -47,7 +47,7 @@ def start_reconcile(
     arrived = StoredTable(spark, f"{out_dir}/arrived_visits")
     totals = totals_by("basis", ("id", "ledger", "title", "pending"))
     totals["new_lines"] = F.col("is_new_line")
-    states = KeyedTable(spark, f"{out_dir}/video_states", VIDEO, by_account=True, totals=totals)
+    states = KeyedTable(spark, f"{out_dir}/video_states", VIDEO, totals=totals)
     folders = AccountSummary(
         spark, data_dir, "folder_entries", f"{out_dir}/current_folders", current_folders
     )

@@ -193,6 +193,9 @@ def test_a_batch_of_odd_visits_is_scanned_twice(spark, deliver, tmp_path, out_di
     ]
     await_all(reconcile.start_reconcile(deliver("video_visits", *visits * 2), folder, out_dir))
     assert len(re.findall(r"is_total#.*\] parquet", "".join(plans))) == 2
+    # Sampling for ranges would work the states out a second time.
+    (states_plan,) = (plan for plan in plans if plan.startswith("CollectMetrics"))
+    assert "Repartition" not in states_plan
 
     # Visits that all came before leave an empty batch.
     await_all(reconcile.start_reconcile(deliver("video_visits", *visits), folder, out_dir))
